@@ -11,7 +11,8 @@ def round_to_long(value: Column) -> Column:
 
 def percent_sql(part: str, whole: str) -> str:
     """SQL for a percentage rounded half up to one decimal: 0 without a part, null without a whole."""
-    return f"double(round(try_divide(100 * cast(coalesce({part}, 0) AS decimal(19, 0)), {whole}), 1))"
+    part, whole = (f"cast({value} AS decimal(19, 0))" for value in (f"coalesce({part}, 0)", f"nullif({whole}, 0)"))
+    return f"(2000 * {part} + IF({part} < 0, -1, 1) * abs({whole})) DIV (2 * {whole}) / 10D"
 
 
 def percent(part: str, whole: str) -> Column:

@@ -38,13 +38,12 @@ def status(text: str) -> Column:
 
 def parse(text: str) -> Column:
     """The geometry of text that is known to be complete, exactly as written."""
-    spaced = text
-    for control_code in range(9, 14):
-        spaced = f"replace({spaced}, char({control_code}), ' ')"
+    # Once a semicolon stands for the end of each ring, the closing brackets that are left end the pieces.
+    marked = rf"regexp_replace(regexp_replace({text}, r'[\t-\r]', ' '), r'\) *,', ';')"
     return F.expr(rf"""
-        transform(split(substring({spaced}, instr({text}, '(')), r'\) *\) *,'), piece ->
-          transform(split(piece, r'\) *,'), ring ->
-            transform(split(btrim(ring, '( )'), ','), pair ->
+        transform(split(rtrim(') ', substring({marked}, instr({text}, '('))), r'\)'), piece ->
+          transform(split(ltrim('; ', piece), ';'), ring ->
+            transform(split(ltrim('( ', ring), ','), pair ->
               array(try_cast(substring_index(trim(pair), ' ', 1) AS double),
                     try_cast(substring_index(trim(pair), ' ', -1) AS double)))))""")
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellreach.functions import cells, wkt
+from cellreach.functions import cells
 from cellreach.functions.batches import expand_ranges, offsets_of
 from cellreach.operators.columns import spread
 from cellreach.scratch import materialize
@@ -28,16 +28,23 @@ def _block(cell: str, resolution: int = BLOCK_RESOLUTION) -> Column:
 
 def hexagon_sides(grid: DataFrame) -> DataFrame:
     """One row per distinct hexagon side, with the cells ``a <= b`` on it. They are equal on an outer side."""
+
+    def corner(end: str) -> str:
+        x, y = (f"try_cast(substring_index(trim({end}), ' ', {field}) AS double)" for field in (1, -1))
+        return f"struct({x} AS x, {y} AS y) AS {end}"
+
+    rings = r"regexp_extract_all(regexp_replace(geography, r'[\t-\r]', ' '), r'\(([^()]++)\)')"
     return (
         spread(grid, "h3_index")
-        .select(cells.number("h3_index").alias("cell"), wkt.parse("geography").alias("geometry"))
-        .selectExpr("cell", "explode(flatten(geometry)) AS ring")
-        .selectExpr("cell", "inline(arrays_zip(ring, slice(ring, 2, size(ring)))) AS (p, q)")
-        .where("p != q")
-        .selectExpr("cell", "least(p, q) AS p", "greatest(p, q) AS q")
-        .selectExpr("cell", "p[0] AS x1", "p[1] AS y1", "q[0] AS x2", "q[1] AS y2")
+        .select(cells.number("h3_index").alias("cell"), "geography")
+        .selectExpr("cell", f"explode({rings}) AS ring")
+        .selectExpr("cell", "split(ring, ',') AS pairs")
+        .selectExpr("cell", "inline(arrays_zip(slice(pairs, 1, size(pairs) - 1), slice(pairs, 2, size(pairs)))) AS (p, q)")
+        .selectExpr("cell", corner("p"), corner("q"))
+        .selectExpr("cell", "least(p, q).x AS x1", "least(p, q).y AS y1", "greatest(p, q).x AS x2", "greatest(p, q).y AS y2")
         .groupBy(*SIDE)
-        .agg(F.min("cell").alias("a"), F.max("cell").alias("b"))
+        .agg(F.min(F.expr("IF(x1 != x2 OR y1 != y2, cell, NULL)")).alias("a"), F.max("cell").alias("b"))
+        .where("a IS NOT NULL")
     )
 
 

@@ -16,15 +16,18 @@ def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     it, which parses a shape or a JSON body several times over. Nothing is pushed below the output of a generator.
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select(*(f"`{name}`" for name in frame.columns if name not in columns), F.inline(F.array(fields)))
+    replaced = ", ".join(f"`{name}`" for name in frame.columns if name in columns)
+    return frame.select(F.expr(f"* EXCEPT ({replaced})" if replaced else "*"), F.inline(F.array(fields)))
 
 
 def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
     """Prepare a table for work that is costly per byte, such as parsing shapes.
 
-    A Parquet row group is read by one task. A table with too few of them to keep the cores busy is dealt out by
-    its key; a larger one is left where it is.
+    A Parquet row group is read by one task. A table with too few of them to keep the cores busy is dealt out, by
+    its key if it has one; a larger table, or a stream, is left where it is.
     """
+    if frame.isStreaming:
+        return frame
     size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if size >= cores * _ROW_GROUP_BYTES:

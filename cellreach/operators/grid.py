@@ -4,14 +4,16 @@ Everything goes through a *lattice point*: a ``_face`` of the icosahedron and in
 it. See :mod:`cellreach.functions.icosahedron` for the tables. Working columns start with an underscore.
 """
 
-from collections.abc import Iterable, Sequence
+import json
+import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellreach.functions import cells, geometry
-from cellreach.functions.icosahedron import BASE_SPACING, EDGE_NORMALS, FOLD_COS, FOLD_SIN, OMEGA, grid_tables
+from cellreach.functions.icosahedron import BASE_SPACING, EDGE_NORMALS, FACES, FOLD_COS, FOLD_SIN, OMEGA, grid_tables
 from cellreach.operators.columns import compute_once
 from cellreach.operators.spatial_join import tile_number, tile_shapes, within_tile
 
@@ -24,39 +26,37 @@ _SIN_60 = float(OMEGA.imag)
 POLYFILL_TILE_DEGREES = 1 / 32
 
 
-def _lookup(values: Iterable, index: str) -> str:
-    """SQL that reads a constant table. It is spelled as text because Spark folds that to a single literal."""
-    values = np.asarray(values)
-    kind, listed = ("double", values.tolist()) if values.dtype.kind == "f" else ("int", values.astype(int).tolist())
-    return f"get(cast(split('{','.join(map(repr, listed))}', ',') AS array<{kind}>), {index})"
+def _lookup(table: np.ndarray, index: str) -> str:
+    """SQL that reads an entry of a constant table. As JSON text the table is one literal instead of thousands."""
+    data_type = "array<" * table.ndim + ("double" if table.dtype.kind == "f" else "int") + ">" * table.ndim
+    return f"get(from_json('{json.dumps(table.tolist(), separators=(',', ':'))}', '{data_type}'), {index})"
 
 
-def _axis(axis: int, component: int) -> str:
-    return _lookup(grid_tables().axes[:, axis, component], "_face")
-
-
-def _along(axis: int) -> str:
-    """SQL for the part of the vector ``(_v0, _v1, _v2)`` along an axis of ``_face``."""
-    return "(" + " + ".join(f"_v{component} * {_axis(axis, component)}" for component in range(3)) + ")"
+def _axes_step() -> str:
+    """The step to ``_axes``: the three unit vectors of ``_face`` in one array."""
+    return f"{_lookup(grid_tables().axes.reshape(-1, 9), '_face')} AS _axes"
 
 
 def _vector_steps(lon: str, lat: str) -> list[str]:
-    """Steps to a place's unit vector, and to ``_closeness``: the cosine of its angle from each face's centre."""
-    centres = grid_tables().axes[:, 0].tolist()
+    """Steps to a place's unit vector."""
     return [
         f"cos(radians({lat})) * cos(radians({lon})) AS _v0",
         f"cos(radians({lat})) * sin(radians({lon})) AS _v1",
         f"sin(radians({lat})) AS _v2",
-        f"array({', '.join(f'_v0 * {x!r}D + _v1 * {y!r}D + _v2 * {z!r}D' for x, y, z in centres)}) AS _closeness",
     ]
 
 
+def _along_steps() -> list[str]:
+    """Steps to the parts of the unit vector along each of ``_axes``."""
+    return [" + ".join(f"_v{i} * get(_axes, {3 * axis + i})" for i in range(3)) + f" AS _w{axis}" for axis in range(3)]
+
+
 def _projection_steps() -> list[str]:
-    """Steps from a unit vector to fractional lattice coordinates ``_ra``, ``_rb`` on ``_face``."""
+    """Steps from those parts to fractional lattice coordinates ``_ra``, ``_rb``."""
     return [
-        f"{_HEIGHT!r}D / greatest({_along(0)}, 1e-3) AS _stretch",
-        f"_stretch * {_along(2)} / {_SIN_60!r}D AS _rb",
-        f"_stretch * {_along(1)} + _rb / 2 AS _ra",
+        f"{_HEIGHT!r}D / greatest(_w0, 1e-3) AS _stretch",
+        f"_stretch * _w2 * {1 / _SIN_60!r}D AS _rb",
+        f"_stretch * (_w1 + _w2 * {0.5 / _SIN_60!r}D) AS _ra",
     ]
 
 
@@ -71,16 +71,16 @@ def _pair_shift(pair: int) -> int:
 
 def _with_lon_lat(points: DataFrame) -> DataFrame:
     """Add ``lon`` and ``lat`` for the point ``_height`` above the globe's centre and at ``_x``, ``_y`` on ``_face``."""
-    vector = [f"_height * {_axis(0, i)} + _x * {_axis(1, i)} + _y * {_axis(2, i)} AS _p{i}" for i in range(3)]
+    x, y, z = (f"(_height * get(_axes, {i}) + _x * get(_axes, {3 + i}) + _y * get(_axes, {6 + i}))" for i in range(3))
     return compute_once(
-        points.selectExpr("*", *vector),
+        points.selectExpr("*", f"{x} AS _p0", f"{y} AS _p1"),
         lon=F.expr("degrees(atan2(_p1, _p0))"),
-        lat=F.expr("degrees(atan2(_p2, sqrt(_p0 * _p0 + _p1 * _p1)))"),
+        lat=F.expr(f"degrees(atan2({z}, sqrt(_p0 * _p0 + _p1 * _p1)))"),
     )
 
 
 def _with_id(lattice_points: DataFrame) -> DataFrame:
-    """Add the ``h3_index`` of each lattice point: peel off pairs of digits, then turn them into the base cell's axes."""
+    """Add the id ``_cell`` of each lattice point: peel off pairs of digits, and turn them to the base cell's axes."""
     tables = grid_tables()
     steps, a, b = [], "_a", "_b"
     for i in reversed(_PAIRS):
@@ -96,7 +96,7 @@ def _with_id(lattice_points: DataFrame) -> DataFrame:
         f"(bigint({_lookup(tables.turned_pairs, f'(_base_and_turns & 7) * 64 + _pair{i}')}) << {_pair_shift(i)})"
         for i in _PAIRS
     ]
-    return compute_once(lattice_points.selectExpr("*", *steps), h3_index=cells.spell(F.expr(" | ".join(parts))))
+    return compute_once(lattice_points.selectExpr("*", *steps), _cell=F.expr(" | ".join(parts)))
 
 
 def cell_centers(rows: DataFrame) -> DataFrame:
@@ -116,6 +116,7 @@ def cell_centers(rows: DataFrame) -> DataFrame:
         *(f"int(_cell >> {_pair_shift(i)} & 63) AS _pair{i}" for i in _PAIRS),
         f"int(_cell >> {cells.BASE_CELL_SHIFT} & 127) * 7 + {_leading_digit()} AS _entry",
         f"{face} AS _face",
+        _axes_step(),
         f"{turns} * pi() / 3 AS _angle",
         f"{offset(0)} AS _da",
         f"{offset(1)} AS _db",
@@ -138,20 +139,23 @@ def cell_centers(rows: DataFrame) -> DataFrame:
 def index_points(points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Add ``h3_index``, the cell that holds each point; null without finite coordinates."""
     finite = f"abs({lon}) <= 360 AND abs({lat}) <= 90"
+    closeness = [f"_v0 * {x!r}D + _v1 * {y!r}D + _v2 * {z!r}D" for x, y, z in grid_tables().axes[:, 0].tolist()]
     nearest = points.selectExpr(
         "*",
         f"IF({finite}, {lat}, NULL) AS _lat",
         *_vector_steps(lon, "_lat"),
+        f"array({', '.join(closeness)}) AS _closeness",
         "int(array_position(_closeness, array_max(_closeness))) - 1 AS _face",
+        _axes_step(),
+        *_along_steps(),
         *_projection_steps(),
         # Of the three coordinates a, b and a - b, the one that rounds worst follows from the other two.
-        "abs(rint(_ra) - _ra) AS _error_a",
-        "abs(rint(_rb) - _rb) AS _error_b",
-        "abs(rint(_ra - _rb) - (_ra - _rb)) AS _error_c",
-        "bigint(IF(_error_a > greatest(_error_b, _error_c), rint(_rb) + rint(_ra - _rb), rint(_ra))) AS _a",
-        "bigint(IF(_error_b >= _error_a AND _error_b > _error_c, rint(_ra) - rint(_ra - _rb), rint(_rb))) AS _b",
+        "transform(array(_ra, _rb, _ra - _rb), value -> abs(rint(value) - value)) AS _errors",
+        "array_position(_errors, array_max(_errors)) AS _worst",
+        "bigint(IF(_worst = 1, rint(_rb) + rint(_ra - _rb), rint(_ra))) AS _a",
+        "bigint(IF(_worst = 2, rint(_ra) - rint(_ra - _rb), rint(_rb))) AS _b",
     )
-    return _with_id(nearest).select(*points.columns, "h3_index")
+    return _with_id(nearest).select(*points.columns, cells.spell("_cell").alias("h3_index"))
 
 
 def _centers_in_boxes(boxes: DataFrame) -> DataFrame:
@@ -161,42 +165,44 @@ def _centers_in_boxes(boxes: DataFrame) -> DataFrame:
     """
     limit = 2 * _STEPS_PER_BASE
     widest = "cos(radians(greatest(min_lat, -max_lat, 0D)))"
+    past_edges = ", ".join(f"_w1 * {normal.real!r}D + _w2 * {normal.imag!r}D" for normal in EDGE_NORMALS)
     faces = (
         boxes.selectExpr(
             "*",
             *_vector_steps("(min_lon + max_lon) / 2", "(min_lat + max_lat) / 2"),
             f"radians(hypot(max_lat - min_lat, (max_lon - min_lon) * {widest})) / 2 + 1e-9 AS _radius",
-            "cos(least(acos(least(array_max(_closeness), 1D)) + 2 * _radius, pi())) AS _least_closeness",
         )
-        .selectExpr("*", "posexplode(_closeness) AS (_face, _cosine)")
-        .where("_cosine >= _least_closeness")
+        .selectExpr("*", f"explode(sequence(0, {len(FACES) - 1})) AS _face")
+        .selectExpr("*", _axes_step(), *_along_steps())
+        .where(f"greatest({past_edges}) - {BASE_SPACING!r}D * _w0 <= {math.hypot(1, BASE_SPACING)!r}D * _radius")
     )
     # The projection stretches by at most 1 / cos^2 of the angle from the face's centre.
-    farthest = "acos(least(_cosine, 1D)) + _radius"
-    reach = f"IF({farthest} < 1.4, _radius * {_HEIGHT / _SIN_60!r}D / pow(cos({farthest}), 2), 1e9)"
+    reach = f"_radius * {_HEIGHT / _SIN_60!r}D / pow(greatest(_w0 - _radius, 1e-6), 2)"
 
     def span(middle: str) -> str:
         first, last = f"greatest(ceil({middle} - _reach), {-limit})", f"least(floor({middle} + _reach), {limit})"
         return f"IF({first} <= {last}, sequence({first}, {last}), NULL)"
 
-    edge_tests = zip(("_a + _b", "_b - 2 * _a", "_a - 2 * _b"), grid_tables().owns_edge.T)
+    bounds = [_lookup(limit + owned, "_face") for owned in grid_tables().owns_edge.T]
     lattice_points = (
-        faces.selectExpr("*", *_projection_steps(), f"{reach} AS _reach")
+        faces.selectExpr(*boxes.columns, "_face", "_axes", *_projection_steps(), f"{reach} AS _reach")
         .selectExpr("*", f"explode({span('_ra')}) AS _a")
-        .selectExpr(*boxes.columns, "_face", "_a", f"explode({span('_rb')}) AS _b")
-        .where(" AND ".join(f"{side} < {limit} + {_lookup(owned, '_face')}" for side, owned in edge_tests))
-        .selectExpr("*", "_a - _b / 2 AS _x", f"_b * {_SIN_60!r}D AS _y", f"{_HEIGHT!r}D AS _height")
+        .selectExpr(*boxes.columns, "_face", "_axes", "_a", f"explode({span('_rb')}) AS _b")
+        .where(f"_a + _b < {bounds[0]} AND _b - 2 * _a < {bounds[1]} AND _a - 2 * _b < {bounds[2]}")
+        .selectExpr("*", "_a - _b * 0.5D AS _x", f"_b * {_SIN_60!r}D AS _y", f"{_HEIGHT!r}D AS _height")
     )
-    return _with_lon_lat(lattice_points).where("lon >= min_lon AND lon <= max_lon AND lat >= min_lat AND lat <= max_lat")
+    return _with_lon_lat(lattice_points).where("least(lon - min_lon, max_lon - lon, lat - min_lat, max_lat - lat) >= 0")
 
 
 def index_hexagons(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(*keys, h3_index)`` for each small ``geometry`` that has a cell's centre strictly inside; the least if several."""
-    boxes = shapes.where("size(geometry) > 0").select(
-        *keys, geometry.edges("geometry").alias("edges"), *geometry.bounds("geometry", "lon", "lat")
+    boxes = compute_once(
+        shapes.where("size(geometry) > 0"),
+        edges=geometry.edges("geometry"),
+        box=F.struct(*geometry.bounds("geometry", "lon", "lat")),
     )
-    inside = _centers_in_boxes(boxes).where(geometry.encloses("edges", "lon", "lat"))
-    return _with_id(inside).groupBy(*keys).agg(F.min("h3_index").alias("h3_index"))
+    inside = _centers_in_boxes(boxes.select(*keys, "edges", "box.*")).where(geometry.encloses("edges", "lon", "lat"))
+    return _with_id(inside).groupBy(*keys).agg(cells.spell(F.min("_cell")).alias("h3_index"))
 
 
 def polyfill(shapes: DataFrame, keys: Sequence[str], tile_degrees: float = POLYFILL_TILE_DEGREES) -> DataFrame:
@@ -222,4 +228,4 @@ def polyfill(shapes: DataFrame, keys: Sequence[str], tile_degrees: float = POLYF
         .where(f"{tile_number('lon', tile_degrees)} = tile_x AND {tile_number('lat', tile_degrees)} = tile_y")
         .where(within_tile())
     )
-    return _with_id(inside).select(*keys, "h3_index")
+    return _with_id(inside).select(*keys, cells.spell("_cell").alias("h3_index"))

@@ -35,16 +35,19 @@ def _daily_changes(explorer_log: DataFrame, mappers_log: DataFrame) -> DataFrame
         .groupBy("h3_index", "day")
         .agg(latest_flag().alias("heard"), F.bool_or("listed").alias("listed"))
     )
-    so_far = Window.partitionBy("h3_index").orderBy("day")
-    heard, listed = (F.last(name, ignorenulls=True).over(so_far) for name in ("heard", "listed"))
-    states = daily.select(
+    earlier = [f"lag({name}) IGNORE NULLS OVER (PARTITION BY h3_index ORDER BY day) AS was_{name}" for name in ("heard", "listed")]
+
+    def covered(heard: str, listed: str) -> str:
+        return f"IF({heard} IS NOT NULL AND ({heard} OR {listed}), 1, 0)"
+
+    now = covered("coalesce(heard, was_heard)", "coalesce(listed, was_listed)")
+    steps = daily.selectExpr("*", *earlier).selectExpr(
         "h3_index",
         "day",
-        heard.isNotNull().cast("int").alias("surveyed"),
-        F.when(heard | (heard.isNotNull() & listed), 1).otherwise(0).alias("covered"),
+        "int(heard IS NOT NULL AND was_heard IS NULL) AS surveyed",
+        f"{now} - {covered('was_heard', 'was_listed')} AS covered",
     )
-    steps = {name: F.col(name) - F.lag(name, 1, 0).over(so_far) for name in ("surveyed", "covered")}
-    return states.withColumns(steps).where("surveyed != 0 OR covered != 0")
+    return steps.where("surveyed != 0 OR covered != 0")
 
 
 def daily_coverage(geopop: DataFrame, explorer_log: DataFrame, mappers_log: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -21,8 +21,8 @@ TILE_DEGREES = 0.5
 
 
 def tile_number(coordinate: str, tile_degrees: float) -> str:
-    """SQL for the column or row of tiles that holds a coordinate."""
-    return f"int(floor({coordinate} / {tile_degrees!r}D))"
+    """SQL for the column or row of tiles that holds a coordinate; null for one that is far off the globe."""
+    return f"try_cast(floor({coordinate} / {tile_degrees!r}D) AS int)"
 
 
 def tile_shapes(shapes: DataFrame, keys: Sequence[str], tile_degrees: float = TILE_DEGREES) -> DataFrame:
@@ -36,43 +36,36 @@ def tile_shapes(shapes: DataFrame, keys: Sequence[str], tile_degrees: float = TI
         return tile_number(coordinate, tile_degrees)
 
     key = ", ".join(keys)
-    return select_sql(
-        f"""
-        WITH rings AS (
-          SELECT {key}, explode(flatten(geometry)) AS ring FROM {{shapes}}),
-        steps AS (
-          SELECT {key}, inline(arrays_zip(ring, concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)))) AS (p, q)
-          FROM rings),
-        edges AS (
-          SELECT {key}, IF(p[1] <= q[1], p[0], q[0]) AS x1, least(p[1], q[1]) AS y1,
-                 IF(p[1] <= q[1], q[0], p[0]) AS x2, greatest(p[1], q[1]) AS y2
-          FROM steps
-          WHERE p[0] != q[0] OR p[1] != q[1]),
-        touches AS (
-          SELECT *, tile_x < {tile("greatest(x1, x2)")} AS leaves_east
-          FROM edges
-          LATERAL VIEW explode(sequence({tile("least(x1, x2)")}, {tile("greatest(x1, x2)")})) AS tile_x
-          LATERAL VIEW explode(sequence({tile("y1")}, {tile("y2")})) AS outline_y),
-        outline AS (
-          SELECT {key}, tile_x, outline_y,
-                 collect_list(struct(x1, y1, x2, y2)) AS edges,
-                 collect_list(IF(leaves_east, IF(x1 > x2, y1, y2), NULL)) AS exits,
-                 count_if(leaves_east AND outline_y = {tile("y1")}) AS crossings
-          FROM touches
-          GROUP BY {key}, tile_x, outline_y),
-        summed AS (
-          SELECT *, sum(crossings) OVER southwards AS crossed, lead(outline_y) OVER southwards AS next_y
-          FROM outline
-          WINDOW southwards AS (PARTITION BY {key}, tile_x ORDER BY outline_y DESC))
+    edges = f"""
+        SELECT {key}, IF(p[1] <= q[1], p[0], q[0]) AS x1, least(p[1], q[1]) AS y1,
+               IF(p[1] <= q[1], q[0], p[0]) AS x2, greatest(p[1], q[1]) AS y2
+        FROM {{shapes}}
+        LATERAL VIEW explode(flatten(geometry)) AS ring
+        LATERAL VIEW inline(arrays_zip(ring, concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)))) step AS p, q
+        WHERE p[0] != q[0] OR p[1] != q[1]"""
+    leaves_east = f"tile_x < {tile('greatest(x1, x2)')}"
+    outline = f"""
+        SELECT {key}, tile_x, outline_y, collect_list(edge) AS edges, collect_list(exit) AS exits,
+               count_if(crosses) AS crossings
+        FROM (SELECT {key}, tile_x, outline_y, struct(x1, y1, x2, y2) AS edge,
+                     IF({leaves_east}, IF(x1 > x2, y1, y2), NULL) AS exit,
+                     {leaves_east} AND outline_y = {tile("y1")} AS crosses
+              FROM ({edges})
+              LATERAL VIEW explode(sequence({tile("least(x1, x2)")}, {tile("greatest(x1, x2)")})) AS tile_x
+              LATERAL VIEW explode(sequence({tile("y1")}, {tile("y2")})) AS outline_y)
+        GROUP BY {key}, tile_x, outline_y"""
+    southwards = f"PARTITION BY {key}, tile_x ORDER BY outline_y DESC"
+    # After an odd number of crossings, the tiles down to the next part of the outline are interior.
+    tiles = f"""
         SELECT {key}, tile_x, tile_y,
                tile_y < outline_y OR (crossed - crossings) % 2 = 1 AS odd,
                IF(tile_y = outline_y, edges, array()) AS edges,
                IF(tile_y = outline_y, exits, array()) AS exits
-        FROM summed
-        -- After an odd number of crossings, the tiles down to the next part of the outline are interior.
-        LATERAL VIEW explode(sequence(outline_y, IF(crossed % 2 = 1, next_y + 1, outline_y))) AS tile_y""",
-        shapes=shapes,
-    )
+        FROM (SELECT *, sum(crossings) OVER ({southwards} ROWS UNBOUNDED PRECEDING) AS crossed,
+                     lead(outline_y) OVER ({southwards}) AS next_y
+              FROM ({outline}))
+        LATERAL VIEW explode(sequence(outline_y, IF(crossed % 2 = 1, next_y + 1, outline_y))) AS tile_y"""
+    return select_sql(tiles, shapes=shapes)
 
 
 def within_tile() -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellreach.jobs import snapshots
-from cellreach.operators import crawls
+from cellreach.operators import crawls, grid
 from cellreach.plans.inputs import Inputs
 from cellreach.sources.hotspot_pages import hotspot_entries
 from cellreach.sources.logs import EXPLORER, Log
@@ -43,3 +43,11 @@ def superfluous_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per second-level area, the hotspots of the latest crawl that add nothing because their cell already has one."""
     inputs = Inputs(spark, data_dir)
     return crawls.superfluous_hotspots(crawls.distinct_hotspots(inputs.newest_hotspots(), "location_hex"), inputs.geopop())
+
+
+def index_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hotspot of the latest crawl with the cell that its coordinates lie in, and whether it is listed there."""
+    hotspots = crawls.distinct_hotspots(Inputs(spark, data_dir).newest_hotspots(), "lng", "lat", "location_hex")
+    return grid.index_points(hotspots, "lng", "lat").selectExpr(
+        "address", "location_hex", "h3_index", "h3_index = nullif(location_hex, '') AS agrees"
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellreach.config import SOURCES
 from cellreach.functions import geometry, text, wkt
 from cellreach.functions.numbers import round_to_long
-from cellreach.jobs import ingest, population
+from cellreach.jobs import assembly, ingest, population
 from cellreach.plans.inputs import Inputs
 from cellreach.scratch import materialize
 from cellreach.sources.feature_files import scan_features
@@ -119,6 +119,13 @@ def load_public_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_public_sources(Warehouse.fresh(spark), Inputs(spark, data_dir))
 
 
+def assemble_admin_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the boundary files of all regions, and store them as the one table of areas that cells are assigned to."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
+    ingest.load_files(warehouse, inputs.read("source_files"), assembly.BOUNDARY_COLUMNS)
+    return assembly.assemble_admin_areas(warehouse, inputs.read("admin_areas"))
+
+
 def recast_staged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged features that have a shape, with names decoded and class codes rounded to integers."""
     return (

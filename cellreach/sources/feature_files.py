@@ -22,7 +22,7 @@ from cellreach.functions.batches import ShapeBatch, offsets_of
 from cellreach.functions.wkt import GEOMETRY_TYPE
 from cellreach.operators.columns import spread
 from cellreach.sources.geojson import scan_geojson
-from cellreach.sources.geopackage import read_geopackage
+from cellreach.sources.geopackage import id_ranges, open_in_place, read_geopackage, read_layer
 from cellreach.sources.layers import Layer
 from cellreach.sources.shapefile import read_shapefile
 
@@ -41,7 +41,7 @@ def landed_files(spark: SparkSession, path: str, source: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select(F.col("path").alias("file_name"), F.lit(source).alias("source"), "content")
 
 
-def layer_batches(
+def _layer_batches(
     layer: Layer, file_name: str, source: str, first_no: int = 0, error: str | None = None
 ) -> Iterator[pa.RecordBatch]:
     """A layer as Arrow batches of ``FEATURE_SCHEMA``."""
@@ -67,8 +67,8 @@ def _read_file(file_name: str, source: str, content: bytes, file_format: str, en
     try:
         layer = read_geopackage(content) if file_format == "geopackage" else read_shapefile(content, encoding)
     except _DAMAGE as damage:
-        return layer_batches(_NOTHING_READ, file_name, source, error=f"{type(damage).__name__}: {damage}")
-    return layer_batches(layer, file_name, source)
+        return _layer_batches(_NOTHING_READ, file_name, source, error=f"{type(damage).__name__}: {damage}")
+    return _layer_batches(layer, file_name, source)
 
 
 def _read_binary_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,6 +112,27 @@ def scan_features(files: DataFrame, sources: Iterable[Source] | None = None) ->
     return functools.reduce(DataFrame.unionByName, scans)
 
 
+def scan_large_geopackage(spark: SparkSession, path: str, source: str, features_per_task: int = 100_000) -> DataFrame:
+    """The features of one GeoPackage that is too large to be a row, read in ranges by many tasks.
+
+    SQLite has to seek, so ``path`` must be on a file system that every executor has mounted. Damage fails the job.
+    """
+
+    def find_ranges(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with open_in_place(path) as database:
+            for number, (first, last) in enumerate(id_ranges(database, features_per_task)):
+                yield pa.record_batch({"first_no": [number * features_per_task], "first": [first], "last": [last]})
+
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with open_in_place(path) as database:
+            for part in (part for batch in batches for part in batch.to_pylist()):
+                layer = read_layer(database, part["first"], part["last"])
+                yield from _layer_batches(layer, path, source, part["first_no"])
+
+    ranges = spark.range(1, numPartitions=1).mapInArrow(find_ranges, "first_no bigint, first bigint, last bigint")
+    return ranges.repartition(spark.sparkContext.defaultParallelism).mapInArrow(read_ranges, FEATURE_SCHEMA)
+
+
 def row_range(features: DataFrame, start: int, rows: int) -> DataFrame:
     """Features ``start`` up to ``start + rows`` of each file, and the error rows; 0 rows means all features."""
     if start < 0 or rows < 0:

@@ -1,8 +1,11 @@
 """The polygon features of a GeoPackage, which is a SQLite file with well-known binary shapes."""
 
+import math
 import sqlite3
 import struct
+from collections.abc import Iterator
 from contextlib import closing
+from pathlib import Path
 
 import numpy as np
 
@@ -93,3 +96,18 @@ def read_geopackage(content: bytes) -> Layer:
         # Bytes 18 and 19 may ask for a write-ahead log, which a database in memory cannot have.
         database.deserialize(content[:18] + b"\1\1" + content[20:])
         return read_layer(database)
+
+
+def open_in_place(path: str) -> closing[sqlite3.Connection]:
+    """A GeoPackage on a mounted file system, read-only and without locks."""
+    return closing(sqlite3.connect(f"{Path(path).absolute().as_uri()}?mode=ro&immutable=1", uri=True))
+
+
+def id_ranges(database: sqlite3.Connection, size: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of ids that hold ``size`` features each, but for the last, however the ids are spaced."""
+    table = _quoted(_feature_table(database)[0])
+    next_range = f"SELECT min(id), max(id) FROM (SELECT rowid AS id FROM {table} WHERE rowid > ? ORDER BY 1 LIMIT ?)"
+    last = -math.inf
+    while (found := database.execute(next_range, [last, size]).fetchone())[0] is not None:
+        yield found
+        last = found[1]

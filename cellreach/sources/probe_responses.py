@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellreach.functions import cells, text
-from cellreach.operators.columns import compute_once
+from cellreach.operators.columns import compute_once, spread
 
 UPLINK_SCHEMA = "struct<rssi: int, snr: double, timestamp: string>"
 
@@ -31,7 +31,9 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     """
     status, child, count = F.col("status"), F.col("child"), F.array_size("uplinks")
     parsed = compute_once(
-        responses, child=cells.number("child_index"), uplinks=F.when(status == STATUS_OK, parse_uplinks(F.col("body")))
+        spread(responses),
+        child=cells.number("child_index"),
+        uplinks=F.when(status == STATUS_OK, parse_uplinks(F.col("body"))),
     )
     outcome = F.when(count > 0, "hit").when((count == 0) | (status == STATUS_NO_DATA), "miss").otherwise("unresolved")
     cell = F.when(cells.is_valid(child, cells.PROBE_RESOLUTION), cells.ancestor(child, cells.RESOLUTION))

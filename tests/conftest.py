@@ -5,8 +5,8 @@ import pytest
 
 from cellreach.session import build_session
 from cellreach.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests import small_world
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +38,17 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("small_world"), small_world.TABLES)
+
+
+@pytest.fixture(scope="session")
+def jts(spark):
+    """Reads WKT into a shape of the JTS library, which Spark bundles and the tests use as a second opinion."""
+    return getattr(spark._jvm, "org.locationtech.jts.io.WKTReader")().read
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.fresh(spark)

@@ -77,9 +77,8 @@ def _same(actual, expected) -> bool:
     return actual == expected
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """Both give the same columns and the same rows, repeated rows included, in any order."""
-    actual, expected = frame.toArrow(), run_sql(statement, data_dir)
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    """Both have the same columns and the same rows, repeated rows included, in any order."""
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
     exact_first = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
