@@ -53,16 +53,15 @@ def try_parse(text: str) -> Column:
     return F.when(is_complete(text), parse(text))
 
 
-def _fixed(number: str, decimals: int) -> str:
-    return f"""coalesce(string(try_cast({number} AS decimal(38, {decimals}))),
-                        format_string('%.{decimals}f', {number}))"""
-
-
-def _lossless(number: str) -> str:
-    # Doubles print with an exponent outside [0.001, 10^7), which not every WKT reader accepts.
-    plain = f"rtrim('.', rtrim('0', string(cast({number} AS decimal(38, 26)))))"
-    return f"""IF(abs({number}) BETWEEN 1e-9 AND 1e-3 OR abs({number}) BETWEEN 1e7 AND 1e11,
-                  {plain}, string({number}))"""
+def _spelled(geometry: str, number: str) -> str:
+    """SQL for a geometry's WKT, with each coordinate put in place of ``{0}`` in ``number``."""
+    pair = f"concat({number.format('vertex[0]')}, ' ', {number.format('vertex[1]')})"
+    pieces = f"""
+        array_join(transform({geometry}, piece ->
+          concat('((', array_join(transform(piece, ring ->
+            array_join(transform(ring, vertex -> {pair}), ', ')), '), ('), '))')), ', ')"""
+    is_single = f"size({geometry}) = 1"
+    return f"concat(IF({is_single}, 'POLYGON ', 'MULTIPOLYGON ('), {pieces}, IF({is_single}, '', ')'))"
 
 
 def render(geometry: str, decimals: int | None = None) -> Column:
@@ -70,12 +69,13 @@ def render(geometry: str, decimals: int | None = None) -> Column:
 
     Coordinates are rounded half away from zero to ``decimals``; by default they lose nothing.
     """
-    x, y = (_lossless(n) if decimals is None else _fixed(n, decimals) for n in ("vertex[0]", "vertex[1]"))
-    pieces = f"""
-        array_join(transform({geometry}, piece ->
-          concat('((', array_join(transform(piece, ring ->
-            array_join(transform(ring, vertex -> concat({x}, ' ', {y})), ', ')), '), ('), '))')), ', ')"""
-    return F.expr(f"""
-        CASE WHEN size({geometry}) > 0
-             THEN concat(IF(size({geometry}) = 1, 'POLYGON ', 'MULTIPOLYGON ('), {pieces},
-                         IF(size({geometry}) = 1, '', ')')) END""")
+    if decimals is None:
+        # Doubles print with an exponent outside [0.001, 10^7), which not every WKT reader accepts.
+        plain = """IF(abs({0}) BETWEEN 1e-9 AND 1e-3 OR abs({0}) BETWEEN 1e7 AND 1e11,
+                      rtrim('.', rtrim('0', string(cast({0} AS decimal(38, 26))))), string({0}))"""
+        text = f"""transform(array({_spelled(geometry, "string({0})")}),
+                             quick -> IF(contains(quick, 'E'), {_spelled(geometry, plain)}, quick))[0]"""
+    else:
+        fixed = f"coalesce(string(try_cast({{0}} AS decimal(38, {decimals}))), format_string('%.{decimals}f', {{0}}))"
+        text = _spelled(geometry, fixed)
+    return F.expr(f"CASE WHEN size({geometry}) > 0 THEN {text} END")

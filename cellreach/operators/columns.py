@@ -15,24 +15,24 @@ def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     A filter or join on an ordinary derived column is pushed down with the column's whole expression copied into
     it, which parses a shape or a JSON body several times over. Nothing is pushed below the output of a generator.
     """
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    replaced = ", ".join(f"`{name}`" for name in frame.columns if name in columns)
-    return frame.select(F.expr(f"* EXCEPT ({replaced})" if replaced else "*"), F.inline(F.array(fields)))
+    names = ", ".join(f"`{name}`" for name in columns)
+    return frame.withColumns(columns).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
-def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
+def spread(frame: DataFrame, *key: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Prepare a table for work that is costly per byte, such as parsing shapes.
 
-    A Parquet row group is read by one task. A table with too few of them to keep the cores busy is dealt out, by
-    its key if it has one; a larger table, or a stream, is left where it is.
+    A Parquet row group is read by one task. A table with too few of them to keep the cores busy is dealt out by a
+    key with many values; a larger one is left where it is. So is a stream, unless it is ``sized_like`` a table.
     """
-    if frame.isStreaming:
+    sized = frame if sized_like is None else sized_like
+    if sized.isStreaming:
         return frame
-    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = int(sized._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if size >= cores * _ROW_GROUP_BYTES:
         return frame
-    return frame.repartition(min(cores, math.ceil((size + 1) / _WORTHWHILE_TASK_BYTES)), *unique_key)
+    return frame.repartition(min(cores, math.ceil((size + 1) / _WORTHWHILE_TASK_BYTES)), *key)
 
 
 def select_sql(statement: str, **relations: DataFrame) -> DataFrame:

@@ -3,49 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellreach.functions import geometry, wkt
+from cellreach.functions import wkt
 from cellreach.functions.numbers import sum_or_zero
 from cellreach.operators.areas import div2_areas, lookup_parents
-from cellreach.operators.columns import compute_once, spread
+from cellreach.operators.columns import spread
+from cellreach.operators.measures import measure_cells
 from cellreach.operators.spatial_join import join_within
 
 GEOPOP_COLUMNS = ("region", "h3_index", "div1_code", "div2_code", "population")
 
 
-def _hexagon_steps() -> list[str]:
-    """Select expressions that read six corners from ``_pairs`` and fan them into four triangles."""
-    pairs = ["trim(substring_index(_pairs[0], '(', -1))", *(f"trim(get(_pairs, {i}))" for i in range(1, 6))]
-    steps = ["split(geography, ',', 8) AS _pairs"]
-    for axis, end in (("x", 1), ("y", -1)):
-        first, *others = (f"try_cast(substring_index({pair}, ' ', {end}) AS double)" for pair in pairs)
-        steps.append(f"{first} AS _{axis}0")
-        steps += [f"{value} - _{axis}0 AS _{axis}{i}" for i, value in enumerate(others, 1)]
-    steps += [f"_x{i} * _y{i + 1} - _x{i + 1} * _y{i} AS _triangle{i}" for i in range(1, 5)]
-    return [*steps, f"IF(size(_pairs) = 7, {' + '.join(f'_triangle{i}' for i in range(1, 5))}, NULL) AS _doubled"]
-
-
-def measure_cells(grid: DataFrame) -> DataFrame:
-    """Add the planar ``area`` and the centroid ``lon``, ``lat`` of each row's ``geography``.
-
-    Plain hexagons are measured by straight-line code, which Spark compiles and which is ten times faster than
-    its array functions. Pentagons and any other shapes take the general formula.
-    """
-
-    def centre(axis: str) -> str:
-        moment = " + ".join(f"_triangle{i} * (_{axis}{i} + _{axis}{i + 1})" for i in range(1, 5))
-        return f"_{axis}0 + try_divide({moment}, 3 * _doubled)"
-
-    is_hexagon = F.col("_doubled").isNotNull()
-    hexagon = F.expr(f"struct(abs(_doubled) / 2 AS area, {centre('x')} AS lon, {centre('y')} AS lat)")
-    read = (
-        spread(grid, "h3_index")
-        .selectExpr("*", *_hexagon_steps())
-        .withColumn("_other", F.when(~is_hexagon, wkt.parse("geography")))
-    )
-    measured = compute_once(read, _mass=F.when(is_hexagon, hexagon).otherwise(geometry.mass("_other")))
-    return measured.select(*grid.columns, "_mass.*")
-
-
 def outlines(areas: DataFrame, key: str) -> DataFrame:
     """The ``(key, geometry)`` of the areas that have territory."""
     return spread(areas.where("geography IS NOT NULL"), key).select(key, wkt.parse("geography").alias("geometry"))

@@ -7,13 +7,16 @@ per day, hour or quarter hour. Every window is thus bounded by the calendar and
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellreach.functions import times
 from cellreach.functions.numbers import sum_or_zero
 from cellreach.operators.signals import latest_flag, latest_snapshot
 
+# Every other cell has less than a thousandth of the log.
+_BUSIEST_CELLS = 1000
+
 
 def _daily_changes(explorer_log: DataFrame, mappers_log: DataFrame) -> DataFrame:
     """The days on which a cell became ``surveyed`` (1), and on which it became ``covered`` (1) or uncovered (-1)."""
@@ -170,35 +173,48 @@ def snapshot_churn(explorer_log: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def status_periods(mappers_log: DataFrame, slice_seconds: int = 600) -> DataFrame:
+def _join_runs(pieces: DataFrame, part: Column, continues: Column) -> DataFrame:
+    """Within each ``part`` of a cell, merge the ``(flag, start, end, probes)`` rows that continue a run into its first.
+
+    A run ends where the next row of its part starts, unless its last piece has an ``end`` of its own.
+    """
+    # Spark sorts quickly by the first eight bytes of the first key, and the ids of nearby cells all begin alike.
+    pieces = pieces.withColumns({"part": part, "scattered": F.xxhash64("h3_index", part)})
+    window = Window.partitionBy("scattered", "h3_index", "part").orderBy("start")
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    beginnings = pieces.withColumns({
+        "begins": ~(continues & F.lag("flag").over(window).eqNullSafe(F.col("flag"))),
+        "previous_end": F.coalesce(F.lag("end").over(window), "start"),
+        "last_end": F.last("end").over(whole),
+        "remaining": F.sum("probes").over(whole) - F.coalesce(F.sum("probes").over(before), F.lit(0)),
+    }).where("begins")
+    return beginnings.withColumns({
+        "end": F.coalesce(F.lead("previous_end").over(window), "last_end"),
+        "probes": F.col("remaining") - F.lead("remaining", 1, 0).over(window),
+        "is_first": F.lag("start").over(window).isNull(),
+    })
+
+
+def status_periods(mappers_log: DataFrame, busy_rows: int = 20_000, slice_seconds: int = 600) -> DataFrame:
     """Each cell's longest runs of probes with the same result; ``valid_to`` is null for the current one.
 
-    One cell may hold much of the log, so runs are found within slices of time. Only the first and the last run
-    of a slice can continue in another slice, and only those meet in the window of the whole cell.
+    One cell may hold much of the log. A sketch finds the busiest cells, and their runs are first found within slices
+    of time. Only the first and the last run of a slice can continue elsewhere, so only those meet in one window.
+    Which cells are sliced has no bearing on the result.
     """
+    known = mappers_log.where("h3_index IS NOT NULL")
+    busiest = f"filter(approx_top_k(xxhash64(h3_index), {_BUSIEST_CELLS}), cell -> cell.count >= {busy_rows}).item"
+    is_busy = F.array_contains(known.selectExpr(busiest).scalar(), F.xxhash64("h3_index"))
     probes = (
-        mappers_log.where("h3_index IS NOT NULL")
-        .groupBy("h3_index", F.col("update_time").alias("start"))
+        known.groupBy("h3_index", F.col("update_time").alias("start"))
         .agg(F.bool_or("mappers_coverage").eqNullSafe(True).alias("flag"))
-        .withColumn("slice", times.slot_number("start", slice_seconds))
-    )
-    in_slice = Window.partitionBy("h3_index", "slice").orderBy("start")
-    fragments = (
-        probes.withColumn("turns", ~F.lag("flag").over(in_slice).eqNullSafe(F.col("flag")))
-        .withColumn("fragment_no", F.count_if("turns").over(in_slice))
-        .groupBy("h3_index", "slice", "fragment_no", "flag")
-        .agg(F.min("start").alias("start"), F.count("*").alias("probes"))
-        .withColumn("end", F.lead("start").over(in_slice))
-        .withColumn("enclosed_at", F.when((F.col("fragment_no") > 1) & F.col("end").isNotNull(), F.col("start")))
-    )
-    in_cell = Window.partitionBy("h3_index", "enclosed_at").orderBy("start")
-    continues = (F.col("fragment_no") == 1) & F.lag("flag").over(in_cell).eqNullSafe(F.col("flag"))
-    return (
-        fragments.withColumns({"turns": ~continues, "end": F.coalesce("end", F.lead("start").over(in_cell))})
-        .withColumn("period_no", F.count_if("turns").over(in_cell))
-        .groupBy("h3_index", "enclosed_at", "period_no", "flag")
-        .agg(F.min("start").alias("valid_from"), F.max_by("end", "start").alias("valid_to"), F.sum("probes").alias("probes"))
-        .select("h3_index", "valid_from", "valid_to", F.col("flag").alias("mappers_coverage"), "probes")
+        .withColumns({"is_busy": is_busy, "end": F.lit(None).cast("timestamp"), "probes": F.lit(1)})
+    )
+    in_slices = _join_runs(probes, F.when(F.col("is_busy"), times.slot_number("start", slice_seconds)), F.lit(True))
+    alone_if_enclosed = F.when(~F.col("is_first") & F.col("end").isNotNull(), F.col("start"))
+    return _join_runs(in_slices, alone_if_enclosed, F.col("is_first")).selectExpr(
+        "h3_index", "start AS valid_from", "end AS valid_to", "flag AS mappers_coverage", "probes"
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellreach.config import MAP_VERTEX_LIMIT
 from cellreach.functions import geometry, projections, repair, thinning, wkt
 from cellreach.operators.columns import compute_once, spread
+from cellreach.operators.measures import measure_shapes
 from cellreach.scratch import materialize
 
 
@@ -32,8 +33,7 @@ def reproject(shapes: DataFrame) -> DataFrame:
 
 def make_valid(shapes: DataFrame) -> DataFrame:
     """Repair ``geometry``, and add its planar ``area`` and its centroid ``lon``, ``lat``."""
-    repaired = shapes.withColumn("geometry", repair.make_valid("geometry"))
-    return compute_once(repaired, _mass=geometry.mass("geometry")).select(*shapes.columns, "_mass.*")
+    return measure_shapes(shapes.withColumn("geometry", repair.make_valid("geometry")))
 
 
 def explode_pieces(shapes: DataFrame, key: str, masked_out: Iterable[int] = ()) -> DataFrame:

@@ -70,7 +70,8 @@ def tile_shapes(shapes: DataFrame, keys: Sequence[str], tile_degrees: float = TI
 
 def within_tile() -> Column:
     """Whether ``(lon, lat)``, a point in the tile of a :func:`tile_shapes` row, is strictly inside its shape."""
-    return geometry.encloses("edges", "lon", "lat", odd="aggregate(exits, odd, (flipped, y) -> flipped != (y > lat))")
+    odd = "aggregate(exits, odd, (flipped, y) -> flipped != (y > lat))"
+    return F.when(F.expr("size(edges) = 0"), True).otherwise(geometry.encloses("edges", "lon", "lat", odd))
 
 
 def join_within(

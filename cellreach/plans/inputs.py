@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from cellreach.operators import areas, geopop, signals, worklist
+from cellreach.operators.columns import spread
 from cellreach.sources import hotspot_pages, probe_responses
 from cellreach.sources.tables import Tables
 
@@ -52,3 +53,7 @@ class Inputs(Tables):
     def responses(self) -> DataFrame:
         """The uplink responses, classified."""
         return probe_responses.classify_responses(self.read("probe_responses"))
+
+    def spread_stream(self, name: str, *key: str) -> DataFrame:
+        """A table of JSON bodies as a stream, dealt out by ``key`` if it has too few row groups for the cores."""
+        return spread(self.stream(name), *key, sized_like=self.read(name))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cellreach.config import MAP_TOLERANCE_METRES
 from cellreach.functions import geometry, projections, wkt
 from cellreach.jobs import validation
-from cellreach.operators import deliveries, geopop, grid, shapes
-from cellreach.operators.columns import compute_once, spread
+from cellreach.operators import deliveries, grid, measures, shapes
+from cellreach.operators.columns import spread
 from cellreach.plans.inputs import Inputs
 from cellreach.sources.warehouse import Warehouse
 
@@ -80,11 +80,11 @@ def explode_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planar centroid and area of every grid cell and of every administrative area that has territory."""
     inputs = Inputs(spark, data_dir)
-    cells = geopop.measure_cells(inputs.read("population_grid"))
+    cells = measures.measure_cells(inputs.read("population_grid"))
     areas = spread(inputs.read("admin_areas").where("geography IS NOT NULL"), "area_id")
-    measured = compute_once(areas.withColumn("geometry", wkt.parse("geography")), mass=geometry.mass("geometry"))
+    measured = measures.measure_shapes(areas.withColumn("geometry", wkt.parse("geography")))
     return cells.selectExpr("'cell' AS kind", "h3_index AS shape_id", "lon", "lat", "area").union(
-        measured.selectExpr("'area'", "concat_ws(':', region, layer, code)", "mass.lon", "mass.lat", "mass.area")
+        measured.selectExpr("'area'", "concat_ws(':', region, layer, code)", "lon", "lat", "area")
     )
 
 

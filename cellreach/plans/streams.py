@@ -39,7 +39,7 @@ def stream_coverage_by_div1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hotspot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotspots per crawl and cell, as a stream over the landing pages counts them."""
-    pages, warehouse = Inputs(spark, data_dir).stream("hotspot_pages"), Warehouse.fresh(spark)
+    pages, warehouse = Inputs(spark, data_dir).spread_stream("hotspot_pages", "page_id"), Warehouse.fresh(spark)
     for stream in [hotspots.count_hotspots(pages, warehouse), hotspots.quarantine_pages(pages, warehouse)]:
         stream.awaitTermination()
     return warehouse.read(hotspots.HOTSPOT_CELLS)
@@ -48,7 +48,8 @@ def stream_hotspot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_probe_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request rate, hits, throttling and errors per hour, as a stream over the landing responses counts them."""
     warehouse = Warehouse.fresh(spark)
-    responses.watch_health(Inputs(spark, data_dir).stream("probe_responses"), warehouse).awaitTermination()
+    landing = Inputs(spark, data_dir).spread_stream("probe_responses", "child_index", "fetched_at")
+    responses.watch_health(landing, warehouse).awaitTermination()
     return responses.read_health(warehouse)
 
 
@@ -56,5 +57,6 @@ def survey_service(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     """The last verdict that the standing survey logs on each due cell as its responses land."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
     due = due_cells(inputs.probe_status(), now, SERVICE_EXPIRY_DAYS)
-    responses.settle_due_cells(inputs.stream("probe_responses"), warehouse, due).awaitTermination()
+    landing = inputs.spread_stream("probe_responses", "child_index", "fetched_at")
+    responses.settle_due_cells(landing, warehouse, due).awaitTermination()
     return latest_status(Log(warehouse, MAPPERS).read())

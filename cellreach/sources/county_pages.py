@@ -73,7 +73,7 @@ def scan_fixed_width(pages: DataFrame, columns: Mapping[str, tuple[str, str]] =
     )
     line = F.col("line")
     return (
-        laid_out.select("*", F.posexplode("lines").alias("line_no", "line"))
+        laid_out.select("*", F.posexplode_outer("lines").alias("line_no", "line"))
         .where(~F.array_contains("not_data", text.strip(line)))
         .select(
             "page_id",

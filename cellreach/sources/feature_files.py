@@ -6,13 +6,13 @@ its own fields. An unreadable file gives a single row with an ``error``, and non
 """
 
 import functools
+import itertools
 import sqlite3
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +31,8 @@ FEATURE_SCHEMA = (
     f" attributes map<string, string>, geometry {GEOMETRY_TYPE}, error string"
 )
 
-_FEATURES_PER_BATCH = 10_000
+_FEATURES_PER_BATCH = 2000
 _DAMAGE = (ValueError, TypeError, LookupError, EOFError, OSError, RuntimeError, sqlite3.Error, struct.error, zipfile.BadZipFile, zlib.error)
-_NOTHING_READ = Layer(None, {}, [[]], [None])
 
 
 def landed_files(spark: SparkSession, path: str, source: str) -> DataFrame:
@@ -41,47 +40,41 @@ def landed_files(spark: SparkSession, path: str, source: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select(F.col("path").alias("file_name"), F.lit(source).alias("source"), "content")
 
 
-def _layer_batches(
-    layer: Layer, file_name: str, source: str, first_no: int = 0, error: str | None = None
-) -> Iterator[pa.RecordBatch]:
-    """A layer as Arrow batches of ``FEATURE_SCHEMA``."""
-    names, types = list(layer.field_types), list(layer.field_types.values())
-    for start in range(0, len(layer.shapes), _FEATURES_PER_BATCH):
-        part = slice(start, start + _FEATURES_PER_BATCH)
-        size = len(layer.shapes[part])
-        ends, keys = pa.array(offsets_of([len(names)] * size), pa.int32()), pa.array(names * size, pa.string())
-        values = [value for record in layer.records[part] for value in record]
-        yield pa.record_batch({
-            "file_name": pa.array([file_name] * size, pa.string()),
-            "source": pa.array([source] * size, pa.string()),
-            "feature_no": pa.nulls(size, pa.int64()) if error else np.arange(size) + first_no + start,
-            "crs": pa.array([layer.crs] * size, pa.string()),
-            "field_types": pa.MapArray.from_arrays(ends, keys, pa.array(types * size, pa.string())),
-            "attributes": pa.MapArray.from_arrays(ends, keys, pa.array(values, pa.string())),
-            "geometry": ShapeBatch.from_lists(layer.shapes[part]).to_arrow(),
-            "error": pa.array([error] * size, pa.string()),
-        })
+def _features(layer: Layer, file_name: str, source: str, first_no: int = 0) -> Iterator[tuple]:
+    for feature_no, (record, shape) in enumerate(zip(layer.records, layer.shapes), first_no):
+        yield file_name, source, feature_no, layer.crs, layer.field_types, record, shape, None
 
 
-def _read_file(file_name: str, source: str, content: bytes, file_format: str, encoding: str | None) -> Iterator[pa.RecordBatch]:
+def _read_file(file_name: str, source: str, content: bytes, file_format: str, encoding: str | None) -> Iterable[tuple]:
     try:
         layer = read_geopackage(content) if file_format == "geopackage" else read_shapefile(content, encoding)
     except _DAMAGE as damage:
-        return _layer_batches(_NOTHING_READ, file_name, source, error=f"{type(damage).__name__}: {damage}")
-    return _layer_batches(layer, file_name, source)
+        return [(file_name, source, None, None, {}, [], None, f"{type(damage).__name__}: {damage}")]
+    return _features(layer, file_name, source)
+
+
+def _as_batches(features: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    def texts(values: Iterable[str | None]) -> pa.Array:
+        return pa.array(list(values), pa.string())
+
+    for batch in itertools.batched(features, _FEATURES_PER_BATCH):
+        file_name, source, feature_no, crs, field_types, records, shapes, error = zip(*batch)
+        ends = pa.array(offsets_of(list(map(len, records))), pa.int32())
+        names = texts(itertools.chain(*field_types))
+        yield pa.record_batch({
+            "file_name": texts(file_name),
+            "source": texts(source),
+            "feature_no": pa.array(feature_no, pa.int64()),
+            "crs": texts(crs),
+            "field_types": pa.MapArray.from_arrays(ends, names, texts(itertools.chain(*map(dict.values, field_types)))),
+            "attributes": pa.MapArray.from_arrays(ends, names, texts(itertools.chain(*records))),
+            "geometry": ShapeBatch.from_lists(shapes).to_arrow(),
+            "error": texts(error),
+        })
 
 
 def _read_binary_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, features = [], 0
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        for batch in _read_file(**file):
-            waiting.append(batch)
-            features += len(batch)
-            if features >= _FEATURES_PER_BATCH:
-                yield pa.concat_batches(waiting)
-                waiting, features = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
+    return _as_batches(feature for batch in batches for file in batch.to_pylist() for feature in _read_file(**file))
 
 
 def _setting(sources: Iterable[Source], name: str) -> Column:
@@ -127,7 +120,7 @@ def scan_large_geopackage(spark: SparkSession, path: str, source: str, features_
         with open_in_place(path) as database:
             for part in (part for batch in batches for part in batch.to_pylist()):
                 layer = read_layer(database, part["first"], part["last"])
-                yield from _layer_batches(layer, path, source, part["first_no"])
+                yield from _as_batches(_features(layer, path, source, part["first_no"]))
 
     ranges = spark.range(1, numPartitions=1).mapInArrow(find_ranges, "first_no bigint, first bigint, last bigint")
     return ranges.repartition(spark.sparkContext.defaultParallelism).mapInArrow(read_ranges, FEATURE_SCHEMA)

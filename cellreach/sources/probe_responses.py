@@ -31,7 +31,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     """
     status, child, count = F.col("status"), F.col("child"), F.array_size("uplinks")
     parsed = compute_once(
-        spread(responses),
+        spread(responses, "child_index", "fetched_at"),
         child=cells.number("child_index"),
         uplinks=F.when(status == STATUS_OK, parse_uplinks(F.col("body"))),
     )

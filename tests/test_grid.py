@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellreach.functions import cells, wkt
 from cellreach.operators import grid
-from cellreach.operators.geopop import measure_cells
+from cellreach.operators.measures import measure_cells
 from cellreach.operators.worklist import child_cells
 from cellreach.plans import hotspots, ingest, shapes
 from cellreach.plans.inputs import Inputs

@@ -68,7 +68,7 @@ def test_periods_do_not_depend_on_the_slices(spark, slice_seconds):
         runs = [list(run) for _, run in itertools.groupby(own, lambda probe: probe[1])]
         ends = [run[0][2] for run in runs[1:]] + [None]
         expected += [(cell, run[0][2], end, run[0][1], len(run)) for run, end in zip(runs, ends)]
-    assert rows(history.status_periods(table(spark, "mappers_updates", probes), slice_seconds)) == expected
+    assert rows(history.status_periods(table(spark, "mappers_updates", probes), 1, slice_seconds)) == expected
 
 
 def test_a_long_chain_of_pages_takes_few_passes(spark, monkeypatch):

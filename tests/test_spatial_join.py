@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellreach.functions import geometry, wkt
-from cellreach.operators.geopop import measure_cells
+from cellreach.operators.measures import measure_cells
 from cellreach.operators.spatial_join import join_within, tile_shapes
 from tests import plane
 from tests.support import rows
