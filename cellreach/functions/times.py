@@ -44,9 +44,12 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """ISO 8601 text as an instant: UTC unless it names an offset, and null if unreadable."""
-    zoned = (
-        F.when(text.rlike(r"\A\d{4}-\d\d-\d\d\z"), F.concat(text, F.lit("T00:00:00Z")))
-        .when(text.rlike(r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d"), text)
+    day, zone = r"\A\d{4}-\d\d-\d\d", r"(Z|[-+]\d\d(:?\d\d)?)\z"
+    with_time = F.regexp_replace(text, rf"{day}\z", "$0T00:00")
+    with_seconds = F.regexp_replace(with_time, rf"{day}[T ]\d\d:\d\d(?!:)", "$0:00")
+    completed = (
+        F.when(text.rlike(rf"{day}[T ]\d\d:\d\d:[\d.]+{zone}"), text)
+        .when(text.rlike(rf"{day}[T ]\d\d:\d\d{zone}"), with_seconds)
+        .when(text.rlike(day), F.concat(with_seconds, F.lit("Z")))
     )
-    return zoned.try_cast("timestamp")
+    return completed.try_cast("timestamp")

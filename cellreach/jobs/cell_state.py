@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellreach.functions import times
-from cellreach.scratch import stage
+from cellreach.scratch import staged
 from cellreach.sources.warehouse import Warehouse
 
 CELL_STATE = "cell_state"
@@ -51,11 +51,12 @@ def catch_up(warehouse: Warehouse, mappers_log: DataFrame, daily_from: date) ->
     """
     day = times.utc_date("update_time")
     increment = F.when(day >= daily_from, day.cast("string")).otherwise(_HISTORY)
-    increments = stage(_combine(_as_states(mappers_log).withColumn("increment", increment), "increment"), "increment")
-    sizes = dict(increments.groupBy("increment").sum("log_rows").collect())
+    daily_states = _combine(_as_states(mappers_log).withColumn("increment", increment), "increment")
     merged = warehouse.properties(CELL_STATE).get("merged", {})
-    for name, size in sorted(({_HISTORY: 0} | sizes).items()):
-        if merged.get(name) != size:
-            merged[name] = size
-            _merge(warehouse, increments.where(F.col("increment") == name), merged)
+    with staged(daily_states, "increment") as increments:
+        sizes = {_HISTORY: 0} | dict(increments.groupBy("increment").sum("log_rows").collect())
+        for name, size in sorted(sizes.items()):
+            if merged.get(name) != size:
+                merged[name] = size
+                _merge(warehouse, increments.where(F.col("increment") == name), merged)
     return warehouse.read(CELL_STATE)

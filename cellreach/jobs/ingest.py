@@ -18,7 +18,7 @@ from cellreach.operators import shapes
 from cellreach.operators.areas import with_country_aliases
 from cellreach.operators.columns import spread
 from cellreach.operators.grid import index_hexagons
-from cellreach.scratch import stage
+from cellreach.scratch import materialize, staged
 from cellreach.sources import county_pages
 from cellreach.sources.feature_files import row_range, scan_features
 from cellreach.sources.tables import Tables
@@ -117,15 +117,19 @@ def load_features(warehouse: Warehouse, features: DataFrame, sources: Sequence[S
     Files differ in size a hundredfold, so features are dealt out anew before the costly steps. The cleaned features
     are staged once; finding the fields and writing each table then read only the columns and sources they need.
     """
-    cleaned = stage(clean_features(features, [source.name for source in sources if source.cell_grid]), "source")
-    fields = _discover_fields(cleaned)
-    writes = [functools.partial(_write_source, warehouse, cleaned, source, fields[source.name]) for source in sources]
     names = [source.name for source in sources]
-    tables = side_by_side(warehouse.spark, *writes, lambda: list_unreadable(warehouse, cleaned, names))
-    tally = cleaned.groupBy("source").agg(
-        F.count_distinct(F.when(F.col("error").isNotNull(), F.col("file_name"))).alias("bad_inputs"),
-        F.count_if(F.col("error").isNull()).alias("rows_read"),
-    )
+    with staged(clean_features(features, [source.name for source in sources if source.cell_grid]), "source") as cleaned:
+        fields = _discover_fields(cleaned)
+        counts = cleaned.groupBy("source").agg(
+            F.count_distinct(F.when(F.col("error").isNotNull(), F.col("file_name"))).alias("bad_inputs"),
+            F.count_if(F.col("error").isNull()).alias("rows_read"),
+        )
+        *tables, tally, _ = side_by_side(
+            warehouse.spark,
+            *(functools.partial(_write_source, warehouse, cleaned, source, fields[source.name]) for source in sources),
+            lambda: materialize(counts),
+            lambda: list_unreadable(warehouse, cleaned, names),
+        )
     return Load(dict(zip(names, tables)), tally)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cellreach.functions import times
 from cellreach.functions.numbers import sum_or_zero
 from cellreach.operators.signals import latest_flag, latest_snapshot
+from cellreach.scratch import broadcast_if_small
 
 # Every other cell has less than a thousandth of the log.
 _BUSIEST_CELLS = 1000
@@ -20,7 +21,7 @@ _BUSIEST_CELLS = 1000
 
 def _daily_changes(explorer_log: DataFrame, mappers_log: DataFrame) -> DataFrame:
     """The days on which a cell became ``surveyed`` (1), and on which it became ``covered`` (1) or uncovered (-1)."""
-    in_force = (
+    in_force = broadcast_if_small(
         explorer_log.groupBy(times.utc_date("update_time").alias("since"))
         .agg(times.hour_start("max(update_time)").alias("hour"))
         .withColumn("until", F.lead("since").over(Window.orderBy("since")))
@@ -228,7 +229,7 @@ def survey_runs(mappers_log: DataFrame, pause_seconds: int) -> DataFrame:
     )
     in_order = Window.orderBy("slot")
     pause = times.seconds_between(F.lag("last").over(in_order), F.col("first"))
-    runs = (
+    runs = broadcast_if_small(
         probes.groupBy("slot")
         .agg(F.min("update_time").alias("first"), F.max("update_time").alias("last"))
         .withColumn("after_pause", pause >= pause_seconds)

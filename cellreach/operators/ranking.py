@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellreach.scratch import materialize
+from cellreach.scratch import broadcast_if_small, materialize
 
 SALTS = 256
 
@@ -57,7 +57,7 @@ def number_rows(rows: DataFrame, key: str, order: Sequence[Column | str]) -> Dat
     )
     in_group = Window.partitionBy(key)
     rows_before = F.sum("_rows").over(in_group.orderBy("_part")) - F.col("_rows")
-    offsets = (
+    offsets = broadcast_if_small(
         ordered.groupBy(key, "_part")
         .agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
         .withColumns({"_offset": rows_before - F.col("_first") + 1, "group_size": F.sum("_rows").over(in_group)})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cellreach.functions.times import hour_start_sql
 from cellreach.operators.columns import select_sql
+from cellreach.scratch import materialize
 
 IS_COVERED = "(explorer_coverage OR mappers_coverage)"
 
@@ -113,5 +114,6 @@ def with_signals(cells: DataFrame, signals: DataFrame) -> DataFrame:
 
 def covered_with_freshness(current: DataFrame, flag: str) -> DataFrame:
     """One signal's covered cells, each with the oldest time among all of the signal's ``current`` rows."""
+    current = materialize(current)
     oldest = current.select(F.min("update_time")).scalar()
     return current.where(flag).select("h3_index").distinct().withColumn("oldest_update_time", oldest)

@@ -21,8 +21,9 @@ TILE_DEGREES = 0.5
 
 
 def tile_number(coordinate: str, tile_degrees: float) -> str:
-    """SQL for the column or row of tiles that holds a coordinate; null for one that is far off the globe."""
-    return f"try_cast(floor({coordinate} / {tile_degrees!r}D) AS int)"
+    """SQL for the column or row of tiles that holds a coordinate. The outermost tiles take all that is off the globe."""
+    bounded = f"CASE WHEN {coordinate} > 181D THEN 181D WHEN {coordinate} < -181D THEN -181D ELSE {coordinate} END"
+    return f"int(floor({bounded} * {1 / tile_degrees!r}D))"
 
 
 def tile_shapes(shapes: DataFrame, keys: Sequence[str], tile_degrees: float = TILE_DEGREES) -> DataFrame:
@@ -43,16 +44,19 @@ def tile_shapes(shapes: DataFrame, keys: Sequence[str], tile_degrees: float = TI
         LATERAL VIEW explode(flatten(geometry)) AS ring
         LATERAL VIEW inline(arrays_zip(ring, concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)))) step AS p, q
         WHERE p[0] != q[0] OR p[1] != q[1]"""
-    leaves_east = f"tile_x < {tile('greatest(x1, x2)')}"
+    boxed = f"""
+        SELECT *, {tile("x1")} AS tile_x1, {tile("y1")} AS south, {tile("x2")} AS tile_x2, {tile("y2")} AS north
+        FROM ({edges})"""
+    leaves_east = "tile_x < greatest(tile_x1, tile_x2)"
     outline = f"""
         SELECT {key}, tile_x, outline_y, collect_list(edge) AS edges, collect_list(exit) AS exits,
                count_if(crosses) AS crossings
         FROM (SELECT {key}, tile_x, outline_y, struct(x1, y1, x2, y2) AS edge,
                      IF({leaves_east}, IF(x1 > x2, y1, y2), NULL) AS exit,
-                     {leaves_east} AND outline_y = {tile("y1")} AS crosses
-              FROM ({edges})
-              LATERAL VIEW explode(sequence({tile("least(x1, x2)")}, {tile("greatest(x1, x2)")})) AS tile_x
-              LATERAL VIEW explode(sequence({tile("y1")}, {tile("y2")})) AS outline_y)
+                     {leaves_east} AND outline_y = south AS crosses
+              FROM ({boxed})
+              LATERAL VIEW explode(sequence(tile_x1, tile_x2)) AS tile_x
+              LATERAL VIEW explode(sequence(south, north)) AS outline_y)
         GROUP BY {key}, tile_x, outline_y"""
     southwards = f"PARTITION BY {key}, tile_x ORDER BY outline_y DESC"
     # After an odd number of crossings, the tiles down to the next part of the outline are interior.

@@ -106,7 +106,7 @@ def strict_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the logs and the regions' cells, publish every view over them, and count the rows read through each."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark, listed=True)
     refresh.refresh(warehouse, inputs, AS_OF, ["history", "geopop"])
     names = views.publish_views(warehouse, inputs.read("admin_areas"), inputs.read("countries"))
     counts = (
@@ -118,7 +118,7 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_coverage(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Run the whole update on stored copies of the logs, and set each region's new figures beside its old percentage."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark, listed=True)
     refresh.refresh(warehouse, inputs, now)
     before = reports.region_stats(signals.region_cells(warehouse.read(GEOPOP), inputs.signals()))
     after = spark.table(warehouse.qualified("region_stats"))

@@ -2,8 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cellreach.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,20 +31,34 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a folder of this run's own under the shared folder."""
-    return f"{shared_folder(spark)}/{unique_name(label)}"
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage with a reliable checkpoint."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute ``frame`` once into Parquet, for readers that each need only some columns or partitions."""
-    spark = frame.sparkSession
-    folder = new_folder(spark, "staged")
-    frame.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder).select(*frame.columns)
+def broadcast_if_small(frame: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Compute a narrow frame, and mark it for broadcast if it has at most ``max_rows``; otherwise it is shuffled.
+
+    Spark takes a summary of a huge table to be huge itself, and would shuffle the other side before it finds out.
+    """
+    computed = materialize(frame)
+    return F.broadcast(computed) if computed.count() <= max_rows else computed
+
+
+@contextmanager
+def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder under the shared folder that is removed at the end of the block."""
+    folder = f"{shared_folder(spark)}/{unique_name(label)}"
+    try:
+        yield folder
+    finally:
+        FileSystem(spark, folder).remove_folder(folder)
+
+
+@contextmanager
+def staged(frame: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """``frame`` as Parquet for the length of a block, for readers that each need only some columns or partitions."""
+    with working_folder(frame.sparkSession, "staged") as folder:
+        frame.write.partitionBy(*partition_by).parquet(folder)
+        yield frame.sparkSession.read.schema(frame.schema).parquet(folder).select(*frame.columns)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, StringType, StructType, TimestampType
+from pyspark.sql.types import BooleanType, DataType, DateType, StringType, StructField, StructType, TimestampType
 
 from cellreach.functions import times
 from cellreach.scratch import materialize
@@ -43,7 +43,13 @@ class LogLayout:
     @property
     def schema(self) -> StructType:
         """The columns of an observation."""
-        return StructType().add("h3_index", StringType()).add(self.flag, BooleanType()).add("update_time", TimestampType())
+        columns = {"h3_index": StringType(), self.flag: BooleanType(), "update_time": TimestampType()}
+        return StructType([StructField(name, data_type) for name, data_type in columns.items()])
+
+    @property
+    def stored_schema(self) -> StructType:
+        """The columns of an observation and its partition column."""
+        return self.schema.add(self.grain.column, self.grain.data_type)
 
     def partitioned(self, rows: DataFrame) -> DataFrame:
         """Observations in column order, with their partition column. Anything else is refused."""
@@ -62,16 +68,29 @@ class Log:
 
     def __init__(self, warehouse: Warehouse, layout: LogLayout):
         self.layout = layout
-        self.sql_name = warehouse.qualified(layout.name)
-        self._spark = warehouse.spark
+        self._warehouse = warehouse
         self._files = warehouse.files
         self._folder = warehouse.folder(layout.name)
-        stored = layout.schema.add(layout.grain.column, layout.grain.data_type)
-        warehouse.list_in_catalog(layout.name, stored, self._folder, layout.description, [layout.grain.column])
+        declaration = f"{self._folder}/_SCHEMA"
+        if not self._files.exists(declaration):
+            self._files.create_text(declaration, layout.stored_schema.simpleString())
+        elif self._files.read_text(declaration) != layout.stored_schema.simpleString():
+            raise SchemaMismatch(f"{self._folder} was created as {self._files.read_text(declaration)}")
 
     def read(self) -> DataFrame:
         """All observations, with the partition column."""
-        return self._spark.table(self.sql_name)
+        return self._read(self._folder)
+
+    def attach(self) -> str:
+        """List the log and all its partitions in the catalog, and return its SQL name."""
+        warehouse, layout = self._warehouse, self.layout
+        name = warehouse.qualified(layout.name)
+        if warehouse.spark.catalog.tableExists(name):
+            warehouse.spark.catalog.recoverPartitions(name)
+        else:
+            partition_by = [layout.grain.column]
+            warehouse.list_in_catalog(layout.name, layout.stored_schema, self._folder, layout.description, partition_by)
+        return name
 
     def append(self, rows: DataFrame, cluster: bool = False) -> None:
         """Add every row to the partition of its own time; ``cluster`` sorts each file by cell."""
@@ -87,7 +106,8 @@ class Log:
             .partitionBy(partition)
             .parquet(self._folder)
         )
-        self._spark.catalog.recoverPartitions(self.sql_name)
+        if self._warehouse.listed:
+            self.attach()
 
     def append_missing(self, rows: DataFrame) -> DataFrame:
         """Append the observations that the log does not hold yet, and return those rows with all their columns.
@@ -97,12 +117,11 @@ class Log:
         """
         columns = self.layout.schema.names
         rows = materialize(rows)
-        partition = self.layout.grain.derive("update_time")
-        first, last = rows.agg(F.min(partition), F.max(partition)).first()
-        if first is None:
+        touched = {str(value) for (value,) in rows.select(self.layout.grain.derive("update_time")).distinct().collect()}
+        if not touched:
             return rows
-        stored = self.read().where(F.col(self.layout.grain.column).between(first, last))
-        if not stored.isEmpty():
+        if folders := [folder for value, folder in self._partitions().items() if value in touched]:
+            stored = self._read(*folders)
             same = [rows[name].eqNullSafe(stored[name]) for name in columns]
             rows = materialize(rows.join(stored, same, "left_anti"))
         self.append(rows.select(*columns), cluster=True)
@@ -113,7 +132,7 @@ class Log:
         marker = f"{self._folder}/_SEEDED"
         if self._files.exists(marker):
             return
-        if any("=" in name for name in self._files.names(self._folder)):
+        if self._partitions():
             history = history.exceptAll(self.read().select(*history.columns))
         self.append(history)
         self._files.create_text(marker, "")
@@ -134,3 +153,11 @@ class Log:
             )
             .drop(self.layout.grain.column)
         )
+
+    def _partitions(self) -> dict[str, str]:
+        """The folder of each partition value."""
+        return {name.split("=")[1]: f"{self._folder}/{name}" for name in self._files.names(self._folder) if "=" in name}
+
+    def _read(self, *folders: str) -> DataFrame:
+        reader = self._warehouse.spark.read.schema(self.layout.stored_schema)
+        return reader.option("basePath", self._folder).parquet(*folders)

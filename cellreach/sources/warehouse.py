@@ -14,7 +14,7 @@ from cellreach.sources.filesystem import FileSystem
 _MARKER = "_table.json"
 
 
-def sql_text(value: str) -> str:
+def _sql_text(value: str) -> str:
     """A string as a Spark SQL literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -26,28 +26,28 @@ def _identifier(name: str) -> str:
 
 
 class Warehouse:
-    """The tables under ``<root>/<name>``, known to SQL as ``<name>.<table>``.
+    """The tables under ``<root>/<name>``. While it is ``listed``, SQL knows each one written as ``<name>.<table>``.
 
-    Overwriting a Parquet folder deletes it first, so a job that stops half way would leave no table. Instead
-    each replacement is written to a new version folder and takes effect when its marker file appears.
+    Overwriting a Parquet folder deletes it first, so a job that stops half way would leave no table. Instead each
+    replacement is written to a new version folder and takes effect when its marker file appears.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "coverage"):
+    def __init__(self, spark: SparkSession, root: str, name: str = "coverage", listed: bool = True):
         self.spark = spark
         self.name = _identifier(name)
         self.files = FileSystem(spark, root)
         self.root = self.files.qualify(root)
+        self.listed = listed
         self._own_versions: dict[str, list[str]] = defaultdict(list)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {sql_text(f'{self.root}/{name}')}")
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> "Warehouse":
+    def fresh(cls, spark: SparkSession, listed: bool = False) -> "Warehouse":
         """An empty warehouse of this run's own, under the shared scratch folder."""
-        return cls(spark, scratch.shared_folder(spark), scratch.unique_name("coverage"))
+        return cls(spark, scratch.shared_folder(spark), scratch.unique_name("coverage"), listed)
 
     def for_trials(self) -> "Warehouse":
         """The namespace beside this one that takes trial loads."""
-        return Warehouse(self.spark, self.root, f"{self.name}_test")
+        return Warehouse(self.spark, self.root, f"{self.name}_test", self.listed)
 
     def qualified(self, table: str) -> str:
         """The name of a table or view in SQL."""
@@ -94,7 +94,8 @@ class Warehouse:
             "properties": dict(properties or {}),
         }
         self.files.create_text(f"{version}/{_MARKER}", json.dumps(marker))
-        self.list_in_catalog(table, rows.schema, version, description, partition_by)
+        if self.listed:
+            self.list_in_catalog(table, rows.schema, version, description, partition_by)
 
         # A long run keeps its last two versions: a reader may still be busy with the older one.
         own = self._own_versions[table]
@@ -104,7 +105,7 @@ class Warehouse:
         return self.spark.read.schema(rows.schema).parquet(version).select(*rows.columns)
 
     def attach(self, table: str) -> str:
-        """List a table that another session wrote in this session's catalog, and return its SQL name."""
+        """List the current version of a table in the catalog, and return its SQL name."""
         version, marker = self._require(table)
         schema = StructType.fromJson(marker["schema"])
         self.list_in_catalog(table, schema, version, marker["description"], marker["partition_by"])
@@ -114,8 +115,8 @@ class Warehouse:
         self, table: str, schema: StructType, folder: str, description: str, partition_by: Sequence[str] = ()
     ) -> None:
         """Point the catalog's entry for a table at a folder. Entries are external, so no files are touched."""
-        name = self.qualified(table)
-        catalog = self.spark.catalog
+        name, catalog = self.qualified(table), self.spark.catalog
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_sql_text(f'{self.root}/{self.name}')}")
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not an external table")
@@ -123,9 +124,9 @@ class Warehouse:
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {partitioning}"
-            f" COMMENT {sql_text(description)} LOCATION {sql_text(folder)}"
+            f" COMMENT {_sql_text(description)} LOCATION {_sql_text(folder)}"
         )
-        if partition_by and self.files.exists(folder):
+        if partition_by:
             catalog.recoverPartitions(name)
 
     def create_view(self, view: str, statement: str) -> str:

@@ -29,8 +29,7 @@ def append_to_log(results: DataFrame, warehouse: Warehouse, every_seconds: int |
 
 def read_log(warehouse: Warehouse) -> DataFrame:
     """What :func:`append_to_log` has committed so far."""
-    schema = MAPPERS.schema.add(MAPPERS.grain.column, MAPPERS.grain.data_type)
-    return warehouse.spark.read.schema(schema).parquet(warehouse.folder(STREAMED_LOG))
+    return warehouse.spark.read.schema(MAPPERS.stored_schema).parquet(warehouse.folder(STREAMED_LOG))
 
 
 def keep_latest_state(results: DataFrame, warehouse: Warehouse, every_seconds: int | None = None, **options) -> StreamingQuery:

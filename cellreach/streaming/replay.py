@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellreach.scratch import new_folder
+from cellreach.scratch import working_folder
 
 
 def replay(rows: DataFrame, time_column: str, instalments: int, start: Callable[[DataFrame], StreamingQuery]) -> None:
     """Land all rows in consecutive spans of time, and after each one start the stream anew and let it catch up."""
     spark = rows.sparkSession
-    landing = new_folder(spark, "landing")
-    time = F.unix_micros(time_column)
-    first, last = rows.agg(F.min(time), F.max(time)).first()
-    span = ((last or 0) - (first or 0)) // instalments + 1
-    instalment = F.coalesce(F.call_function("div", time - (first or 0), F.lit(span)), F.lit(0))
-    for number in range(instalments):
-        rows.where(instalment == number).repartitionByRange(time_column).write.mode("append").parquet(landing)
-        start(spark.readStream.schema(rows.schema).parquet(landing)).awaitTermination()
+    time = F.col(time_column)
+    first, last = (bound or 0 for bound in rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first())
+    span = (last - first) // instalments + 1
+    with working_folder(spark, "landing") as landing:
+        for number in range(instalments):
+            since, until = (F.timestamp_micros(F.lit(first + span * step)) for step in (number, number + 1))
+            is_due = (time >= since) & (time < until)
+            rows.where(is_due if number else is_due | time.isNull()).write.mode("append").parquet(landing)
+            start(spark.readStream.schema(rows.schema).parquet(landing)).awaitTermination()

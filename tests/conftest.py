@@ -51,4 +51,4 @@ def jts(spark):
 
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
-    return Warehouse.fresh(spark)
+    return Warehouse.fresh(spark, listed=True)

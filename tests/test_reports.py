@@ -3,6 +3,7 @@
 import pytest
 
 from cellreach.functions.numbers import percent
+from cellreach.functions.times import parse_instant
 from cellreach.operators import areas, reports, signals, worklist
 from cellreach.plans.inputs import AS_OF, Inputs
 from cellreach.scratch import materialize
@@ -98,3 +99,15 @@ def test_percentages_are_rounded_half_up_at_any_size(spark):
     cases = [(1, 16, 6.3), (1, 2000, 0.1), (10**17 - 1, 2 * 10**18, 5.0), (10**15 - 1, 2 * 10**18, 0.0), (None, 3, 0.0), (1, 0, None)]
     frame = spark.createDataFrame(cases, "part long, whole long, expected double")
     assert all(actual == expected for actual, expected in frame.select(percent("part", "whole"), "expected").collect())
+
+
+def test_instants_are_utc_unless_they_say_otherwise(spark):
+    cases = {
+        "2024-01-02T03:04:05.5Z": at("01-02 03:04:05.5"),
+        "2024-01-02T03:04:05-0130": at("01-02 04:34:05"),
+        "2024-01-02T03:04+02:00": at("01-02 01:04"),
+        "2024-01-02 03:04:05": at("01-02 03:04:05"),
+        "2024-01-02": at("01-02"),
+    } | dict.fromkeys(["2024-02-30T00:00:00Z", "2024", "03:04:05", "now", ""])
+    texts = spark.createDataFrame(zip(cases), "text string")
+    assert dict(rows(texts.select("text", parse_instant(texts.text).alias("instant")))) == cases
