@@ -56,7 +56,8 @@ def _load(work: Workspace, args: argparse.Namespace) -> None:
     if args.large_geopackage:
         features = feature_files.scan_large_geopackage(work.spark, args.large_geopackage, source.name)
     elif args.files:
-        features = feature_files.scan_features(feature_files.landed_files(work.spark, args.files, source.name), [source])
+        files = feature_files.landed_files(work.spark, args.files, source.name)
+        features = feature_files.scan_features(files, [source])
     else:
         features = feature_files.scan_features(work.read("source_files"), [source])
     target = work.warehouse.for_trials() if args.test else work.warehouse
@@ -168,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def timed(added: argparse.ArgumentParser, expiry_days: int = config.EXPIRY_DAYS) -> argparse.ArgumentParser:
         added.add_argument("--now", type=_instant, default=datetime.now(UTC), help="ISO 8601, UTC unless stated")
-        added.add_argument("--expire", type=int, default=expiry_days, help="days until a probe is due again; 0: at once")
+        added.add_argument("--expire", type=int, default=expiry_days, help="days until a probe expires; 0: at once")
         return added
 
     command(_setup).add_argument("sources", nargs="*", help="all by default")

@@ -131,8 +131,8 @@ def _origin(axes: np.ndarray, places: dict[int, complex], home: int, lead: int)
     corner = _on_sphere(axes[home], places[home])
     left = np.cross(corner, axes[home, 0])
     ahead = np.cross(left, corner)
-    around = sorted(places, key=lambda face: round(np.arctan2(axes[face, 0] @ left, axes[face, 0] @ ahead), 6) % (2 * np.pi))
-    face = around[PENTAGON_DIGITS.index(lead)]
+    angle_from_home = np.arctan2(axes[:, 0] @ left, axes[:, 0] @ ahead).round(6) % (2 * np.pi)
+    face = sorted(places, key=lambda face: angle_from_home[face])[PENTAGON_DIGITS.index(lead)]
     return face, places[face], _turns_between(_step(lead), -places[face])
 
 
@@ -163,7 +163,9 @@ def grid_tables() -> GridTables:
     by_residue = {7 * (a % 7) + b % 7: pair for pair, (a, b) in enumerate(offsets) if 7 not in pairs[pair]}
     return GridTables(
         axes=axes,
-        owns_edge=np.array([[face[0, 2] > _on_sphere(face, 2 * normal)[2] for normal in EDGE_NORMALS] for face in axes]),
+        owns_edge=np.array(
+            [[face[0, 2] > _on_sphere(face, 2 * normal)[2] for normal in EDGE_NORMALS] for face in axes]
+        ),
         pair_offsets=np.array(offsets),
         residue_pairs=np.array([by_residue[residue] for residue in range(49)]),
         turned_pairs=np.array([8 * _turned(x, turns) + _turned(y, turns) for turns in range(6) for x, y in pairs]),

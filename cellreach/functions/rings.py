@@ -3,12 +3,8 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from cellreach.functions.batches import Pieces, ShapeBatch, offsets_of
-from cellreach.functions.wkt import GEOMETRY_TYPE
+from cellreach.functions.batches import Pieces, offsets_of
 
 
 def _crossed_oddly(start: np.ndarray, end: np.ndarray, point: np.ndarray) -> bool:
@@ -92,15 +88,3 @@ def nest_rings(rings: list[np.ndarray]) -> Pieces:
         for j in sorted(shells.keys() & around, key=lambda j: abs(areas[j]))[:1]:
             shells[j].append(hole)
     return list(shells.values())
-
-
-def _polygonize(outlines: pa.Array) -> pa.Array:
-    edges = np.column_stack([field.to_numpy() for field in outlines.flatten().flatten()])
-    ends = offsets_of(outlines.value_lengths().to_numpy())
-    shapes = [nest_rings(trace_rings(edges[start:end])) for start, end in zip(ends, ends[1:])]
-    return ShapeBatch.from_lists(shapes).to_arrow()
-
-
-def polygonize(edges: Column | str) -> Column:
-    """The valid geometry whose outline is an array of ``(x1, y1, x2, y2)`` structs."""
-    return F.arrow_udf(_polygonize, GEOMETRY_TYPE)(edges)

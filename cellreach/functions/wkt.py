@@ -20,6 +20,10 @@ _PIECE = _bracketed(_bracketed(rf"{_NUMBER}\s++{_NUMBER}"))
 _COMPLETE = rf"\A\s*+(?:(?i:POLYGON)\s*+{_PIECE}|(?i:MULTIPOLYGON)\s*+{_bracketed(_PIECE)})\s*+\z"
 _EMPTY = r"(?i)\A\s*+(?:MULTI)?POLYGON\s++EMPTY\s*+\z"
 
+# Doubles print with an exponent outside [0.001, 10^7), which not every WKT reader accepts.
+_LOSSLESS = """IF(abs({0}) BETWEEN 1e-9 AND 1e-3 OR abs({0}) BETWEEN 1e7 AND 1e11,
+                  rtrim('.', rtrim('0', string(cast({0} AS decimal(38, 26))))), string({0}))"""
+
 
 def is_complete(text: str) -> Column:
     """Whether the text is a whole, non-empty, two-dimensional POLYGON or MULTIPOLYGON."""
@@ -53,6 +57,11 @@ def try_parse(text: str) -> Column:
     return F.when(is_complete(text), parse(text))
 
 
+def vertex(x: str, y: str) -> Column:
+    """One coordinate pair as WKT spells it."""
+    return F.expr(f"concat({_LOSSLESS.format(x)}, ' ', {_LOSSLESS.format(y)})")
+
+
 def _spelled(geometry: str, number: str) -> str:
     """SQL for a geometry's WKT, with each coordinate put in place of ``{0}`` in ``number``."""
     pair = f"concat({number.format('vertex[0]')}, ' ', {number.format('vertex[1]')})"
@@ -70,11 +79,8 @@ def render(geometry: str, decimals: int | None = None) -> Column:
     Coordinates are rounded half away from zero to ``decimals``; by default they lose nothing.
     """
     if decimals is None:
-        # Doubles print with an exponent outside [0.001, 10^7), which not every WKT reader accepts.
-        plain = """IF(abs({0}) BETWEEN 1e-9 AND 1e-3 OR abs({0}) BETWEEN 1e7 AND 1e11,
-                      rtrim('.', rtrim('0', string(cast({0} AS decimal(38, 26))))), string({0}))"""
         text = f"""transform(array({_spelled(geometry, "string({0})")}),
-                             quick -> IF(contains(quick, 'E'), {_spelled(geometry, plain)}, quick))[0]"""
+                             quick -> IF(contains(quick, 'E'), {_spelled(geometry, _LOSSLESS)}, quick))[0]"""
     else:
         fixed = f"coalesce(string(try_cast({{0}} AS decimal(38, {decimals}))), format_string('%.{decimals}f', {{0}}))"
         text = _spelled(geometry, fixed)

@@ -3,13 +3,12 @@
 Files repeat hexagons and area codes. The last feature of the last file, by name, stands for each.
 """
 
-import functools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellreach.jobs.ingest import FEATURE_KEY
 from cellreach.jobs.population import store_grid
+from cellreach.operators.columns import union_all
 from cellreach.sources.warehouse import Warehouse
 
 AREA_COLUMNS = ("region", "layer", "code", "parent_code", "abbr", "name")
@@ -53,7 +52,7 @@ def assemble_admin_areas(warehouse: Warehouse, published: DataFrame) -> DataFram
         if warehouse.exists(source):
             columns = (f"string({value}) AS {name}" for value, name in zip(values, AREA_COLUMNS, strict=True))
             parts.append(warehouse.read(source).selectExpr(*FEATURE_KEY, *columns, "geography"))
-    loaded = _last_delivered(functools.reduce(DataFrame.unionByName, parts), "region", "layer", "code")
+    loaded = _last_delivered(union_all(parts), "region", "layer", "code")
     areas = loaded.withColumn("name", F.coalesce(F.nullif(F.trim("name"), F.lit("")), "code")).unionByName(
         published.drop("area_id").join(loaded.select("region").distinct(), "region", "left_anti")
     )

@@ -17,7 +17,10 @@ _HISTORY = "-history"
 
 def _as_states(mappers_log: DataFrame) -> DataFrame:
     return mappers_log.where("h3_index IS NOT NULL").selectExpr(
-        "h3_index", "update_time", "update_time AS first_seen", "IF(mappers_coverage, update_time, NULL) AS last_covered"
+        "h3_index",
+        "update_time",
+        "update_time AS first_seen",
+        "IF(mappers_coverage, update_time, NULL) AS last_covered",
     )
 
 
@@ -35,7 +38,9 @@ def _combine(states: DataFrame, *keys: str) -> DataFrame:
 def _merge(warehouse: Warehouse, states: DataFrame, merged: dict[str, int]) -> DataFrame:
     if warehouse.exists(CELL_STATE):
         states = warehouse.read(CELL_STATE).unionByName(states, allowMissingColumns=True)
-    return warehouse.replace(CELL_STATE, _combine(states), "Latest uplink status of each cell", properties={"merged": merged})
+    return warehouse.replace(
+        CELL_STATE, _combine(states), "Latest uplink status of each cell", properties={"merged": merged}
+    )
 
 
 def merge_increment(warehouse: Warehouse, log_rows: DataFrame) -> DataFrame:

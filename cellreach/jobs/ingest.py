@@ -16,7 +16,7 @@ from cellreach.functions.numbers import round_to_long, sum_or_zero
 from cellreach.jobs.running import report, side_by_side
 from cellreach.operators import shapes
 from cellreach.operators.areas import with_country_aliases
-from cellreach.operators.columns import spread
+from cellreach.operators.columns import deal_out, spread, union_all
 from cellreach.operators.grid import index_hexagons
 from cellreach.scratch import materialize, staged
 from cellreach.sources import county_pages
@@ -46,8 +46,7 @@ def clean_features(features: DataFrame, grid_sources: Sequence[str]) -> DataFram
     ``stored_vertices`` is null without a shape. ``geometry`` is kept only for the sources that need cell ids.
     """
     unknown_system = F.concat(F.lit("unknown coordinate system: "), F.coalesce("crs", F.lit("none declared")))
-    dealt_out = features.repartition(features.sparkSession.sparkContext.defaultParallelism, *FEATURE_KEY)
-    checked = dealt_out.withColumns({
+    checked = deal_out(features, *FEATURE_KEY).withColumns({
         "error": F.coalesce("error", F.when(~projections.is_supported("crs"), unknown_system)),
         "stored_vertices": geometry.vertex_count("geometry").cast("long"),
     })
@@ -81,12 +80,13 @@ def _plain_name(name: str, taken: Iterable[str] = ()) -> str:
 def _attribute(name: str, data_type: str) -> Column:
     text = F.try_element_at("attributes", F.lit(name))
     if data_type == "bigint":
-        return F.when(text.rlike(r"\A-?\d+\z"), text.try_cast("bigint")).otherwise(round_to_long(text.try_cast("double")))
+        rounded = round_to_long(text.try_cast("double"))
+        return F.when(text.rlike(r"\A-?\d+\z"), text.try_cast("bigint")).otherwise(rounded)
     return text.try_cast(data_type)
 
 
 def _write_source(warehouse: Warehouse, cleaned: DataFrame, source: Source, found: dict[str, str]) -> DataFrame:
-    rows = cleaned.where((F.col("source") == source.name) & F.col("error").isNull() & F.col("stored_vertices").isNotNull())
+    rows = cleaned.where(F.col("source") == source.name).where("error IS NULL AND stored_vertices IS NOT NULL")
     leading = list(FEATURE_KEY)
     if source.cell_grid:
         rows = rows.join(index_hexagons(rows, FEATURE_KEY), FEATURE_KEY, "left")
@@ -185,7 +185,7 @@ def load_public_sources(warehouse: Warehouse, inputs: Tables, sources: Iterable[
         return [
             files.where(F.col("source").isin(list(load.tables))).selectExpr("source", "1L AS inputs"),
             load.tally,
-            *(table.select(F.lit(name).alias("source"), F.lit(1).alias("rows_loaded")) for name, table in load.tables.items()),
+            *(counted(table, name, rows_loaded=F.count("*")) for name, table in load.tables.items()),
         ]
 
     def counties() -> list[DataFrame]:
@@ -204,6 +204,6 @@ def load_public_sources(warehouse: Warehouse, inputs: Tables, sources: Iterable[
 
     wanted = {feature_files: SOURCES.keys() & names, counties: COUNTIES in names, countries: COUNTRIES in names}
     done = side_by_side(warehouse.spark, *(load for load, is_wanted in wanted.items() if is_wanted))
-    figures = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sum(done, []))
+    figures = union_all(frame for frames in done for frame in frames)
     columns = ("inputs", "bad_inputs", "rows_read", "rows_loaded")
     return figures.groupBy("source").agg(*(sum_or_zero(name).alias(name) for name in columns))

@@ -25,7 +25,9 @@ def _in_order(rows: DataFrame, *order: str) -> DataFrame:
     return materialize(rows).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def build_geopop(warehouse: Warehouse, grid: DataFrame, admin_areas: DataFrame, regions: Iterable[str] | None = None) -> DataFrame:
+def build_geopop(
+    warehouse: Warehouse, grid: DataFrame, admin_areas: DataFrame, regions: Iterable[str] | None = None
+) -> DataFrame:
     """Assign the cells of the given regions, or of all, and store them in place of those regions' earlier rows.
 
     Returns the rows written for the chosen regions. The table is partitioned by region and sorted by area and cell.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellreach.functions import projections, wkt
 from cellreach.jobs.running import report
+from cellreach.operators.columns import union_all
 from cellreach.operators.quality import log_faults
 from cellreach.sources.logs import EXPLORER, MAPPERS
 from cellreach.sources.warehouse import Warehouse
@@ -15,14 +16,19 @@ LOG_FAULTS = "log_faults"
 MALFORMED_FEATURES = "malformed_features"
 
 
-def quarantine_log_faults(warehouse: Warehouse, explorer_log: DataFrame, mappers_log: DataFrame, grid: DataFrame) -> DataFrame:
+def quarantine_log_faults(
+    warehouse: Warehouse, explorer_log: DataFrame, mappers_log: DataFrame, grid: DataFrame
+) -> DataFrame:
     """Replace the table of faulty entries of both coverage logs, and log how many there are of each kind."""
-    explorer, mappers = (
-        log_faults(log, layout.flag, grid).select(F.lit(layout.name).alias("log_name"), "*")
+    logs = union_all(
+        log.select(F.lit(layout.name).alias("log_name"), "h3_index", F.col(layout.flag).alias("flag"), "update_time")
         for log, layout in ((explorer_log, EXPLORER), (mappers_log, MAPPERS))
     )
-    stored = warehouse.replace(LOG_FAULTS, explorer.unionByName(mappers), "Faulty entries of the coverage logs")
-    report("log faults", stored.groupBy("log_name", "reason").agg(F.count("*").alias("entries"), F.sum("copies").alias("rows")))
+    stored = warehouse.replace(LOG_FAULTS, log_faults(logs, grid), "Faulty entries of the coverage logs")
+    report(
+        "log faults",
+        stored.groupBy("log_name", "reason").agg(F.count("*").alias("entries"), F.sum("copies").alias("rows")),
+    )
     return stored
 
 

@@ -39,12 +39,14 @@ def hexagon_sides(grid: DataFrame) -> DataFrame:
         .select(cells.number("h3_index").alias("cell"), "geography")
         .selectExpr("cell", f"explode({rings}) AS ring")
         .selectExpr("cell", "split(ring, ',') AS pairs")
-        .selectExpr("cell", "inline(arrays_zip(slice(pairs, 1, size(pairs) - 1), slice(pairs, 2, size(pairs)))) AS (p, q)")
+        .selectExpr("cell", "inline(arrays_zip(pairs, slice(pairs, 2, size(pairs)))) AS (p, q)")
+        .where("trim(p) != trim(q)")
         .selectExpr("cell", corner("p"), corner("q"))
-        .selectExpr("cell", "least(p, q).x AS x1", "least(p, q).y AS y1", "greatest(p, q).x AS x2", "greatest(p, q).y AS y2")
+        .selectExpr(
+            "cell", "least(p, q).x AS x1", "least(p, q).y AS y1", "greatest(p, q).x AS x2", "greatest(p, q).y AS y2"
+        )
         .groupBy(*SIDE)
-        .agg(F.min(F.expr("IF(x1 != x2 OR y1 != y2, cell, NULL)")).alias("a"), F.max("cell").alias("b"))
-        .where("a IS NOT NULL")
+        .agg(F.min("cell").alias("a"), F.max("cell").alias("b"))
     )
 
 

@@ -1,12 +1,14 @@
 """Small helpers for building plans."""
 
+import functools
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 _ROW_GROUP_BYTES = 64 * 1024 * 1024
 _WORTHWHILE_TASK_BYTES = 32 * 1024
+_MAX_WAVES = 32
 
 
 def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -19,6 +21,18 @@ def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.withColumns(columns).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
+def _estimated_bytes(frame: DataFrame) -> int:
+    """The size of the tables that a frame reads."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+
+def deal_out(frame: DataFrame, *key: str) -> DataFrame:
+    """Shuffle rows evenly by a key with many values, into a task per core or per row group of input if that is more."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(cores, min(_estimated_bytes(frame) // _ROW_GROUP_BYTES, _MAX_WAVES * cores)), *key)
+
+
 def spread(frame: DataFrame, *key: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Prepare a table for work that is costly per byte, such as parsing shapes.
 
@@ -28,7 +42,7 @@ def spread(frame: DataFrame, *key: str, sized_like: DataFrame | None = None) ->
     sized = frame if sized_like is None else sized_like
     if sized.isStreaming:
         return frame
-    size = int(sized._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = _estimated_bytes(sized)
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if size >= cores * _ROW_GROUP_BYTES:
         return frame
@@ -38,3 +52,8 @@ def spread(frame: DataFrame, *key: str, sized_like: DataFrame | None = None) ->
 def select_sql(statement: str, **relations: DataFrame) -> DataFrame:
     """Run a statement whose ``{placeholders}`` stand for the given DataFrames."""
     return next(iter(relations.values())).sparkSession.sql(statement, **relations)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames, matched by column name; a column that a frame lacks is null."""
+    return functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

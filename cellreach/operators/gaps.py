@@ -5,15 +5,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellreach.functions import cells, geometry, rings, wkt
+from cellreach.functions import cells, lines, wkt
 from cellreach.functions.numbers import sum_or_zero
 from cellreach.operators.cell_graph import SIDE, distances, hexagon_sides, label_components, neighbours
+from cellreach.operators.columns import union_all
+from cellreach.operators.measures import measure_cells
 from cellreach.operators.ranking import top_rows
 from cellreach.operators.signals import covered_cells, is_covered
 from cellreach.scratch import materialize
 
 # A site shares a cell with at most this many sites, itself included: those up to two steps away.
 _OVERLAPPING_SITES = 19
+# Outlines are first stitched under each ancestor of this resolution, which has at most 2,401 cells.
+_STITCHING_RESOLUTION = 4
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -40,9 +44,10 @@ def top_uncovered(area_cells: DataFrame, limit: int) -> DataFrame:
 def gap_clusters(grid: DataFrame, signals: DataFrame) -> DataFrame:
     """The largest connected sets of surveyed, uncovered cells, each named after its least id."""
     gaps = materialize(_numbered(grid.join(_uncovered(signals), "h3_index", "left_semi")))
+    links = materialize(hexagon_sides(gaps).where("a != b").drop(*SIDE))
     most_people_first = F.struct(-F.coalesce("population", F.lit(0)), "cell")
     return (
-        label_components(gaps.select("cell", "population"), materialize(hexagon_sides(gaps).where("a != b").drop(*SIDE)))
+        label_components(gaps.select("cell", "population"), links)
         .groupBy(cells.spell("component").alias("cluster_id"))
         .agg(
             F.count("*").alias("cells"),
@@ -52,34 +57,63 @@ def gap_clusters(grid: DataFrame, signals: DataFrame) -> DataFrame:
     )
 
 
+def _outer_sides(measured: DataFrame, sides: DataFrame) -> DataFrame:
+    """``(cell, line, corner)`` for each side that a cell shares with no other, spelled with the cell on its left."""
+    first, second = wkt.vertex("x1", "y1"), wkt.vertex("x2", "y2")
+    centre_is_left = F.expr("(x2 - x1) * (lat - y1) > (y2 - y1) * (lon - x1)")
+    return (
+        sides.where("a = b")
+        .join(measured, F.col("a") == F.col("cell"))
+        .withColumn("ends", F.array(first, second))
+        .select(
+            "cell",
+            F.array_join(F.when(centre_is_left, F.col("ends")).otherwise(F.reverse("ends")), ", ").alias("line"),
+            F.struct("x1", "y1").alias("corner"),
+        )
+    )
+
+
 def dissolve_covered(grid: DataFrame, signals: DataFrame) -> DataFrame:
     """The largest connected sets of covered cells, each with its outline as one polygon.
 
-    Inner sides cancel in the shuffle. What is gathered for a patch is only the outline that its row consists of.
+    Inner sides cancel in the shuffle, and outer ones are stitched block by block. A patch then only has to join the
+    lines that cross between blocks, and to put together the text that its row consists of.
     """
-    covered = materialize(_numbered(grid.join(covered_cells(signals), "h3_index", "left_semi")))
+    covered = materialize(_numbered(measure_cells(grid.join(covered_cells(signals), "h3_index", "left_semi"))))
     sides = materialize(hexagon_sides(covered))
-    outer_sides = sides.where("a = b").select(F.col("a").alias("cell"), F.struct(*SIDE).alias("side"))
-    members = covered.select("cell", "population").unionByName(outer_sides, allowMissingColumns=True)
-    return (
+    members = union_all([covered.select("cell", "population", "area"), _outer_sides(covered, sides)])
+    in_blocks = (
         label_components(members, sides)
-        .groupBy("component")
+        .groupBy("component", cells.ancestor(F.col("cell"), _STITCHING_RESOLUTION))
         .agg(
-            F.count_if(F.col("side").isNull()).alias("cells"),
-            sum_or_zero("population").alias("population"),
-            F.sort_array(F.collect_list("side")).alias("outline"),
-        )
-        .withColumn("geometry", rings.polygonize("outline"))
-        .select(
-            cells.spell("component").alias("patch_id"),
-            "cells",
-            "population",
-            wkt.render("geometry").alias("geography"),
-            (geometry.ring_count("geometry") - F.size("geometry")).alias("hole_count"),
-            F.size("outline").cast("long").alias("edge_count"),
-            geometry.mass("geometry")["area"].alias("area"),
+            F.struct(
+                F.count("area").alias("cells"),
+                sum_or_zero("population").alias("population"),
+                F.count("line").alias("edge_count"),
+                F.sum("area").alias("area"),
+            ).alias("sums"),
+            F.min("corner").alias("corner"),
+            lines.stitch(F.collect_list("line")).alias("lines"),
         )
     )
+    patches = in_blocks.groupBy("component").agg(
+        *(F.sum(f"sums.{name}").alias(name) for name in ("cells", "population", "edge_count", "area")),
+        F.min("corner").alias("corner"),
+        F.flatten(F.collect_list(F.filter("lines", lines.is_closed))).alias("closed"),
+        F.flatten(F.collect_list(F.filter("lines", lambda line: ~lines.is_closed(line)))).alias("open"),
+    )
+    # The westernmost corner of a patch lies on its shell.
+    on_shell = F.concat(F.lit(" "), wkt.vertex("corner.x1", "corner.y1"), F.lit(","))
+    shell_first = "array_sort(transform(rings, ring -> struct(NOT contains(ring || ',', on_shell), ring AS ring))).ring"
+    return patches.withColumns({"rings": F.concat("closed", lines.stitch("open")), "on_shell": on_shell}).select(
+        cells.spell("component").alias("patch_id"),
+        "cells",
+        "population",
+        F.expr(f"concat('POLYGON ((', array_join({shell_first}, '), ('), '))') AS geography"),
+        (F.size("rings") - 1).alias("hole_count"),
+        "edge_count",
+        "area",
+    )
 
 
 def hops_to_coverage(grid: DataFrame, signals: DataFrame) -> DataFrame:

@@ -105,7 +105,9 @@ def cell_centers(rows: DataFrame) -> DataFrame:
     face, base_a, base_b, turns = (_lookup(column, "_entry") for column in tables.origins.T)
 
     def offset(axis: int) -> str:
-        return " + ".join(f"{_lookup(tables.pair_offsets[:, axis], f'_pair{i}')} * {7 ** (_PAIRS[-1] - i)}" for i in _PAIRS)
+        return " + ".join(
+            f"{_lookup(tables.pair_offsets[:, axis], f'_pair{i}')} * {7 ** (_PAIRS[-1] - i)}" for i in _PAIRS
+        )
 
     def folded_back(part: str) -> str:
         return " + ".join(f"_over{i} * {getattr(n, part) * (1 - FOLD_COS)!r}D" for i, n in enumerate(EDGE_NORMALS))
@@ -195,7 +197,7 @@ def _centers_in_boxes(boxes: DataFrame) -> DataFrame:
 
 
 def index_hexagons(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(*keys, h3_index)`` for each small ``geometry`` that has a cell's centre strictly inside; the least if several."""
+    """``(*keys, h3_index)`` for each small ``geometry``: the least cell whose centre is strictly inside, if any."""
     boxes = compute_once(
         shapes.where("size(geometry) > 0"),
         edges=geometry.edges("geometry"),

@@ -39,7 +39,8 @@ def _daily_changes(explorer_log: DataFrame, mappers_log: DataFrame) -> DataFrame
         .groupBy("h3_index", "day")
         .agg(latest_flag().alias("heard"), F.bool_or("listed").alias("listed"))
     )
-    earlier = [f"lag({name}) IGNORE NULLS OVER (PARTITION BY h3_index ORDER BY day) AS was_{name}" for name in ("heard", "listed")]
+    by_day = "PARTITION BY h3_index ORDER BY day"
+    earlier = [f"lag({name}) IGNORE NULLS OVER ({by_day}) AS was_{name}" for name in ("heard", "listed")]
 
     def covered(heard: str, listed: str) -> str:
         return f"IF({heard} IS NOT NULL AND ({heard} OR {listed}), 1, 0)"
@@ -54,7 +55,9 @@ def _daily_changes(explorer_log: DataFrame, mappers_log: DataFrame) -> DataFrame
     return steps.where("surveyed != 0 OR covered != 0")
 
 
-def daily_coverage(geopop: DataFrame, explorer_log: DataFrame, mappers_log: DataFrame, keys: Sequence[str]) -> DataFrame:
+def daily_coverage(
+    geopop: DataFrame, explorer_log: DataFrame, mappers_log: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """Surveyed ``cells``, ``covered`` and ``total`` people of each group at the end of every UTC ``report_date``.
 
     A group has rows from its first probe to the last day of the mappers log; ``days_ago`` counts back from that.
@@ -80,7 +83,9 @@ def daily_coverage(geopop: DataFrame, explorer_log: DataFrame, mappers_log: Data
     return (
         running.where("day <= through")
         .withColumn("report_date", F.explode(F.sequence("day", "through")))
-        .select(*keys, "report_date", "cells", "covered", "total", F.datediff("last_day", "report_date").alias("days_ago"))
+        .select(
+            *keys, "report_date", "cells", "covered", "total", F.datediff("last_day", "report_date").alias("days_ago")
+        )
     )
 
 
@@ -111,7 +116,8 @@ def coverage_change(
     time = F.col("update_time")
     observations = mappers_log.where(time < second).select("h3_index", "mappers_coverage", "update_time")
     for name, cutoff in (("listed_before", first), ("listed_after", second)):
-        listed = latest_snapshot(explorer_log.where(time < cutoff)).selectExpr("h3_index", f"explorer_coverage AS {name}")
+        snapshot = latest_snapshot(explorer_log.where(time < cutoff))
+        listed = snapshot.selectExpr("h3_index", f"explorer_coverage AS {name}")
         observations = observations.unionByName(listed, allowMissingColumns=True)
     states = (
         observations.groupBy("h3_index")
@@ -250,5 +256,7 @@ def survey_runs(mappers_log: DataFrame, pause_seconds: int) -> DataFrame:
             F.sum("probes").alias("probes"),
             F.count("*").alias("cells"),
         )
-        .withColumn("probes_per_second", F.try_divide("probes", times.seconds_between(F.col("started"), F.col("ended"))))
+        .withColumn(
+            "probes_per_second", F.try_divide("probes", times.seconds_between(F.col("started"), F.col("ended")))
+        )
     )

@@ -19,7 +19,8 @@ def _measure(rows: DataFrame, is_hexagon: str, corner: Callable[[int, int], str]
     """Add ``_mass``. ``corner(i, axis)`` is SQL for a coordinate of a hexagon, which is fanned into four triangles."""
     steps = []
     for axis, name in enumerate("xy"):
-        steps += [f"{corner(0, axis)} AS _{name}0", *(f"{corner(i, axis)} - _{name}0 AS _{name}{i}" for i in range(1, 6))]
+        steps.append(f"{corner(0, axis)} AS _{name}0")
+        steps += [f"{corner(i, axis)} - _{name}0 AS _{name}{i}" for i in range(1, 6)]
     steps += [f"_x{i} * _y{i + 1} - _x{i + 1} * _y{i} AS _triangle{i}" for i in _TRIANGLES]
     steps.append(f"IF({is_hexagon}, {' + '.join(f'_triangle{i}' for i in _TRIANGLES)}, NULL) AS _doubled")
 

@@ -27,7 +27,9 @@ def _features() -> list[Column]:
     features = [people, hotspot]
     for depth in range(len(_SURROUNDINGS)):
         around = Window.partitionBy(*(f"ancestor_{resolution}" for resolution in _SURROUNDINGS[: depth + 1]))
-        others_heard, others_silent, other_hotspots = (F.sum(own).over(around) - own for own in (heard, silent, hotspot))
+        others_heard, others_silent, other_hotspots = (
+            F.sum(own).over(around) - own for own in (heard, silent, hotspot)
+        )
         features += [
             F.log((others_heard + 1) / (others_silent + 1)),
             other_hotspots / F.count("*").over(around),
@@ -37,7 +39,7 @@ def _features() -> list[Column]:
 
 
 def _fit(training: DataFrame) -> Column:
-    """The log-odds of a logistic regression over ``features``; a constant if there are not both labels to learn from."""
+    """The log-odds of a logistic regression over ``features``; a constant unless both labels occur."""
     heard, silent = training.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     if not heard or not silent:
         return F.lit(math.log((heard + 1) / (silent + 1)))
@@ -72,7 +74,7 @@ def score_cells(grid: DataFrame, signals: DataFrame) -> DataFrame:
 
 
 def holdout_quality(scores: DataFrame) -> DataFrame:
-    """One row on the held-out cells: their number, area under the ROC curve, mean probability and share of true labels."""
+    """The number of held-out cells, their area under the ROC curve, mean probability and share of true labels."""
     holdout = scores.where("cell_set = 'holdout'").select(F.col("label").cast("double"), "probability")
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(holdout)
     return holdout.agg(

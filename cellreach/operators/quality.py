@@ -5,31 +5,38 @@ from pyspark.sql import functions as F
 
 from cellreach.functions import cells
 from cellreach.operators.columns import compute_once
+from cellreach.scratch import broadcast_if_small
 
 
-def log_faults(log: DataFrame, flag: str, grid: DataFrame) -> DataFrame:
-    """The faulty entries of a log: ``(h3_index, flag, update_time, copies, reason)``, with the first reason that applies.
+def _faulty_ids(log: DataFrame, grid: DataFrame) -> DataFrame:
+    """The distinct ids of a log that are invalid or not on the grid."""
+    ids = log.where("h3_index != ''").select("h3_index").distinct()
+    return (
+        compute_once(ids, cell=cells.number("h3_index"))
+        .join(grid.selectExpr("h3_index", "true AS on_grid"), "h3_index", "left")
+        .select("h3_index", cells.is_valid(F.col("cell")).alias("valid"), F.col("on_grid").isNull().alias("off_grid"))
+        .where("off_grid OR NOT valid")
+    )
+
 
-    Equal rows form one entry. All flags of a cell and time are counted in one row, which shows a conflict without
-    a second pass.
+def log_faults(logs: DataFrame, grid: DataFrame) -> DataFrame:
+    """The faulty entries among ``(log_name, h3_index, flag, update_time)`` rows, each with its first ``reason``.
+
+    Equal rows form one entry with its number of ``copies``. All flags of a cell and time are counted in one row, which
+    shows a conflict without a second pass. Ids are judged once each, so the log is not shuffled by cell.
     """
-    instants = log.groupBy("h3_index", "update_time").agg(
-        F.count_if(flag).alias("trues"),
-        F.count_if(~F.col(flag)).alias("falses"),
-        F.count_if(F.col(flag).isNull()).alias("nulls"),
-    )
-    entries = (
-        compute_once(instants, cell=cells.number("h3_index"))
-        .join(grid.selectExpr("h3_index", "true AS on_grid"), "h3_index", "left")
-        .selectExpr("*", "stack(3, true, trues, false, falses, NULL, `nulls`) AS (flag, copies)")
+    instants = logs.groupBy("log_name", "h3_index", "update_time").agg(
+        F.count_if("flag").alias("trues"),
+        F.count_if(~F.col("flag")).alias("falses"),
+        F.count_if(F.col("flag").isNull()).alias("unknowns"),
     )
-    reason = (
-        F.when(F.coalesce("h3_index", F.lit("")) == "", "missing_id")
-        .when(~cells.is_valid(F.col("cell")), "bad_id")
-        .when(F.col("flag").isNull(), "null_flag")
-        .when((F.col("trues") > 0) & (F.col("falses") > 0), "conflict")
-        .when(F.col("on_grid").isNull(), "off_grid")
-        .when(F.col("copies") > 1, "repeated")
+    reason = """
+        CASE WHEN coalesce(h3_index, '') = '' THEN 'missing_id' WHEN NOT valid THEN 'bad_id'
+             WHEN flag IS NULL THEN 'null_flag' WHEN trues > 0 AND falses > 0 THEN 'conflict'
+             WHEN off_grid THEN 'off_grid' WHEN copies > 1 THEN 'repeated' END"""
+    return (
+        instants.join(broadcast_if_small(_faulty_ids(logs, grid)), "h3_index", "left")
+        .selectExpr("*", "stack(3, true, trues, false, falses, NULL, unknowns) AS (flag, copies)")
+        .selectExpr("log_name", "h3_index", "flag", "update_time", "copies", f"{reason} AS reason")
+        .where("copies > 0 AND reason IS NOT NULL")
     )
-    faults = entries.select("h3_index", "flag", "update_time", "copies", reason.alias("reason"))
-    return faults.where("copies > 0 AND reason IS NOT NULL")

@@ -5,15 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellreach.config import MAP_VERTEX_LIMIT
 from cellreach.functions import geometry, projections, repair, thinning, wkt
 from cellreach.operators.columns import compute_once, spread
 from cellreach.operators.measures import measure_shapes
-from cellreach.scratch import materialize
-
-
-class TooManyVertices(ValueError):
-    """A region's shapes are still too detailed for a map after they were thinned."""
 
 
 def parse_features(features: DataFrame, key: str) -> DataFrame:
@@ -55,25 +49,6 @@ def simplify(shapes: DataFrame, tolerance: Column) -> DataFrame:
     )
 
 
-def map_shapes(areas: DataFrame, key: str, simplify_metres: float | None, vertex_limit: int = MAP_VERTEX_LIMIT) -> DataFrame:
-    """One region's areas with the ``geography`` to draw and its ``vertex_count``.
-
-    Shapes that are thinned are checked to stay, all together, below the ``vertex_limit`` that map tools impose.
-    """
-    if simplify_metres is None:
-        return areas.withColumn("vertex_count", (F.regexp_count("geography", F.lit(",")) + 1).cast("long"))
-    parsed = spread(areas, key).withColumn("geometry", wkt.parse("geography"))
-    thinned = materialize(
-        simplify(parsed, F.lit(simplify_metres / projections.METRES_PER_DEGREE))
-        .withColumns({"geography": wkt.render("geometry"), "vertex_count": F.col("vertices_after")})
-        .select(*areas.columns, "vertex_count")
-    )
-    vertices = thinned.agg(F.sum("vertex_count")).first()[0] or 0
-    if vertices >= vertex_limit:
-        raise TooManyVertices(f"{vertices:,} vertices are left at {simplify_metres} m; the limit is {vertex_limit:,}")
-    return thinned
-
-
 def fit_vertex_budget(shapes: DataFrame, group: str, share: float, steps_per_metre: int = 10) -> DataFrame:
     """For each group of shapes, the least tolerance at which simplifying keeps at most ``share`` of the vertices.
 

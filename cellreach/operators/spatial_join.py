@@ -21,7 +21,7 @@ TILE_DEGREES = 0.5
 
 
 def tile_number(coordinate: str, tile_degrees: float) -> str:
-    """SQL for the column or row of tiles that holds a coordinate. The outermost tiles take all that is off the globe."""
+    """SQL for the column or row of tiles that holds a coordinate. The outermost take what is off the globe."""
     bounded = f"CASE WHEN {coordinate} > 181D THEN 181D WHEN {coordinate} < -181D THEN -181D ELSE {coordinate} END"
     return f"int(floor({bounded} * {1 / tile_degrees!r}D))"
 

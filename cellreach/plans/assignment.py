@@ -1,5 +1,7 @@
 """Which administrative areas the cells and the hotspots lie in."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellreach.jobs import population
@@ -11,16 +13,19 @@ from cellreach.sources.county_pages import scan_fixed_width
 from cellreach.sources.warehouse import Warehouse
 
 
-def build_geopop(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_geopop(spark: SparkSession, data_dir: str, regions: Iterable[str] | None = None) -> DataFrame:
     """Store every populated cell once per second-level area that contains its centroid, with codes and population."""
     inputs = Inputs(spark, data_dir)
-    return population.build_geopop(Warehouse.fresh(spark), inputs.read("population_grid"), inputs.read("admin_areas"))
+    grid, admin_areas = inputs.read("population_grid"), inputs.read("admin_areas")
+    return population.build_geopop(Warehouse.fresh(spark), grid, admin_areas, regions)
 
 
 def build_world_geopop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every populated cell of the world with all attributes of the area that contains its centroid."""
     inputs = Inputs(spark, data_dir)
-    return population.build_world_geopop(Warehouse.fresh(spark), inputs.read("population_grid"), inputs.read("world_areas"))
+    return population.build_world_geopop(
+        Warehouse.fresh(spark), inputs.read("population_grid"), inputs.read("world_areas")
+    )
 
 
 def enrich_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:

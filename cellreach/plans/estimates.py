@@ -27,10 +27,12 @@ def approx_crowded_cells(spark: SparkSession, data_dir: str, min_share: float =
 
 
 def estimate_coverage_from_sample(spark: SparkSession, data_dir: str, size: int = 2000, seed: int = 1) -> DataFrame:
-    """Each region's covered share of people as a sample of its cells shows it. The sample is stored with its weights."""
+    """Each region's covered share of people, estimated from a weighted sample of its cells that is also stored."""
     frame = Inputs(spark, data_dir).region_cells().where("population > 0").drop("update_time")
     drawn = estimates.draw_cells(frame, size, seed)
-    sample = Warehouse.fresh(spark).replace("coverage_sample", drawn, "Sampled cells and the people that each stands for")
+    sample = Warehouse.fresh(spark).replace(
+        "coverage_sample", drawn, "Sampled cells and the people that each stands for"
+    )
     return estimates.coverage_from_sample(sample)
 
 

@@ -24,10 +24,14 @@ def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.drop("days_ago").withColumn("percent", percent("covered", "total"))
 
 
-def forecast_coverage_growth(spark: SparkSession, data_dir: str, days_back: int = 28, days_ahead: int = 30) -> DataFrame:
+def forecast_coverage_growth(
+    spark: SparkSession, data_dir: str, days_back: int = 28, days_ahead: int = 30
+) -> DataFrame:
     """Each first-level area's recent trend in coverage, and the percentage that it leads to."""
     keys = ["region", "div1_code"]
-    return history.forecast(history.daily_coverage(*_cells_and_logs(spark, data_dir), keys), keys, days_back, days_ahead)
+    return history.forecast(
+        history.daily_coverage(*_cells_and_logs(spark, data_dir), keys), keys, days_back, days_ahead
+    )
 
 
 def coverage_change_by_div2(

@@ -52,7 +52,8 @@ COVERAGE_CHANGE_BY_DIV2 = f"""{SHARED}
 SNAPSHOT_CHURN = f"""
     WITH numbered AS (
       SELECT *, dense_rank() OVER (ORDER BY snapshot_hour) AS snapshot_no
-      FROM (SELECT DISTINCT h3_index, explorer_coverage, {utc_floor("update_time")} AS snapshot_hour FROM explorer_updates)),
+      FROM (SELECT DISTINCT h3_index, explorer_coverage, {utc_floor("update_time")} AS snapshot_hour
+            FROM explorer_updates)),
     members AS (
       SELECT h3_index, snapshot_no, snapshot_no = min(snapshot_no) OVER (PARTITION BY h3_index) AS is_first
       FROM numbered WHERE explorer_coverage),

@@ -42,7 +42,8 @@ def crawl_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def superfluous_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per second-level area, the hotspots of the latest crawl that add nothing because their cell already has one."""
     inputs = Inputs(spark, data_dir)
-    return crawls.superfluous_hotspots(crawls.distinct_hotspots(inputs.newest_hotspots(), "location_hex"), inputs.geopop())
+    hotspots = crawls.distinct_hotspots(inputs.newest_hotspots(), "location_hex")
+    return crawls.superfluous_hotspots(hotspots, inputs.geopop())
 
 
 def index_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

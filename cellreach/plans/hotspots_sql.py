@@ -34,8 +34,10 @@ CRAWL_PAGE_CHAINS = f"""{SHARED},
       SELECT page_id, page_id AS head_page_id, 0::BIGINT AS depth, request_cursor IS NULL AS from_start
       FROM linked WHERE predecessor IS NULL
       UNION ALL
-      SELECT linked.page_id, head_page_id, depth + 1, from_start FROM chains JOIN linked ON predecessor = chains.page_id)
-    SELECT page_id, crawl_time, head_page_id, depth, from_start, next_missing FROM linked LEFT JOIN chains USING (page_id)"""
+      SELECT linked.page_id, head_page_id, depth + 1, from_start
+      FROM chains JOIN linked ON predecessor = chains.page_id)
+    SELECT page_id, crawl_time, head_page_id, depth, from_start, next_missing
+    FROM linked LEFT JOIN chains USING (page_id)"""
 
 SUPERFLUOUS_HOTSPOTS = f"""{SHARED}
     SELECT region, div2_code, sum(listed)::BIGINT AS hotspots, count(*) AS cells, hotspots - cells AS superfluous,

@@ -1,6 +1,5 @@
 """Reading source files and loading the public sources into tables."""
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from cellreach.config import SOURCES
 from cellreach.functions import geometry, text, wkt
 from cellreach.functions.numbers import round_to_long
 from cellreach.jobs import assembly, ingest, population
+from cellreach.operators.columns import union_all
 from cellreach.plans.inputs import Inputs
 from cellreach.scratch import materialize
 from cellreach.sources.feature_files import scan_features
@@ -26,7 +26,7 @@ def _load(spark: SparkSession, data_dir: str, sources: Sequence[str] | None, col
         table.select(*(name for name in wanted if name in table.columns)).withColumn("source", F.lit(source))
         for source, table in load.tables.items()
     ]
-    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables or [nothing]).select(*wanted)
+    return union_all(tables or [nothing]).select(*wanted)
 
 
 def ingest_population_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,11 @@ def _scan_format(spark: SparkSession, data_dir: str, file_format: str) -> DataFr
     sources = [source for source in SOURCES.values() if source.file_format == file_format]
     features = scan_features(Inputs(spark, data_dir).read("source_files"), sources).where("error IS NULL")
     return features.select(
-        *ingest.FEATURE_KEY, "source", "crs", F.to_json("attributes").alias("attributes"), wkt.render("geometry").alias("wkt")
+        *ingest.FEATURE_KEY,
+        "source",
+        "crs",
+        F.to_json("attributes").alias("attributes"),
+        wkt.render("geometry").alias("wkt"),
     )
 
 

@@ -12,7 +12,8 @@ COVERED = "(explorer_coverage OR mappers_coverage)"
 _NUMBER = r"[-+]?(\d+\.?\d*|\.\d+)(e[-+]?\d+)?"
 _RING = rf"\(\s*{_NUMBER}\s+{_NUMBER}\s*(,\s*{_NUMBER}\s+{_NUMBER}\s*)*\)"
 _PIECE = rf"\(\s*{_RING}\s*(,\s*{_RING}\s*)*\)"
-IS_COMPLETE = rf"regexp_full_match(wkt, '(?i)\s*(POLYGON\s*{_PIECE}|MULTIPOLYGON\s*\(\s*{_PIECE}\s*(,\s*{_PIECE}\s*)*\))\s*')"
+_PIECES = rf"\(\s*{_PIECE}\s*(,\s*{_PIECE}\s*)*\)"
+IS_COMPLETE = rf"regexp_full_match(wkt, '(?i)\s*(POLYGON\s*{_PIECE}|MULTIPOLYGON\s*{_PIECES})\s*')"
 
 
 def people(condition: str = "true") -> str:
@@ -68,10 +69,11 @@ def masses(shapes: str) -> str:
 
 
 def within(points: str, outline: str) -> str:
-    """``(point_id, shape_id)`` for the points ``(id, lon, lat)`` strictly inside each shape of an :func:`edges` relation."""
+    """``(point_id, shape_id)`` for the points ``(id, lon, lat)`` strictly inside a shape of :func:`edges`."""
     return f"""(
         WITH outline AS MATERIALIZED (FROM {outline}),
-        boxes AS (SELECT id, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north FROM outline GROUP BY id),
+        boxes AS (
+          SELECT id, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north FROM outline GROUP BY id),
         near AS MATERIALIZED (
           SELECT point.id AS point_id, boxes.id AS shape_id, lon, lat
           FROM {points} AS point JOIN boxes ON lon BETWEEN west AND east AND lat BETWEEN south AND north)
@@ -100,7 +102,8 @@ def is_valid(cell: str, resolution: int) -> str:
     return f"""coalesce(
         regexp_full_match({cell}, '8{resolution:x}[0-9a-f]{{13}}') AND {base} < 122
         AND list_max({digits(cell, resolution)}) < 7 AND list_min({digits(cell, 15)}[{resolution + 1}:]) = 7
-        AND NOT ({base} IN {PENTAGONS} AND coalesce(list_filter({digits(cell, resolution)}, lambda d: d > 0)[1], 0) = 1),
+        AND NOT ({base} IN {PENTAGONS}
+                 AND coalesce(list_filter({digits(cell, resolution)}, lambda d: d > 0)[1], 0) = 1),
         false)"""
 
 
@@ -117,7 +120,9 @@ def ancestor(cell: str, resolution: int | str) -> str:
 
 def json_list(body: str, field: str) -> str:
     """The elements of an array in a JSON object; null for any other text."""
-    return f"CASE WHEN json_valid({body}) THEN IF(json_type({body}, '$.{field}') = 'ARRAY', json_extract({body}, '$.{field}[*]'), NULL) END"
+    return f"""
+        CASE WHEN json_valid({body})
+             THEN IF(json_type({body}, '$.{field}') = 'ARRAY', json_extract({body}, '$.{field}[*]'), NULL) END"""
 
 
 def merged_signals(explorer: str, mappers: str) -> str:
@@ -159,7 +164,8 @@ SHARED = f"""
     newest_snapshot AS (
       FROM explorer_updates WHERE update_time >= (SELECT {utc_floor("max(update_time)")} FROM explorer_updates)),
     last_probes AS (SELECT h3_index, max(update_time) AS last_seen FROM mappers_updates GROUP BY h3_index),
-    newest_probes AS (SELECT mappers_updates.* FROM mappers_updates JOIN last_probes USING (h3_index) WHERE update_time = last_seen),
+    newest_probes AS (
+      SELECT mappers_updates.* FROM mappers_updates JOIN last_probes USING (h3_index) WHERE update_time = last_seen),
     signals AS (FROM {merged_signals("explorer_updates", "mappers_updates")}),
     covered_cells AS (
       SELECT h3_index FROM newest_snapshot WHERE explorer_coverage

@@ -1,6 +1,5 @@
 """The coverage reports."""
 
-import functools
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -11,7 +10,8 @@ from cellreach.config import CONTIGUOUS_STATES, REGIONS
 from cellreach.functions.projections import METRES_PER_DEGREE
 from cellreach.jobs import refresh, views
 from cellreach.jobs.population import GEOPOP
-from cellreach.operators import areas, geopop, reports, signals
+from cellreach.operators import areas, geopop, maps, reports, signals
+from cellreach.operators.columns import union_all
 from cellreach.plans.inputs import AS_OF, Inputs
 from cellreach.sources.warehouse import Warehouse
 
@@ -44,7 +44,7 @@ def coverage_by_div2_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     mapped = [region for region in REGIONS.values() if region.div2.with_geometry]
     named = areas.enrich_boundaries(inputs.read("admin_areas"), inputs.read("countries"))
-    shapes = views.map_areas(named, "div2", mapped).select("region", "div2_code", "geography", "vertex_count")
+    shapes = maps.map_areas(named, "div2", mapped).select("region", "div2_code", "geography", "vertex_count")
     report = coverage_by_div2(spark, data_dir, [region.name for region in mapped]).drop("place")
     return report.join(shapes, ["region", "div2_code"], "left").select(*report.columns, "geography", "vertex_count")
 
@@ -80,7 +80,11 @@ def coverage_by_land_area(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = signals.area_cells(placed.drop("div2_code", "population"), inputs.signals()).distinct()
     square_km = F.col("area") * (METRES_PER_DEGREE / 1000) ** 2 * F.cos(F.radians("lat"))
     return reports.weighted_coverage(cells, ["region", "div1_code"], square_km).selectExpr(
-        "region", "div1_code", "covered AS covered_km2", "total AS total_km2", "try_divide(100 * covered, total) AS percent"
+        "region",
+        "div1_code",
+        "covered AS covered_km2",
+        "total AS total_km2",
+        "try_divide(100 * covered, total) AS percent",
     )
 
 
@@ -109,15 +113,14 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark, listed=True)
     refresh.refresh(warehouse, inputs, AS_OF, ["history", "geopop"])
     names = views.publish_views(warehouse, inputs.read("admin_areas"), inputs.read("countries"))
-    counts = (
+    return union_all(
         spark.table(warehouse.qualified(name)).agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count"))
         for name in names
     )
-    return functools.reduce(DataFrame.union, counts)
 
 
 def refresh_coverage(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Run the whole update on stored copies of the logs, and set each region's new figures beside its old percentage."""
+    """Run the whole update on stored copies of the logs, and show each region's new figures and old percentage."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark, listed=True)
     refresh.refresh(warehouse, inputs, now)
     before = reports.region_stats(signals.region_cells(warehouse.read(GEOPOP), inputs.signals()))

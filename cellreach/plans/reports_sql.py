@@ -57,7 +57,8 @@ COVERAGE_BY_COUNTRY = SHARED + _ranked(f"""
     FROM ({COVERAGE_BY_DIV1}) WHERE region = 'europe'
     UNION ALL
     SELECT *, {_PERCENT}
-    FROM (SELECT region, country, (sum(population) FILTER ({COVERED}))::BIGINT AS covered, sum(population)::BIGINT AS total
+    FROM (SELECT region, country, (sum(population) FILTER ({COVERED}))::BIGINT AS covered,
+                 sum(population)::BIGINT AS total
           FROM (VALUES ('usa', 'USA'), ('canada', 'Canada'), ('australia', 'Australia')) AS whole(region, country)
           LEFT JOIN area_cells USING (region)
           GROUP BY ALL)""")
@@ -67,7 +68,8 @@ CONTIGUOUS_STATES_COVERAGE = f"""
       SELECT div1_code AS state, covered, total
       FROM ({COVERAGE_BY_DIV1}) WHERE region = 'usa' AND div1_code IN {tuple(CONTIGUOUS_STATES)})
     SELECT *, {_PERCENT}
-    FROM (FROM states UNION ALL SELECT 'total', coalesce(sum(covered), 0)::BIGINT, coalesce(sum(total), 0)::BIGINT FROM states)"""
+    FROM (FROM states
+          UNION ALL SELECT 'total', coalesce(sum(covered), 0)::BIGINT, coalesce(sum(total), 0)::BIGINT FROM states)"""
 
 WORLD_COVERAGE_BY_COUNTRY = f"""{SHARED}
     SELECT *, {_PERCENT}
@@ -120,8 +122,10 @@ PUBLISH_VIEWS = f"""{SHARED},
     UNION ALL SELECT 'most_recent', count(*) FROM region_cells JOIN signals USING (h3_index)
     UNION ALL SELECT 'covered_hexes', count(*) FROM covered_cells
     UNION ALL SELECT 'region_stats', count(*) FROM ({_region_stats("signals")})
-    UNION ALL SELECT 'geopop_coverage_' || region, count(h3_index) FROM regions LEFT JOIN area_cells USING (region) GROUP BY 1
-    UNION ALL SELECT 'div1_' || region || '_by_' || div1_view, count(div1_code) FROM regions LEFT JOIN div1 USING (region) GROUP BY 1
+    UNION ALL SELECT 'geopop_coverage_' || region, count(h3_index)
+              FROM regions LEFT JOIN area_cells USING (region) GROUP BY 1
+    UNION ALL SELECT 'div1_' || region || '_by_' || div1_view, count(div1_code)
+              FROM regions LEFT JOIN div1 USING (region) GROUP BY 1
     UNION ALL SELECT 'div2_' || region || '_by_' || div2_view, count(DISTINCT div2_code)
               FROM regions LEFT JOIN area_cells USING (region) GROUP BY 1
     UNION ALL SELECT 'div1_usa_canada_by_state_province', count(*) FROM div1 WHERE region IN ('usa', 'canada')

@@ -61,7 +61,9 @@ def repair_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def simplify_boundaries(spark: SparkSession, data_dir: str, tolerance_metres: float = MAP_TOLERANCE_METRES) -> DataFrame:
+def simplify_boundaries(
+    spark: SparkSession, data_dir: str, tolerance_metres: float = MAP_TOLERANCE_METRES
+) -> DataFrame:
     """Thin each complete shape for maps, staying within the tolerance of the original line."""
     thinned = shapes.simplify(_complete(spark, data_dir), tolerance_metres / projections.metres_per_unit("crs"))
     return thinned.select("feature_id", wkt.render("geometry").alias("wkt"), "vertices_before", "vertices_after")

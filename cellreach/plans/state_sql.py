@@ -22,13 +22,15 @@ COVERED_WITH_FRESHNESS = f"""{SHARED}
     SELECT 'explorer' AS signal_name, h3_index, (SELECT min(update_time) FROM newest_snapshot) AS oldest_update_time
     FROM newest_snapshot WHERE explorer_coverage
     UNION
-    SELECT 'mappers', h3_index, (SELECT min(update_time) FROM newest_probes) FROM newest_probes WHERE mappers_coverage"""
+    SELECT 'mappers', h3_index, (SELECT min(update_time) FROM newest_probes)
+    FROM newest_probes WHERE mappers_coverage"""
 
 GEOPOP_COVERAGE = f"{SHARED} FROM area_cells"
 
 WRITE_PARTITIONED_LOGS = f"""
     SELECT log_name,
-           IF(log_name = 'explorer_updates', {utc_floor("update_time")}, {utc_floor("update_time", 86400)}) AS partition_start,
+           IF(log_name = 'explorer_updates', {utc_floor("update_time")}, {utc_floor("update_time", 86400)})
+             AS partition_start,
            count(*) AS row_count, count(*) FILTER (flag) AS true_rows, count(DISTINCT h3_index) AS cells
     FROM {_BOTH_LOGS}
     GROUP BY ALL"""

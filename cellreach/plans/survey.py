@@ -18,7 +18,9 @@ def last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).probe_status()
 
 
-def survey_worklist(spark: SparkSession, data_dir: str, now: datetime = AS_OF, expiry_days: int = EXPIRY_DAYS) -> DataFrame:
+def survey_worklist(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, expiry_days: int = EXPIRY_DAYS
+) -> DataFrame:
     """The cells of each region that were never probed, or whose last probe has expired."""
     return worklist.due_cells(last_seen(spark, data_dir), now, expiry_days)
 
@@ -47,7 +49,8 @@ def cell_children(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_probe_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response with its parent cell, classified as a hit, a miss or unresolved."""
     parent = cells.spell("cell").alias("h3_index")
-    return Inputs(spark, data_dir).responses().select("child_index", parent, "status", "fetched_at", "uplink_count", "outcome")
+    responses = Inputs(spark, data_dir).responses()
+    return responses.select("child_index", parent, "status", "fetched_at", "uplink_count", "outcome")
 
 
 def any_child_covered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ LAST_SEEN = f"{SHARED} FROM probe_status"
 SURVEY_WORKLIST = due_after(7 * 24)
 
 SURVEY_DRY_RUN = f"""{SHARED}
-    SELECT region, expire_days, count(*) FILTER (NOT stale) AS retain_cells, count(*) FILTER (stale IS NULL) AS add_cells,
-           count(*) FILTER (stale) AS refresh_cells,
+    SELECT region, expire_days, count(*) FILTER (NOT stale) AS retain_cells,
+           count(*) FILTER (stale IS NULL) AS add_cells, count(*) FILTER (stale) AS refresh_cells,
            min(last_seen) FILTER (stale) AS earliest_refresh, max(last_seen) FILTER (stale) AS latest_refresh
     FROM (SELECT *, last_seen <= IF(expire_days = 0, last_seen, {NOW} - to_hours(24 * expire_days)) AS stale
           FROM (SELECT *, unnest([0, 3, 7]) AS expire_days FROM probe_status))
@@ -39,7 +39,8 @@ PROBE_TARGETS = _children_of(f"({SURVEY_WORKLIST})")
 
 CELL_CHILDREN = _children_of("population_grid")
 
-SCAN_PROBE_RESPONSES = f"{SHARED} SELECT child_index, h3_index, status, fetched_at, uplink_count, outcome FROM responses"
+SCAN_PROBE_RESPONSES = f"""{SHARED}
+    SELECT child_index, h3_index, status, fetched_at, uplink_count, outcome FROM responses"""
 
 ANY_CHILD_COVERED = f"{SHARED} FROM verdicts"
 
@@ -59,4 +60,5 @@ UPLINK_QUALITY_BY_CELL = f"""{SHARED},
           FROM heard GROUP BY ALL) USING (h3_index)"""
 
 RUN_MAPPERS_SURVEY = f"""{SHARED}
-    SELECT DISTINCT h3_index, reason, mappers_coverage, update_time FROM ({SURVEY_WORKLIST}) JOIN verdicts USING (h3_index)"""
+    SELECT DISTINCT h3_index, reason, mappers_coverage, update_time
+    FROM ({SURVEY_WORKLIST}) JOIN verdicts USING (h3_index)"""

@@ -5,7 +5,6 @@ converted or repaired. Attributes are kept as text beside the types that the fil
 its own fields. An unreadable file gives a single row with an ``error``, and none of its features.
 """
 
-import functools
 import itertools
 import sqlite3
 import struct
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from cellreach.config import SOURCES, Source
 from cellreach.functions.batches import ShapeBatch, offsets_of
 from cellreach.functions.wkt import GEOMETRY_TYPE
-from cellreach.operators.columns import spread
+from cellreach.operators.columns import spread, union_all
 from cellreach.sources.geojson import scan_geojson
 from cellreach.sources.geopackage import id_ranges, open_in_place, read_geopackage, read_layer
 from cellreach.sources.layers import Layer
@@ -32,12 +31,25 @@ FEATURE_SCHEMA = (
 )
 
 _FEATURES_PER_BATCH = 2000
-_DAMAGE = (ValueError, TypeError, LookupError, EOFError, OSError, RuntimeError, sqlite3.Error, struct.error, zipfile.BadZipFile, zlib.error)
+# What the decoders raise on a damaged file.
+_DAMAGE = (
+    ValueError,
+    TypeError,
+    LookupError,
+    EOFError,
+    OSError,
+    RuntimeError,
+    sqlite3.Error,
+    struct.error,
+    zipfile.BadZipFile,
+    zlib.error,
+)
 
 
 def landed_files(spark: SparkSession, path: str, source: str) -> DataFrame:
     """The files at a path, folder or pattern as ``(file_name, source, content)`` rows of one source."""
-    return spark.read.format("binaryFile").load(path).select(F.col("path").alias("file_name"), F.lit(source).alias("source"), "content")
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(F.col("path").alias("file_name"), F.lit(source).alias("source"), "content")
 
 
 def _features(layer: Layer, file_name: str, source: str, first_no: int = 0) -> Iterator[tuple]:
@@ -78,8 +90,9 @@ def _read_binary_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _setting(sources: Iterable[Source], name: str) -> Column:
-    stated = [F.lit(part) for source in sources if getattr(source, name) for part in (source.name, getattr(source, name))]
-    return F.try_element_at(F.create_map(*stated), F.col("source")) if stated else F.lit(None).cast("string")
+    """The value that each row's source has for one of its settings."""
+    values = (F.when(F.col("source") == source.name, getattr(source, name)) for source in sources)
+    return F.coalesce(*values, F.lit(None).cast("string"))
 
 
 def scan_features(files: DataFrame, sources: Iterable[Source] | None = None) -> DataFrame:
@@ -102,7 +115,7 @@ def scan_features(files: DataFrame, sources: Iterable[Source] | None = None) ->
         scans.append(described.where("file_format != 'geojson'").mapInArrow(_read_binary_files, FEATURE_SCHEMA))
     if formats & {"geojson", None}:
         scans.append(scan_geojson(described.where("file_format = 'geojson'")))
-    return functools.reduce(DataFrame.unionByName, scans)
+    return union_all(scans)
 
 
 def scan_large_geopackage(spark: SparkSession, path: str, source: str, features_per_task: int = 100_000) -> DataFrame:

@@ -22,7 +22,8 @@ _IS_BROKEN = """
       exists(flatten(flatten(feature.geometry)), vertex -> get(vertex, 0) IS NULL OR get(vertex, 1) IS NULL), true)"""
 _WITHOUT_HEIGHTS = """
     CASE WHEN size(flatten(flatten(feature.geometry))) > 0
-         THEN transform(feature.geometry, piece -> transform(piece, ring -> transform(ring, v -> slice(v, 1, 2)))) END"""
+         THEN transform(feature.geometry, piece ->
+                transform(piece, ring -> transform(ring, v -> slice(v, 1, 2)))) END"""
 _SPARK_TYPE = """
     CASE substring_index(schema_of_variant(value), '(', 1)
       WHEN 'VOID' THEN NULL WHEN 'BIGINT' THEN 'bigint' WHEN 'BOOLEAN' THEN 'boolean'

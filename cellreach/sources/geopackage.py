@@ -82,7 +82,9 @@ def read_layer(database: sqlite3.Connection, first_id: int = -(2**63), last_id:
     rows = database.execute(
         f"SELECT {columns} FROM {_quoted(table)} WHERE rowid BETWEEN ? AND ? ORDER BY rowid", [first_id, last_id]
     ).fetchall()
-    return Layer(crs, field_types, [list(map(_as_text, row[1:])) for row in rows], [_read_shape(row[0]) for row in rows])
+    return Layer(
+        crs, field_types, [list(map(_as_text, row[1:])) for row in rows], [_read_shape(row[0]) for row in rows]
+    )
 
 
 def read_geopackage(content: bytes) -> Layer:

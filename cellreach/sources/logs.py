@@ -121,7 +121,7 @@ class Log:
         if not touched:
             return rows
         if folders := [folder for value, folder in self._partitions().items() if value in touched]:
-            stored = self._read(*folders)
+            stored = self._read(*folders).select(*columns).distinct()
             same = [rows[name].eqNullSafe(stored[name]) for name in columns]
             rows = materialize(rows.join(stored, same, "left_anti"))
         self.append(rows.select(*columns), cluster=True)

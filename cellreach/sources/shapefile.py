@@ -27,7 +27,8 @@ def identify_crs(description: str) -> str | None:
     if authority := re.search(r'(?:AUTHORITY|ID)\["EPSG",\s*"?(\d+)"?\]\s*\]\s*$', description):
         return f"EPSG:{authority[1]}"
     if "Lambert_Conformal_Conic" in description:
-        stated = {name.lower(): float(value) for name, value in re.findall(r'PARAMETER\["(\w+)",([^\]]+)\]', description)}
+        parameters = re.findall(r'PARAMETER\["(\w+)",([^\]]+)\]', description)
+        stated = {name.lower(): float(value) for name, value in parameters}
         for crs, known in PROJECTED.items():
             needed = [field.name for field in dataclasses.fields(known) if field.default is dataclasses.MISSING]
             if isinstance(known, LambertConic) and all(

@@ -22,7 +22,10 @@ def count_hotspots(pages: DataFrame, warehouse: Warehouse, every_seconds: int |
         hotspot_pages.hotspot_entries(hotspot_pages.parse_bodies(pages))
         .where(is_located())
         .selectExpr(
-            "crawl_time", "location_hex AS h3_index", "address", "explode(IF(online, array(false, true), array(false))) AS online"
+            "crawl_time",
+            "location_hex AS h3_index",
+            "address",
+            "explode(IF(online, array(false, true), array(false))) AS online",
         )
     )
 

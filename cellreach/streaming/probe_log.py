@@ -1,5 +1,7 @@
 """Streams over probe results ``(h3_index, mappers_coverage, update_time)``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,8 +25,8 @@ def append_to_log(results: DataFrame, warehouse: Warehouse, every_seconds: int |
     folder of its own, apart from the one that batch jobs append to.
     """
     rows = MAPPERS.partitioned(results)
-    writer = rows.writeStream.format("parquet").partitionBy(MAPPERS.grain.column).option("path", warehouse.folder(STREAMED_LOG))
-    return sinks.start(writer, warehouse, STREAMED_LOG, every_seconds)
+    writer = rows.writeStream.format("parquet").partitionBy(MAPPERS.grain.column)
+    return sinks.start(writer.option("path", warehouse.folder(STREAMED_LOG)), warehouse, STREAMED_LOG, every_seconds)
 
 
 def read_log(warehouse: Warehouse) -> DataFrame:
@@ -32,8 +34,13 @@ def read_log(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.schema(MAPPERS.stored_schema).parquet(warehouse.folder(STREAMED_LOG))
 
 
-def keep_latest_state(results: DataFrame, warehouse: Warehouse, every_seconds: int | None = None, **options) -> StreamingQuery:
-    """Keep a table of each cell's latest status. The stream's state is one row per cell; only changed cells leave it."""
+def keep_latest_state(
+    results: DataFrame,
+    warehouse: Warehouse,
+    every_seconds: int | None = None,
+    afterwards: Callable[[], None] | None = None,
+) -> StreamingQuery:
+    """Keep a table of each cell's latest status. The stream's state is one row per cell."""
     return sinks.merge_into(
         latest_status(results),
         warehouse,
@@ -41,18 +48,22 @@ def keep_latest_state(results: DataFrame, warehouse: Warehouse, every_seconds: i
         "Latest uplink status of each cell",
         combine=latest_status,
         every_seconds=every_seconds,
-        **options,
+        afterwards=afterwards,
     )
 
 
 def keep_div1_report(
-    results: DataFrame, warehouse: Warehouse, geopop: DataFrame, explorer_log: DataFrame, every_seconds: int | None = None
+    results: DataFrame,
+    warehouse: Warehouse,
+    geopop: DataFrame,
+    explorer_log: DataFrame,
+    every_seconds: int | None = None,
 ) -> StreamingQuery:
     """Keep the latest state, and after each batch the coverage of every first-level area.
 
     The cells and the newest hotspot snapshot are fixed when the stream starts.
     """
-    hotspots = latest_snapshot(explorer_log).where("explorer_coverage").select("h3_index", "explorer_coverage").distinct()
+    hotspots = latest_snapshot(explorer_log).where("explorer_coverage").drop("update_time").distinct()
     cells = materialize(geopop.drop("div2_code").join(hotspots, "h3_index", "left"))
 
     def update_report() -> None:
@@ -60,4 +71,4 @@ def keep_div1_report(
         rows = sums.withColumn("percent", percent("covered", "total"))
         warehouse.replace(LIVE_DIV1_REPORT, rows, "People covered per first-level area, as of the last batch")
 
-    return keep_latest_state(results, warehouse, every_seconds, afterwards=[update_report])
+    return keep_latest_state(results, warehouse, every_seconds, afterwards=update_report)

@@ -15,7 +15,9 @@ from cellreach.streaming import sinks
 PROBE_HEALTH = "probe_health"
 
 
-def settle_due_cells(responses: DataFrame, warehouse: Warehouse, due: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+def settle_due_cells(
+    responses: DataFrame, warehouse: Warehouse, due: DataFrame, every_seconds: int | None = None
+) -> StreamingQuery:
     """Append a row to the mappers log whenever a due cell is settled, or its verdict or time changes.
 
     The stream's state is a flag, a mask of the children that answered and a time per cell, so a cell's responses

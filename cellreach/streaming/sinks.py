@@ -4,7 +4,7 @@ Without ``every_seconds`` a stream takes what has landed and stops; with it, it
 No stream has a watermark: the greatest time wins whatever the order of arrival, so no row is ever too late.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ def merge_into(
     description: str,
     combine: Callable[[DataFrame], DataFrame],
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    afterwards: Sequence[Callable[[], object]] = (),
+    afterwards: Callable[[], None] | None = None,
     every_seconds: int | None = None,
 ) -> StreamingQuery:
     """After each batch, replace a table with ``combine`` of its rows and the prepared batch; then run ``afterwards``.
@@ -62,7 +62,7 @@ def merge_into(
             if warehouse.exists(table):
                 rows = warehouse.read(table).unionByName(rows)
             warehouse.replace(table, combine(rows), description, properties={"batch_id": batch_id})
-        for action in afterwards:
-            action()
+        if afterwards:
+            afterwards()
 
     return start(stream.writeStream.outputMode("update").foreachBatch(merge), warehouse, table, every_seconds)

@@ -46,7 +46,8 @@ def geopackage(features: list, columns: dict[str, str], epsg: int = 4326) -> byt
     declared = ", ".join(f'"{name}" {kind}' for name, kind in columns.items())
     with closing(sqlite3.connect(":memory:")) as database:
         database.executescript(f"""
-            CREATE TABLE gpkg_spatial_ref_sys AS SELECT 9 AS srs_id, 'epsg' AS organization, {epsg} AS organization_coordsys_id;
+            CREATE TABLE gpkg_spatial_ref_sys AS
+              SELECT 9 AS srs_id, 'epsg' AS organization, {epsg} AS organization_coordsys_id;
             CREATE TABLE gpkg_geometry_columns AS SELECT 'my areas' AS table_name, 'shape' AS column_name, 9 AS srs_id;
             CREATE TABLE "my areas" (fid INTEGER PRIMARY KEY, shape MULTIPOLYGON, {declared})""")
         for number, (values, pieces) in reversed(list(enumerate(features))):
@@ -59,7 +60,9 @@ def geopackage(features: list, columns: dict[str, str], epsg: int = 4326) -> byt
 def _shp_record(pieces: list | None) -> bytes:
     if pieces is None:
         return bytes(4)
-    rings = [ring[:: 1 if (signed_area(ring) > 0) == bool(i) else -1] for piece in pieces for i, ring in enumerate(piece)]
+    rings = [
+        ring[:: 1 if (signed_area(ring) > 0) == bool(i) else -1] for piece in pieces for i, ring in enumerate(piece)
+    ]
     starts = [sum(map(len, rings[:i])) for i in range(len(rings))]
     values = [value for ring in rings for pair in ring for value in pair]
     return struct.pack(f"<i32xii{len(rings)}i{len(values)}d", 5, len(rings), len(values) // 2, *starts, *values)

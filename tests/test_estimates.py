@@ -27,7 +27,9 @@ def large_dir(data_root):
 @pytest.fixture(scope="module")
 def surveyed(large_dir):
     joined = "region_cells JOIN signals USING (h3_index) JOIN last_probes USING (h3_index)"
-    return run_sql(f"{SHARED} SELECT region, population, last_seen, {COVERED} AS covered FROM {joined}", large_dir).to_pandas()
+    return run_sql(
+        f"{SHARED} SELECT region, population, last_seen, {COVERED} AS covered FROM {joined}", large_dir
+    ).to_pandas()
 
 
 def test_cells_probed(spark, large_dir):
@@ -55,7 +57,9 @@ def test_staleness_quantiles(spark, large_dir, surveyed):
 
 
 def test_crowded_cells(spark, large_dir):
-    entries = run_sql(f"SELECT crawl_time, location_hex FROM ({SCAN_HOTSPOT_PAGES}) WHERE location_hex != ''", large_dir)
+    entries = run_sql(
+        f"SELECT crawl_time, location_hex FROM ({SCAN_HOTSPOT_PAGES}) WHERE location_hex != ''", large_dir
+    )
     exact = Counter(tuple(entry.values()) for entry in entries.to_pylist())
     totals = Counter(entries["crawl_time"].to_pylist())
     result = {(crawl, cell): rest for crawl, cell, *rest in rows(estimates.approx_crowded_cells(spark, large_dir))}
@@ -83,7 +87,9 @@ def test_sampled_coverage(spark, large_dir, surveyed):
 def test_a_draw_depends_on_the_seed_but_not_on_row_order(spark):
     frame = spark.range(5000).selectExpr("'r' AS region", "string(id) AS h3_index", "1 + id % 97 AS population")
     drawn = rows(operators.draw_cells(frame, 200, seed=1), "h3_index", "weight")
-    assert drawn == rows(operators.draw_cells(frame.orderBy(F.rand(3)).repartition(3), 200, seed=1), "h3_index", "weight")
+    assert drawn == rows(
+        operators.draw_cells(frame.orderBy(F.rand(3)).repartition(3), 200, seed=1), "h3_index", "weight"
+    )
     assert drawn != rows(operators.draw_cells(frame, 200, seed=2), "h3_index", "weight")
     assert sum(weight for _, weight in drawn) == pytest.approx(5000 * 49, rel=0.2)
 
@@ -91,7 +97,9 @@ def test_a_draw_depends_on_the_seed_but_not_on_row_order(spark):
 def test_prediction_is_good_on_held_out_cells(spark, large_dir, caplog):
     with caplog.at_level(logging.INFO, "cellreach"):
         scores = pd.DataFrame(records(estimates.predict_unsurveyed_coverage(spark, large_dir)))
-    grid, probed = ({row["h3_index"] for row in read_table(large_dir, name)} for name in ("population_grid", "mappers_updates"))
+    grid, probed = (
+        {row["h3_index"] for row in read_table(large_dir, name)} for name in ("population_grid", "mappers_updates")
+    )
     holdout, unsurveyed = (scores[scores.cell_set == name] for name in ("holdout", "unsurveyed"))
     assert set(holdout.h3_index) == {cell for cell in grid & probed if int(cell, 16) >> 21 & 7 == 3}
     assert set(unsurveyed.h3_index) == grid - probed and unsurveyed.label.isna().all()

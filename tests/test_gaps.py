@@ -52,7 +52,9 @@ def components(members: set, next_to: dict):
 def nearest_sources(sources: set, next_to: dict) -> dict:
     found = frontier = {cell: (0, cell) for cell in sources}
     while frontier:
-        offers = sorted(((hops + 1, source), other) for cell, (hops, source) in frontier.items() for other in next_to[cell])
+        offers = sorted(
+            ((hops + 1, source), other) for cell, (hops, source) in frontier.items() for other in next_to[cell]
+        )
         frontier = {other: offer for offer, other in reversed(offers) if other not in found}
         found = found | frontier
     return found
@@ -73,7 +75,9 @@ def test_gap_clusters(spark, data_dir, ground):
 
 def test_hops_to_coverage(spark, data_dir, ground):
     found = nearest_sources(ground.covered, ground.next_to)
-    assert rows(gaps.hops_to_coverage(spark, data_dir)) == [(cell, *found.get(cell, (None, None))) for cell in sorted(ground.people)]
+    assert rows(gaps.hops_to_coverage(spark, data_dir)) == [
+        (cell, *found.get(cell, (None, None))) for cell in sorted(ground.people)
+    ]
 
 
 def test_dissolved_patches_are_the_unions_of_their_hexagons(spark, data_root, jts):
@@ -91,6 +95,7 @@ def test_dissolved_patches_are_the_unions_of_their_hexagons(spark, data_root, jt
         (piece,) = plane.parse(row["geography"])
         assert row["geography"].startswith("POLYGON") and jts(row["geography"]).isValid()
         assert {frozenset(side) for ring in piece for side in itertools.pairwise(ring)} == outer_sides
+        assert [plane.signed_area(ring) > 0 for ring in piece] == [True] + [False] * row["hole_count"]
         assert (row["cells"], row["population"]) == (len(group), sum(map(ground.people.get, group)))
         assert (row["hole_count"], row["edge_count"]) == (len(piece) - 1, len(outer_sides))
         assert row["area"] == pytest.approx(sum(abs(plane.signed_area(ground.rings[cell])) for cell in group), rel=1e-9)
@@ -105,7 +110,9 @@ def test_planned_sites_equal_a_greedy_choice_among_all_cells(spark, data_dir, gr
         need, total = {cell: ground.people[cell] for cell in members & ground.gaps if ground.people[cell] > 0}, 0
         for site_no in range(1, limit + 1):
             if need:
-                site = max(sorted(members), key=lambda cell: sum(need.get(near, 0) for near in {cell, *ground.next_to[cell]}))
+                site = max(
+                    sorted(members), key=lambda cell: sum(need.get(near, 0) for near in {cell, *ground.next_to[cell]})
+                )
                 gain = sum(need.pop(near, 0) for near in {site, *ground.next_to[site]})
                 total += gain
                 expected.append((region, site_no, site, gain, total))

@@ -26,7 +26,9 @@ def descendants(spark, ancestors: list[int], resolution: int):
 
 
 def geometries(spark, shapes_by_key: dict):
-    text = spark.createDataFrame([(key, plane.spell(shape)) for key, shape in shapes_by_key.items()], "key string, text string")
+    text = spark.createDataFrame(
+        [(key, plane.spell(shape)) for key, shape in shapes_by_key.items()], "key string, text string"
+    )
     return text.select("key", wkt.parse("text").alias("geometry"))
 
 
@@ -41,14 +43,18 @@ def test_children_of_a_hexagon_and_a_pentagon(spark):
 def test_only_exact_resolution_8_ids_are_valid(spark):
     valid = ["8828308281fffff", "8808000001fffff", "8808000023fffff", "88f2000001fffff"]
     invalid = [None, "", "8828308281FFFFF", " 8828308281fffff", "8828308281fffff\n", "8828308281ffff", "f" * 40]
-    invalid += ["89283082803ffff", "882830828ffffff", "8828308281ffffe", "88f4000001fffff", "8808000003fffff", "8808000015fffff"]
+    invalid += [
+        "89283082803ffff", "882830828ffffff", "8828308281ffffe", "88f4000001fffff", "8808000003fffff", "8808000015fffff"
+    ]
     ids = spark.createDataFrame([(text,) for text in valid + invalid], "text string")
     assert rows(ids.where(cells.is_valid(cells.number("text")))) == sorted((text,) for text in valid)
 
 
 def test_ids_and_hexagons_of_the_sample_grid_agree(spark, data_root):
     known = measure_cells(Inputs(spark, data_root / "sf0.1").read("population_grid"))
-    centred = grid.cell_centers(known.selectExpr("h3_index", "lon AS x", "lat AS y")).withColumnRenamed("h3_index", "given")
+    centred = grid.cell_centers(
+        known.selectExpr("h3_index", "lon AS x", "lat AS y")
+    ).withColumnRenamed("h3_index", "given")
     right = grid.index_points(centred, "x", "y").where("h3_index = given AND hypot(lon - x, lat - y) < 1e-6")
     assert right.count() == known.count() > 20_000
 
@@ -77,7 +83,9 @@ def test_polyfill_finds_each_cell_once_at_corners_and_edges_of_the_icosahedron(s
     nearby = records(grid.cell_centers(descendants(spark, [base << 45 for base in bases], 4)))
     middles = {row["h3_index"]: (row["lon"], row["lat"]) for row in nearby if row["h3_index"].endswith("000001fffff")}
     outlines = {
-        cell: [[[(x - 0.05, y - 0.03), (x + 0.06, y - 0.04), (x, y + 0.05)], plane.box(x + 0.001, y, x + 0.02, y + 0.01)]]
+        cell: [
+            [[(x - 0.05, y - 0.03), (x + 0.06, y - 0.04), (x, y + 0.05)], plane.box(x + 0.001, y, x + 0.02, y + 0.01)]
+        ]
         for cell, (x, y) in middles.items()
     }
     expected = sorted(

@@ -54,18 +54,28 @@ def made_dir(tmp_path_factory):
     """A file or two for every configured source."""
     people = [({"population": count}, projected(HEXAGON, "EPSG:3857")) for count in (2.5, -0.5, None)]
     people += [({"population": 9.0}, None), ({"population": 1.0}, [[plane.box(0, 0, 1, 1)]])]
-    nuts = {"NUTS_ID": "UK", "LEVL_CODE": 0, "CNTR_CODE": "UK", "NAME_LATN": "Île", "MOUNT_TYPE": 2.5, "URBN_TYPE": None}
+    nuts = {
+        "NUTS_ID": "UK", "LEVL_CODE": 0, "CNTR_CODE": "UK", "NAME_LATN": "Île", "MOUNT_TYPE": 2.5, "URBN_TYPE": None
+    }
     conic = projected([[plane.box(-100, 50, -98, 51)]], "EPSG:3347")
     province = [({"PRUID": "04", "PRENAME": "Québec"}, conic)]
     source_files = [
         ("p.gpkg", "population", files.geopackage(people, {"population": "REAL"}, 3857)),
-        ("w.gpkg", "world", files.geopackage([({"GID_0": " aB ", "extra": 7}, ISLANDS)], {"GID_0": "TEXT", "extra": "INT"})),
+        (
+            "w.gpkg",
+            "world",
+            files.geopackage([({"GID_0": " aB ", "extra": 7}, ISLANDS)], {"GID_0": "TEXT", "extra": "INT"}),
+        ),
         ("n1.geojson", "nuts", files.geojson([(nuts | {"FID": "x", "id": 1}, BOW_TIE)])),
         ("n2.geojson", "nuts", files.geojson([({}, None), (nuts | {"NAME_LATN": "Later"}, WITH_LAKE)])),
         ("cp.zip", "can_province", files.shapefile(province, ["PRUID", "PRENAME"], files.CONIC_PRJ, "latin-1")),
         ("cc.zip", "can_census", b""),
         ("as.zip", "aus_state", files.shapefile([({"STE_CODE21": "1"}, ISLANDS)], ["STE_CODE21"], 'GEOGCS["Mars"]')),
-        ("al.zip", "aus_lga", files.shapefile([({}, None), ({"LGA_NAME21": "Łąka"}, WITH_LAKE)], ["LGA_CODE21", "LGA_NAME21"])),
+        (
+            "al.zip",
+            "aus_lga",
+            files.shapefile([({}, None), ({"LGA_NAME21": "Łąka"}, WITH_LAKE)], ["LGA_CODE21", "LGA_NAME21"]),
+        ),
     ]
     return write_tables(tmp_path_factory.mktemp("made"), small_world.TABLES | {"source_files": source_files})
 
@@ -91,7 +101,9 @@ def test_a_damaged_file_gives_one_error_and_no_features(spark):
 
 def test_geojson_may_have_a_byte_order_mark_and_heights(spark):
     content = b"\xef\xbb\xbf" + files.geojson([({"b": 1.5, "B": True}, [[[(0, 0, 9), (1, 0, 9), (0, 1, 9)]]])])
-    (feature,) = scan_features(table(spark, "source_files", [("f", "any", content), ("none", "any", files.geojson([]))])).collect()
+    (feature,) = scan_features(
+        table(spark, "source_files", [("f", "any", content), ("none", "any", files.geojson([]))])
+    ).collect()
     assert feature.geometry == [[[[0, 0], [1, 0], [0, 1]]]]
     assert feature.field_types == {"b": "double", "B": "boolean"}
 
@@ -123,7 +135,9 @@ def test_a_large_geopackage_reads_the_same_in_ranges(spark, tmp_path):
 def test_population_is_rounded_and_gets_its_cell_ids(spark, made_dir):
     loaded = plans.ingest_population_grid(spark, made_dir)
     cell = "8842f6c401fffff"
-    assert rows(loaded, "feature_no", "h3_index", "population") == [(0, cell, 3), (1, cell, -1), (2, cell, None), (4, None, 1)]
+    assert rows(loaded, "feature_no", "h3_index", "population") == [
+        (0, cell, 3), (1, cell, -1), (2, cell, None), (4, None, 1)
+    ]
 
 
 def test_european_classes_are_rounded_and_text_is_left_as_it_is(spark, made_dir):
@@ -145,7 +159,8 @@ def test_australian_areas_need_territory_and_a_known_coordinate_system(spark, ma
 
 
 def test_world_attributes_are_unchanged(spark, made_dir):
-    assert rows(plans.ingest_world_boundaries(spark, made_dir).drop("geography")) == [("w.gpkg", 0, " aB ", None, None, None, 5.0)]
+    loaded = plans.ingest_world_boundaries(spark, made_dir)
+    assert rows(loaded.drop("geography")) == [("w.gpkg", 0, " aB ", None, None, None, 5.0)]
 
 
 def test_loading_again_replaces_described_tables_and_a_trial_leaves_them_alone(spark, made_dir, warehouse):
@@ -167,7 +182,10 @@ def test_loading_again_replaces_described_tables_and_a_trial_leaves_them_alone(s
 
 def test_loaded_boundaries_replace_the_published_ones_of_their_region(spark, made_dir):
     assembled = rows(plans.assemble_admin_areas(spark, made_dir), "region", "layer", "code", "name")
-    untouched = sorted((region, layer, code, name) for _, region, layer, code, *_, name, _ in small_world.ADMIN_AREAS if region == "usa")
+    untouched = sorted(
+        (region, layer, code, name)
+        for _, region, layer, code, *_, name, _ in small_world.ADMIN_AREAS if region == "usa"
+    )
     assert assembled == [("canada", "div1", "04", "Québec"), ("europe", "div1", "UK", "Later"), *untouched]
 
 
@@ -180,7 +198,10 @@ def stored_vertices(name: str, content: bytes) -> list[int] | None:
         if name.endswith(".zip"):
             archive = zipfile.ZipFile(io.BytesIO(content))
             shp, shx = (archive.read(name.replace(".zip", suffix)) for suffix in (".shp", ".shx"))
-            return [struct.unpack_from("<i", shp, 2 * at + 48)[0] if words > 2 else 0 for at, words in struct.iter_unpack(">ii", shx[100:])]
+            return [
+                struct.unpack_from("<i", shp, 2 * at + 48)[0] if words > 2 else 0
+                for at, words in struct.iter_unpack(">ii", shx[100:])
+            ]
         with closing(sqlite3.connect(":memory:")) as database:
             database.deserialize(content or b"empty")
             (layer,) = database.execute("SELECT table_name FROM gpkg_geometry_columns").fetchone()
@@ -191,12 +212,20 @@ def stored_vertices(name: str, content: bytes) -> list[int] | None:
 
 @pytest.fixture(scope="module")
 def sample_files(data_dir):
-    return [row | {"vertices": stored_vertices(row["file_name"], row["content"])} for row in read_table(data_dir, "source_files")]
+    return [
+        row | {"vertices": stored_vertices(row["file_name"], row["content"])}
+        for row in read_table(data_dir, "source_files")
+    ]
 
 
 def test_the_sample_files_are_scanned_whole(spark, data_dir, sample_files):
-    expected = {(file["file_name"], n): count for file in sample_files for n, count in enumerate(file["vertices"] or ())}
-    scanned = {(name, n): count for name, n, count in rows(plans.scan_source_features(spark, data_dir), *ingest.FEATURE_KEY, "vertex_count")}
+    expected = {
+        (file["file_name"], n): count for file in sample_files for n, count in enumerate(file["vertices"] or ())
+    }
+    scanned = {
+        (name, n): count
+        for name, n, count in rows(plans.scan_source_features(spark, data_dir), *ingest.FEATURE_KEY, "vertex_count")
+    }
     assert scanned.keys() == expected.keys()
     assert all(count >= 4 if expected[key] is None else count == expected[key] for key, count in scanned.items())
 
@@ -211,7 +240,9 @@ def test_the_sample_files_are_scanned_whole(spark, data_dir, sample_files):
 def test_the_sample_setup_accounts_for_everything_and_stores_valid_shapes(spark, data_dir, sample_files, jts, caplog):
     warehouse = Warehouse.fresh(spark)
     with caplog.at_level(logging.INFO, "cellreach"):
-        account = {source: figures for source, *figures in rows(ingest.load_public_sources(warehouse, Tables(spark, data_dir)))}
+        account = {
+            source: figures for source, *figures in rows(ingest.load_public_sources(warehouse, Tables(spark, data_dir)))
+        }
     assert "loaded population: rows=" in caplog.text and "people=" in caplog.text
 
     pages, countries = read_table(data_dir, "county_pages"), len(read_table(data_dir, "countries"))
@@ -223,7 +254,8 @@ def test_the_sample_setup_accounts_for_everything_and_stores_valid_shapes(spark,
         own = [file["vertices"] for file in sample_files if file["source"] == source]
         features = Counter(count != 0 for counts in own for count in counts or ())
         stored = records(warehouse.read(source))
-        assert figures == [len(own), own.count(None), features.total(), features[True]] and len(stored) == features[True]
+        assert figures == [len(own), own.count(None), features.total(), features[True]]
+        assert len(stored) == features[True]
         for row in stored:
             shape = jts(row["geography"])
             assert shape.isValid() and row["area"] == pytest.approx(shape.getArea(), rel=1e-8)

@@ -33,7 +33,9 @@ def div1_areas(inputs):
 
 def test_cells_in_lakes_at_sea_and_on_borders_are_in_no_area(geopop):
     assigned = {cell for (cell,) in rows(geopop, "h3_index")}
-    assert {cell for cell, *_ in world.GRID} - assigned == {world.IN_LAKE, world.AT_SEA, world.ON_BORDER, world.PENTAGON}
+    assert {cell for cell, *_ in world.GRID} - assigned == {
+        world.IN_LAKE, world.AT_SEA, world.ON_BORDER, world.PENTAGON
+    }
 
 
 def test_latest_observations_decide_and_the_older_signal_dates_the_cell(inputs):
@@ -96,7 +98,14 @@ def test_expiry_is_inclusive_and_zero_refreshes_everything(inputs, geopop):
 
 
 def test_percentages_are_rounded_half_up_at_any_size(spark):
-    cases = [(1, 16, 6.3), (1, 2000, 0.1), (10**17 - 1, 2 * 10**18, 5.0), (10**15 - 1, 2 * 10**18, 0.0), (None, 3, 0.0), (1, 0, None)]
+    cases = [
+        (1, 16, 6.3),
+        (1, 2000, 0.1),
+        (10**17 - 1, 2 * 10**18, 5.0),
+        (10**15 - 1, 2 * 10**18, 0.0),
+        (None, 3, 0.0),
+        (1, 0, None),
+    ]
     frame = spark.createDataFrame(cases, "part long, whole long, expected double")
     assert all(actual == expected for actual, expected in frame.select(percent("part", "whole"), "expected").collect())
 

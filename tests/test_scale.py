@@ -8,8 +8,10 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from cellreach.functions import wkt
 from cellreach.jobs import refresh, views
 from cellreach.operators import crawls, history, ranking, worklist
+from cellreach.operators.spatial_join import join_within
 from cellreach.plans.catalogue import all_queries
 from cellreach.plans.inputs import AS_OF, Inputs
 from cellreach.plans.reports import coverage_by_div2
@@ -45,7 +47,11 @@ def as_on_a_cluster(spark):
 def test_queues_that_span_partitions_are_numbered_without_gaps(as_on_a_cluster):
     sizes = {"a": 61, "b": 1, "c": 30, "d": 1000}
     due = [(region, f"{n:04}", None if n % 2 else at("02-01")) for region, size in sizes.items() for n in range(size)]
-    queued = rows(worklist.in_batches(as_on_a_cluster.createDataFrame(due, "region string, h3_index string, last_seen timestamp"), 30))
+    queued = rows(
+        worklist.in_batches(
+            as_on_a_cluster.createDataFrame(due, "region string, h3_index string, last_seen timestamp"), 30
+        ),
+    )
     batch_sizes = {"a": [21, 20, 20], "b": [1], "c": [30], "d": [30] * 14 + [29] * 20}
     for region, expected in batch_sizes.items():
         in_order = sorted((row for row in queued if row[0] == region), key=lambda row: (row[2] is not None, row[1]))
@@ -62,7 +68,9 @@ def test_a_report_needs_no_broadcast(as_on_a_cluster, small_dir):
 @pytest.mark.parametrize("slice_seconds", [1, 20, 10**6])
 def test_periods_do_not_depend_on_the_slices(spark, slice_seconds):
     generator = random.Random(2)
-    probes = [(cell, generator.random() < 0.7, at("02-01") + timedelta(seconds=3 * n)) for cell in "ab" for n in range(300)]
+    probes = [
+        (cell, generator.random() < 0.7, at("02-01") + timedelta(seconds=3 * n)) for cell in "ab" for n in range(300)
+    ]
     expected = []
     for cell, own in itertools.groupby(probes, lambda probe: probe[0]):
         runs = [list(run) for _, run in itertools.groupby(own, lambda probe: probe[1])]
@@ -82,8 +90,8 @@ def test_a_long_chain_of_pages_takes_few_passes(spark, monkeypatch):
 
 @pytest.mark.parametrize(
     "name",
-    ["coverage_by_div1", "coverage_by_country", "region_stats", "coverage_history", "strict_coverage", "survey_worklist"]
-    + ["hotspots_within_areas", "polyfill_boundaries", "index_cells", "cell_centers", "scan_geojson", "covered_with_freshness"],
+    """coverage_by_div1 coverage_by_country region_stats coverage_history strict_coverage survey_worklist
+    hotspots_within_areas polyfill_boundaries index_cells cell_centers scan_geojson covered_with_freshness""".split(),
 )
 def test_core_plans_have_only_equi_joins_and_no_python(spark, small_dir, name):
     plan = plan_of(all_queries()[name](spark, small_dir))
@@ -103,4 +111,20 @@ def test_a_much_probed_cell_is_reduced_before_the_shuffle(spark, small_dir):
 def test_the_newest_snapshot_is_read_from_one_partition(spark, small_dir, warehouse):
     refresh.refresh(warehouse, Inputs(spark, small_dir), AS_OF, ["history", "geopop"])
     views.publish_state_views(warehouse)
-    assert re.search(r"PartitionFilters: \[[^\]]*update_hour#\d+ = Subquery", plan_of(spark.table(warehouse.qualified("most_recent_explorer"))))
+    assert re.search(
+        r"PartitionFilters: \[[^\]]*update_hour#\d+ = Subquery",
+        plan_of(spark.table(warehouse.qualified("most_recent_explorer"))),
+    )
+
+
+def test_a_crowded_tile_is_split_over_several_tasks(as_on_a_cluster):
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        as_on_a_cluster.conf.set(f"spark.sql.adaptive.{setting}", "20k")
+    as_on_a_cluster.conf.set("spark.sql.shuffle.partitions", 40)
+    points = as_on_a_cluster.range(0, 60_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 1, id % 41) + rand(1) / 4 AS lon", "IF(id % 3 = 0, 1, id % 37) + rand(2) / 4 AS lat"
+    )
+    text = as_on_a_cluster.range(1).selectExpr("id", "'POLYGON ((-1 -1, 50 -1, 50 50, -1 50, -1 -1))' AS text")
+    joined = join_within(points, text.select("id", wkt.parse("text").alias("geometry")), ["id"])
+    assert len(joined.toArrow()) == 60_000
+    assert "skew=true" in plan_of(joined)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cellreach.functions import wkt
 from cellreach.functions.repair import repair_batch
+from cellreach.operators import maps
 from cellreach.operators import shapes as operators
 from cellreach.plans import ingest, reports, reports_sql, shapes
 from tests import plane
@@ -27,9 +28,14 @@ def folder(request):
 @pytest.fixture(scope="module")
 def staged(spark, folder):
     """The complete staged features by id, each with its pieces."""
-    complete = {number for (number,) in rows(shapes.geometry_from_wkt(spark, folder).where("status = 'ok'"), "feature_id")}
+    complete = {
+        number for (number,) in rows(shapes.geometry_from_wkt(spark, folder).where("status = 'ok'"), "feature_id")
+    }
     features = read_table(folder, "boundary_features")
-    return {row["feature_id"]: row | {"pieces": plane.parse(row["wkt"])} for row in features if row["feature_id"] in complete}
+    return {
+        row["feature_id"]: row | {"pieces": plane.parse(row["wkt"])}
+        for row in features if row["feature_id"] in complete
+    }
 
 
 def unit(crs: str) -> int:
@@ -102,9 +108,13 @@ def test_repaired_features_are_valid_and_keep_their_area(spark, folder, staged,
 
 def test_converted_vertices_project_back_to_where_they_were(spark, folder, staged):
     result = records(shapes.reproject_boundaries(spark, folder))
-    assert {row["feature_id"] for row in result} == {number for number, row in staged.items() if row["crs"] != "EPSG:9999"}
+    assert {row["feature_id"] for row in result} == {
+        number for number, row in staged.items() if row["crs"] != "EPSG:9999"
+    }
     for row in result:
-        converted, original = (sum(sum(pieces, []), []) for pieces in (row["geometry"], staged[row["feature_id"]]["pieces"]))
+        converted, original = (
+            sum(sum(pieces, []), []) for pieces in (row["geometry"], staged[row["feature_id"]]["pieces"])
+        )
         for vertex, source in zip(converted, original, strict=True):
             assert math.dist(plane.project(vertex, row["source_crs"]), source) * unit(row["source_crs"]) < 1e-6
         bounds = [bound(axis) for bound in (min, max) for axis in zip(*converted)]
@@ -154,9 +164,14 @@ def test_the_fitted_tolerance_is_the_least_that_meets_the_budget(spark, folder,
 
 def test_map_report_thins_only_the_configured_region(spark, data_dir):
     result = reports.coverage_by_div2_geo(spark, data_dir).toArrow()
-    expected = run_sql(f"SELECT * EXCLUDE (place) FROM ({reports_sql.COVERAGE_BY_DIV2}) WHERE region != 'usa'", data_dir)
+    expected = run_sql(
+        f"SELECT * EXCLUDE (place) FROM ({reports_sql.COVERAGE_BY_DIV2}) WHERE region != 'usa'", data_dir
+    )
     assert_same_rows(result.drop_columns(["geography", "vertex_count"]), expected)
-    full = {(row["region"], row["code"]): row["geography"] for row in read_table(data_dir, "admin_areas") if row["layer"] == "div2"}
+    full = {
+        (row["region"], row["code"]): row["geography"]
+        for row in read_table(data_dir, "admin_areas") if row["layer"] == "div2"
+    }
     for row in result.to_pylist():
         original = full[row["region"], row["div2_code"]]
         if row["div2_name"] is None:
@@ -170,16 +185,20 @@ def test_map_report_thins_only_the_configured_region(spark, data_dir):
 
 
 def test_a_region_over_the_vertex_limit_is_refused(spark):
-    areas = spark.createDataFrame([("a", plane.spell([[plane.box(0, 0, 1, 1)]])), ("b", None)], "code string, geography string")
-    assert rows(operators.map_shapes(areas, "code", 7.3, vertex_limit=6), "code", "vertex_count") == [("a", 5), ("b", None)]
-    with pytest.raises(operators.TooManyVertices):
-        operators.map_shapes(areas, "code", 7.3, vertex_limit=5)
+    areas = spark.createDataFrame(
+        [("a", plane.spell([[plane.box(0, 0, 1, 1)]])), ("b", None)], "code string, geography string"
+    )
+    assert rows(maps.map_shapes(areas, "code", 7.3, vertex_limit=6), "code", "vertex_count") == [("a", 5), ("b", None)]
+    with pytest.raises(maps.TooManyVertices):
+        maps.map_shapes(areas, "code", 7.3, vertex_limit=5)
 
 
 def test_wkt_survives_a_round_trip_exactly(spark):
     values = [0.1 + 0.2, -1e-4 / 3, 12345678.901234567, 1e-30, 1e300, -0.0, 2e7, 1e-3]
     shape = [[[[x, y] for x, y in zip(values, reversed(values))]]]
-    frame = spark.createDataFrame([(shape,)], f"geometry {wkt.GEOMETRY_TYPE}").select(wkt.render("geometry").alias("text"))
+    frame = spark.createDataFrame(
+        [(shape,)], f"geometry {wkt.GEOMETRY_TYPE}"
+    ).select(wkt.render("geometry").alias("text"))
     assert frame.select(wkt.try_parse("text")).first()[0] == shape
 
 
@@ -194,6 +213,8 @@ def test_staged_names_are_decoded_and_class_codes_rounded(spark, tmp_path):
         (b"", None, None, "", None),
     ]
     features = [(number, "s", "EPSG:4326", "007", *case[:3], "not even WKT") for number, case in enumerate(cases)]
-    folder = write_tables(tmp_path, {"boundary_features": [*features, (9, "s", "EPSG:4326", "1", b"", None, 1.0, None)]})
+    folder = write_tables(
+        tmp_path, {"boundary_features": [*features, (9, "s", "EPSG:4326", "1", b"", None, 1.0, None)]}
+    )
     expected = [(number, "s", "007", *case[3:]) for number, case in enumerate(cases)]
     assert rows(ingest.recast_staged_features(spark, folder)) == expected

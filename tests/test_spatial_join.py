@@ -14,7 +14,9 @@ from tests.support import rows
 
 
 def shapes_frame(spark, shapes):
-    text = spark.createDataFrame([(number, plane.spell(shape)) for number, shape in enumerate(shapes)], "shape int, text string")
+    text = spark.createDataFrame(
+        [(number, plane.spell(shape)) for number, shape in enumerate(shapes)], "shape int, text string"
+    )
     return text.select("shape", wkt.parse("text").alias("geometry"))
 
 
@@ -26,7 +28,9 @@ def test_join_equals_testing_every_point_against_every_shape(spark, tile_degrees
     def ring():
         return [(generator.randint(-5, 5), generator.randint(-5, 5)) for _ in range(generator.randint(3, 8))]
 
-    shapes = [[[ring() for _ in range(generator.randint(1, 2))] for _ in range(generator.randint(1, 2))] for _ in range(20)]
+    shapes = [
+        [[ring() for _ in range(generator.randint(1, 2))] for _ in range(generator.randint(1, 2))] for _ in range(20)
+    ]
     shapes.append([[plane.box(-5, -5, 5, 5), plane.box(-3, -3, 3, 3)], [plane.box(-1, -1, 1, 1)]])
     points = list(itertools.product([step / 2 for step in range(-11, 12)], repeat=2))
     joined = join_within(
@@ -35,7 +39,9 @@ def test_join_equals_testing_every_point_against_every_shape(spark, tile_degrees
         ["shape"],
         tile_degrees=tile_degrees,
     )
-    expected = [(*point, n) for point in points for n, shape in enumerate(shapes) if plane.locate(point, shape) == "inside"]
+    expected = [
+        (*point, n) for point in points for n, shape in enumerate(shapes) if plane.locate(point, shape) == "inside"
+    ]
     assert rows(joined) == expected
 
 
@@ -58,8 +64,11 @@ def test_hexagons_and_other_shapes_are_measured_alike(spark):
         plane.spell([[plane.box(0, 0, 4, 4), plane.box(1, 1, 2, 2)]]),
         "POLYGON ((0 0, 1 1, 2 2, 3 3, 2 2, 1 1, 0 0))",
     ]
-    grid = spark.createDataFrame([(str(number), text) for number, text in enumerate(texts)], "h3_index string, geography string")
-    measured = measure_cells(grid).withColumn("geometry", wkt.parse("geography")).withColumn("mass", geometry.mass("geometry"))
+    grid = spark.createDataFrame(
+        [(str(number), text) for number, text in enumerate(texts)], "h3_index string, geography string"
+    )
+    parsed = measure_cells(grid).withColumn("geometry", wkt.parse("geography"))
+    measured = parsed.withColumn("mass", geometry.mass("geometry"))
     result = rows(measured, "h3_index", "area", "lon", "lat", "mass")
     for _, area, lon, lat, general in result:
         assert {"area": area, "lon": lon, "lat": lat} == pytest.approx(general)

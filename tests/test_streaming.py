@@ -50,7 +50,11 @@ def test_state_and_report_do_not_depend_on_arrival_order(spark, deliver, warehou
     cells, explorer_log = materialize(inputs.geopop()), inputs.read("explorer_updates")
     # One cell's newer probe comes first and another's comes last.
     log = world.MAPPERS_LOG
-    deliver("mappers_updates", lambda *to: probe_log.keep_div1_report(*to, cells, explorer_log), [log[2:12], log[:2] + log[12:]])
+    deliver(
+        "mappers_updates",
+        lambda *to: probe_log.keep_div1_report(*to, cells, explorer_log),
+        [log[2:12], log[:2] + log[12:]],
+    )
     for name, statement in (
         (probe_log.LATEST_STATE, streams_sql.STREAM_LATEST_STATE),
         (probe_log.LIVE_DIV1_REPORT, streams_sql.STREAM_COVERAGE_BY_DIV1),
@@ -60,12 +64,15 @@ def test_state_and_report_do_not_depend_on_arrival_order(spark, deliver, warehou
 
 def test_pages_that_land_again_count_once(deliver, warehouse, small_dir):
     deliver("hotspot_pages", hotspots.count_hotspots, [world.HOTSPOT_PAGES[:8], world.HOTSPOT_PAGES])
-    assert_same_rows(warehouse.read(hotspots.HOTSPOT_CELLS).toArrow(), run_sql(streams_sql.STREAM_HOTSPOT_CELLS, small_dir))
+    assert_same_rows(
+        warehouse.read(hotspots.HOTSPOT_CELLS).toArrow(), run_sql(streams_sql.STREAM_HOTSPOT_CELLS, small_dir)
+    )
 
 
 def test_unreadable_pages_are_quarantined(spark, deliver, warehouse):
     deliver("hotspot_pages", hotspots.quarantine_pages)
-    assert rows(spark.read.parquet(warehouse.folder(hotspots.STREAMED_UNREADABLE_PAGES)), "page_id") == [(2,), (4,), (5,), (6,)]
+    quarantined = spark.read.parquet(warehouse.folder(hotspots.STREAMED_UNREADABLE_PAGES))
+    assert rows(quarantined, "page_id") == [(2,), (4,), (5,), (6,)]
 
 
 def test_responses_that_land_again_count_once(deliver, warehouse, small_dir):
@@ -87,4 +94,6 @@ def test_a_late_hit_overturns_a_verdict(spark, deliver, warehouse):
     late_hit = [(world.child_id(cell, 4), 200, world.uplinks(-100), at("03-01"))]
     due = spark.createDataFrame([(cell,)], "h3_index string")
     deliver("probe_responses", lambda *to: responses.settle_due_cells(*to, due), [misses, late_hit])
-    assert rows(Log(warehouse, MAPPERS).read().drop("update_date")) == [(cell, False, settled_at), (cell, True, settled_at)]
+    assert rows(Log(warehouse, MAPPERS).read().drop("update_date")) == [
+        (cell, False, settled_at), (cell, True, settled_at)
+    ]
