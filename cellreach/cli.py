@@ -111,7 +111,7 @@ def _survey(work: Workspace, args: argparse.Namespace) -> None:
 def _serve(work: Workspace, args: argparse.Namespace) -> None:
     """Settle due cells as their responses land."""
     due = worklist.due_cells(work.probe_status(args.regions), args.now, args.expire)
-    settle_due_cells(work.stream("probe_responses"), work.warehouse, due, args.every).awaitTermination()
+    settle_due_cells(work.stream("probe_responses"), work.warehouse, due, args.every, args.name).awaitTermination()
 
 
 def _validate(work: Workspace, args: argparse.Namespace) -> None:
@@ -190,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     settle.add_argument("--dry-run", action="store_true", help="only count the cells to keep, add and refresh")
     serve = timed(command(_serve), config.SERVICE_EXPIRY_DAYS)
     serve.add_argument("--every", type=int, default=config.SERVICE_PAUSE_SECONDS, help="seconds; 0: catch up and stop")
+    serve.add_argument("--name", default="survey", help="the survey to resume; a new name starts a new one")
     for added in (queue, settle):
         added.add_argument("--batch-size", type=int, default=config.BATCH_SIZE, help="cells per batch at most")
     for added in (assign, queue, settle, serve):

@@ -3,12 +3,14 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+# Days until a probe is repeated and cells per batch: for a survey run by hand, and for the standing service.
 EXPIRY_DAYS = 7
 BATCH_SIZE = 1000
 SERVICE_EXPIRY_DAYS = 3
 SERVICE_BATCH_SIZE = 30
 SERVICE_PAUSE_SECONDS = 900
 
+# How far a thinned outline may stray, and how many vertices a map tool will draw.
 MAP_TOLERANCE_METRES = 7.3
 MAP_VERTEX_LIMIT = 1_000_000
 
@@ -51,6 +53,7 @@ class Region:
     coded_by_abbr: bool = False
 
 
+# Code columns are named as in each region's official boundary files.
 REGIONS = {
     region.name: region
     for region in (
@@ -72,8 +75,9 @@ class Source:
     """A public data set that is delivered as feature files and loaded into the table of the same name.
 
     The table gets every attribute found in the files except ``drop``. Those in ``fields`` always get a column,
-    recast to the given type; a recast to ``bigint`` rounds. ``encoding`` overrides what a shapefile declares.
-    ``cell_grid`` marks features that are grid hexagons, whose cell ids are then recovered.
+    recast to the given type; a recast to ``bigint`` rounds. ``derived`` adds or replaces columns by SQL expressions
+    over the others. ``encoding`` overrides what a shapefile declares. ``cell_grid`` marks features that are grid
+    hexagons, whose cell ids are then recovered.
     """
 
     name: str
@@ -81,6 +85,7 @@ class Source:
     file_format: str | None = None
     fields: Mapping[str, str] = field(default_factory=dict)
     drop: tuple[str, ...] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
     encoding: str | None = None
     cell_grid: bool = False
 

@@ -77,6 +77,7 @@ class LambertConic:
               p -> array(p.lon, degrees(p.chi + ({series}))))"""
 
 
+# The supported coordinate systems: those in degrees, then web Mercator and the Canadian census projection.
 GEOGRAPHIC = ("EPSG:4326", "EPSG:7844")
 PROJECTED = {
     "EPSG:3857": SphericalMercator(),

@@ -22,7 +22,7 @@ _EMPTY = r"(?i)\A\s*+(?:MULTI)?POLYGON\s++EMPTY\s*+\z"
 
 # Doubles print with an exponent outside [0.001, 10^7), which not every WKT reader accepts.
 _LOSSLESS = """IF(abs({0}) BETWEEN 1e-9 AND 1e-3 OR abs({0}) BETWEEN 1e7 AND 1e11,
-                  rtrim('.', rtrim('0', string(cast({0} AS decimal(38, 26))))), string({0}))"""
+                  trim(TRAILING '.' FROM trim(TRAILING '0' FROM string(cast({0} AS decimal(38, 26))))), string({0}))"""
 
 
 def is_complete(text: str) -> Column:
@@ -45,9 +45,9 @@ def parse(text: str) -> Column:
     # Once a semicolon stands for the end of each ring, the closing brackets that are left end the pieces.
     marked = rf"regexp_replace(regexp_replace({text}, r'[\t-\r]', ' '), r'\) *,', ';')"
     return F.expr(rf"""
-        transform(split(rtrim(') ', substring({marked}, instr({text}, '('))), r'\)'), piece ->
-          transform(split(ltrim('; ', piece), ';'), ring ->
-            transform(split(ltrim('( ', ring), ','), pair ->
+        transform(split(trim(TRAILING ') ' FROM substring({marked}, instr({text}, '('))), r'\)'), piece ->
+          transform(split(trim(LEADING '; ' FROM piece), ';'), ring ->
+            transform(split(trim(LEADING '( ' FROM ring), ','), pair ->
               array(try_cast(substring_index(trim(pair), ' ', 1) AS double),
                     try_cast(substring_index(trim(pair), ' ', -1) AS double)))))""")
 

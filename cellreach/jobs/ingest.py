@@ -96,7 +96,8 @@ def _write_source(warehouse: Warehouse, cleaned: DataFrame, source: Source, foun
         if name not in source.drop:
             attributes[_plain_name(name, [*leading, *_SHAPE_COLUMNS, *attributes])] = _attribute(name, data_type)
     typed = rows.select(*leading, *(value.alias(name) for name, value in attributes.items()), *_SHAPE_COLUMNS)
-    table = warehouse.replace(_plain_name(source.name), typed, source.description)
+    derived = {name: F.expr(expression) for name, expression in source.derived.items()}
+    table = warehouse.replace(_plain_name(source.name), typed.withColumns(derived), source.description)
     people = [F.sum("population").alias("people")] if source.cell_grid else []
     report(f"loaded {source.name}", table.agg(F.count("*").alias("rows"), *people))
     return table

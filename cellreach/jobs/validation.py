@@ -9,6 +9,8 @@ from cellreach.functions import projections, wkt
 from cellreach.jobs.running import report
 from cellreach.operators.columns import union_all
 from cellreach.operators.quality import log_faults
+from cellreach.operators.shapes import parse_features
+from cellreach.scratch import materialize
 from cellreach.sources.logs import EXPLORER, MAPPERS
 from cellreach.sources.warehouse import Warehouse
 
@@ -32,10 +34,13 @@ def quarantine_log_faults(
     return stored
 
 
-def quarantine_malformed_shapes(warehouse: Warehouse, features: DataFrame) -> DataFrame:
-    """Replace the table of staged features whose ``wkt`` cannot be parsed."""
-    malformed = features.where(wkt.status("wkt") == "malformed")
-    return warehouse.replace(MALFORMED_FEATURES, malformed, "Staged features whose shape could not be parsed")
+def parse_or_quarantine(warehouse: Warehouse, features: DataFrame, key: str) -> DataFrame:
+    """The features with a complete ``wkt``, parsed. Those that cannot be parsed replace the quarantine table."""
+    unparsed_text = F.when(F.col("geometry").isNull(), F.col("wkt"))
+    parsed = materialize(parse_features(features, key).withColumn("wkt", unparsed_text))
+    malformed = parsed.where(wkt.status("wkt") == "malformed").drop("geometry")
+    warehouse.replace(MALFORMED_FEATURES, malformed, "Staged features whose shape could not be parsed")
+    return parsed.where("geometry IS NOT NULL").drop("wkt")
 
 
 def report_unknown_systems(features: DataFrame) -> None:

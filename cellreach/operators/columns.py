@@ -21,7 +21,7 @@ def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.withColumns(columns).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
-def _estimated_bytes(frame: DataFrame) -> int:
+def input_bytes(frame: DataFrame) -> int:
     """The size of the tables that a frame reads."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
@@ -30,7 +30,7 @@ def _estimated_bytes(frame: DataFrame) -> int:
 def deal_out(frame: DataFrame, *key: str) -> DataFrame:
     """Shuffle rows evenly by a key with many values, into a task per core or per row group of input if that is more."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(max(cores, min(_estimated_bytes(frame) // _ROW_GROUP_BYTES, _MAX_WAVES * cores)), *key)
+    return frame.repartition(max(cores, min(input_bytes(frame) // _ROW_GROUP_BYTES, _MAX_WAVES * cores)), *key)
 
 
 def spread(frame: DataFrame, *key: str, sized_like: DataFrame | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def spread(frame: DataFrame, *key: str, sized_like: DataFrame | None = None) ->
     sized = frame if sized_like is None else sized_like
     if sized.isStreaming:
         return frame
-    size = _estimated_bytes(sized)
+    size = input_bytes(sized)
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if size >= cores * _ROW_GROUP_BYTES:
         return frame

@@ -15,9 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellreach.functions import geometry
-from cellreach.operators.columns import select_sql
+from cellreach.operators.columns import input_bytes, select_sql
 
-TILE_DEGREES = 0.5
+COARSEST_TILE_DEGREES = 1 / 2
+FINEST_TILE_DEGREES = 1 / 16
+_COARSE_SHAPES_BYTES = 16 * 1024 * 1024
+
+
+def suitable_tile_degrees(shapes: DataFrame) -> float:
+    """Tiles halve as the shapes' table quadruples, which keeps their number in step with the number of vertices."""
+    degrees, size = COARSEST_TILE_DEGREES, input_bytes(shapes)
+    while size > _COARSE_SHAPES_BYTES and degrees > FINEST_TILE_DEGREES:
+        degrees, size = degrees / 2, size / 4
+    return degrees
 
 
 def tile_number(coordinate: str, tile_degrees: float) -> str:
@@ -26,7 +36,7 @@ def tile_number(coordinate: str, tile_degrees: float) -> str:
     return f"int(floor({bounded} * {1 / tile_degrees!r}D))"
 
 
-def tile_shapes(shapes: DataFrame, keys: Sequence[str], tile_degrees: float = TILE_DEGREES) -> DataFrame:
+def tile_shapes(shapes: DataFrame, keys: Sequence[str], tile_degrees: float) -> DataFrame:
     """Cut ``(*keys, geometry)`` rows into ``(*keys, tile_x, tile_y, odd, edges, exits)`` rows.
 
     Open rings are closed. ``edges`` run from their southern end; ``exits`` has the latitude of each edge end that
@@ -79,7 +89,7 @@ def within_tile() -> Column:
 
 
 def join_within(
-    points: DataFrame, shapes: DataFrame, keys: Sequence[str], how: str = "inner", tile_degrees: float = TILE_DEGREES
+    points: DataFrame, shapes: DataFrame, keys: Sequence[str], how: str = "inner", tile_degrees: float | None = None
 ) -> DataFrame:
     """One row per point and shape that strictly contains it, with the point's columns and the shape's ``keys``.
 
@@ -87,8 +97,9 @@ def join_within(
     or in a hole is outside. With ``how="left"`` a point outside all shapes keeps one row with null keys.
 
     A point has one tile, so tiling adds no duplicates. No join strategy is forced: Spark broadcasts a side only
-    while it is small, and otherwise splits crowded tiles as a skewed join. Smaller tiles suit finer outlines.
+    while it is small, and otherwise splits crowded tiles as a skewed join.
     """
+    tile_degrees = tile_degrees or suitable_tile_degrees(shapes)
     same_tile = F.expr(f"{tile_number('lon', tile_degrees)} = tile_x AND {tile_number('lat', tile_degrees)} = tile_y")
     tiles = tile_shapes(shapes, keys, tile_degrees)
     return points.join(tiles, same_tile & within_tile(), how).select(*points.columns, *keys)

@@ -51,8 +51,8 @@ def audit_cell_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_boundary_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the cells and people of each official first-level area divide among the countries of the world boundaries."""
-    inputs = Inputs(spark, data_dir)
-    return geopop.compare_versions(inputs.read("population_grid"), inputs.geopop(), inputs.world_geopop())
+    tables = map(Inputs(spark, data_dir).read, ("population_grid", "admin_areas", "world_areas"))
+    return geopop.compare_versions(*tables)
 
 
 def translate_county_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from cellreach.operators.columns import spread
 from cellreach.plans.inputs import Inputs
 from cellreach.sources.warehouse import Warehouse
 
+# The positions of the pieces that a mainland mask leaves out.
 OUTLYING_PIECES = range(1, 10)
 
 
@@ -51,8 +52,8 @@ def reproject_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make each complete shape valid in its own coordinates. Text that cannot be parsed is quarantined."""
-    validation.quarantine_malformed_shapes(Warehouse.fresh(spark), _staged(spark, data_dir))
-    return shapes.make_valid(_complete(spark, data_dir)).select(
+    complete = validation.parse_or_quarantine(Warehouse.fresh(spark), _staged(spark, data_dir), "feature_id")
+    return shapes.make_valid(complete).select(
         "feature_id",
         wkt.render("geometry").alias("wkt"),
         "area",

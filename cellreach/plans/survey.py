@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cellreach.config import EXPIRY_DAYS, SERVICE_BATCH_SIZE, SERVICE_EXPIRY_DAYS
 from cellreach.functions import cells
 from cellreach.jobs import survey
+from cellreach.jobs.running import side_by_side
 from cellreach.operators import uplinks, worklist
 from cellreach.plans.inputs import AS_OF, Inputs
+from cellreach.scratch import materialize
 from cellreach.sources.logs import MAPPERS, Log
 from cellreach.sources.warehouse import Warehouse
 
@@ -66,5 +68,9 @@ def uplink_quality_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_mappers_survey(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Append the verdicts on due cells to a stored copy of the mappers log, and return the appended rows."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
-    Log(warehouse, MAPPERS).seed(inputs.read("mappers_updates"))
-    return survey.run_survey(warehouse, inputs.geopop(), inputs.read("probe_responses"), now)
+    geopop, _ = side_by_side(
+        spark,
+        lambda: materialize(inputs.geopop().select("region", "h3_index")),
+        lambda: Log(warehouse, MAPPERS).seed(inputs.read("mappers_updates")),
+    )
+    return survey.run_survey(warehouse, geopop, inputs.read("probe_responses"), now)

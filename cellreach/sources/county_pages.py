@@ -23,6 +23,7 @@ COUNTY_COLUMNS = {
     "seat": ("Seat", "string"),
 }
 
+# The last field may run past its ruler, up to this many characters.
 LAST_FIELD_WIDTH = 99
 
 _PRE_START = r"(?is)<pre(?:\s[^>]*)?>"

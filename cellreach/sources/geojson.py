@@ -32,7 +32,7 @@ _SPARK_TYPE = """
 
 def scan_geojson(files: DataFrame) -> DataFrame:
     """Feature rows, as described in :mod:`cellreach.sources.feature_files`, for ``(file_name, source, content)``."""
-    content = F.ltrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit("\N{BYTE ORDER MARK}"))
+    content = F.btrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit("\N{BYTE ORDER MARK}"))
     collections = files.select("file_name", "source", text.parse_whole_json(content, COLLECTION_SCHEMA).alias("file"))
     features = F.expr(f"""
         transform(file.features, feature -> struct(

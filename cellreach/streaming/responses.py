@@ -16,12 +16,17 @@ PROBE_HEALTH = "probe_health"
 
 
 def settle_due_cells(
-    responses: DataFrame, warehouse: Warehouse, due: DataFrame, every_seconds: int | None = None
+    responses: DataFrame,
+    warehouse: Warehouse,
+    due: DataFrame,
+    every_seconds: int | None = None,
+    survey_name: str = "survey",
 ) -> StreamingQuery:
     """Append a row to the mappers log whenever a due cell is settled, or its verdict or time changes.
 
     The stream's state is a flag, a mask of the children that answered and a time per cell, so a cell's responses
     may span batches and restarts. It is kept for all cells, and so stays right when a restart brings other due cells.
+    A new ``survey_name`` starts without the responses of earlier surveys.
     """
     log = Log(warehouse, MAPPERS)
     wanted = materialize(due.select("h3_index").distinct())
@@ -30,7 +35,7 @@ def settle_due_cells(
         log.append_missing(wanted.join(materialize(verdicts), "h3_index"))
 
     writer = cell_verdicts(classify_responses(responses)).writeStream.outputMode("update").foreachBatch(append)
-    return sinks.start(writer, warehouse, "survey_service", every_seconds)
+    return sinks.start(writer, warehouse, survey_name, every_seconds)
 
 
 def watch_health(responses: DataFrame, warehouse: Warehouse, every_seconds: int | None = None) -> StreamingQuery:

@@ -125,3 +125,7 @@ def project(point: Point, crs: str) -> Point:
     n = math.log(m(first) / m(second)) / math.log(t(first) / t(second))
     rho, rho0 = (radius * m(first) / n * (t(angle) / t(first)) ** n for angle in (lat, origin))
     return 6200000 + rho * math.sin(n * (lon - meridian)), 3000000 + rho0 - rho * math.cos(n * (lon - meridian))
+
+
+def projected(pieces: list, crs: str) -> list:
+    return [[[project(vertex, crs) for vertex in ring] for ring in piece] for piece in pieces]

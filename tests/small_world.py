@@ -5,7 +5,7 @@ Every place, page and response here is made up for the tests, and several are co
 
 import json
 
-from tests.plane import box, spell
+from tests.plane import box, parse, spell
 from tests.support import at
 
 
@@ -59,6 +59,12 @@ def uplinks(*strengths: int | None, heard: str = "2024-02-20T00:00:00Z") -> str:
 ) = map(cell_id, range(1, 17))
 PENTAGON = "8808000001fffff"
 
+# The corners of cell 8842f6c401fffff.
+HEXAGON = parse(
+    "POLYGON ((65.9464081 21.7556922, 65.9474779 21.7514071, 65.9523624 21.7499367, 65.9561776 21.7527513,"
+    " 65.9551083 21.7570366, 65.9502233 21.7585072, 65.9464081 21.7556922))"
+)
+
 GRID = [
     (HOTSPOT_ONLY, 100, hexagon(3, 3)),
     (LOST_BOTH, 200, hexagon(0.5, 3)),

@@ -11,7 +11,7 @@ from contextlib import closing
 
 import pytest
 
-from cellreach.config import SOURCES
+from cellreach.config import SOURCES, Source
 from cellreach.jobs import assembly, ingest
 from cellreach.operators.grid import cell_centers
 from cellreach.plans import ingest as plans
@@ -38,26 +38,16 @@ IN_EVERY_FORMAT = {
     "c.zip": files.shapefile(FEATURES, ["CODE", "Näme"]),
 }
 
-# The corners of cell 8842f6c401fffff.
-HEXAGON = plane.parse(
-    "POLYGON ((65.9464081 21.7556922, 65.9474779 21.7514071, 65.9523624 21.7499367, 65.9561776 21.7527513,"
-    " 65.9551083 21.7570366, 65.9502233 21.7585072, 65.9464081 21.7556922))"
-)
-
-
-def projected(pieces, crs):
-    return [[[plane.project(vertex, crs) for vertex in ring] for ring in piece] for piece in pieces]
-
 
 @pytest.fixture(scope="module")
 def made_dir(tmp_path_factory):
     """A file or two for every configured source."""
-    people = [({"population": count}, projected(HEXAGON, "EPSG:3857")) for count in (2.5, -0.5, None)]
+    people = [({"population": count}, plane.projected(small_world.HEXAGON, "EPSG:3857")) for count in (2.5, -0.5, None)]
     people += [({"population": 9.0}, None), ({"population": 1.0}, [[plane.box(0, 0, 1, 1)]])]
     nuts = {
         "NUTS_ID": "UK", "LEVL_CODE": 0, "CNTR_CODE": "UK", "NAME_LATN": "Île", "MOUNT_TYPE": 2.5, "URBN_TYPE": None
     }
-    conic = projected([[plane.box(-100, 50, -98, 51)]], "EPSG:3347")
+    conic = plane.projected([[plane.box(-100, 50, -98, 51)]], "EPSG:3347")
     province = [({"PRUID": "04", "PRENAME": "Québec"}, conic)]
     source_files = [
         ("p.gpkg", "population", files.geopackage(people, {"population": "REAL"}, 3857)),
@@ -89,6 +79,13 @@ def test_all_formats_give_the_same_table(spark, warehouse):
     ]
 
 
+def test_a_source_can_drop_recast_and_derive_columns(spark, warehouse):
+    source = Source("districts", "", "geojson", {"CODE": "bigint"}, ("Näme",), {"weight": "code * area"})
+    content = table(spark, "source_files", [("a.geojson", source.name, IN_EVERY_FORMAT["a.geojson"])])
+    loaded = ingest.load_features(warehouse, scan_features(content, [source]), [source]).tables[source.name]
+    assert rows(loaded, "code", "weight") == [(1, 15.0), (2, 10.0), (4, 8.0)] and "n_me" not in loaded.columns
+
+
 def test_a_damaged_file_gives_one_error_and_no_features(spark):
     damaged = [b"", b"<html>Not found</html>", b"\xff\xfe{}", b"{}", b'{"features": [{"geometry": {"type": "Point"}}]}']
     damaged += [data[:size] for data in IN_EVERY_FORMAT.values() for size in (20, len(data) // 2, len(data) - 1)]
