@@ -83,7 +83,7 @@ SURVEY_RUNS = """
     SELECT run_no, min(update_time) AS started, max(update_time) AS ended, count(*) AS probes,
            count(DISTINCT h3_index) AS cells,
            probes / nullif((epoch_us(ended) - epoch_us(started)) / 1e6, 0) AS probes_per_second
-    FROM (SELECT *, 1 + count(*) FILTER (pause >= 900000000) OVER (ORDER BY update_time) AS run_no
+    FROM (SELECT *, (sum(IF(pause < 900000000, 0, 1)) OVER (ORDER BY update_time))::BIGINT AS run_no
           FROM (SELECT *, epoch_us(update_time) - epoch_us(lag(update_time) OVER (ORDER BY update_time)) AS pause
                 FROM (SELECT DISTINCT h3_index, update_time FROM mappers_updates WHERE h3_index IS NOT NULL)))
     GROUP BY run_no"""
