@@ -14,7 +14,7 @@ from cellreach.sources.filesystem import FileSystem
 _MARKER = "_table.json"
 
 
-def _sql_text(value: str) -> str:
+def sql_text(value: str) -> str:
     """A string as a Spark SQL literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -116,7 +116,7 @@ class Warehouse:
     ) -> None:
         """Point the catalog's entry for a table at a folder. Entries are external, so no files are touched."""
         name, catalog = self.qualified(table), self.spark.catalog
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_sql_text(f'{self.root}/{self.name}')}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {sql_text(f'{self.root}/{self.name}')}")
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not an external table")
@@ -124,7 +124,7 @@ class Warehouse:
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {partitioning}"
-            f" COMMENT {_sql_text(description)} LOCATION {_sql_text(folder)}"
+            f" COMMENT {sql_text(description)} LOCATION {sql_text(folder)}"
         )
         if partition_by:
             catalog.recoverPartitions(name)
