@@ -1,6 +1,6 @@
 """Point-in-polygon as an equi-join on square tiles.
 
-Each shape is cut into the tiles that it touches. A tile row carries only the edges whose bounding box reaches
+Each shape is cut into the tiles that it touches. A tile row carries only the edges that pass through
 the tile, and one bit that stands for the rest of the outline. A point is thus tested against a handful of
 edges however large the shape is, and against none in the shape's interior.
 
@@ -46,6 +46,11 @@ def tile_shapes(shapes: DataFrame, keys: Sequence[str], tile_degrees: float) ->
     def tile(coordinate: str) -> str:
         return tile_number(coordinate, tile_degrees)
 
+    def beyond_side(way: str) -> str:
+        """The latitude of an edge a hair before (-) or after (+) its passage through a column of tiles."""
+        x = f"(tile_x + 0.5D {way} signum(x2 - x1) * 0.500001D) * {tile_degrees!r}D"
+        return f"y1 + try_divide({x} - x1, x2 - x1) * (y2 - y1) {way} 1e-9"
+
     key = ", ".join(keys)
     edges = f"""
         SELECT {key}, IF(p[1] <= q[1], p[0], q[0]) AS x1, least(p[1], q[1]) AS y1,
@@ -54,9 +59,9 @@ def tile_shapes(shapes: DataFrame, keys: Sequence[str], tile_degrees: float) ->
         LATERAL VIEW explode(flatten(geometry)) AS ring
         LATERAL VIEW inline(arrays_zip(ring, concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)))) step AS p, q
         WHERE p[0] != q[0] OR p[1] != q[1]"""
-    boxed = f"""
-        SELECT *, {tile("x1")} AS tile_x1, {tile("y1")} AS south, {tile("x2")} AS tile_x2, {tile("y2")} AS north
-        FROM ({edges})"""
+    columns = f"""
+        SELECT * FROM (SELECT *, {tile("x1")} AS tile_x1, {tile("x2")} AS tile_x2 FROM ({edges}))
+        LATERAL VIEW explode(sequence(tile_x1, tile_x2)) AS tile_x"""
     leaves_east = "tile_x < greatest(tile_x1, tile_x2)"
     outline = f"""
         SELECT {key}, tile_x, outline_y, collect_list(edge) AS edges, collect_list(exit) AS exits,
@@ -64,8 +69,10 @@ def tile_shapes(shapes: DataFrame, keys: Sequence[str], tile_degrees: float) ->
         FROM (SELECT {key}, tile_x, outline_y, struct(x1, y1, x2, y2) AS edge,
                      IF({leaves_east}, IF(x1 > x2, y1, y2), NULL) AS exit,
                      {leaves_east} AND outline_y = south AS crosses
-              FROM ({boxed})
-              LATERAL VIEW explode(sequence(tile_x1, tile_x2)) AS tile_x
+              FROM (SELECT *, {tile("enters_at")} AS south, {tile("leaves_at")} AS north
+                    FROM (SELECT *, IF(tile_x = tile_x1, y1, greatest(y1, {beyond_side("-")})) AS enters_at,
+                                 IF(tile_x = tile_x2, y2, least(y2, {beyond_side("+")})) AS leaves_at
+                          FROM ({columns})))
               LATERAL VIEW explode(sequence(south, north)) AS outline_y)
         GROUP BY {key}, tile_x, outline_y"""
     southwards = f"PARTITION BY {key}, tile_x ORDER BY outline_y DESC"

@@ -3,13 +3,14 @@
 import math
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cellreach.functions import wkt
+from cellreach.functions import repair, wkt
 from cellreach.functions.repair import repair_batch
 from cellreach.operators import maps
 from cellreach.operators import shapes as operators
@@ -218,3 +219,13 @@ def test_staged_names_are_decoded_and_class_codes_rounded(spark, tmp_path):
     )
     expected = [(number, "s", "007", *case[3:]) for number, case in enumerate(cases)]
     assert rows(ingest.recast_staged_features(spark, folder)) == expected
+
+
+@pytest.mark.parametrize("direction", [(0, 1), (1, 0), (1, 1)])
+def test_a_long_straight_border_gives_few_candidate_pairs(direction):
+    def candidates(vertices: int) -> int:
+        ring = np.vstack([np.outer(np.linspace(0, 5, vertices), direction), [(-3, 4)]]) + (-100, 40)
+        edges = np.hstack([ring, np.roll(ring, -1, axis=0)])
+        return sum(len(one) for one, *_ in repair._nearby_pairs(edges, np.zeros(len(edges), int)))
+
+    assert all(candidates(vertices) < 15 * vertices for vertices in (10_000, 40_000))

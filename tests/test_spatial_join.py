@@ -74,3 +74,9 @@ def test_hexagons_and_other_shapes_are_measured_alike(spark):
         assert {"area": area, "lon": lon, "lat": lat} == pytest.approx(general)
     assert result[3][1:4] == pytest.approx((15, 61 / 30, 61 / 30))
     assert result[4][1:4] == (0, None, None)
+
+
+def test_the_tiles_of_a_thin_diagonal_grow_with_its_length(spark):
+    strips = [[[[(0, 0), (0.01, 0), (length + 0.01, length), (length, length)]]] for length in (4, 8)]
+    (_, short), (_, long) = rows(tile_shapes(shapes_frame(spark, strips), ["shape"], 1 / 32).groupBy("shape").count())
+    assert short <= 3 * 4 * 32 + 3 and long <= 2 * short
