@@ -25,22 +25,25 @@ def _unescape(texts: pa.Array) -> pa.Array:
 
 
 def unescape_html(text: Column) -> Column:
-    """Text with its named and numeric character references resolved."""
-    return F.arrow_udf(_unescape, "string")(text)
+    """Text with its named and numeric character references resolved. Only a text with an ampersand leaves the JVM."""
+    return F.coalesce(F.arrow_udf(_unescape, "string")(F.when(text.contains("&"), text)), text)
 
 
 def parse_whole_json(text: Column, schema: str) -> Column:
     """Like ``from_json``, but null unless the whole text is exactly one standard JSON value.
 
     ``from_json`` alone stops reading after the first value and keeps what it got before an error. Here the
-    text is parsed inside an envelope whose closing field is reached only if nothing went wrong before it.
+    text is parsed inside an envelope whose closing field is reached only if nothing went wrong before it. That
+    field holds a hash of the text, so a text cannot close the envelope by itself.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}'))
-    parsed = F.from_json(envelope, f"struct<values: array<{schema}>, whole: boolean>", _STANDARD_JSON)
-    checked = F.transform(
-        F.array(parsed), lambda p: F.when(p["whole"] & (F.array_size(p["values"]) == 1), F.get(p["values"], 0))
-    )
-    return checked[0]
+    seal = F.xxhash64(text)
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(envelope, f"struct<values: array<{schema}>, seal: bigint>", _STANDARD_JSON)
+
+    def if_whole(opened: Column) -> Column:
+        return F.when((opened["seal"] == seal) & (F.array_size(opened["values"]) == 1), F.get(opened["values"], 0))
+
+    return F.transform(F.array(parsed), if_whole)[0]
 
 
 def parse_json_listing(text: Column, array_field: str, element_schema: str, *text_fields: str) -> Column:
