@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from cellreach import scratch
 from cellreach.llm.batches import bounded_slices, utf8_values
 from cellreach.llm.documents import ASCII_WHITESPACE, ids_and_texts, kept_rows
-from cellreach.llm.manifest import Manifest
 from cellreach.sources.filesystem import FileSystem
+from cellreach.sources.manifest import Manifest
 
 _FIRST_DEPTH = 3
 # The directory is broadcast, so it has at most 2 ** 20 slots. Beyond that, buckets grow instead of splitting.

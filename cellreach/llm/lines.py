@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cellreach import scratch
 from cellreach.llm.documents import ASCII_WHITESPACE, ascii_lower, ids_and_texts
 from cellreach.llm.groups import shuffle_partitions
-from cellreach.llm.manifest import Manifest
 from cellreach.operators.columns import compute_once, spread, union_all
+from cellreach.sources.manifest import Manifest
 from cellreach.sources.warehouse import sql_text
 
 _LAST_POSITION = 2**63 - 1
@@ -140,7 +140,7 @@ def drop_repeated_lines(
     spark = docs.sparkSession
     folder = f"{scratch.shared_folder(spark)}/{scratch.unique_name('line_index')}"
     texts = _positioned(docs, id_col, text_col)
-    cuts = texts.approxQuantile("position", [number / batches for number in range(1, batches)], 0.01)
+    cuts = texts.approxQuantile("position", [number / batches for number in range(batches)], 0.01)[1:]
     batch = sum(((F.col("position") > cut).cast("int") for cut in cuts), F.lit(0))
 
     hashed = _hashed_lines(spread(texts, "position"), min_chars).withColumn("batch", batch)

@@ -66,8 +66,8 @@ def audit_pages(
 ) -> DataFrame:
     """Label fetched pages by their visible text: ``url`` and ``bad``, which is null for a page without words.
 
-    A page is bad if it has a spam word, if under 70% of its characters are letters, digits or spaces, or if under
-    a fifth of its words are distinct.
+    A page is bad if it has a spam word, if under 70% of its characters are letters, digits or spaces, or if it
+    repeats itself so much that its distinct words are fewer than the square root of all its words.
     """
     markup = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
     visible = F.lower(F.regexp_replace("html", markup, " "))
@@ -77,7 +77,7 @@ def audit_pages(
     bad = (
         F.arrays_overlap("vocabulary", F.lit(list(spam_words)).cast("array<string>"))
         | (F.regexp_count("text", F.lit(r"[^\p{L}\p{M}\p{N}\s]")) > 0.3 * F.length("text"))
-        | (F.size("vocabulary") < 0.2 * F.size("words"))
+        | (F.size("vocabulary") < F.sqrt(F.size("words")))
     )
     return words.select("url", F.when(F.size("words") > 0, bad).alias("bad"))
 
