@@ -1,5 +1,6 @@
 """How likely a cell is to have uplinks, learned from the probed cells around it."""
 
+import logging
 import math
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -16,6 +17,7 @@ HOLDOUT_DIGIT = 3
 # A cell's surroundings are its ancestors at these resolutions, of at most 2,401 cells. The widest comes first, so
 # that one shuffle serves them all.
 _SURROUNDINGS = (4, 5, 6, 7)
+_MAX_ITERATIONS = 100
 
 
 def _features() -> list[Column]:
@@ -44,7 +46,11 @@ def _fit(training: DataFrame) -> Column:
     if not heard or not silent:
         return F.lit(math.log((heard + 1) / (silent + 1)))
     examples = training.select(F.col("label").cast("double"), array_to_vector("features").alias("features"))
-    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=6, tol=1e-2).fit(examples)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=_MAX_ITERATIONS, tol=1e-6)
+    model = regression.fit(examples)
+    if model.summary.numIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"the uplink model did not converge in {_MAX_ITERATIONS} iterations")
+    logging.getLogger(__name__).info("the uplink model converged in %d iterations", model.summary.numIterations)
     terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
     return sum(terms, F.lit(model.intercept))
 

@@ -109,6 +109,13 @@ def test_prediction_is_good_on_held_out_cells(spark, large_dir, caplog):
     area = (holdout.probability.rank()[label].mean() - (label.sum() + 1) / 2) / (~label).sum()
     assert area >= 0.72 and abs(holdout.probability.mean() - label.mean()) <= 0.04
     assert float(caplog.text.split("roc_area=")[1].split(",")[0]) == pytest.approx(area, abs=0.005)
+    assert "the uplink model converged" in caplog.text
+
+
+def test_a_fit_that_does_not_converge_is_refused(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(prediction, "_MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        estimates.predict_unsurveyed_coverage(spark, data_dir)
 
 
 def test_held_out_probes_inform_no_score(spark, data_dir):
