@@ -34,14 +34,23 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._fs.create(draft)
+        draft = f"{path}.draft"
+        stream = self._fs.create(self._path(draft))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path(path)):
-            raise OSError(f"could not create {path}")
+        self.move(draft, path)
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new path, making the folders above that."""
+        self._fs.mkdirs(self._path(target).getParent())
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
 
     def remove_folder(self, folder: str) -> None:
         """Remove a folder with all that is in it."""

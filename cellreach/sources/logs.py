@@ -4,12 +4,12 @@ import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, StringType, StructField, StructType, TimestampType
 
 from cellreach.functions import times
-from cellreach.scratch import materialize
+from cellreach.scratch import materialize, unique_name
 from cellreach.sources.warehouse import Warehouse
 
 
@@ -86,7 +86,7 @@ class Log:
         warehouse, layout = self._warehouse, self.layout
         name = warehouse.qualified(layout.name)
         if warehouse.spark.catalog.tableExists(name):
-            warehouse.spark.catalog.recoverPartitions(name)
+            warehouse.list_new_partitions(name, self._folder)
         else:
             partition_by = [layout.grain.column]
             warehouse.list_in_catalog(layout.name, layout.stored_schema, self._folder, layout.description, partition_by)
@@ -94,20 +94,30 @@ class Log:
 
     def append(self, rows: DataFrame, cluster: bool = False) -> None:
         """Add every row to the partition of its own time; ``cluster`` sorts each file by cell."""
-        partition = self.layout.grain.column
-        # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        arranged = self.layout.partitioned(rows).hint("rebalance", partition)
-        if cluster:
-            arranged = arranged.sortWithinPartitions(partition, "h3_index")
-        (
-            arranged.write.mode("append")
-            # With the default attempt id, this write would also commit what a killed one left pending.
-            .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-            .partitionBy(partition)
-            .parquet(self._folder)
-        )
-        if self._warehouse.listed:
-            self.attach()
+        # With the default attempt id, this write would also commit what a killed one left pending.
+        writer = self._writer(rows, cluster).option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer.mode("append").parquet(self._folder)
+        self._show_new_rows()
+
+    def append_once(self, rows: DataFrame, batch: str) -> bool:
+        """Add every row, repeats included, unless a ``batch`` of this name came before. Says whether it read them.
+
+        The rows are written aside and count as delivered once a receipt names their folder. Their files then move
+        into the log; if that is stopped, the next call with the same name moves the rest.
+        """
+        receipt = f"{self._folder}/_batches/{batch}"
+        if is_new := not self._files.exists(receipt):
+            attempt = unique_name(batch)
+            self._writer(rows).parquet(f"{self._folder}/_pending/{attempt}")
+            self._files.create_text(receipt, attempt)
+        pending = f"{self._folder}/_pending/{self._files.read_text(receipt)}"
+        for partition in self._warehouse.partitions(pending):
+            for name in self._files.names(f"{pending}/{partition}"):
+                self._files.move(f"{pending}/{partition}/{name}", f"{self._folder}/{partition}/{name}")
+        if is_new:
+            self._files.remove_folder(f"{self._folder}/_pending/{attempt}")
+        self._show_new_rows()
+        return is_new
 
     def append_missing(self, rows: DataFrame) -> DataFrame:
         """Append the observations that the log does not hold yet, and return those rows with all their columns.
@@ -154,9 +164,21 @@ class Log:
             .drop(self.layout.grain.column)
         )
 
+    def _writer(self, rows: DataFrame, cluster: bool = False) -> DataFrameWriter:
+        partition = self.layout.grain.column
+        # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
+        arranged = self.layout.partitioned(rows).hint("rebalance", partition)
+        if cluster:
+            arranged = arranged.sortWithinPartitions(partition, "h3_index")
+        return arranged.write.partitionBy(partition)
+
+    def _show_new_rows(self) -> None:
+        if self._warehouse.listed:
+            self.attach()
+
     def _partitions(self) -> dict[str, str]:
         """The folder of each partition value."""
-        return {name.split("=")[1]: f"{self._folder}/{name}" for name in self._files.names(self._folder) if "=" in name}
+        return {name.split("=")[1]: f"{self._folder}/{name}" for name in self._warehouse.partitions(self._folder)}
 
     def _read(self, *folders: str) -> DataFrame:
         reader = self._warehouse.spark.read.schema(self.layout.stored_schema)

@@ -4,6 +4,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +13,7 @@ from cellreach import scratch
 from cellreach.sources.filesystem import FileSystem
 
 _MARKER = "_table.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def sql_text(value: str) -> str:
@@ -19,6 +21,11 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_clause(folder_name: str) -> str:
+    column, value = map(unquote, folder_name.split("="))
+    return f"PARTITION ({column} = {'NULL' if value == _NULL_PARTITION else sql_text(value)})"
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"not a name for a table or database: {name!r}")
@@ -114,25 +121,60 @@ class Warehouse:
     def list_in_catalog(
         self, table: str, schema: StructType, folder: str, description: str, partition_by: Sequence[str] = ()
     ) -> None:
-        """Point the catalog's entry for a table at a folder. Entries are external, so no files are touched."""
+        """Point the catalog's entry for a table at a folder. Entries are external, so no files are touched.
+
+        An entry whose columns stay the same is moved in place, so that the views over it can be read meanwhile.
+        """
         name, catalog = self.qualified(table), self.spark.catalog
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {sql_text(f'{self.root}/{self.name}')}")
+        self.create_database()
         if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
+            entry = catalog.getTable(name)
+            if entry.tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {name}")
+            columns = {field.name: field.dataType.simpleString() for field in schema}
+            if dict(self.spark.table(name).dtypes) == columns and entry.description == description:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder)}")
+            else:
+                self.spark.sql(f"DROP TABLE {name}")
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {partitioning}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING parquet {partitioning}"
             f" COMMENT {sql_text(description)} LOCATION {sql_text(folder)}"
         )
         if partition_by:
-            catalog.recoverPartitions(name)
+            self._move_partitions(name, folder)
+            self.list_new_partitions(name, folder)
+
+    def list_new_partitions(self, name: str, folder: str) -> None:
+        """Make a listed table with one partition column show all files in its folder."""
+        new = sorted(self.partitions(folder) - self._listed_partitions(name))
+        if new:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, new))}")
+        self.spark.catalog.refreshTable(name)
+
+    def partitions(self, folder: str) -> set[str]:
+        """The names, such as ``region=usa``, of the partitions in a folder."""
+        return {name for name in self.files.names(folder) if "=" in name}
+
+    def create_database(self) -> None:
+        """List the warehouse in the catalog, unless it is there."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {sql_text(f'{self.root}/{self.name}')}")
 
     def create_view(self, view: str, statement: str) -> str:
-        """Create or replace a view and return its SQL name."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {statement}")
-        return self.qualified(view)
+        """Create a view, or change it in place so that it is never missing, and return its SQL name."""
+        name = self.qualified(view)
+        self.spark.sql(f"{'ALTER' if self.spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {statement}")
+        return name
+
+    def _listed_partitions(self, name: str) -> set[str]:
+        return {partition for (partition,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+    def _move_partitions(self, name: str, folder: str) -> None:
+        present = self.partitions(folder)
+        for partition in self._listed_partitions(name):
+            clause, location = _partition_clause(partition), sql_text(f"{folder}/{partition}")
+            change = f"{clause} SET LOCATION {location}" if partition in present else f"DROP {clause}"
+            self.spark.sql(f"ALTER TABLE {name} {change}")
 
     def _versions(self, table: str) -> list[str]:
         return [name for name in self.files.names(self.folder(table)) if name.startswith("version_")]
