@@ -3,48 +3,48 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellreach import config
-from cellreach.jobs import assembly, ingest, population, refresh, snapshots, survey, validation, views
+from cellreach.jobs import (
+    assembly,
+    cycles,
+    downloads,
+    gap_tracking,
+    ingest,
+    population,
+    refresh,
+    snapshots,
+    survey,
+    validation,
+    views,
+)
 from cellreach.operators import worklist
 from cellreach.plans.catalogue import all_queries
+from cellreach.plans.inputs import Workspace
 from cellreach.session import build_session
 from cellreach.sources import feature_files
+from cellreach.sources.layers import feature_range
 from cellreach.sources.logs import EXPLORER, MAPPERS, Log
-from cellreach.sources.tables import Tables
 from cellreach.sources.warehouse import Warehouse
+from cellreach.streaming.probe_log import append_to_log
 from cellreach.streaming.responses import settle_due_cells
 
 _ROWS_SHOWN = 100
 
 
-@dataclass(frozen=True)
-class Workspace(Tables):
-    """The input tables, each superseded by the warehouse's table of the same name once that has been written."""
-
-    warehouse: Warehouse
-
-    def read(self, name: str) -> DataFrame:
-        return self.warehouse.read(name) if self.warehouse.exists(name) else super().read(name)
-
-    def delivered(self) -> Tables:
-        """The input tables alone."""
-        return Tables(self.spark, self.folder)
-
-    def probe_status(self, regions: Sequence[str]) -> DataFrame:
-        """When each stored cell of the given regions, or of all, was last probed."""
-        cells = survey.select_regions(self.warehouse.read(population.GEOPOP), regions)
-        return worklist.probe_status(cells, Log(self.warehouse, MAPPERS).read())
-
-
 def _show(frame: DataFrame) -> None:
     frame.show(_ROWS_SHOWN, truncate=60)
 
 
+def _probe_status(work: Workspace, regions: Sequence[str]) -> DataFrame:
+    cells = survey.select_regions(work.warehouse.read(population.GEOPOP), regions)
+    return worklist.probe_status(cells, Log(work.warehouse, MAPPERS).read())
+
+
 def _setup(work: Workspace, args: argparse.Namespace) -> None:
     """Load the public sources into their tables."""
     _show(ingest.load_public_sources(work.warehouse, work.delivered(), args.sources))
@@ -52,27 +52,31 @@ def _setup(work: Workspace, args: argparse.Namespace) -> None:
 
 def _load(work: Workspace, args: argparse.Namespace) -> None:
     """Load one source, or a trial range of its features."""
-    source = config.SOURCES[args.source]
+    source, wanted = config.SOURCES[args.source], feature_range(args.start, args.rows)
+    target = work.warehouse.for_trials() if args.test else work.warehouse
     if args.large_geopackage:
-        features = feature_files.scan_large_geopackage(work.spark, args.large_geopackage, source.name)
-    elif args.files:
-        files = feature_files.landed_files(work.spark, args.files, source.name)
-        features = feature_files.scan_features(files, [source])
+        features = feature_files.scan_large_geopackage(work.spark, args.large_geopackage, source.name, wanted)
+        load = ingest.load_features(target, features, [source])
     else:
-        features = feature_files.scan_features(work.read("source_files"), [source])
-    target = work.warehouse.for_trials() if args.test else work.warehouse
-    _show(ingest.load_features(target, feature_files.row_range(features, args.start, args.rows), [source]).tally)
+        landed = args.files and feature_files.landed_files(work.spark, args.files, source.name)
+        load = ingest.load_sources(target, landed or work.read("source_files"), [source], wanted)
+    _show(load.tally)
 
 
 def _assemble(work: Workspace, args: argparse.Namespace) -> None:
     """Make the loaded sources the grid and the boundaries that later commands use."""
-    if work.warehouse.exists("population"):
+    if any(map(work.warehouse.exists, assembly.POPULATION_TABLES)):
         assembly.assemble_grid(work.warehouse)
     if work.warehouse.exists("world"):
         assembly.assemble_world_areas(work.warehouse)
     assembly.assemble_admin_areas(work.warehouse, work.delivered().read("admin_areas"))
 
 
+def _build(work: Workspace, args: argparse.Namespace) -> None:
+    """Go from the downloaded files and population releases to the published views."""
+    print(*downloads.build_everything(work.warehouse, work.delivered()), sep="\n")
+
+
 def _deliver(work: Workspace, args: argparse.Namespace) -> None:
     """Merge the staged population deliveries into the stored grid."""
     if not work.warehouse.exists(population.GRID):
@@ -95,14 +99,14 @@ def _snapshots(work: Workspace, args: argparse.Namespace) -> None:
 
 def _worklist(work: Workspace, args: argparse.Namespace) -> None:
     """Store the due cells in batches, and their children, for the fetcher."""
-    due = worklist.due_cells(work.probe_status(args.regions), args.now, args.expire)
+    due = worklist.due_cells(_probe_status(work, args.regions), args.now, args.expire)
     survey.write_probe_targets(work.warehouse, survey.write_worklist(work.warehouse, due, args.batch_size))
 
 
 def _survey(work: Workspace, args: argparse.Namespace) -> None:
     """Append the verdicts that the landed responses give on due cells."""
     if args.dry_run:
-        _show(worklist.dry_run(work.probe_status(args.regions), args.now, [args.expire]))
+        _show(worklist.dry_run(_probe_status(work, args.regions), args.now, [args.expire]))
         return
     cells, responses = work.warehouse.read(population.GEOPOP), work.read("probe_responses")
     survey.run_survey(work.warehouse, cells, responses, args.now, args.regions, args.expire, args.batch_size)
@@ -110,10 +114,32 @@ def _survey(work: Workspace, args: argparse.Namespace) -> None:
 
 def _serve(work: Workspace, args: argparse.Namespace) -> None:
     """Settle due cells as their responses land."""
-    due = worklist.due_cells(work.probe_status(args.regions), args.now, args.expire)
+    due = worklist.due_cells(_probe_status(work, args.regions), args.now, args.expire)
     settle_due_cells(work.stream("probe_responses"), work.warehouse, due, args.every, args.name).awaitTermination()
 
 
+def _cycles(work: Workspace, args: argparse.Namespace) -> None:
+    """Survey anew for each day of responses that has ended and has had no cycle yet."""
+    cells, responses = work.warehouse.read(population.GEOPOP), work.read("probe_responses")
+    today = args.now.astimezone(UTC).date()
+    verdicts = cycles.run_cycles(work.warehouse, cells, responses, args.regions, args.expire, before=today)
+    _show(verdicts.groupBy("cycle_start", "reason", "mappers_coverage").count().orderBy(F.desc("cycle_start")))
+
+
+def _stream(work: Workspace, args: argparse.Namespace) -> None:
+    """Append the probe results that land in a folder to the mappers log."""
+    results = work.spark.readStream.schema(MAPPERS.schema).parquet(args.folder)
+    append_to_log(results, work.warehouse, args.every).awaitTermination()
+
+
+def _gaps(work: Workspace, args: argparse.Namespace) -> None:
+    """Show how the gaps in coverage have changed since the baseline, or record a new baseline."""
+    if args.baseline:
+        gap_tracking.record_baseline(work.warehouse)
+    else:
+        _show(gap_tracking.changes_since_baseline(work.warehouse).orderBy(F.desc("cells")))
+
+
 def _validate(work: Workspace, args: argparse.Namespace) -> None:
     """Quarantine the faulty entries of the stored logs."""
     logs = (Log(work.warehouse, layout).read() for layout in (EXPLORER, MAPPERS))
@@ -136,14 +162,14 @@ def _regions(work: Workspace, args: argparse.Namespace) -> None:
 
 def _refresh(work: Workspace, args: argparse.Namespace) -> None:
     """Run the whole update, or the named stages of it."""
-    refresh.refresh(work.warehouse, work, args.now, args.stages, args.expire)
+    refresh.refresh(work.warehouse, work, args.now, args.stages, args.expire, logs_from=work.delivered())
 
 
 def _query(work: Workspace, args: argparse.Namespace) -> None:
-    """Run a ready-made query on the input tables."""
+    """Run a ready-made query on the stored tables, and on the inputs where nothing is stored."""
     queries = all_queries()
     (name,) = config.choose("query", [args.name], queries)
-    result = queries[name](work.spark, work.folder)
+    result = queries[name](work.spark, work)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -182,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--rows", type=int, default=0, help="features per file; 0: all")
     load.add_argument("--test", action="store_true", help="write to the namespace with the suffix _test")
     command(_assemble)
+    command(_build)
     command(_deliver)
     assign = command(_geopop)
     assign.add_argument("--world", action="store_true", help="use the worldwide boundaries instead")
@@ -189,12 +216,16 @@ def _parser() -> argparse.ArgumentParser:
     queue, settle = timed(command(_worklist)), timed(command(_survey))
     settle.add_argument("--dry-run", action="store_true", help="only count the cells to keep, add and refresh")
     serve = timed(command(_serve), config.SERVICE_EXPIRY_DAYS)
-    serve.add_argument("--every", type=int, default=config.SERVICE_PAUSE_SECONDS, help="seconds; 0: catch up and stop")
     serve.add_argument("--name", default="survey", help="the survey to resume; a new name starts a new one")
+    repeat, stream = timed(command(_cycles), config.SERVICE_EXPIRY_DAYS), command(_stream)
+    stream.add_argument("folder", help="where Parquet files of probe results land")
+    for added in (serve, stream):
+        added.add_argument("--every", type=int, default=config.SERVICE_PAUSE_SECONDS, help="seconds; 0: catch up once")
     for added in (queue, settle):
         added.add_argument("--batch-size", type=int, default=config.BATCH_SIZE, help="cells per batch at most")
-    for added in (assign, queue, settle, serve):
+    for added in (assign, queue, settle, serve, repeat):
         added.add_argument("regions", nargs="*", help="all by default")
+    command(_gaps).add_argument("--baseline", action="store_true", help="record the present gaps instead")
     command(_validate)
     command(_views).add_argument("show", nargs="*", help="views to print")
     command(_regions)

@@ -1,7 +1,7 @@
 """What is known about each region and each public source, and the usual survey settings."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # Days until a probe is repeated and cells per batch: for a survey run by hand, and for the standing service.
 EXPIRY_DAYS = 7
@@ -52,6 +52,10 @@ class Region:
     country: str | None
     coded_by_abbr: bool = False
 
+    def with_div1_shapes(self) -> "Region":
+        """The same region with shapes switched on for its first level."""
+        return replace(self, div1=replace(self.div1, with_geometry=True))
+
 
 # Code columns are named as in each region's official boundary files.
 REGIONS = {

@@ -83,6 +83,8 @@ PROJECTED = {
     "EPSG:3857": SphericalMercator(),
     "EPSG:3347": LambertConic(49.0, 77.0, 63.390675, -91.86666666666666, 6_200_000.0, 3_000_000.0),
 }
+# The degrees of NAD83 and ETRS89, which are within a metre or two of EPSG:4326. Source files may declare them.
+NEARLY_4326 = ("EPSG:4269", "EPSG:4258")
 
 
 def is_supported(crs: str) -> Column:

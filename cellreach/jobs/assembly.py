@@ -3,14 +3,36 @@
 Files repeat hexagons and area codes. The last feature of the last file, by name, stands for each.
 """
 
+import dataclasses
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellreach.config import SOURCES
 from cellreach.jobs.ingest import FEATURE_KEY
-from cellreach.jobs.population import store_grid
+from cellreach.jobs.population import quarantine, store_grid
+from cellreach.jobs.running import report, side_by_side
 from cellreach.operators.columns import union_all
+from cellreach.operators.deliveries import rejection
+from cellreach.scratch import materialize
 from cellreach.sources.warehouse import Warehouse
 
+ADMIN_AREAS = "admin_areas"
+REGIONS_NOT_LOADED = "regions_not_loaded"
+REJECTED_FEATURES = "rejected_grid_features"
+
+RELEASES = dataclasses.replace(
+    SOURCES["population"],
+    name="released_population",
+    description="People per cell in the later population releases",
+    derived={
+        "release_id": "bigint(substring_index(file_name, '/', 1))",
+        "file_name": "substring(file_name, instr(file_name, '/') + 1)",
+    },
+)
+POPULATION_TABLES = ("population", RELEASES.name)
+
 AREA_COLUMNS = ("region", "layer", "code", "parent_code", "abbr", "name")
 
 # For each boundary source, the expressions that give ``AREA_COLUMNS``.
@@ -36,16 +58,35 @@ def _last_delivered(features: DataFrame, *keys: str) -> DataFrame:
     return features.dropna(subset=list(keys)).groupBy(*keys).agg(last).select(*keys, "last.*")
 
 
+def release_files(releases: DataFrame) -> DataFrame:
+    """Rows of ``population_releases`` as files of the source ``RELEASES``. The id makes each name unique."""
+    return releases.selectExpr("release_id || '/' || file_name AS file_name", f"'{RELEASES.name}' AS source", "content")
+
+
 def assemble_grid(warehouse: Warehouse) -> DataFrame:
-    """Replace the stored grid with one row per cell of the loaded population."""
-    loaded = warehouse.read("population").select(*FEATURE_KEY, "h3_index", "population", "geography")
-    return store_grid(warehouse, _last_delivered(loaded, "h3_index"))
+    """Replace the stored grid with each cell's last acceptable feature, and count its ``features``.
+
+    Releases come after the files of the source ``population``, by id. Features without a cell, or whose population is
+    missing or negative, are quarantined.
+    """
+    tables = (warehouse.read(name) for name in POPULATION_TABLES if warehouse.exists(name))
+    loaded = union_all([warehouse.spark.range(0).toDF("release_id"), *tables])
+    winner = F.struct("population", "geography", "area", "lon", "lat", *FEATURE_KEY)
+    cells = loaded.where(rejection().isNull()).groupBy("h3_index").agg(
+        F.max_by(winner, F.struct("release_id", *FEATURE_KEY)).alias("last"), F.count("*").alias("features")
+    )
+    return side_by_side(
+        warehouse.spark,
+        lambda: store_grid(warehouse, cells.select("h3_index", "last.*", "features"), *FEATURE_KEY, "features"),
+        lambda: quarantine(warehouse, REJECTED_FEATURES, loaded),
+    )[0]
 
 
 def assemble_admin_areas(warehouse: Warehouse, published: DataFrame) -> DataFrame:
-    """Replace ``admin_areas`` with the loaded boundaries, and the ``published`` areas of regions that have none.
+    """Replace ``admin_areas`` with the loaded boundaries of each region whose second-level areas have loaded.
 
-    An area without a name is called by its code. ``area_id`` follows from the code, so it survives a reload.
+    Cells are assigned by those areas, so any other region keeps its ``published`` rows and is reported. An area
+    without a name is called by its code. ``area_id`` follows from the code, so it survives a reload.
     """
     parts = [published.limit(0).selectExpr("'' AS file_name", "0L AS feature_no", *AREA_COLUMNS, "geography")]
     for source, values in BOUNDARY_COLUMNS.items():
@@ -53,11 +94,17 @@ def assemble_admin_areas(warehouse: Warehouse, published: DataFrame) -> DataFram
             columns = (f"string({value}) AS {name}" for value, name in zip(values, AREA_COLUMNS, strict=True))
             parts.append(warehouse.read(source).selectExpr(*FEATURE_KEY, *columns, "geography"))
     loaded = _last_delivered(union_all(parts), "region", "layer", "code")
-    areas = loaded.withColumn("name", F.coalesce(F.nullif(F.trim("name"), F.lit("")), "code")).unionByName(
-        published.drop("area_id").join(loaded.select("region").distinct(), "region", "left_anti")
-    )
+    complete = materialize(loaded.where("layer = 'div2'").select("region").distinct())
+    named = loaded.withColumn("name", F.coalesce(F.nullif(F.trim("name"), F.lit("")), "code"))
+    kept = published.drop("area_id").join(complete, "region", "left_anti")
+    areas = named.join(complete, "region", "left_semi").unionByName(kept)
     numbered = areas.select(F.xxhash64("region", "layer", "code").alias("area_id"), *AREA_COLUMNS, "geography")
-    return warehouse.replace("admin_areas", numbered, "Official boundaries of all regions")
+    title = "Regions without loaded second-level areas, which keep their published ones"
+    return side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace(ADMIN_AREAS, numbered, "Official boundaries of all regions"),
+        lambda: report(warehouse, REGIONS_NOT_LOADED, title, kept.groupBy("region").count(), logging.WARNING),
+    )[0]
 
 
 def assemble_world_areas(warehouse: Warehouse) -> DataFrame:

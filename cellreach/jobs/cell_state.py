@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellreach.functions import times
+from cellreach.operators.columns import select_sql
 from cellreach.scratch import staged
+from cellreach.sources.merged import MergedTable
 from cellreach.sources.warehouse import Warehouse
 
 CELL_STATE = "cell_state"
@@ -15,6 +17,14 @@ CELL_STATE = "cell_state"
 _HISTORY = "-history"
 
 
+def _combined_by(keys: str) -> str:
+    """Only minima and maxima, so merging twice or out of order changes nothing."""
+    return f"""
+        SELECT {keys}, max(last_covered) <=> max(update_time) AS mappers_coverage, max(update_time) AS update_time,
+               min(first_seen) AS first_seen, max(last_covered) AS last_covered
+        FROM {{rows}} GROUP BY {keys}"""
+
+
 def _as_states(mappers_log: DataFrame) -> DataFrame:
     return mappers_log.where("h3_index IS NOT NULL").selectExpr(
         "h3_index",
@@ -24,44 +34,30 @@ def _as_states(mappers_log: DataFrame) -> DataFrame:
     )
 
 
-def _combine(states: DataFrame, *keys: str) -> DataFrame:
-    """Only minima and maxima, so merging twice or out of order changes nothing."""
-    return states.groupBy("h3_index", *keys).agg(
-        F.max("last_covered").eqNullSafe(F.max("update_time")).alias("mappers_coverage"),
-        F.max("update_time").alias("update_time"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_covered").alias("last_covered"),
-        *([F.count("*").alias("log_rows")] if keys else []),
-    )
-
-
-def _merge(warehouse: Warehouse, states: DataFrame, merged: dict[str, int]) -> DataFrame:
-    if warehouse.exists(CELL_STATE):
-        states = warehouse.read(CELL_STATE).unionByName(states, allowMissingColumns=True)
-    return warehouse.replace(
-        CELL_STATE, _combine(states), "Latest uplink status of each cell", properties={"merged": merged}
-    )
+def state_table(warehouse: Warehouse) -> MergedTable:
+    """Each cell's latest status, and when it was first seen and last covered."""
+    return MergedTable(warehouse, CELL_STATE, _combined_by("h3_index"))
 
 
 def merge_increment(warehouse: Warehouse, log_rows: DataFrame) -> DataFrame:
-    """Insert the new cells of some log rows and update the known ones, in one replacement of the table."""
-    return _merge(warehouse, _as_states(log_rows), warehouse.properties(CELL_STATE).get("merged", {}))
+    """Insert the new cells of some log rows and update the known ones, and return the table."""
+    table = state_table(warehouse)
+    table.merge(_as_states(log_rows))
+    return table.read()
 
 
 def catch_up(warehouse: Warehouse, mappers_log: DataFrame, daily_from: date) -> DataFrame:
-    """Bring the table up to the log: everything before ``daily_from`` as one increment, then each UTC day as another.
+    """Merge in a log, or any part of one: all before ``daily_from`` as one increment, then each UTC day as another.
 
-    The table records the size of every increment that it holds. A run after a stop therefore merges only the days
-    that are missing, and those that have gained late rows. The log is read once however many days there are.
+    The table records a digest of each increment's content. A run after a stop therefore merges only the days that are
+    missing or have other rows than before. The log is read once however many days there are.
     """
-    day = times.utc_date("update_time")
+    day, table = times.utc_date("update_time"), state_table(warehouse)
     increment = F.when(day >= daily_from, day.cast("string")).otherwise(_HISTORY)
-    daily_states = _combine(_as_states(mappers_log).withColumn("increment", increment), "increment")
-    merged = warehouse.properties(CELL_STATE).get("merged", {})
+    states = _as_states(mappers_log)
+    daily_states = select_sql(_combined_by("h3_index, increment"), rows=states.withColumn("increment", increment))
     with staged(daily_states, "increment") as increments:
-        sizes = {_HISTORY: 0} | dict(increments.groupBy("increment").sum("log_rows").collect())
-        for name, size in sorted(sizes.items()):
-            if merged.get(name) != size:
-                merged[name] = size
-                _merge(warehouse, increments.where(F.col("increment") == name), merged)
-    return warehouse.read(CELL_STATE)
+        digests = increments.groupBy("increment").agg(F.bit_xor(F.xxhash64(*states.columns)))
+        for name, digest in sorted(digests.collect()) or [(_HISTORY, 0)]:
+            table.merge(increments.where(F.col("increment") == name), **{name: digest})
+    return table.read()

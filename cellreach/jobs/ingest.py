@@ -7,29 +7,35 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cellreach.config import SOURCES, Source, choose
-from cellreach.functions import geometry, projections, wkt
+from cellreach.functions import antimeridian, geometry, projections, repair, wkt
 from cellreach.functions.numbers import round_to_long, sum_or_zero
-from cellreach.jobs.running import report, side_by_side
+from cellreach.jobs.running import log_figures, report, side_by_side
 from cellreach.operators import shapes
 from cellreach.operators.areas import with_country_aliases
-from cellreach.operators.columns import deal_out, spread, union_all
-from cellreach.operators.grid import index_hexagons
+from cellreach.operators.columns import compute_once, deal_out, spread, union_all
+from cellreach.operators.grid import with_cell_ids, with_oversize_ids
+from cellreach.operators.measures import measure_shapes
+from cellreach.operators.ranking import top_rows
 from cellreach.scratch import materialize, staged
 from cellreach.sources import county_pages
-from cellreach.sources.feature_files import row_range, scan_features
+from cellreach.sources.feature_files import scan_features
+from cellreach.sources.layers import ALL_FEATURES, feature_range
 from cellreach.sources.tables import Tables
 from cellreach.sources.warehouse import Warehouse
 
 COUNTIES, COUNTRIES = "counties", "countries"
+PAGES_WITHOUT_TABLE = "county_pages_without_table"
 UNREADABLE_FILES = "unreadable_files"
 
 FEATURE_KEY = ["file_name", "feature_no"]
 _SHAPE_COLUMNS = ["geography", "area", "lon", "lat", "stored_vertices"]
-_MAX_FIELDS = 10_000
+# The most attributes that one source's table may have as columns.
+MAX_FIELDS = 2_000
 
 
 @dataclass(frozen=True)
@@ -43,38 +49,66 @@ class Load:
 def clean_features(features: DataFrame, grid_sources: Sequence[str]) -> DataFrame:
     """Convert and repair each feature's shape, giving ``geography`` as WKT with its area and centroid.
 
-    ``stored_vertices`` is null without a shape. ``geometry`` is kept only for the sources that need cell ids.
+    ``stored_vertices`` is null without a shape. Features of ``grid_sources`` get their ``h3_index``, unless they are
+    ``oversize``. Across the antimeridian they are cut in two, and measured as if they were not.
     """
+    crs = F.when(F.col("crs").isin(*projections.NEARLY_4326), "EPSG:4326").otherwise(F.col("crs"))
     unknown_system = F.concat(F.lit("unknown coordinate system: "), F.coalesce("crs", F.lit("none declared")))
-    checked = deal_out(features, *FEATURE_KEY).withColumns({
+    checked = features.withColumn("crs", crs).withColumns({
         "error": F.coalesce("error", F.when(~projections.is_supported("crs"), unknown_system)),
         "stored_vertices": geometry.vertex_count("geometry").cast("long"),
     })
-    return shapes.make_valid(shapes.reproject(checked)).withColumns({
-        "geography": wkt.render("geometry"),
-        "geometry": F.when(F.col("source").isin(list(grid_sources)), F.col("geometry")),
-    })
+    if grid_sources:
+        cleaned = _clean_cells(shapes.reproject(checked), F.col("source").isin(list(grid_sources)))
+    else:
+        spelled = {"geography": wkt.render("geometry"), "oversize": F.lit(False)}
+        cleaned = shapes.make_valid(shapes.reproject(checked)).withColumns(spelled)
+    unsettled = "IF(stored_vertices > 0 AND geometry IS NULL, 'feature ' || feature_no || ' cannot be repaired', NULL)"
+    return cleaned.withColumn("error", F.coalesce("error", F.expr(unsettled))).drop("geometry")
+
 
+def _clean_cells(in_degrees: DataFrame, is_cell: Column) -> DataFrame:
+    def where_crossing(changed: Column) -> Column:
+        return F.when(F.col("crosses"), changed).otherwise(F.col("geometry"))
 
-def _discover_fields(features: DataFrame) -> dict[str, dict[str, str]]:
-    """For each source, the attributes of any of its files, with the narrowest type that holds them all."""
-    found = features.select("source", F.explode("field_types")).distinct().take(_MAX_FIELDS + 1)
-    if len(found) > _MAX_FIELDS:
-        raise ValueError(f"the files declare more than {_MAX_FIELDS} different attributes")
+    marked = in_degrees.withColumn("crosses", is_cell & antimeridian.crosses("geometry"))
+    repaired = marked.withColumn("geometry", repair.make_valid(where_crossing(antimeridian.cut("geometry"))))
+    whole = {"geography": wkt.render("geometry"), "geometry": where_crossing(antimeridian.unwrap("geometry"))}
+    indexed = with_cell_ids(measure_shapes(repaired.withColumns(whole)))
+    return indexed.withColumn("lon", F.expr("IF(crosses AND lon > 180, lon - 360, lon)"))
+
+
+def _discover_fields(features: DataFrame, sources: int) -> dict[str, dict[str, str]] | None:
+    """Each source's attributes with the narrowest type that holds all their values; None if one has too many."""
+    # An attribute occurs with at most four types or none, so more rows than this mean that a source is too wide.
+    found = features.select("source", F.explode("field_types")).distinct().limit(5 * MAX_FIELDS * sources + 1)
     types = defaultdict(set)
-    for source, name, data_type in found:
+    for source, name, data_type in found.collect():
         types[source, name] |= {data_type} - {None}
     fields = defaultdict(dict)
     for (source, name), seen in sorted(types.items()):
         fields[source][name] = min(seen) if len(seen) == 1 else "double" if seen == {"bigint", "double"} else "string"
-    return fields
+    return fields if all(len(own) <= MAX_FIELDS for own in fields.values()) else None
+
+
+def _refuse_wide_files(features: DataFrame) -> DataFrame:
+    """Give an error to the files whose attributes do not fit their source's table. Narrow files are served first."""
+    named = features.select("source", "file_name", F.explode(F.map_keys("field_types")).alias("name")).distinct()
+    narrowest = F.min(F.struct("count", "file_name")).alias("narrowest")
+    names = named.join(named.groupBy("file_name").count(), "file_name").groupBy("source", "name").agg(narrowest)
+    fitting = top_rows(names, ["source"], ["narrowest", "name"], MAX_FIELDS, "name")
+    wide = named.join(fitting, ["source", "name"], "left_anti").selectExpr("file_name", "true AS wide").distinct()
+    return features.join(materialize(wide), "file_name", "left").withColumns({
+        "error": F.when(F.col("wide"), f"its table would have over {MAX_FIELDS} attributes").otherwise(F.col("error")),
+        "field_types": F.when(F.isnull("wide"), F.col("field_types")),
+    })
 
 
-def _plain_name(name: str, taken: Iterable[str] = ()) -> str:
-    plain = re.sub(r"\W", "_", name.lower(), flags=re.ASCII) or "_"
-    while plain in taken:
-        plain += "_"
-    return plain
+def _column_name(attribute: str, taken: Iterable[str]) -> str:
+    name = re.sub(r"\W", "_", attribute.lower()) or "_"
+    while name in taken:
+        name += "_"
+    return name
 
 
 def _attribute(name: str, data_type: str) -> Column:
@@ -85,55 +119,73 @@ def _attribute(name: str, data_type: str) -> Column:
     return text.try_cast(data_type)
 
 
-def _write_source(warehouse: Warehouse, cleaned: DataFrame, source: Source, found: dict[str, str]) -> DataFrame:
+def _write_source(
+    warehouse: Warehouse, cleaned: DataFrame, source: Source, found: dict[str, str], has_oversize: bool
+) -> DataFrame:
     rows = cleaned.where(F.col("source") == source.name).where("error IS NULL AND stored_vertices IS NOT NULL")
-    leading = list(FEATURE_KEY)
-    if source.cell_grid:
-        rows = rows.join(index_hexagons(rows, FEATURE_KEY), FEATURE_KEY, "left")
-        leading.append("h3_index")
+    leading = [*FEATURE_KEY, "h3_index"] if source.cell_grid else FEATURE_KEY
+    if source.cell_grid and has_oversize:
+        oversize = compute_once(rows.where("oversize"), geometry=wkt.parse("geography"))
+        rows = with_oversize_ids(rows, oversize, FEATURE_KEY)
     attributes = {}
     for name, data_type in {**source.fields, **found, **source.fields}.items():
         if name not in source.drop:
-            attributes[_plain_name(name, [*leading, *_SHAPE_COLUMNS, *attributes])] = _attribute(name, data_type)
+            attributes[_column_name(name, [*leading, *_SHAPE_COLUMNS, *attributes])] = _attribute(name, data_type)
     typed = rows.select(*leading, *(value.alias(name) for name, value in attributes.items()), *_SHAPE_COLUMNS)
-    derived = {name: F.expr(expression) for name, expression in source.derived.items()}
-    table = warehouse.replace(_plain_name(source.name), typed.withColumns(derived), source.description)
-    people = [F.sum("population").alias("people")] if source.cell_grid else []
-    report(f"loaded {source.name}", table.agg(F.count("*").alias("rows"), *people))
+    derived = typed.withColumns({name: F.expr(expression) for name, expression in source.derived.items()})
+
+    written, people = Observation(), [F.sum("population").alias("people")] if source.cell_grid else []
+    counted = derived.observe(written, F.count("*").alias("rows"), *people)
+    table = warehouse.replace(re.sub("[^a-z0-9]", "_", source.name.lower()) or "_", counted, source.description)
+    log_figures(f"loaded {source.name}", written.get)
     return table
 
 
-def list_unreadable(warehouse: Warehouse, features: DataFrame, sources: Sequence[str] | None = None) -> None:
+def list_unreadable(warehouse: Warehouse, features: DataFrame, sources: Sequence[str] | None = None) -> DataFrame:
     """Store the files that gave an error, in place of those listed earlier for the same sources or for all."""
     failed = features.where("error IS NOT NULL").select("file_name", "source", "error").distinct()
     if sources is not None and warehouse.exists(UNREADABLE_FILES):
         failed = failed.unionByName(warehouse.read(UNREADABLE_FILES).where(~F.col("source").isin(list(sources))))
-    listed = warehouse.replace(UNREADABLE_FILES, failed, "Source files that could not be read")
-    report("unreadable file", listed, logging.WARNING)
+    return report(warehouse, UNREADABLE_FILES, "Source files that could not be read", failed, logging.WARNING)
 
 
 def load_features(warehouse: Warehouse, features: DataFrame, sources: Sequence[Source]) -> Load:
     """Replace each source's table with its features that have a shape, and list the files that could not be used.
 
-    Files differ in size a hundredfold, so features are dealt out anew before the costly steps. The cleaned features
-    are staged once; finding the fields and writing each table then read only the columns and sources they need.
+    The cleaned features are staged once and counted on the way. Finding the fields and writing each table then read
+    only the columns and sources that they need.
     """
-    names = [source.name for source in sources]
-    with staged(clean_features(features, [source.name for source in sources if source.cell_grid]), "source") as cleaned:
-        fields = _discover_fields(cleaned)
-        counts = cleaned.groupBy("source").agg(
-            F.count_distinct(F.when(F.col("error").isNotNull(), F.col("file_name"))).alias("bad_inputs"),
-            F.count_if(F.col("error").isNull()).alias("rows_read"),
-        )
-        *tables, tally, _ = side_by_side(
-            warehouse.spark,
-            *(functools.partial(_write_source, warehouse, cleaned, source, fields[source.name]) for source in sources),
-            lambda: materialize(counts),
-            lambda: list_unreadable(warehouse, cleaned, names),
+    names, seen = [source.name for source in sources], Observation()
+    per_source = {
+        figure: F.array(*(F.count_if((F.col("source") == name) & condition) for name in names)).cast("array<long>")
+        for figure, condition in {"read": F.isnull("error"), "oversize": F.col("oversize")}.items()
+    }
+    cleaning = clean_features(features, [source.name for source in sources if source.cell_grid])
+    counting = cleaning.observe(seen, *(counts.alias(figure) for figure, counts in per_source.items()))
+    with staged(counting, "source") as cleaned:
+        read, oversize = seen.get["read"], seen.get["oversize"]
+        if (fields := _discover_fields(cleaned, len(names))) is None:
+            cleaned = _refuse_wide_files(cleaned)
+            fields, (read,) = _discover_fields(cleaned, len(names)), cleaned.agg(per_source["read"]).first()
+        writes = (
+            functools.partial(_write_source, warehouse, cleaned, source, fields[source.name], count > 0)
+            for source, count in zip(sources, oversize)
         )
+        *tables, failed = side_by_side(warehouse.spark, *writes, lambda: list_unreadable(warehouse, cleaned, names))
+
+    counts = pa.table({"source": pa.array(names, pa.string()), "rows_read": pa.array(read, pa.int64())})
+    bad = failed.groupBy("source").agg(F.count_distinct("file_name").alias("bad_inputs"))
+    tally = bad.join(warehouse.spark.createDataFrame(counts), "source", "right").fillna(0)
     return Load(dict(zip(names, tables)), tally)
 
 
+def load_sources(
+    warehouse: Warehouse, files: DataFrame, sources: Sequence[Source], wanted: range = ALL_FEATURES
+) -> Load:
+    """Load the ``wanted`` features of each file. Files differ in size a hundredfold, so features are dealt out anew."""
+    return load_features(warehouse, deal_out(scan_features(files, sources, wanted), *FEATURE_KEY), sources)
+
+
 def load_files(
     warehouse: Warehouse,
     files: DataFrame,
@@ -152,8 +204,7 @@ def load_files(
         chosen = [SOURCES.get(name) or Source(name, f"Features delivered as {name}") for name in present]
     else:
         chosen = [SOURCES[name] for name in choose("source", sources, SOURCES)]
-    features = row_range(scan_features(files, chosen), start, rows)
-    return load_features(warehouse.for_trials() if test else warehouse, features, chosen)
+    return load_sources(warehouse.for_trials() if test else warehouse, files, chosen, feature_range(start, rows))
 
 
 def load_counties(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
@@ -163,7 +214,7 @@ def load_counties(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     table, _ = side_by_side(
         warehouse.spark,
         lambda: warehouse.replace(COUNTIES, lines, "Counties of the USA with their HASC and FIPS codes"),
-        lambda: report("county page without a table", without_table, logging.WARNING),
+        lambda: report(warehouse, PAGES_WITHOUT_TABLE, "County pages without a table", without_table, logging.WARNING),
     )
     return table
 

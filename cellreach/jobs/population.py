@@ -3,14 +3,15 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cellreach.config import REGIONS, choose
 from cellreach.functions.numbers import sum_or_zero
-from cellreach.jobs.running import report, side_by_side
+from cellreach.jobs.running import log_figures, report, side_by_side
 from cellreach.operators import deliveries, geopop
 from cellreach.operators.areas import in_regions
+from cellreach.operators.measures import measure_cells
 from cellreach.scratch import materialize
 from cellreach.sources.warehouse import Warehouse
 
@@ -48,7 +49,7 @@ def build_geopop(
         partition_by=["region"],
         properties={"regions": sorted(prepared)},
     )
-    report("cells assigned", in_regions(stored, chosen).groupBy("region").count())
+    report(warehouse, f"{GEOPOP}_by_region", "Cells assigned in each region", stored.groupBy("region").count())
     return in_regions(stored, chosen)
 
 
@@ -56,7 +57,7 @@ def build_world_geopop(warehouse: Warehouse, grid: DataFrame, world_areas: DataF
     """Replace the worldwide assignment of cells, sorted by country and cell."""
     rows = _in_order(geopop.assign_world_cells(grid, world_areas), "gid_0", "h3_index")
     stored = warehouse.replace(WORLD_GEOPOP, rows, "Populated cells of the world with their administrative areas")
-    report("cells assigned worldwide", stored.groupBy().count())
+    log_figures("cells assigned worldwide", {"count": stored.count()})
     return stored
 
 
@@ -69,27 +70,34 @@ def audit_assignment(grid: DataFrame, admin_areas: DataFrame) -> DataFrame:
         for name, part in parts.items()
         for figure in (F.count_if(part).alias(f"{name}_cells"), sum_or_zero("population", part).alias(f"{name}_people"))
     ]
-    report("control totals", audited.agg(*totals))
+    log_figures("control totals", audited.agg(*totals).first().asDict())
     return audited.where("area_count != 1")
 
 
 def merge_delivery(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     """Upsert a delivery into the stored grid and quarantine its unusable rows. Returns what became of each cell."""
-    indexed = materialize(deliveries.index_delivery(delivery))
+    indexed = deliveries.index_delivery(delivery)
 
     def merge() -> DataFrame:
         merged = materialize(deliveries.merge_delivery(warehouse.read(GRID), indexed))
         store_grid(warehouse, merged)
         return merged.drop("geography")
 
-    def quarantine() -> None:
-        rejected = indexed.withColumn("reason", deliveries.rejection()).where("reason IS NOT NULL")
-        stored = warehouse.replace(REJECTED_DELIVERIES, rejected, "Rows of the last delivery that were not merged")
-        report("rejected population rows", stored.groupBy("reason").count(), logging.WARNING)
+    return side_by_side(warehouse.spark, merge, lambda: quarantine(warehouse, REJECTED_DELIVERIES, indexed))[0]
 
-    return side_by_side(warehouse.spark, merge, quarantine)[0]
 
+def quarantine(warehouse: Warehouse, table: str, indexed: DataFrame) -> None:
+    """Replace a table with the population rows that cannot enter the grid, and report how many for each reason."""
+    rejected = indexed.withColumn("reason", deliveries.rejection()).where("reason IS NOT NULL")
+    counts = warehouse.replace(table, rejected, "Population rows that were rejected").groupBy("reason").count()
+    report(warehouse, f"{table}_by_reason", "Rejected population rows", counts, logging.WARNING)
 
-def store_grid(warehouse: Warehouse, grid: DataFrame) -> DataFrame:
-    """Replace the stored grid, which deliveries are merged into."""
-    return warehouse.replace(GRID, grid.select("h3_index", "population", "geography"), "People per inhabited cell")
+
+def store_grid(warehouse: Warehouse, grid: DataFrame, *keep: str) -> DataFrame:
+    """Replace the stored grid. Each cell's area and centroid are stored too, so that no reader parses its hexagon."""
+    rows = measure_cells(grid).select("h3_index", "population", "geography", "area", "lon", "lat", *keep)
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("cells"), F.sum("population").alias("people"))
+    stored = warehouse.replace(GRID, counted, "People per inhabited cell")
+    log_figures("stored the grid", written.get)
+    return stored

@@ -1,24 +1,33 @@
 """What all jobs share: reporting figures, and running independent writes side by side."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cellreach.sources.warehouse import Warehouse
+
 logger = logging.getLogger("cellreach")
 
-_MAX_REPORT_LINES = 100
+_PREVIEW_ROWS = 10
+
+
+def log_figures(title: str, figures: Mapping[str, object], level: int = logging.INFO) -> None:
+    """Log a few named values on one line."""
+    logger.log(level, "%s: %s", title, ", ".join(f"{name}={value}" for name, value in figures.items()))
 
 
-def report(title: str, summary: DataFrame, level: int = logging.INFO) -> None:
-    """Log the rows of a summary, such as counts per region."""
-    rows = summary.take(_MAX_REPORT_LINES + 1)
-    for row in rows[:_MAX_REPORT_LINES]:
-        logger.log(level, "%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
-    if len(rows) > _MAX_REPORT_LINES:
-        logger.log(level, "%s: further rows are not shown", title)
+def report(warehouse: Warehouse, table: str, title: str, rows: DataFrame, level: int = logging.INFO) -> DataFrame:
+    """Store a report of any length as a table and return it. The log gets its size, its place and a preview."""
+    stored = warehouse.replace(table, rows, title)
+    if logger.isEnabledFor(level) and (preview := stored.coalesce(1).take(_PREVIEW_ROWS)):
+        count = len(preview) if len(preview) < _PREVIEW_ROWS else stored.count()
+        logger.log(level, "%s: %d rows in %s", title, count, warehouse.folder(table))
+        for row in preview:
+            log_figures(table, row.asDict(), level)
+    return stored
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

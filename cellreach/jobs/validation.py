@@ -9,41 +9,43 @@ from cellreach.functions import projections, wkt
 from cellreach.jobs.running import report
 from cellreach.operators.columns import union_all
 from cellreach.operators.quality import log_faults
-from cellreach.operators.shapes import parse_features
+from cellreach.operators.shapes import make_valid, parse_features
 from cellreach.scratch import materialize
 from cellreach.sources.logs import EXPLORER, MAPPERS
 from cellreach.sources.warehouse import Warehouse
 
 LOG_FAULTS = "log_faults"
 MALFORMED_FEATURES = "malformed_features"
+UNKNOWN_SYSTEMS = "unknown_coordinate_systems"
 
 
 def quarantine_log_faults(
     warehouse: Warehouse, explorer_log: DataFrame, mappers_log: DataFrame, grid: DataFrame
 ) -> DataFrame:
-    """Replace the table of faulty entries of both coverage logs, and log how many there are of each kind."""
+    """Replace the table of faulty entries of both coverage logs, and report how many there are of each kind."""
     logs = union_all(
         log.select(F.lit(layout.name).alias("log_name"), "h3_index", F.col(layout.flag).alias("flag"), "update_time")
         for log, layout in ((explorer_log, EXPLORER), (mappers_log, MAPPERS))
     )
     stored = warehouse.replace(LOG_FAULTS, log_faults(logs, grid), "Faulty entries of the coverage logs")
-    report(
-        "log faults",
-        stored.groupBy("log_name", "reason").agg(F.count("*").alias("entries"), F.sum("copies").alias("rows")),
-    )
+    counts = stored.groupBy("log_name", "reason").agg(F.count("*").alias("entries"), F.sum("copies").alias("rows"))
+    report(warehouse, f"{LOG_FAULTS}_by_reason", "Faulty log entries of each kind", counts)
     return stored
 
 
-def parse_or_quarantine(warehouse: Warehouse, features: DataFrame, key: str) -> DataFrame:
-    """The features with a complete ``wkt``, parsed. Those that cannot be parsed replace the quarantine table."""
-    unparsed_text = F.when(F.col("geometry").isNull(), F.col("wkt"))
-    parsed = materialize(parse_features(features, key).withColumn("wkt", unparsed_text))
-    malformed = parsed.where(wkt.status("wkt") == "malformed").drop("geometry")
-    warehouse.replace(MALFORMED_FEATURES, malformed, "Staged features whose shape could not be parsed")
-    return parsed.where("geometry IS NOT NULL").drop("wkt")
+def repair_or_quarantine(warehouse: Warehouse, features: DataFrame, key: str) -> DataFrame:
+    """The features with a complete ``wkt``, as a valid ``geometry`` with its measures.
+
+    Those that cannot be parsed or repaired replace the quarantine table.
+    """
+    repaired = make_valid(parse_features(features, key))
+    outcome = materialize(repaired.withColumn("wkt", F.when(F.col("geometry").isNull(), F.col("wkt"))))
+    unusable = outcome.where(wkt.status("wkt").isin("malformed", "ok")).select(*features.columns)
+    warehouse.replace(MALFORMED_FEATURES, unusable, "Staged features whose shape could not be parsed or repaired")
+    return outcome.where("geometry IS NOT NULL").drop("wkt")
 
 
-def report_unknown_systems(features: DataFrame) -> None:
-    """Log how many staged features are in each coordinate system that cannot be converted."""
+def report_unknown_systems(warehouse: Warehouse, features: DataFrame) -> None:
+    """Report how many staged features are in each coordinate system that cannot be converted."""
     unknown = features.where(~projections.is_supported("crs")).groupBy("crs").count()
-    report("features in an unknown coordinate system", unknown, logging.WARNING)
+    report(warehouse, UNKNOWN_SYSTEMS, "Staged features in an unknown coordinate system", unknown, logging.WARNING)

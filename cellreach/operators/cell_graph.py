@@ -12,47 +12,22 @@ from pyspark.sql import functions as F
 
 from cellreach.functions import cells
 from cellreach.functions.batches import expand_ranges, offsets_of
-from cellreach.operators.columns import spread
+from cellreach.operators.grid import adjacent_cells
 from cellreach.scratch import materialize
 
 BLOCK_RESOLUTION = 2
 # Up to this many links between blocks are merged in one step.
 SEAM_LINKS = 1_000_000
 
-SIDE = ("x1", "y1", "x2", "y2")
-
 
 def _block(cell: str, resolution: int = BLOCK_RESOLUTION) -> Column:
     return cells.ancestor(F.col(cell), resolution) if resolution >= 0 else F.lit(0).cast("long")
 
 
-def hexagon_sides(grid: DataFrame) -> DataFrame:
-    """One row per distinct hexagon side, with the cells ``a <= b`` on it. They are equal on an outer side."""
-
-    def corner(end: str) -> str:
-        x, y = (f"try_cast(substring_index(trim({end}), ' ', {field}) AS double)" for field in (1, -1))
-        return f"struct({x} AS x, {y} AS y) AS {end}"
-
-    rings = r"regexp_extract_all(regexp_replace(geography, r'[\t-\r]', ' '), r'\(([^()]++)\)')"
-    return (
-        spread(grid, "h3_index")
-        .select(cells.number("h3_index").alias("cell"), "geography")
-        .selectExpr("cell", f"explode({rings}) AS ring")
-        .selectExpr("cell", "split(ring, ',') AS pairs")
-        .selectExpr("cell", "inline(arrays_zip(pairs, slice(pairs, 2, size(pairs)))) AS (p, q)")
-        .where("trim(p) != trim(q)")
-        .selectExpr("cell", corner("p"), corner("q"))
-        .selectExpr(
-            "cell", "least(p, q).x AS x1", "least(p, q).y AS y1", "greatest(p, q).x AS x2", "greatest(p, q).y AS y2"
-        )
-        .groupBy(*SIDE)
-        .agg(F.min("cell").alias("a"), F.max("cell").alias("b"))
-    )
-
-
-def neighbours(sides: DataFrame) -> DataFrame:
-    """``(cell, neighbour)`` in both directions for every side that two cells share."""
-    return sides.where("a != b").selectExpr("stack(2, a, b, b, a) AS (cell, neighbour)")
+def shared_sides(members: DataFrame) -> DataFrame:
+    """The cells ``a < b`` on each side that two of the distinct values of ``cell`` share in the H3 grid."""
+    steps = adjacent_cells(members.select("cell")).selectExpr("cell AS a", "neighbour AS b").where("a < b")
+    return materialize(steps.join(members.selectExpr("cell AS b"), "b", "left_semi").select("a", "b"))
 
 
 def _least_linked(links: pa.Table) -> pa.Table:
@@ -79,7 +54,7 @@ def label_components(members: DataFrame, sides: DataFrame) -> DataFrame:
     left: at most ``SEAM_LINKS``, or else those across base cells, of which the whole grid has under three million.
     """
     labelled = members.withColumn("component", F.col("cell"))
-    links = sides.where("a != b").select("a", "b")
+    links = sides.select("a", "b")
     resolution = BLOCK_RESOLUTION
     while True:
         is_inner = _block("a", resolution) == _block("b", resolution)
@@ -129,7 +104,7 @@ def distances(sources: DataFrame, sides: DataFrame) -> DataFrame:
 
     Each pass spreads through whole blocks. A block runs again only if a better path has entered it from outside.
     """
-    steps = materialize(neighbours(sides).withColumn("block", _block("cell")))
+    steps = sides.selectExpr("stack(2, a, b, b, a) AS (cell, neighbour)").withColumn("block", _block("cell"))
     best = sources.selectExpr("cell", "0L AS hops", "cell AS source", "true AS pending")
     settled, active = best.limit(0), steps
     while True:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 
 _ROW_GROUP_BYTES = 64 * 1024 * 1024
 _WORTHWHILE_TASK_BYTES = 32 * 1024
-_MAX_WAVES = 32
+_DECODED_TASK_BYTES = 16 * 1024 * 1024
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -28,9 +29,11 @@ def input_bytes(frame: DataFrame) -> int:
 
 
 def deal_out(frame: DataFrame, *key: str) -> DataFrame:
-    """Shuffle rows evenly by a key with many values, into a task per core or per row group of input if that is more."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(max(cores, min(input_bytes(frame) // _ROW_GROUP_BYTES, _MAX_WAVES * cores)), *key)
+    """Shuffle decoded rows evenly by a key with many values, into as many tasks as their input calls for."""
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, input_bytes(frame)
+    if size >= _UNKNOWN_SIZE:
+        return frame.hint("rebalance", *key)
+    return frame.repartition(max(cores, size // _DECODED_TASK_BYTES), *key)
 
 
 def spread(frame: DataFrame, *key: str, sized_like: DataFrame | None = None) -> DataFrame:

@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellreach.functions import wkt
+from cellreach.functions import geometry, wkt
 from cellreach.functions.numbers import round_to_long
 from cellreach.operators.columns import compute_once, spread
-from cellreach.operators.grid import index_hexagons
+from cellreach.operators.grid import with_cell_ids, with_oversize_ids
 from cellreach.operators.shapes import reproject
+from cellreach.scratch import materialize
 
 DELIVERY_CRS = "EPSG:3857"
+# The grid's vertices are written with so many decimals of a degree, which is about a centimetre.
+GRID_DECIMALS = 7
 
 
 def _in_degrees(delivery: DataFrame, crs: str) -> DataFrame:
@@ -18,8 +21,12 @@ def _in_degrees(delivery: DataFrame, crs: str) -> DataFrame:
 
 def index_delivery(delivery: DataFrame, crs: str = DELIVERY_CRS) -> DataFrame:
     """Every row with its population rounded and with the ``h3_index`` of its hexagon, null if it has none."""
-    ids = index_hexagons(_in_degrees(spread(delivery, "fid"), crs), ["fid"])
-    return delivery.join(ids, "fid", "left").withColumn("population", round_to_long(F.col("population")))
+    boxed = _in_degrees(spread(delivery, "fid"), crs).select("*", *geometry.bounds("geometry"))
+    middles = boxed.selectExpr("*", "(min_x + max_x) / 2 AS lon", "(min_y + max_y) / 2 AS lat")
+    indexed = materialize(with_cell_ids(middles).select(*delivery.columns, "h3_index", "oversize"))
+    if (oversize := indexed.where("oversize")).count():
+        indexed = with_oversize_ids(indexed, _in_degrees(oversize, crs), ["fid"])
+    return indexed.drop("oversize").withColumn("population", round_to_long(F.col("population")))
 
 
 def rejection() -> Column:
@@ -43,7 +50,8 @@ def merge_delivery(grid: DataFrame, indexed: DataFrame, crs: str = DELIVERY_CRS)
         .select("h3_index", "latest.*")
     )
     is_new, delivered = F.col("geography").isNull(), F.col("delivered")
-    matched = grid.join(winners, "h3_index", "full").withColumn("wkt", F.when(is_new, F.col("wkt")))
+    known = grid.select("h3_index", "population", "geography")
+    matched = known.join(winners, "h3_index", "full").withColumn("wkt", F.when(is_new, F.col("wkt")))
     outcome = (
         F.when(is_new, "inserted")
         .when(delivered.isNull(), "kept")
@@ -55,5 +63,5 @@ def merge_delivery(grid: DataFrame, indexed: DataFrame, crs: str = DELIVERY_CRS)
         F.col("population").alias("old_population"),
         F.coalesce(delivered, "population").alias("population"),
         outcome.alias("outcome"),
-        F.coalesce("geography", wkt.render("geometry")).alias("geography"),
+        F.coalesce("geography", wkt.render("geometry", GRID_DECIMALS)).alias("geography"),
     )

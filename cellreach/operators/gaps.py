@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cellreach.functions import cells, lines, wkt
 from cellreach.functions.numbers import sum_or_zero
-from cellreach.operators.cell_graph import SIDE, distances, hexagon_sides, label_components, neighbours
+from cellreach.operators.cell_graph import distances, label_components, shared_sides
 from cellreach.operators.columns import union_all
+from cellreach.operators.grid import adjacent_cells
 from cellreach.operators.measures import measure_cells
 from cellreach.operators.ranking import top_rows
 from cellreach.operators.signals import covered_cells, is_covered
@@ -41,47 +42,82 @@ def top_uncovered(area_cells: DataFrame, limit: int) -> DataFrame:
     return ranked.selectExpr("region", "div2_code", "place", "h3_index", "population", "population / gap AS gap_share")
 
 
+def gap_cells(grid: DataFrame, signals: DataFrame) -> DataFrame:
+    """The surveyed, uncovered cells with their ``population``, and the least id connected to each as ``cluster_id``."""
+    people = grid.select("h3_index", "population")
+    gaps = materialize(_numbered(people.join(_uncovered(signals), "h3_index", "left_semi")))
+    return label_components(gaps, shared_sides(gaps)).withColumn("cluster_id", cells.spell("component"))
+
+
 def gap_clusters(grid: DataFrame, signals: DataFrame) -> DataFrame:
     """The largest connected sets of surveyed, uncovered cells, each named after its least id."""
-    gaps = materialize(_numbered(grid.join(_uncovered(signals), "h3_index", "left_semi")))
-    links = materialize(hexagon_sides(gaps).where("a != b").drop(*SIDE))
     most_people_first = F.struct(-F.coalesce("population", F.lit(0)), "cell")
-    return (
-        label_components(gaps.select("cell", "population"), links)
-        .groupBy(cells.spell("component").alias("cluster_id"))
-        .agg(
-            F.count("*").alias("cells"),
-            sum_or_zero("population").alias("population"),
-            cells.spell(F.min(most_people_first)["cell"]).alias("top_cell"),
-        )
+    return gap_cells(grid, signals).groupBy("cluster_id").agg(
+        F.count("*").alias("cells"),
+        sum_or_zero("population").alias("population"),
+        cells.spell(F.min(most_people_first)["cell"]).alias("top_cell"),
     )
 
 
-def _outer_sides(measured: DataFrame, sides: DataFrame) -> DataFrame:
-    """``(cell, line, corner)`` for each side that a cell shares with no other, spelled with the cell on its left."""
-    first, second = wkt.vertex("x1", "y1"), wkt.vertex("x2", "y2")
-    centre_is_left = F.expr("(x2 - x1) * (lat - y1) > (y2 - y1) * (lon - x1)")
+def gap_state(grid: DataFrame, signals: DataFrame) -> DataFrame:
+    """Every cell's ``population`` and ``cluster_id``, which is null unless the cell is a gap."""
+    clusters = gap_cells(grid, signals).select("h3_index", "cluster_id")
+    return grid.select("h3_index", "population").join(clusters, "h3_index", "left")
+
+
+def gap_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The cells and people that went from each cluster, or none, of one :func:`gap_state` to each of another."""
+    earlier, later = (
+        state.selectExpr("h3_index", f"population AS population_{name}", f"cluster_id AS cluster_{name}")
+        for name, state in (("before", before), ("after", after))
+    )
+    people = (sum_or_zero(name).alias(name) for name in ("population_before", "population_after"))
     return (
-        sides.where("a = b")
-        .join(measured, F.col("a") == F.col("cell"))
-        .withColumn("ends", F.array(first, second))
-        .select(
+        earlier.join(later, "h3_index", "full")
+        .where("cluster_before IS NOT NULL OR cluster_after IS NOT NULL")
+        .groupBy("cluster_before", "cluster_after")
+        .agg(F.count("*").alias("cells"), *people)
+    )
+
+
+def _outer_sides(members: DataFrame) -> DataFrame:
+    """``(cell, line, corner)`` for each side that a cell shares with no other, spelled with the cell on its left.
+
+    A corner is known by the three cells around it, so two cells' sides join even if they write it a little differently.
+    """
+    around = adjacent_cells(members.select("cell")).groupBy("cell").agg(
+        F.array_sort(F.collect_list(F.struct("direction", "neighbour", "lon", "lat"))).alias("ring")
+    )
+    sides = around.selectExpr("*", "posexplode(ring) AS (place, facing)").selectExpr(
+        "cell", "facing", "ring[pmod(place - 1, size(ring))] AS behind", "ring[pmod(place + 1, size(ring))] AS ahead"
+    )
+    away = " + ".join(
+        f"pow((pmod(v[0] - {other}.lon + 180, 360) - 180) * cos(radians(v[1])), 2) + pow(v[1] - {other}.lat, 2)"
+        for other in ("behind", "facing")
+    )
+    outer = materialize(
+        sides.join(members.selectExpr("cell AS inner"), F.col("facing.neighbour") == F.col("inner"), "left_anti")
+        .join(members.select("cell", F.flatten(F.flatten(wkt.parse("geography"))).alias("vertices")), "cell")
+        .selectExpr(
             "cell",
-            F.array_join(F.when(centre_is_left, F.col("ends")).otherwise(F.reverse("ends")), ", ").alias("line"),
-            F.struct("x1", "y1").alias("corner"),
+            "array_sort(array(cell, behind.neighbour, facing.neighbour)) AS start",
+            "array_sort(array(cell, facing.neighbour, ahead.neighbour)) AS stop",
+            f"array_min(transform(vertices, v -> struct({away}, struct(v[0] AS x, v[1] AS y) AS at))).at AS corner",
         )
     )
+    line = F.concat_ws(", ", wkt.vertex("corner.x", "corner.y"), wkt.vertex("next.x", "next.y")).alias("line")
+    return outer.join(outer.selectExpr("start AS stop", "corner AS next"), "stop").select("cell", line, "corner")
 
 
 def dissolve_covered(grid: DataFrame, signals: DataFrame) -> DataFrame:
     """The largest connected sets of covered cells, each with its outline as one polygon.
 
-    Inner sides cancel in the shuffle, and outer ones are stitched block by block. A patch then only has to join the
-    lines that cross between blocks, and to put together the text that its row consists of.
+    Outer sides are stitched block by block. A patch then only has to join the lines that cross between blocks, and to
+    put together the text that its row consists of. An outline is not cut at the antimeridian.
     """
     covered = materialize(_numbered(measure_cells(grid.join(covered_cells(signals), "h3_index", "left_semi"))))
-    sides = materialize(hexagon_sides(covered))
-    members = union_all([covered.select("cell", "population", "area"), _outer_sides(covered, sides)])
+    sides = shared_sides(covered)
+    members = union_all([covered.select("cell", "population", "area"), _outer_sides(covered)])
     in_blocks = (
         label_components(members, sides)
         .groupBy("component", cells.ancestor(F.col("cell"), _STITCHING_RESOLUTION))
@@ -103,7 +139,7 @@ def dissolve_covered(grid: DataFrame, signals: DataFrame) -> DataFrame:
         F.flatten(F.collect_list(F.filter("lines", lambda line: ~lines.is_closed(line)))).alias("open"),
     )
     # The westernmost corner of a patch lies on its shell.
-    on_shell = F.concat(F.lit(" "), wkt.vertex("corner.x1", "corner.y1"), F.lit(","))
+    on_shell = F.concat(F.lit(" "), wkt.vertex("corner.x", "corner.y"), F.lit(","))
     shell_first = "array_sort(transform(rings, ring -> struct(NOT contains(ring || ',', on_shell), ring AS ring))).ring"
     return patches.withColumns({"rings": F.concat("closed", lines.stitch("open")), "on_shell": on_shell}).select(
         cells.spell("component").alias("patch_id"),
@@ -121,15 +157,15 @@ def hops_to_coverage(grid: DataFrame, signals: DataFrame) -> DataFrame:
     sources = _numbered(grid.join(covered_cells(signals), "h3_index", "left_semi"))
     return (
         _numbered(grid)
-        .join(distances(sources, hexagon_sides(grid)), "cell", "left")
+        .join(distances(sources, shared_sides(_numbered(grid))), "cell", "left")
         .select("h3_index", F.col("hops").cast("int"), cells.spell("source").alias("nearest_covered"))
     )
 
 
 def neighbour_coverage(area_cells: DataFrame, grid: DataFrame, snapshot: DataFrame) -> DataFrame:
     """People covered per second-level area, and how many would be if a hotspot also covered the adjacent cells."""
-    hotspots = snapshot.where("explorer_coverage").select(cells.number("h3_index").alias("neighbour")).distinct()
-    beside = neighbours(hexagon_sides(grid)).join(hotspots, "neighbour").selectExpr("cell", "true AS beside").distinct()
+    hotspots = _numbered(grid.select("h3_index").join(snapshot.where("explorer_coverage"), "h3_index", "left_semi"))
+    beside = adjacent_cells(hotspots).selectExpr("neighbour AS cell", "true AS beside").distinct()
     return (
         _numbered(area_cells)
         .join(beside, "cell", "left")
@@ -162,7 +198,7 @@ def _choose_greedily(shortlist: pa.Table, limit: int) -> pa.Table:
     })
 
 
-def plan_hotspots(geopop: DataFrame, grid: DataFrame, signals: DataFrame, limit: int) -> DataFrame:
+def plan_hotspots(geopop: DataFrame, signals: DataFrame, limit: int) -> DataFrame:
     """Choose up to ``limit`` sites per region in turn, each reaching the most people who are still uncovered.
 
     A site reaches its own cell and its neighbours in the region. Each choice lowers the gain of at most 19 sites, so
@@ -175,7 +211,7 @@ def plan_hotspots(geopop: DataFrame, grid: DataFrame, signals: DataFrame, limit:
         .distinct()
     )
     needy = region_cells.where("need > 0")
-    from_next_door = needy.join(neighbours(hexagon_sides(grid)).withColumnRenamed("neighbour", "site"), "cell")
+    from_next_door = adjacent_cells(needy).selectExpr(*needy.columns, "neighbour AS site")
     sites = (
         needy.withColumn("site", F.col("cell"))
         .unionByName(from_next_door)

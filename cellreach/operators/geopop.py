@@ -14,11 +14,6 @@ from cellreach.scratch import materialize
 GEOPOP_COLUMNS = ("region", "h3_index", "div1_code", "div2_code", "population")
 
 
-def _centroids(grid: DataFrame) -> DataFrame:
-    """The grid with ``lon`` and ``lat``. A grid that has them already, as a loaded one does, is not measured again."""
-    return grid if {"lon", "lat"} <= set(grid.columns) else measure_cells(grid)
-
-
 def outlines(areas: DataFrame, key: str) -> DataFrame:
     """The ``(key, geometry)`` of the areas that have territory."""
     return spread(areas.where("geography IS NOT NULL"), key).select(key, wkt.parse("geography").alias("geometry"))
@@ -28,20 +23,17 @@ def _div2_outlines(admin_areas: DataFrame) -> DataFrame:
     return outlines(admin_areas.where(F.col("layer") == "div2"), "area_id")
 
 
-def assign_cells(grid: DataFrame, admin_areas: DataFrame, *keep: str) -> DataFrame:
-    """One row of ``GEOPOP_COLUMNS`` per cell and second-level area that contains its centroid.
-
-    ``keep`` names further columns of the grid or of :func:`measure_cells` to pass on.
-    """
-    placed = join_within(_centroids(grid), _div2_outlines(admin_areas), ["area_id"])
+def assign_cells(grid: DataFrame, admin_areas: DataFrame) -> DataFrame:
+    """One row of ``GEOPOP_COLUMNS`` per cell and second-level area that contains its centroid."""
+    placed = join_within(measure_cells(grid), _div2_outlines(admin_areas), ["area_id"])
     coded = placed.join(div2_areas(admin_areas).drop("geography"), "area_id")
-    return lookup_parents(coded, admin_areas).select(*GEOPOP_COLUMNS, *keep)
+    return lookup_parents(coded, admin_areas).select(*GEOPOP_COLUMNS)
 
 
 def assign_world_cells(grid: DataFrame, world_areas: DataFrame, key: str = "uid") -> DataFrame:
     """One row per cell and area that contains its centroid, with all of the area's attributes."""
     attributes = world_areas.drop("geography")
-    placed = join_within(_centroids(grid), outlines(world_areas, key), [key]).select("h3_index", "population", key)
+    placed = join_within(measure_cells(grid), outlines(world_areas, key), [key]).select("h3_index", "population", key)
     return placed.join(attributes, key).select("h3_index", *attributes.columns, "population")
 
 
@@ -57,7 +49,7 @@ def audit_assignment(grid: DataFrame, admin_areas: DataFrame) -> DataFrame:
                              transform(filter(geometry, piece -> size(piece) > 1), piece -> array(slice(piece, 1, 1)))))
            AS (shell_no, geometry)""",
     )
-    placed = join_within(_centroids(grid), shapes, ["area_id", "shell_no"], "left")
+    placed = join_within(measure_cells(grid), shapes, ["area_id", "shell_no"], "left")
     region = F.when(F.col("shell_no") == 0, F.col("region"))
     count = F.count(region)
     problem = (
@@ -74,7 +66,7 @@ def audit_assignment(grid: DataFrame, admin_areas: DataFrame) -> DataFrame:
 
 def compare_versions(grid: DataFrame, admin_areas: DataFrame, world_areas: DataFrame) -> DataFrame:
     """Cells and people for each combination of official first-level area and world country; null is neither."""
-    centroids = materialize(_centroids(grid).select("h3_index", "population", "lon", "lat"))
+    centroids = materialize(measure_cells(grid).select("h3_index", "population", "area", "lon", "lat"))
     places = ["region", "div1_code", "gid_0"]
     return (
         centroids.select("h3_index", "population")

@@ -22,6 +22,10 @@ _STEPS_PER_BASE = 7 ** len(_PAIRS)
 # The distance of a face from the centre of the globe, in steps between neighbouring cells.
 _HEIGHT = _STEPS_PER_BASE / BASE_SPACING
 _SIN_60 = float(OMEGA.imag)
+# Steps from a lattice point to its place on its face.
+_PLANE_STEPS = ("_a - _b * 0.5D AS _x", f"_b * {_SIN_60!r}D AS _y", f"{_HEIGHT!r}D AS _height")
+# 620 metres: no corner of a cell is so far from its centre, and no other centre so near.
+_OWN_DEGREES = 0.005576
 
 POLYFILL_TILE_DEGREES = 1 / 32
 
@@ -99,8 +103,8 @@ def _with_id(lattice_points: DataFrame) -> DataFrame:
     return compute_once(lattice_points.selectExpr("*", *steps), _cell=F.expr(" | ".join(parts)))
 
 
-def cell_centers(rows: DataFrame) -> DataFrame:
-    """Add ``lat`` and ``lon``, the centre of cell ``h3_index``. Rows without a valid resolution-8 id are dropped."""
+def _on_face(numbered: DataFrame) -> DataFrame:
+    """Add the centre ``_flat_x``, ``_flat_y`` of cell ``_cell`` in the plane of a ``_face``, if it is valid."""
     tables = grid_tables()
     face, base_a, base_b, turns = (_lookup(column, "_entry") for column in tables.origins.T)
 
@@ -109,11 +113,7 @@ def cell_centers(rows: DataFrame) -> DataFrame:
             f"{_lookup(tables.pair_offsets[:, axis], f'_pair{i}')} * {7 ** (_PAIRS[-1] - i)}" for i in _PAIRS
         )
 
-    def folded_back(part: str) -> str:
-        return " + ".join(f"_over{i} * {getattr(n, part) * (1 - FOLD_COS)!r}D" for i, n in enumerate(EDGE_NORMALS))
-
-    valid = compute_once(rows, _cell=cells.number("h3_index")).where(cells.is_valid(F.col("_cell")))
-    points = valid.selectExpr(
+    return numbered.where(cells.is_valid(F.col("_cell"))).selectExpr(
         "*",
         *(f"int(_cell >> {_pair_shift(i)} & 63) AS _pair{i}" for i in _PAIRS),
         f"int(_cell >> {cells.BASE_CELL_SHIFT} & 127) * 7 + {_leading_digit()} AS _entry",
@@ -126,23 +126,57 @@ def cell_centers(rows: DataFrame) -> DataFrame:
             + cos(_angle) * (_da - _db / 2) - sin(_angle) * _db * {_SIN_60!r}D AS _flat_x""",
         f"""{_STEPS_PER_BASE * _SIN_60!r}D * {base_b}
             + sin(_angle) * (_da - _db / 2) + cos(_angle) * _db * {_SIN_60!r}D AS _flat_y""",
-        # A cell may lie beyond an edge of its base cell's face, where the surface bends down to the next face.
+    )
+
+
+def _folding_steps(x: str, y: str) -> list[str]:
+    """Steps from a point in a face's plane to the surface, which bends down to the next face beyond each edge."""
+
+    def folded_back(part: str) -> str:
+        return " + ".join(f"_over{i} * {getattr(n, part) * (1 - FOLD_COS)!r}D" for i, n in enumerate(EDGE_NORMALS))
+
+    return [
         *(
-            f"greatest(_flat_x * {n.real!r}D + _flat_y * {n.imag!r}D - {_STEPS_PER_BASE}, 0D) AS _over{i}"
+            f"greatest({x} * {n.real!r}D + {y} * {n.imag!r}D - {_STEPS_PER_BASE}, 0D) AS _over{i}"
             for i, n in enumerate(EDGE_NORMALS)
         ),
-        f"_flat_x - ({folded_back('real')}) AS _x",
-        f"_flat_y - ({folded_back('imag')}) AS _y",
+        f"{x} - ({folded_back('real')}) AS _x",
+        f"{y} - ({folded_back('imag')}) AS _y",
         f"{_HEIGHT!r}D - {FOLD_SIN!r}D * (_over0 + _over1 + _over2) AS _height",
-    )
+    ]
+
+
+def cell_centers(rows: DataFrame) -> DataFrame:
+    """Add ``lat`` and ``lon``, the centre of cell ``h3_index``. Rows without a valid resolution-8 id are dropped."""
+    centres = _on_face(compute_once(rows, _cell=cells.number("h3_index")))
+    points = centres.selectExpr("*", *_folding_steps("_flat_x", "_flat_y"))
     return _with_lon_lat(points).select(*rows.columns, "lat", "lon")
 
 
-def index_points(points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
-    """Add ``h3_index``, the cell that holds each point; null without finite coordinates."""
+def adjacent_cells(rows: DataFrame) -> DataFrame:
+    """One row per ``cell``, an id as a number, and each ``neighbour`` of it, with that one's centre ``lon``, ``lat``.
+
+    ``direction`` grows counter-clockwise. Neighbours are a lattice step away, so no shape and no shuffle is needed.
+    """
+    centres = _on_face(compute_once(rows, _cell=F.col("cell")))
+    steps = centres.selectExpr(*rows.columns, "_axes", "_flat_x", "_flat_y", "explode(sequence(0, 5)) AS direction")
+    points = steps.selectExpr(
+        "*",
+        "_flat_x + cos(direction * pi() / 3) AS _next_x",
+        "_flat_y + sin(direction * pi() / 3) AS _next_y",
+        *_folding_steps("_next_x", "_next_y"),
+        # A pentagon lies on a corner of its face. The step straight beyond both edges leads to its missing neighbour.
+        "int(_over0 > 0.1) + int(_over1 > 0.1) + int(_over2 > 0.1) < 2 AS _is_cell",
+    )
+    placed = compute_once(_with_lon_lat(points), _is_cell=F.col("_is_cell")).where("_is_cell")
+    named = _with_id(_nearest_lattice_point(placed.select(*rows.columns, "direction", "lon", "lat"), "lon", "lat"))
+    return named.select(*rows.columns, F.col("_cell").alias("neighbour"), "direction", "lon", "lat")
+
+
+def _nearest_lattice_point(points: DataFrame, lon: str, lat: str) -> DataFrame:
     finite = f"abs({lon}) <= 360 AND abs({lat}) <= 90"
     closeness = [f"_v0 * {x!r}D + _v1 * {y!r}D + _v2 * {z!r}D" for x, y, z in grid_tables().axes[:, 0].tolist()]
-    nearest = points.selectExpr(
+    return points.selectExpr(
         "*",
         f"IF({finite}, {lat}, NULL) AS _lat",
         *_vector_steps(lon, "_lat"),
@@ -152,12 +186,45 @@ def index_points(points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataF
         *_along_steps(),
         *_projection_steps(),
         # Of the three coordinates a, b and a - b, the one that rounds worst follows from the other two.
-        "transform(array(_ra, _rb, _ra - _rb), value -> abs(rint(value) - value)) AS _errors",
+        "array(abs(rint(_ra) - _ra), abs(rint(_rb) - _rb), abs(rint(_ra - _rb) - (_ra - _rb))) AS _errors",
         "array_position(_errors, array_max(_errors)) AS _worst",
         "bigint(IF(_worst = 1, rint(_rb) + rint(_ra - _rb), rint(_ra))) AS _a",
         "bigint(IF(_worst = 2, rint(_ra) - rint(_ra - _rb), rint(_rb))) AS _b",
     )
-    return _with_id(nearest).select(*points.columns, cells.spell("_cell").alias("h3_index"))
+
+
+def index_points(points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """Add ``h3_index``, the cell that holds each point; null without finite coordinates."""
+    named = _with_id(_nearest_lattice_point(points, lon, lat))
+    return named.select(*points.columns, cells.spell("_cell").alias("h3_index"))
+
+
+def with_cell_ids(shapes: DataFrame) -> DataFrame:
+    """Add, within each row, the ``h3_index`` of a cell-sized ``geometry`` whose middle is at ``lon``, ``lat``.
+
+    That is the cell of the middle if its centre is strictly inside, and else null. A shape that could hold the
+    centre of another cell is marked ``oversize``, and gets its id from :func:`with_oversize_ids`.
+    """
+    middles = shapes.selectExpr("*", "lon AS _own_lon", "lat AS _own_lat")
+    nearest = _with_id(_nearest_lattice_point(middles, "lon", "lat"))
+    centred = _with_lon_lat(nearest.selectExpr("*", *_PLANE_STEPS)).withColumns({
+        "lon": F.expr("lon + 360 * rint((_own_lon - lon) / 360)"),
+        "_edges": geometry.edges("geometry"),
+        "_shrink": F.cos(F.radians("lat")),
+    })
+    is_far = f"pow((v[0] - lon) * _shrink, 2) + pow(v[1] - lat, 2) > {_OWN_DEGREES**2!r}D"
+    return centred.withColumns({
+        "h3_index": F.when(geometry.encloses("_edges", "lon", "lat"), cells.spell("_cell")),
+        "oversize": F.expr(f"exists(flatten(flatten(geometry)), v -> {is_far})"),
+        "lon": F.col("_own_lon"),
+        "lat": F.col("_own_lat"),
+    }).select(*shapes.columns, "h3_index", "oversize")
+
+
+def with_oversize_ids(indexed: DataFrame, shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Search the ids of the rows marked ``oversize``, whose ``geometry`` is in ``shapes``. Only they are joined."""
+    found = indexed.where("oversize").drop("h3_index").join(index_hexagons(shapes, keys), list(keys), "left")
+    return indexed.where("oversize IS NOT TRUE").unionByName(found)
 
 
 def _centers_in_boxes(boxes: DataFrame) -> DataFrame:
@@ -191,7 +258,7 @@ def _centers_in_boxes(boxes: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode({span('_ra')}) AS _a")
         .selectExpr(*boxes.columns, "_face", "_axes", "_a", f"explode({span('_rb')}) AS _b")
         .where(f"_a + _b < {bounds[0]} AND _b - 2 * _a < {bounds[1]} AND _a - 2 * _b < {bounds[2]}")
-        .selectExpr("*", "_a - _b * 0.5D AS _x", f"_b * {_SIN_60!r}D AS _y", f"{_HEIGHT!r}D AS _height")
+        .selectExpr("*", *_PLANE_STEPS)
     )
     return _with_lon_lat(lattice_points).where("least(lon - min_lon, max_lon - lon, lat - min_lat, max_lat - lat) >= 0")
 
@@ -199,9 +266,8 @@ def _centers_in_boxes(boxes: DataFrame) -> DataFrame:
 def index_hexagons(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(*keys, h3_index)`` for each small ``geometry``: the least cell whose centre is strictly inside, if any."""
     boxes = compute_once(
-        shapes.where("size(geometry) > 0"),
-        edges=geometry.edges("geometry"),
-        box=F.struct(*geometry.bounds("geometry", "lon", "lat")),
+        shapes.select(*keys, geometry.edges("geometry").alias("edges"), F.explode("geometry").alias("piece")),
+        box=F.struct(*geometry.bounds("array(piece)", "lon", "lat")),
     )
     inside = _centers_in_boxes(boxes.select(*keys, "edges", "box.*")).where(geometry.encloses("edges", "lon", "lat"))
     return _with_id(inside).groupBy(*keys).agg(cells.spell(F.min("_cell")).alias("h3_index"))

@@ -45,7 +45,12 @@ def measure_shapes(shapes: DataFrame) -> DataFrame:
 
 
 def measure_cells(grid: DataFrame) -> DataFrame:
-    """Measure each cell's ``geography``, reading a hexagon's corners straight from the text."""
+    """Measure each cell's ``geography``, reading a hexagon's corners straight from the text.
+
+    A grid that has its measures already, as a stored one does, is returned as it is.
+    """
+    if {"area", "lon", "lat"} <= set(grid.columns):
+        return grid
 
     def corner(i: int, axis: int) -> str:
         pair = f"get(_pairs, {i})" if i else "substring_index(_pairs[0], '(', -1)"

@@ -93,6 +93,20 @@ def div2_report(area_cells: DataFrame, div2_areas: DataFrame) -> DataFrame:
     return select_sql(DIV2_REPORT, area_cells=area_cells, div2_areas=div2_areas)
 
 
+def div2_census(geopop: DataFrame, signals: DataFrame, div2_areas: DataFrame) -> DataFrame:
+    """All cells and people of each second-level area that has any, with the coverage of those surveyed."""
+    surveyed = F.col("surveyed")
+    sums = with_signals(geopop, signals).groupBy("region", "div1_code", "div2_code").agg(
+        F.count("*").alias("cells"),
+        sum_or_zero("population").alias("population"),
+        sum_or_zero("population", surveyed).alias("total"),
+        sum_or_zero("population", surveyed & is_covered()).alias("covered"),
+    )
+    named = sums.join(div2_areas.drop("div1_code"), ["region", "div2_code"], "left")
+    figures = *sums.columns[3:], percent("covered", "total").alias("percent")
+    return named.select(*sums.columns[:3], "div2_name", "div1_name", *figures)
+
+
 def combined_div1_report(report: DataFrame) -> DataFrame:
     """First-level areas of several regions under shared column names, ranked together."""
     return select_sql(COMBINED_DIV1_REPORT, div1_report=report)

@@ -25,6 +25,13 @@ LATEST_PROBES = """
     FROM (SELECT *, rank() OVER (PARTITION BY h3_index ORDER BY update_time DESC) AS recency FROM {mappers_log})
     WHERE recency = 1 AND h3_index IS NOT NULL"""
 
+LATEST_STATUS = """
+    SELECT h3_index, max(IF(mappers_coverage, update_time, NULL)) <=> max(update_time) AS mappers_coverage,
+           max(update_time) AS update_time
+    FROM {rows}
+    WHERE h3_index IS NOT NULL
+    GROUP BY h3_index"""
+
 # Both logs go through one aggregation of plain maxima, which is combined before the shuffle and needs no join.
 CELL_SIGNALS = """
     SELECT h3_index,
@@ -79,11 +86,7 @@ def latest_status(mappers_log: DataFrame) -> DataFrame:
 
     The result is itself a log with the same latest status, so partial results can be merged by applying this again.
     """
-    return (
-        mappers_log.where("h3_index IS NOT NULL")
-        .groupBy("h3_index")
-        .agg(latest_flag().alias("mappers_coverage"), F.max("update_time").alias("update_time"))
-    )
+    return select_sql(LATEST_STATUS, rows=mappers_log)
 
 
 def cell_signals(explorer_log: DataFrame, mappers_log: DataFrame) -> DataFrame:

@@ -30,12 +30,15 @@ def is_expired(now: datetime, expiry_days: Column) -> Column:
     return F.col("last_seen").isNotNull() & ((expiry_days == 0) | too_old)
 
 
+def due_reason(now: datetime, expiry_days: int | None) -> Column:
+    """``add`` for a cell that was never probed, ``refresh`` if its last probe has expired, and otherwise null."""
+    return F.when(F.isnull("last_seen"), "add").when(is_expired(now, F.lit(expiry_days or 0)), "refresh")
+
+
 def due_cells(status: DataFrame, now: datetime, expiry_days: int | None) -> DataFrame:
-    """The cells to probe, with the ``reason``: ``add`` if never probed, ``refresh`` if the last probe has expired."""
-    is_new = F.col("last_seen").isNull()
-    return status.where(is_new | is_expired(now, F.lit(expiry_days or 0))).select(
-        "region", "h3_index", F.when(is_new, "add").otherwise("refresh").alias("reason"), "last_seen"
-    )
+    """The cells to probe, with the ``reason``."""
+    reason = due_reason(now, expiry_days).alias("reason")
+    return status.select("region", "h3_index", reason, "last_seen").where("reason IS NOT NULL")
 
 
 def dry_run(status: DataFrame, now: datetime, expiries: Iterable[int]) -> DataFrame:

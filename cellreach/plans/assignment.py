@@ -8,56 +8,56 @@ from cellreach.jobs import population
 from cellreach.operators import areas, crawls, geopop
 from cellreach.operators.columns import spread
 from cellreach.operators.spatial_join import join_within
-from cellreach.plans.inputs import Inputs
+from cellreach.plans.inputs import Inputs, Location
 from cellreach.sources.county_pages import scan_fixed_width
 from cellreach.sources.warehouse import Warehouse
 
 
-def build_geopop(spark: SparkSession, data_dir: str, regions: Iterable[str] | None = None) -> DataFrame:
+def build_geopop(spark: SparkSession, data_dir: Location, regions: Iterable[str] | None = None) -> DataFrame:
     """Store every populated cell once per second-level area that contains its centroid, with codes and population."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     grid, admin_areas = inputs.read("population_grid"), inputs.read("admin_areas")
     return population.build_geopop(Warehouse.fresh(spark), grid, admin_areas, regions)
 
 
-def build_world_geopop(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_world_geopop(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Store every populated cell of the world with all attributes of the area that contains its centroid."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     return population.build_world_geopop(
         Warehouse.fresh(spark), inputs.read("population_grid"), inputs.read("world_areas")
     )
 
 
-def enrich_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_boundaries(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each second-level area with the code and name of its state, province or country."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     return areas.enrich_boundaries(inputs.read("admin_areas"), inputs.read("countries")).drop("geography")
 
 
-def hotspots_within_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspots_within_areas(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each hotspot of the latest crawl in every area, of any level, that contains its coordinates."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     admin_areas = inputs.read("admin_areas")
     points = crawls.distinct_hotspots(inputs.newest_hotspots(), "lng", "lat").withColumnRenamed("lng", "lon")
     placed = join_within(points, geopop.outlines(admin_areas, "area_id"), ["area_id"])
     return placed.join(admin_areas, "area_id").select("address", "area_id", "region", "layer", "code")
 
 
-def audit_cell_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_cell_assignment(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The populated cells that the boundaries miss or claim more than once, and why."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     return population.audit_assignment(inputs.read("population_grid"), inputs.read("admin_areas"))
 
 
-def compare_boundary_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_boundary_versions(spark: SparkSession, data_dir: Location) -> DataFrame:
     """How the cells and people of each official first-level area divide among the countries of the world boundaries."""
-    tables = map(Inputs(spark, data_dir).read, ("population_grid", "admin_areas", "world_areas"))
+    tables = map(Inputs.at(spark, data_dir).read, ("population_grid", "admin_areas", "world_areas"))
     return geopop.compare_versions(*tables)
 
 
-def translate_county_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def translate_county_codes(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each county's HASC code and census figure from the newest captured page, beside its population on the grid."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     counties = inputs.read("admin_areas").where("region = 'usa' AND layer = 'div2'").selectExpr("code AS fips")
     lines = scan_fixed_width(spread(inputs.read("county_pages"), "page_id"))
     return geopop.translate_county_codes(counties, lines, inputs.geopop(["usa"]))

@@ -4,31 +4,33 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellreach.jobs.running import report
+from cellreach.jobs.running import log_figures
 from cellreach.operators import estimates, prediction
-from cellreach.plans.inputs import AS_OF, Inputs
+from cellreach.plans.inputs import AS_OF, Inputs, Location
 from cellreach.sources.hotspot_pages import hotspot_entries
 from cellreach.sources.warehouse import Warehouse
 
 
-def approx_cells_probed(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cells_probed(spark: SparkSession, data_dir: Location) -> DataFrame:
     """About how many different cells the survey reached each day and over the trailing week."""
-    return estimates.cells_probed(Inputs(spark, data_dir).read("mappers_updates"))
+    return estimates.cells_probed(Inputs.at(spark, data_dir).read("mappers_updates"))
 
 
-def approx_staleness_quantiles(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def approx_staleness_quantiles(spark: SparkSession, data_dir: Location, now: datetime = AS_OF) -> DataFrame:
     """About how old each region's latest probes are, as a guide to choosing an expiry."""
-    return estimates.staleness_quantiles(Inputs(spark, data_dir).probe_status(), now)
+    return estimates.staleness_quantiles(Inputs.at(spark, data_dir).probe_status(), now)
 
 
-def approx_crowded_cells(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
+def approx_crowded_cells(spark: SparkSession, data_dir: Location, min_share: float = 0.002) -> DataFrame:
     """The cells that hold an outsized share of each crawl's hotspots."""
-    return estimates.crowded_cells(hotspot_entries(Inputs(spark, data_dir).pages()), min_share)
+    return estimates.crowded_cells(hotspot_entries(Inputs.at(spark, data_dir).pages()), min_share)
 
 
-def estimate_coverage_from_sample(spark: SparkSession, data_dir: str, size: int = 2000, seed: int = 1) -> DataFrame:
+def estimate_coverage_from_sample(
+    spark: SparkSession, data_dir: Location, size: int = 2000, seed: int = 1
+) -> DataFrame:
     """Each region's covered share of people, estimated from a weighted sample of its cells that is also stored."""
-    frame = Inputs(spark, data_dir).region_cells().where("population > 0").drop("update_time")
+    frame = Inputs.at(spark, data_dir).region_cells().where("population > 0").drop("update_time")
     drawn = estimates.draw_cells(frame, size, seed)
     sample = Warehouse.fresh(spark).replace(
         "coverage_sample", drawn, "Sampled cells and the people that each stands for"
@@ -36,9 +38,9 @@ def estimate_coverage_from_sample(spark: SparkSession, data_dir: str, size: int
     return estimates.coverage_from_sample(sample)
 
 
-def predict_unsurveyed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_unsurveyed_coverage(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The probability of uplinks in each cell not yet probed, and in held-out cells that show how good the model is."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     scores = prediction.score_cells(inputs.read("population_grid"), inputs.signals())
-    report("held-out cells", prediction.holdout_quality(scores))
+    log_figures("held-out cells", prediction.holdout_quality(scores).first().asDict())
     return scores

@@ -1,43 +1,62 @@
 """The shape of coverage on the ground: gaps, patches, distances and sites for new hotspots."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cellreach.jobs import gap_tracking, population, refresh
+from cellreach.jobs.running import side_by_side
 from cellreach.operators import gaps
 from cellreach.operators.signals import latest_snapshot
-from cellreach.plans.inputs import Inputs
+from cellreach.plans.inputs import AS_OF, Inputs, Location
 
 
-def top_uncovered_cells(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_uncovered_cells(spark: SparkSession, data_dir: Location, limit: int = 10) -> DataFrame:
     """The most populous uncovered cells of each second-level area."""
-    return gaps.top_uncovered(Inputs(spark, data_dir).area_cells(), limit)
+    return gaps.top_uncovered(Inputs.at(spark, data_dir).area_cells(), limit)
 
 
-def coverage_gap_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_gap_clusters(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The contiguous inhabited areas without coverage, and how many people live in each."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     return gaps.gap_clusters(inputs.read("population_grid"), inputs.signals())
 
 
-def dissolve_covered_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_coverage_gaps(spark: SparkSession, data_dir: Location, now: datetime = AS_OF) -> DataFrame:
+    """Update stored copies of the grid and the logs, and show which gaps linger, close, open, split or merge."""
+    inputs = Inputs.at(spark, data_dir)
+    work = inputs.with_fresh_warehouse()
+    side_by_side(
+        spark,
+        lambda: population.store_grid(work.warehouse, inputs.read("population_grid")),
+        lambda: refresh.refresh(work.warehouse, inputs, now, ["history"]),
+    )
+    gap_tracking.record_baseline(work.warehouse)
+    population.merge_delivery(work.warehouse, inputs.read("population_features"))
+    refresh.refresh(work.warehouse, work, now, ["geopop", "snapshots", "survey"])
+    return gap_tracking.changes_since_baseline(work.warehouse)
+
+
+def dissolve_covered_cells(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Adjacent covered cells merged into outline polygons, for a coverage map."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     return gaps.dissolve_covered(inputs.read("population_grid"), inputs.signals())
 
 
-def hops_to_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def hops_to_coverage(spark: SparkSession, data_dir: Location) -> DataFrame:
     """How many cells away from coverage each inhabited cell is."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     return gaps.hops_to_coverage(inputs.read("population_grid"), inputs.signals())
 
 
-def neighbour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_coverage(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Coverage of each second-level area under a looser definition, in which a hotspot also covers adjacent cells."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     snapshot = latest_snapshot(inputs.read("explorer_updates"))
     return gaps.neighbour_coverage(inputs.area_cells(), inputs.read("population_grid"), snapshot)
 
 
-def plan_new_hotspots(spark: SparkSession, data_dir: str, sites: int = 100) -> DataFrame:
+def plan_new_hotspots(spark: SparkSession, data_dir: Location, sites: int = 100) -> DataFrame:
     """The sites in each region where new hotspots would reach the most uncovered people, best first."""
-    inputs = Inputs(spark, data_dir)
-    return gaps.plan_hotspots(inputs.geopop(), inputs.read("population_grid"), inputs.signals(), sites)
+    inputs = Inputs.at(spark, data_dir)
+    return gaps.plan_hotspots(inputs.geopop(), inputs.signals(), sites)

@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from cellreach.config import SERVICE_PAUSE_SECONDS
 from cellreach.functions.numbers import percent
 from cellreach.operators import history
-from cellreach.plans.inputs import AS_OF, Inputs
+from cellreach.plans.inputs import AS_OF, Inputs, Location
 
 A_MONTH_BEFORE = datetime(2024, 2, 1, tzinfo=UTC)
 
 
-def _cells_and_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    inputs = Inputs(spark, data_dir)
+def _cells_and_logs(spark: SparkSession, data_dir: Location) -> tuple[DataFrame, DataFrame, DataFrame]:
+    inputs = Inputs.at(spark, data_dir)
     return inputs.geopop(), inputs.read("explorer_updates"), inputs.read("mappers_updates")
 
 
-def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_history(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each region's coverage day by day, as the report would have shown it at the end of that day."""
     cells, *logs = _cells_and_logs(spark, data_dir)
     daily = history.daily_coverage(cells.select("h3_index", "region", "population").distinct(), *logs, ["region"])
@@ -25,7 +25,7 @@ def coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_coverage_growth(
-    spark: SparkSession, data_dir: str, days_back: int = 28, days_ahead: int = 30
+    spark: SparkSession, data_dir: Location, days_back: int = 28, days_ahead: int = 30
 ) -> DataFrame:
     """Each first-level area's recent trend in coverage, and the percentage that it leads to."""
     keys = ["region", "div1_code"]
@@ -35,23 +35,23 @@ def forecast_coverage_growth(
 
 
 def coverage_change_by_div2(
-    spark: SparkSession, data_dir: str, first: datetime = A_MONTH_BEFORE, second: datetime = AS_OF
+    spark: SparkSession, data_dir: Location, first: datetime = A_MONTH_BEFORE, second: datetime = AS_OF
 ) -> DataFrame:
     """The people of each second-level area who gained or lost coverage between two dates."""
     return history.coverage_change(*_cells_and_logs(spark, data_dir), first, second)
 
 
-def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_churn(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The cells and people gained and lost from each hotspot snapshot to the next."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     return history.snapshot_churn(inputs.read("explorer_updates"), inputs.read("population_grid"))
 
 
-def mappers_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def mappers_status_periods(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The probe log condensed into each cell's periods of unchanged status."""
-    return history.status_periods(Inputs(spark, data_dir).read("mappers_updates"))
+    return history.status_periods(Inputs.at(spark, data_dir).read("mappers_updates"))
 
 
-def survey_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_runs(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The runs of the survey, recovered from the pauses in its log, with their throughput."""
-    return history.survey_runs(Inputs(spark, data_dir).read("mappers_updates"), SERVICE_PAUSE_SECONDS)
+    return history.survey_runs(Inputs.at(spark, data_dir).read("mappers_updates"), SERVICE_PAUSE_SECONDS)

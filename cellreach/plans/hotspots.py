@@ -4,51 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellreach.jobs import snapshots
 from cellreach.operators import crawls, grid
-from cellreach.plans.inputs import Inputs
+from cellreach.plans.inputs import Inputs, Location
 from cellreach.sources.hotspot_pages import hotspot_entries
 from cellreach.sources.logs import EXPLORER, Log
 from cellreach.sources.warehouse import Warehouse
 
 
-def scan_hotspot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_hotspot_pages(spark: SparkSession, data_dir: Location) -> DataFrame:
     """One typed row per hotspot entry of the landed pages. Unreadable pages are quarantined."""
-    parsed = snapshots.read_pages(Inputs(spark, data_dir).read("hotspot_pages"))
+    parsed = snapshots.read_pages(Inputs.at(spark, data_dir).read("hotspot_pages"))
     snapshots.quarantine_pages(Warehouse.fresh(spark), parsed)
     return hotspot_entries(parsed)
 
 
-def hotspot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_counts(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The pages, hotspots and covered cells of each crawl."""
-    return crawls.crawl_counts(Inputs(spark, data_dir).pages())
+    return crawls.crawl_counts(Inputs.at(spark, data_dir).pages())
 
 
-def hotspot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_cells(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The snapshot that each crawl would give, complete or not: its distinct cells, stamped with its time."""
-    return crawls.hotspot_cells(Inputs(spark, data_dir).pages())
+    return crawls.hotspot_cells(Inputs.at(spark, data_dir).pages())
 
 
-def load_explorer_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_explorer_snapshots(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Append each complete crawl's cells to a stored copy of the explorer log, and return the appended rows."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
+    inputs, warehouse = Inputs.at(spark, data_dir), Warehouse.fresh(spark)
     Log(warehouse, EXPLORER).seed(inputs.read("explorer_updates"))
     return snapshots.load_snapshots(warehouse, inputs.read("hotspot_pages"))
 
 
-def crawl_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_page_chains(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each readable page's place in its chain of cursors, and where chains break."""
-    return crawls.page_chains(Inputs(spark, data_dir).pages())
+    return crawls.page_chains(Inputs.at(spark, data_dir).pages())
 
 
-def superfluous_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def superfluous_hotspots(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Per second-level area, the hotspots of the latest crawl that add nothing because their cell already has one."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     hotspots = crawls.distinct_hotspots(inputs.newest_hotspots(), "location_hex")
     return crawls.superfluous_hotspots(hotspots, inputs.geopop())
 
 
-def index_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_hotspots(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each hotspot of the latest crawl with the cell that its coordinates lie in, and whether it is listed there."""
-    hotspots = crawls.distinct_hotspots(Inputs(spark, data_dir).newest_hotspots(), "lng", "lat", "location_hex")
+    hotspots = crawls.distinct_hotspots(Inputs.at(spark, data_dir).newest_hotspots(), "lng", "lat", "location_hex")
     return grid.index_points(hotspots, "lng", "lat").selectExpr(
         "address", "location_hex", "h3_index", "h3_index = nullif(location_hex, '') AS agrees"
     )

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from cellreach.config import SOURCES
 from cellreach.functions import geometry, text, wkt
 from cellreach.functions.numbers import round_to_long
-from cellreach.jobs import assembly, ingest, population
+from cellreach.jobs import assembly, downloads, ingest, population
 from cellreach.operators.columns import union_all
-from cellreach.plans.inputs import Inputs
+from cellreach.plans.inputs import Inputs, Location
 from cellreach.scratch import materialize
-from cellreach.sources.feature_files import scan_features
+from cellreach.sources.feature_files import attributes_as_json, scan_features
 from cellreach.sources.warehouse import Warehouse
 
 
-def _load(spark: SparkSession, data_dir: str, sources: Sequence[str] | None, columns: str, **options) -> DataFrame:
+def _load(spark: SparkSession, data_dir: Location, sources: Sequence[str] | None, columns: str, **options) -> DataFrame:
     """Load sources into a fresh warehouse, and read the given columns back from all of their tables."""
-    files = Inputs(spark, data_dir).read("source_files")
+    files = Inputs.at(spark, data_dir).read("source_files")
     load = ingest.load_files(Warehouse.fresh(spark), files, sources, **options)
     wanted = [*ingest.FEATURE_KEY, *columns.split()]
     nothing = files.limit(0).selectExpr("file_name", "0L AS feature_no", "source", "0L AS stored_vertices")
@@ -29,44 +29,44 @@ def _load(spark: SparkSession, data_dir: str, sources: Sequence[str] | None, col
     return union_all(tables or [nothing]).select(*wanted)
 
 
-def ingest_population_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_population_grid(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Load the population GeoPackages: hexagons in degrees, rounded head counts and recovered cell ids."""
     return _load(spark, data_dir, ["population"], "h3_index population geography lon lat")
 
 
-def ingest_europe_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_europe_boundaries(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Load the European statistical areas from GeoJSON, with integer classes and repaired shapes."""
     columns = "nuts_id levl_code cntr_code name_latn mount_type urbn_type coast_type geography area"
     return _load(spark, data_dir, ["nuts"], columns)
 
 
-def ingest_canada_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_canada_boundaries(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Load provinces and census divisions from shapefiles with Latin-1 text and conic coordinates."""
     columns = "source pruid prename preabbr cduid cdname geography area lon lat"
     return _load(spark, data_dir, ["can_province", "can_census"], columns)
 
 
-def ingest_australia_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_australia_boundaries(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Load states and local government areas from shapefiles, leaving out those without territory."""
     columns = "source ste_code21 ste_name21 lga_code21 lga_name21 geography area"
     return _load(spark, data_dir, ["aus_state", "aus_lga"], columns)
 
 
-def ingest_world_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_world_boundaries(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Load the worldwide administrative areas from GeoPackages."""
     return _load(spark, data_dir, ["world"], "gid_0 name_0 gid_1 name_1 geography area")
 
 
-def ingest_row_range(spark: SparkSession, data_dir: str, start: int = 1, rows: int = 3) -> DataFrame:
+def ingest_row_range(spark: SparkSession, data_dir: Location, start: int = 1, rows: int = 3) -> DataFrame:
     """Trial-load a range of every file's features into the test namespace, with the vertices each had as stored."""
     loaded = _load(spark, data_dir, None, "source stored_vertices", start=start, rows=rows, test=True)
     return loaded.withColumnRenamed("stored_vertices", "vertex_count")
 
 
-def scan_source_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_source_features(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Describe every feature as it is stored: coordinate system, field names, size and bounds."""
     described = materialize(
-        scan_features(Inputs(spark, data_dir).read("source_files")).select(
+        scan_features(Inputs.at(spark, data_dir).read("source_files")).select(
             *ingest.FEATURE_KEY,
             "crs",
             F.concat_ws(",", F.sort_array(F.array_distinct(F.map_keys("attributes")))).alias("field_names"),
@@ -81,59 +81,64 @@ def scan_source_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.where("error IS NULL").drop("source", "error")
 
 
-def _scan_format(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
+def _scan_format(spark: SparkSession, data_dir: Location, file_format: str) -> DataFrame:
     sources = [source for source in SOURCES.values() if source.file_format == file_format]
-    features = scan_features(Inputs(spark, data_dir).read("source_files"), sources).where("error IS NULL")
-    return features.select(
-        *ingest.FEATURE_KEY,
-        "source",
-        "crs",
-        F.to_json("attributes").alias("attributes"),
-        wkt.render("geometry").alias("wkt"),
-    )
+    spelled = {"attributes": attributes_as_json(), "wkt": wkt.render("geometry")}
+    scanned = scan_features(Inputs.at(spark, data_dir).read("source_files"), sources).withColumns(spelled)
+    features = materialize(scanned.select(*ingest.FEATURE_KEY, "source", "crs", *spelled, "error"))
+    ingest.list_unreadable(Warehouse.fresh(spark), features)
+    return features.where("error IS NULL").drop("error")
 
 
-def scan_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw features of the GeoJSON sources: attributes as JSON and the unrepaired shape as WKT."""
+def scan_geojson(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """The raw features of the GeoJSON sources: attributes as typed JSON and the unrepaired shape as WKT."""
     return _scan_format(spark, data_dir, "geojson")
 
 
-def scan_geopackage(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_geopackage(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The raw features of the GeoPackage sources, in each file's own coordinate system."""
     return _scan_format(spark, data_dir, "geopackage")
 
 
-def scan_shapefile(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_shapefile(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The raw features of the shapefile sources, with text decoded as each source is configured."""
     return _scan_format(spark, data_dir, "shapefile")
 
 
-def ingest_county_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_county_table(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Load the fixed-width county tables of the captured web pages as typed rows."""
-    return ingest.load_counties(Warehouse.fresh(spark), Inputs(spark, data_dir).read("county_pages")).drop("fetched_at")
+    pages = Inputs.at(spark, data_dir).read("county_pages")
+    return ingest.load_counties(Warehouse.fresh(spark), pages).drop("fetched_at")
 
 
-def load_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_country_codes(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Load the country lookup, with the codes UK and EL added."""
-    return ingest.load_countries(Warehouse.fresh(spark), Inputs(spark, data_dir).read("countries"))
+    return ingest.load_countries(Warehouse.fresh(spark), Inputs.at(spark, data_dir).read("countries"))
 
 
-def load_public_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_public_sources(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Run every load, and account for what each source read, dropped and stored."""
-    return ingest.load_public_sources(Warehouse.fresh(spark), Inputs(spark, data_dir))
+    return ingest.load_public_sources(Warehouse.fresh(spark), Inputs.at(spark, data_dir))
 
 
-def assemble_admin_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_admin_areas(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Load the boundary files of all regions, and store them as the one table of areas that cells are assigned to."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
+    inputs, warehouse = Inputs.at(spark, data_dir), Warehouse.fresh(spark)
     ingest.load_files(warehouse, inputs.read("source_files"), assembly.BOUNDARY_COLUMNS)
     return assembly.assemble_admin_areas(warehouse, inputs.read("admin_areas"))
 
 
-def recast_staged_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_population_grid(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Reduce all population files and releases to the grid: each cell's last figure and where that came from."""
+    warehouse = Warehouse.fresh(spark)
+    downloads.load_population(warehouse, Inputs.at(spark, data_dir))
+    return assembly.assemble_grid(warehouse).drop("area")
+
+
+def recast_staged_features(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The staged features that have a shape, with names decoded and class codes rounded to integers."""
     return (
-        Inputs(spark, data_dir)
+        Inputs.at(spark, data_dir)
         .read("boundary_features")
         .where("wkt IS NOT NULL")
         .select(
@@ -146,8 +151,8 @@ def recast_staged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_population_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_population_delivery(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Upsert the staged population deliveries into a stored copy of the grid, and show what became of each cell."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
+    inputs, warehouse = Inputs.at(spark, data_dir), Warehouse.fresh(spark)
     population.store_grid(warehouse, inputs.read("population_grid"))
     return population.merge_delivery(warehouse, inputs.read("population_features"))

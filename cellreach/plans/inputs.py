@@ -1,14 +1,18 @@
 """The input tables of a folder, and the frames that most queries start from."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from cellreach.jobs.population import GEOPOP, WORLD_GEOPOP
 from cellreach.operators import areas, geopop, signals, worklist
 from cellreach.operators.columns import spread
 from cellreach.sources import hotspot_pages, probe_responses
+from cellreach.sources.logs import EXPLORER, MAPPERS, Log
 from cellreach.sources.tables import Tables
+from cellreach.sources.warehouse import Warehouse
 
 # The moment at which the queries judge the age of a probe, unless they are given another.
 AS_OF = datetime(2024, 3, 1, tzinfo=UTC)
@@ -17,6 +21,15 @@ AS_OF = datetime(2024, 3, 1, tzinfo=UTC)
 class Inputs(Tables):
     """Input tables with their common derivations. All are lazy; nothing is cached between queries."""
 
+    @staticmethod
+    def at(spark: SparkSession, location: "Location") -> "Inputs":
+        """The tables in a folder, or the given ones as they are."""
+        return location if isinstance(location, Inputs) else Inputs(spark, location)
+
+    def with_fresh_warehouse(self) -> "Workspace":
+        """The same folder with an empty warehouse of its own, listed in the catalog."""
+        return Workspace(self.spark, self.folder, Warehouse.fresh(self.spark, listed=True))
+
     def geopop(self, regions: Iterable[str] | None = None) -> DataFrame:
         """The populated cells, once per second-level area that contains them."""
         return geopop.assign_cells(self.read("population_grid"), areas.in_regions(self.read("admin_areas"), regions))
@@ -57,3 +70,35 @@ class Inputs(Tables):
     def spread_stream(self, name: str, *key: str) -> DataFrame:
         """A table of JSON bodies as a stream, dealt out by ``key`` if it has too few row groups for the cores."""
         return spread(self.stream(name), *key, sized_like=self.read(name))
+
+
+@dataclass(frozen=True)
+class Workspace(Inputs):
+    """The input tables, each superseded by what the jobs have stored in ``warehouse``: tables, logs and assignments."""
+
+    warehouse: Warehouse
+
+    def read(self, name: str) -> DataFrame:
+        """The stored table or log of this name, or else the input table."""
+        layout = next((layout for layout in (EXPLORER, MAPPERS) if layout.name == name), None)
+        if layout and self.warehouse.partitions(self.warehouse.folder(name)):
+            return Log(self.warehouse, layout).read().select(*layout.schema.names)
+        return self.warehouse.read(name) if self.warehouse.exists(name) else super().read(name)
+
+    def geopop(self, regions: Iterable[str] | None = None) -> DataFrame:
+        """The stored assignment of cells to second-level areas; it is computed only if there is none."""
+        if self.warehouse.exists(GEOPOP):
+            return areas.in_regions(self.warehouse.read(GEOPOP), regions)
+        return super().geopop(regions)
+
+    def world_geopop(self) -> DataFrame:
+        """The stored worldwide assignment; it is computed only if there is none."""
+        return self.warehouse.read(WORLD_GEOPOP) if self.warehouse.exists(WORLD_GEOPOP) else super().world_geopop()
+
+    def delivered(self) -> Inputs:
+        """The input tables alone."""
+        return Inputs(self.spark, self.folder)
+
+
+# What a query reads: a folder of input tables, or a workspace.
+Location = str | Inputs

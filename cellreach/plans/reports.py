@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from cellreach.config import CONTIGUOUS_STATES, REGIONS
 from cellreach.functions.projections import METRES_PER_DEGREE
-from cellreach.jobs import refresh, views
+from cellreach.jobs import downloads, refresh, views
 from cellreach.jobs.population import GEOPOP
-from cellreach.operators import areas, geopop, maps, reports, signals
+from cellreach.operators import areas, maps, reports, signals
 from cellreach.operators.columns import union_all
-from cellreach.plans.inputs import AS_OF, Inputs
+from cellreach.operators.measures import measure_cells
+from cellreach.plans.inputs import AS_OF, Inputs, Location
 from cellreach.sources.warehouse import Warehouse
 
 MAP_RESOLUTIONS = range(3, 8)
@@ -20,28 +21,39 @@ STRICT_MIN_RSSI = -110
 STRICT_MAX_AGE_DAYS = 30
 
 
-def region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_stats(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Surveyed cells, freshness and covered people of each region and in total, smallest population first."""
-    return reports.region_stats(Inputs(spark, data_dir).region_cells())
+    return reports.region_stats(Inputs.at(spark, data_dir).region_cells())
 
 
-def coverage_by_div1(spark: SparkSession, data_dir: str, regions: Iterable[str] | None = None) -> DataFrame:
+def coverage_by_div1(spark: SparkSession, data_dir: Location, regions: Iterable[str] | None = None) -> DataFrame:
     """The percentage of surveyed people covered in each state, province or European country."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     names = areas.div1_areas(inputs.read("admin_areas"), inputs.read("countries"))
     return reports.div1_report(inputs.area_cells(regions), names)
 
 
-def coverage_by_div2(spark: SparkSession, data_dir: str, regions: Iterable[str] | None = None) -> DataFrame:
+def coverage_by_div1_geo(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Publish the views with first-level shapes switched on everywhere, and return that report with its shapes."""
+    inputs, regions = Inputs.at(spark, data_dir), [region.with_div1_shapes() for region in REGIONS.values()]
+    work = inputs.with_fresh_warehouse()
+    refresh.refresh(work.warehouse, inputs, AS_OF, ["history", "geopop"])
+    views.publish_views(work.warehouse, inputs.read("admin_areas"), inputs.read("countries"), regions)
+    mapped = work.warehouse.read("div1_areas")
+    report = reports.div1_report(work.area_cells(), mapped)
+    return report.join(mapped.drop("div1_name"), ["region", "div1_code"])
+
+
+def coverage_by_div2(spark: SparkSession, data_dir: Location, regions: Iterable[str] | None = None) -> DataFrame:
     """The percentage of surveyed people covered in each county or other second-level area."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     names = areas.enrich_boundaries(inputs.read("admin_areas"), inputs.read("countries"))
     return reports.div2_report(inputs.area_cells(regions), names)
 
 
-def coverage_by_div2_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_by_div2_geo(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The second-level report with shapes for choropleth maps. Cells are assigned before any shape is thinned."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     mapped = [region for region in REGIONS.values() if region.div2.with_geometry]
     named = areas.enrich_boundaries(inputs.read("admin_areas"), inputs.read("countries"))
     shapes = maps.map_areas(named, "div2", mapped).select("region", "div2_code", "geography", "vertex_count")
@@ -49,34 +61,35 @@ def coverage_by_div2_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.join(shapes, ["region", "div2_code"], "left").select(*report.columns, "geography", "vertex_count")
 
 
-def coverage_usa_canada(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_usa_canada(spark: SparkSession, data_dir: Location) -> DataFrame:
     """States and provinces in one ranking."""
     return reports.combined_div1_report(coverage_by_div1(spark, data_dir, views.COMBINED_REGIONS))
 
 
-def coverage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_by_country(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The European countries and the regions that are one country, in one ranking."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     names = areas.div1_areas(inputs.read("admin_areas"), inputs.read("countries"))
     return reports.country_report(inputs.area_cells(), names)
 
 
-def contiguous_states_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def contiguous_states_coverage(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The state report restricted to the contiguous states, with their total."""
     states = reports.selected_areas_with_total(coverage_by_div1(spark, data_dir, ["usa"]), CONTIGUOUS_STATES)
     return states.withColumnRenamed("div1_code", "state")
 
 
-def world_coverage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def world_coverage_by_country(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The percentage of all people covered in every country, surveyed or not."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     return reports.world_report(inputs.world_geopop(), inputs.read("world_areas"), inputs.signals())
 
 
-def coverage_by_land_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_by_land_area(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Coverage of each first-level area weighted by inhabited land, in square kilometres, instead of by people."""
-    inputs = Inputs(spark, data_dir)
-    placed = geopop.assign_cells(inputs.read("population_grid"), inputs.read("admin_areas"), "area", "lat")
+    inputs = Inputs.at(spark, data_dir)
+    measures = measure_cells(inputs.read("population_grid")).select("h3_index", "area", "lat")
+    placed = inputs.geopop().join(measures, "h3_index")
     cells = signals.area_cells(placed.drop("div2_code", "population"), inputs.signals()).distinct()
     square_km = F.col("area") * (METRES_PER_DEGREE / 1000) ** 2 * F.cos(F.radians("lat"))
     return reports.weighted_coverage(cells, ["region", "div1_code"], square_km).selectExpr(
@@ -88,29 +101,29 @@ def coverage_by_land_area(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def coverage_by_parent_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_by_parent_cell(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Worldwide coverage summed into coarser hexagons, for maps that zoom."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     return reports.parent_cell_report(inputs.read("population_grid"), inputs.signals(), MAP_RESOLUTIONS)
 
 
-def signal_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_agreement(spark: SparkSession, data_dir: Location) -> DataFrame:
     """How far the two signals agree in each region, and how many people are not surveyed."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     return reports.signal_agreement(inputs.geopop(), inputs.signals())
 
 
-def strict_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_coverage(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each region's covered people by the landed data, with and without offline hotspots and weak or old uplinks."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     return reports.strict_report(
         inputs.geopop(), inputs.newest_hotspots(), inputs.responses(), STRICT_MIN_RSSI, STRICT_MAX_AGE_DAYS
     )
 
 
-def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_views(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Store the logs and the regions' cells, publish every view over them, and count the rows read through each."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark, listed=True)
+    inputs, warehouse = Inputs.at(spark, data_dir), Warehouse.fresh(spark, listed=True)
     refresh.refresh(warehouse, inputs, AS_OF, ["history", "geopop"])
     names = views.publish_views(warehouse, inputs.read("admin_areas"), inputs.read("countries"))
     return union_all(
@@ -119,10 +132,18 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_coverage(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def refresh_coverage(spark: SparkSession, data_dir: Location, now: datetime = AS_OF) -> DataFrame:
     """Run the whole update on stored copies of the logs, and show each region's new figures and old percentage."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark, listed=True)
+    inputs, warehouse = Inputs.at(spark, data_dir), Warehouse.fresh(spark, listed=True)
     refresh.refresh(warehouse, inputs, now)
     before = reports.region_stats(signals.region_cells(warehouse.read(GEOPOP), inputs.signals()))
     after = spark.table(warehouse.qualified("region_stats"))
     return after.join(before.selectExpr("region", "percent AS percent_before"), "region", "left")
+
+
+def coverage_from_downloads(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Build and publish everything from the downloaded files, and account for each second-level area's people."""
+    inputs = Inputs.at(spark, data_dir)
+    work = inputs.with_fresh_warehouse()
+    downloads.build_everything(work.warehouse, inputs)
+    return reports.div2_census(work.geopop(), work.signals(), work.warehouse.read("div2_areas"))

@@ -18,7 +18,7 @@ def _ranked(rows: str, within: str = "") -> str:
     return f"SELECT *, (rank() OVER ({within} ORDER BY percent DESC NULLS LAST))::INTEGER AS place FROM ({rows})"
 
 
-def _region_stats(signals: str) -> str:
+def region_stats_of(signals: str) -> str:
     return f"""
         SELECT *, {percent("pop_cover", "pop_total")} AS percent
         FROM (SELECT label AS region, count(*) AS h3_indices, min(update_time) AS earliest_update_time,
@@ -28,7 +28,7 @@ def _region_stats(signals: str) -> str:
               GROUP BY label)"""
 
 
-REGION_STATS = f"{SHARED} {_region_stats('signals')}"
+REGION_STATS = f"{SHARED} {region_stats_of('signals')}"
 
 COVERAGE_BY_DIV1 = SHARED + _ranked(
     f"""SELECT region, div1_code, div1_name, covered, total, {_PERCENT}
@@ -41,6 +41,13 @@ COVERAGE_BY_DIV1 = SHARED + _ranked(
     "PARTITION BY region",
 )
 
+COVERAGE_BY_DIV1_GEO = f"""
+    SELECT report.*, geography, len(string_split(geography, ',')) AS vertex_count
+    FROM ({COVERAGE_BY_DIV1}) AS report
+    JOIN admin_areas AS area
+      ON area.layer = 'div1' AND area.region = report.region AND IF(area.region = 'usa', abbr, code) = div1_code
+    QUALIFY row_number() OVER (PARTITION BY area.region, div1_code ORDER BY name, area_id) = 1"""
+
 COVERAGE_BY_DIV2 = SHARED + _ranked(
     f"""SELECT region, sums.div1_code, div2_code, div2_name, div1_name, covered, total, {_PERCENT}
         FROM (SELECT region, div2_code, min(div1_code) AS div1_code, {_SUMS} FROM area_cells GROUP BY ALL) AS sums
@@ -121,7 +128,7 @@ PUBLISH_VIEWS = f"""{SHARED},
     UNION ALL SELECT 'most_recent_mappers', count(*) FROM newest_probes
     UNION ALL SELECT 'most_recent', count(*) FROM region_cells JOIN signals USING (h3_index)
     UNION ALL SELECT 'covered_hexes', count(*) FROM covered_cells
-    UNION ALL SELECT 'region_stats', count(*) FROM ({_region_stats("signals")})
+    UNION ALL SELECT 'region_stats', count(*) FROM ({region_stats_of("signals")})
     UNION ALL SELECT 'geopop_coverage_' || region, count(h3_index)
               FROM regions LEFT JOIN area_cells USING (region) GROUP BY 1
     UNION ALL SELECT 'div1_' || region || '_by_' || div1_view, count(div1_code)
@@ -134,5 +141,5 @@ PUBLISH_VIEWS = f"""{SHARED},
 REFRESH_COVERAGE = f"""{SHARED},
     explorer_after AS (FROM explorer_updates UNION ALL FROM ({LOAD_EXPLORER_SNAPSHOTS})),
     mappers_after AS (FROM mappers_updates UNION ALL SELECT * EXCLUDE (reason) FROM ({RUN_MAPPERS_SURVEY}))
-    FROM ({_region_stats(merged_signals("explorer_after", "mappers_after"))})
-    LEFT JOIN (SELECT region, percent AS percent_before FROM ({_region_stats("signals")})) USING (region)"""
+    FROM ({region_stats_of(merged_signals("explorer_after", "mappers_after"))})
+    LEFT JOIN (SELECT region, percent AS percent_before FROM ({region_stats_of("signals")})) USING (region)"""

@@ -8,22 +8,22 @@ from cellreach.functions import geometry, projections, wkt
 from cellreach.jobs import validation
 from cellreach.operators import deliveries, grid, measures, shapes
 from cellreach.operators.columns import spread
-from cellreach.plans.inputs import Inputs
+from cellreach.plans.inputs import Inputs, Location
 from cellreach.sources.warehouse import Warehouse
 
 # The positions of the pieces that a mainland mask leaves out.
 OUTLYING_PIECES = range(1, 10)
 
 
-def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).read("boundary_features")
+def _staged(spark: SparkSession, data_dir: Location) -> DataFrame:
+    return Inputs.at(spark, data_dir).read("boundary_features")
 
 
-def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
+def _complete(spark: SparkSession, data_dir: Location) -> DataFrame:
     return shapes.complete_features(_staged(spark, data_dir), "feature_id")
 
 
-def geometry_from_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
+def geometry_from_wkt(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Parse each staged shape as written, telling missing, empty and malformed ones apart."""
     return shapes.parse_features(_staged(spark, data_dir), "feature_id").select(
         "feature_id",
@@ -35,14 +35,14 @@ def geometry_from_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def geometry_to_wkt(spark: SparkSession, data_dir: str, decimals: int = 6) -> DataFrame:
+def geometry_to_wkt(spark: SparkSession, data_dir: Location, decimals: int = 6) -> DataFrame:
     """Spell each complete shape uniformly, with a fixed number of decimals."""
     return _complete(spark, data_dir).select("feature_id", wkt.render("geometry", decimals).alias("wkt"))
 
 
-def reproject_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def reproject_boundaries(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Convert each complete shape to longitude and latitude. Shapes in an unknown system are reported and left out."""
-    validation.report_unknown_systems(_staged(spark, data_dir))
+    validation.report_unknown_systems(Warehouse.fresh(spark), _staged(spark, data_dir))
     return (
         shapes.reproject(_complete(spark, data_dir))
         .where(projections.is_supported("crs"))
@@ -50,10 +50,10 @@ def reproject_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repair_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make each complete shape valid in its own coordinates. Text that cannot be parsed is quarantined."""
-    complete = validation.parse_or_quarantine(Warehouse.fresh(spark), _staged(spark, data_dir), "feature_id")
-    return shapes.make_valid(complete).select(
+def repair_geometry(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Make each complete shape valid in its own coordinates. What cannot be parsed or repaired is quarantined."""
+    repaired = validation.repair_or_quarantine(Warehouse.fresh(spark), _staged(spark, data_dir), "feature_id")
+    return repaired.select(
         "feature_id",
         wkt.render("geometry").alias("wkt"),
         "area",
@@ -63,26 +63,26 @@ def repair_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simplify_boundaries(
-    spark: SparkSession, data_dir: str, tolerance_metres: float = MAP_TOLERANCE_METRES
+    spark: SparkSession, data_dir: Location, tolerance_metres: float = MAP_TOLERANCE_METRES
 ) -> DataFrame:
     """Thin each complete shape for maps, staying within the tolerance of the original line."""
     thinned = shapes.simplify(_complete(spark, data_dir), tolerance_metres / projections.metres_per_unit("crs"))
     return thinned.select("feature_id", wkt.render("geometry").alias("wkt"), "vertices_before", "vertices_after")
 
 
-def fit_vertex_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_vertex_budget(spark: SparkSession, data_dir: Location) -> DataFrame:
     """For each delivery, the least tolerance in tenths of a metre that halves its vertices."""
     return shapes.fit_vertex_budget(_complete(spark, data_dir), "source", share=0.5)
 
 
-def explode_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+def explode_parts(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Split each complete shape into single polygons, and mark those that a mask without outlying pieces keeps."""
     return shapes.explode_pieces(_complete(spark, data_dir), "feature_id", OUTLYING_PIECES)
 
 
-def centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def centroids(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The planar centroid and area of every grid cell and of every administrative area that has territory."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     cells = measures.measure_cells(inputs.read("population_grid"))
     areas = spread(inputs.read("admin_areas").where("geography IS NOT NULL"), "area_id")
     measured = measures.measure_shapes(areas.withColumn("geometry", wkt.parse("geography")))
@@ -91,19 +91,19 @@ def centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_cells(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Recover the cell id of every staged population hexagon from its geometry alone."""
-    delivery = Inputs(spark, data_dir).read("population_features").where("wkt IS NOT NULL")
+    delivery = Inputs.at(spark, data_dir).read("population_features").where("wkt IS NOT NULL")
     return deliveries.index_delivery(delivery).select("fid", "h3_index", "population")
 
 
-def cell_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_centers(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The latitude and longitude of every valid cell in either coverage log."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     ids = inputs.read("explorer_updates").select("h3_index").union(inputs.read("mappers_updates").select("h3_index"))
     return grid.cell_centers(ids.distinct())
 
 
-def polyfill_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def polyfill_boundaries(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The cells, inhabited or not, whose centre lies in each staged district."""
     return grid.polyfill(shapes.reproject(_complete(spark, data_dir)), ["feature_id"])

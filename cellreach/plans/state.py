@@ -9,41 +9,41 @@ from pyspark.sql import functions as F
 from cellreach.jobs import cell_state, validation
 from cellreach.jobs.running import side_by_side
 from cellreach.operators import signals
-from cellreach.plans.inputs import Inputs
+from cellreach.plans.inputs import Inputs, Location
 from cellreach.sources.logs import EXPLORER, MAPPERS, Log, LogLayout
 from cellreach.sources.warehouse import Warehouse
 
 DAILY_MERGES_FROM = date(2024, 2, 23)
 
 
-def most_recent_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_recent_explorer(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The rows of the newest hotspot snapshot."""
-    return signals.latest_snapshot(Inputs(spark, data_dir).read("explorer_updates"))
+    return signals.latest_snapshot(Inputs.at(spark, data_dir).read("explorer_updates"))
 
 
-def most_recent_mappers(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_recent_mappers(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each cell's latest probe, with all rows tied at that time."""
-    return signals.latest_probes(Inputs(spark, data_dir).read("mappers_updates"))
+    return signals.latest_probes(Inputs.at(spark, data_dir).read("mappers_updates"))
 
 
-def merge_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_signals(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Both signals of every surveyed cell worldwide, with the time of the older one."""
-    return Inputs(spark, data_dir).signals().where("surveyed").drop("surveyed")
+    return Inputs.at(spark, data_dir).signals().where("surveyed").drop("surveyed")
 
 
-def most_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_recent(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Both signals of every surveyed cell, once for each region that it lies in."""
-    return Inputs(spark, data_dir).region_cells().drop("population")
+    return Inputs.at(spark, data_dir).region_cells().drop("population")
 
 
-def covered_hexes(spark: SparkSession, data_dir: str) -> DataFrame:
+def covered_hexes(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Every cell worldwide that either signal currently covers."""
-    return signals.covered_cells(Inputs(spark, data_dir).signals())
+    return signals.covered_cells(Inputs.at(spark, data_dir).signals())
 
 
-def covered_with_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def covered_with_freshness(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each signal's covered cells, with the time of that signal's oldest current observation."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.at(spark, data_dir)
     explorer, mappers = (
         signals.covered_with_freshness(current, f"{name}_coverage").select(F.lit(name).alias("signal_name"), "*")
         for name, current in (
@@ -54,14 +54,14 @@ def covered_with_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return explorer.unionByName(mappers)
 
 
-def geopop_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def geopop_coverage(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each region's surveyed cells with their areas, population and flags."""
-    return Inputs(spark, data_dir).area_cells()
+    return Inputs.at(spark, data_dir).area_cells()
 
 
-def write_partitioned_logs(spark: SparkSession, data_dir: str, cluster: bool = False) -> DataFrame:
+def write_partitioned_logs(spark: SparkSession, data_dir: Location, cluster: bool = False) -> DataFrame:
     """Store the explorer log by hour and the mappers log by day, and account for every partition."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
+    inputs, warehouse = Inputs.at(spark, data_dir), Warehouse.fresh(spark)
 
     def store(layout: LogLayout) -> DataFrame:
         log = Log(warehouse, layout)
@@ -72,12 +72,12 @@ def write_partitioned_logs(spark: SparkSession, data_dir: str, cluster: bool = F
     return explorer.unionByName(mappers)
 
 
-def validate_coverage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_coverage_logs(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Quarantine the faulty entries of both logs, each with its reason."""
-    tables = map(Inputs(spark, data_dir).read, ("explorer_updates", "mappers_updates", "population_grid"))
+    tables = map(Inputs.at(spark, data_dir).read, ("explorer_updates", "mappers_updates", "population_grid"))
     return validation.quarantine_log_faults(Warehouse.fresh(spark), *tables)
 
 
-def upsert_cell_state(spark: SparkSession, data_dir: str, daily_from: date = DAILY_MERGES_FROM) -> DataFrame:
+def upsert_cell_state(spark: SparkSession, data_dir: Location, daily_from: date = DAILY_MERGES_FROM) -> DataFrame:
     """Build the table of each cell's latest uplink status from the older log, then merge in the rest day by day."""
-    return cell_state.catch_up(Warehouse.fresh(spark), Inputs(spark, data_dir).read("mappers_updates"), daily_from)
+    return cell_state.catch_up(Warehouse.fresh(spark), Inputs.at(spark, data_dir).read("mappers_updates"), daily_from)

@@ -1,61 +1,94 @@
 """The streaming jobs, run over the input tables until they have caught up."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellreach.config import SERVICE_EXPIRY_DAYS
+from cellreach.config import EXPIRY_DAYS, SERVICE_EXPIRY_DAYS
+from cellreach.functions.numbers import sum_or_zero
+from cellreach.jobs import refresh, views
+from cellreach.jobs.running import side_by_side
 from cellreach.operators.signals import latest_status
-from cellreach.operators.worklist import due_cells
-from cellreach.plans.inputs import AS_OF, Inputs
-from cellreach.sources.logs import MAPPERS, Log
+from cellreach.operators.worklist import due_cells, due_reason
+from cellreach.plans.inputs import AS_OF, Inputs, Location
+from cellreach.scratch import materialize
+from cellreach.sources.logs import EXPLORER, MAPPERS, Log
 from cellreach.sources.warehouse import Warehouse
 from cellreach.streaming import hotspots, probe_log, responses
 from cellreach.streaming.replay import replay
 
+STREAMED_SINCE = datetime(2024, 2, 23, tzinfo=UTC)
 
-def stream_append_log(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
+
+def stream_append_log(spark: SparkSession, data_dir: Location, instalments: int = 2) -> DataFrame:
     """Backfill an empty log with the probe results, restarting the stream for each instalment, and return the log."""
     warehouse = Warehouse.fresh(spark)
-    results = Inputs(spark, data_dir).read("mappers_updates")
+    results = Inputs.at(spark, data_dir).read("mappers_updates")
     replay(results, "update_time", instalments, lambda stream: probe_log.append_to_log(stream, warehouse))
-    return probe_log.read_log(warehouse)
+    return Log(warehouse, MAPPERS).read()
+
+
+def stream_into_reports(
+    spark: SparkSession, data_dir: Location, since: datetime = STREAMED_SINCE, now: datetime = AS_OF
+) -> DataFrame:
+    """Publish the views over the older log, stream the rest into it, and show each region's figures and work list."""
+    inputs = Inputs.at(spark, data_dir)
+    work, results = inputs.with_fresh_warehouse(), inputs.read("mappers_updates")
+    warehouse, is_streamed = work.warehouse, F.col("update_time") >= since
+    side_by_side(
+        spark,
+        lambda: Log(warehouse, MAPPERS).seed(results.where(~is_streamed)),
+        lambda: Log(warehouse, EXPLORER).seed(inputs.read("explorer_updates")),
+        lambda: refresh.refresh(warehouse, inputs, now, ["geopop"]),
+    )
+    views.publish_views(warehouse, inputs.read("admin_areas"), inputs.read("countries"))
+    stats = warehouse.qualified("region_stats")
+    before = materialize(spark.table(stats).selectExpr("region", "percent AS percent_before"))
+    replay(results.where(is_streamed), "update_time", 2, lambda stream: probe_log.append_to_log(stream, warehouse))
+
+    probes = Log(warehouse, MAPPERS).read().groupBy("h3_index").agg(F.max("update_time"), F.count("*"))
+    cells = work.geopop().select("region", "h3_index").distinct()
+    workload = cells.join(probes.toDF("h3_index", "last_seen", "rows"), "h3_index", "left").groupBy("region").agg(
+        F.count(due_reason(now, EXPIRY_DAYS)).alias("due_cells"), sum_or_zero("rows").alias("log_rows")
+    )
+    after = spark.table(stats).drop("earliest_update_time")
+    return after.join(before, "region", "left").join(workload, "region", "right")
 
 
-def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_state(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each cell's latest uplink status, as a stream over the mappers log keeps it."""
     warehouse = Warehouse.fresh(spark)
-    probe_log.keep_latest_state(Inputs(spark, data_dir).stream("mappers_updates"), warehouse).awaitTermination()
-    return warehouse.read(probe_log.LATEST_STATE)
+    probe_log.keep_latest_state(Inputs.at(spark, data_dir).stream("mappers_updates"), warehouse).awaitTermination()
+    return probe_log.latest_state(warehouse).read()
 
 
-def stream_coverage_by_div1(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_coverage_by_div1(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Coverage of each first-level area, as a stream over the mappers log keeps it."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
+    inputs, warehouse = Inputs.at(spark, data_dir), Warehouse.fresh(spark)
     results = inputs.stream("mappers_updates")
     probe_log.keep_div1_report(results, warehouse, inputs.geopop(), inputs.read("explorer_updates")).awaitTermination()
     return warehouse.read(probe_log.LIVE_DIV1_REPORT)
 
 
-def stream_hotspot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hotspot_cells(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Hotspots per crawl and cell, as a stream over the landing pages counts them."""
-    pages, warehouse = Inputs(spark, data_dir).spread_stream("hotspot_pages", "page_id"), Warehouse.fresh(spark)
-    for stream in [hotspots.count_hotspots(pages, warehouse), hotspots.quarantine_pages(pages, warehouse)]:
-        stream.awaitTermination()
-    return warehouse.read(hotspots.HOTSPOT_CELLS)
+    pages, warehouse = Inputs.at(spark, data_dir).spread_stream("hotspot_pages", "page_id"), Warehouse.fresh(spark)
+    hotspots.count_hotspots(pages, warehouse).awaitTermination()
+    return hotspots.hotspot_cells(warehouse).read()
 
 
-def stream_probe_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_probe_health(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Request rate, hits, throttling and errors per hour, as a stream over the landing responses counts them."""
     warehouse = Warehouse.fresh(spark)
-    landing = Inputs(spark, data_dir).spread_stream("probe_responses", "child_index", "fetched_at")
+    landing = Inputs.at(spark, data_dir).spread_stream("probe_responses", "child_index", "fetched_at")
     responses.watch_health(landing, warehouse).awaitTermination()
     return responses.read_health(warehouse)
 
 
-def survey_service(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def survey_service(spark: SparkSession, data_dir: Location, now: datetime = AS_OF) -> DataFrame:
     """The last verdict that the standing survey logs on each due cell as its responses land."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
+    inputs, warehouse = Inputs.at(spark, data_dir), Warehouse.fresh(spark)
     due = due_cells(inputs.probe_status(), now, SERVICE_EXPIRY_DAYS)
     landing = inputs.spread_stream("probe_responses", "child_index", "fetched_at")
     responses.settle_due_cells(landing, warehouse, due).awaitTermination()

@@ -1,10 +1,22 @@
 """DuckDB SQL for what the streams of :mod:`cellreach.plans.streams` hold once they have caught up."""
 
-from cellreach.plans.inputs_sql import COVERED, SHARED, people, percent, utc_day, utc_floor
+from cellreach.plans.inputs_sql import COVERED, SHARED, merged_signals, people, percent, utc_day, utc_floor
+from cellreach.plans.reports_sql import region_stats_of
 from cellreach.plans.survey_sql import due_after
 
 STREAM_APPEND_LOG = f"SELECT *, {utc_day('update_time')} AS update_date FROM mappers_updates"
 
+_OLDER_PROBES = "(FROM mappers_updates WHERE update_time < TIMESTAMPTZ '2024-02-23 00:00:00+00')"
+
+STREAM_INTO_REPORTS = f"""{SHARED}
+    SELECT region, later.h3_indices, later.latest_update_time, later.pop_total, later.pop_cover, later.percent,
+           earlier.percent AS percent_before, coalesce(due_cells, 0) AS due_cells, log_rows
+    FROM (SELECT region, count(update_time) AS log_rows FROM region_cells LEFT JOIN mappers_updates USING (h3_index)
+          GROUP BY region)
+    LEFT JOIN ({region_stats_of("signals")}) AS later USING (region)
+    LEFT JOIN ({region_stats_of(merged_signals("explorer_updates", _OLDER_PROBES))}) AS earlier USING (region)
+    LEFT JOIN (SELECT region, count(*) AS due_cells FROM ({due_after(7 * 24)}) GROUP BY region) USING (region)"""
+
 STREAM_LATEST_STATE = f"""{SHARED}
     SELECT h3_index, coalesce(bool_or(mappers_coverage), false) AS mappers_coverage, update_time
     FROM newest_probes GROUP BY ALL"""

@@ -1,76 +1,93 @@
 """The uplink survey: what is due, what to ask, and what the answers settle."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellreach.config import EXPIRY_DAYS, SERVICE_BATCH_SIZE, SERVICE_EXPIRY_DAYS
 from cellreach.functions import cells
-from cellreach.jobs import survey
+from cellreach.jobs import cycles, survey
 from cellreach.jobs.running import side_by_side
 from cellreach.operators import uplinks, worklist
-from cellreach.plans.inputs import AS_OF, Inputs
+from cellreach.plans.inputs import AS_OF, Inputs, Location
 from cellreach.scratch import materialize
 from cellreach.sources.logs import MAPPERS, Log
 from cellreach.sources.warehouse import Warehouse
 
 
-def last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_seen(spark: SparkSession, data_dir: Location) -> DataFrame:
     """When each cell of each region was last probed; null for those never probed."""
-    return Inputs(spark, data_dir).probe_status()
+    return Inputs.at(spark, data_dir).probe_status()
 
 
 def survey_worklist(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF, expiry_days: int = EXPIRY_DAYS
+    spark: SparkSession, data_dir: Location, now: datetime = AS_OF, expiry_days: int = EXPIRY_DAYS
 ) -> DataFrame:
     """The cells of each region that were never probed, or whose last probe has expired."""
     return worklist.due_cells(last_seen(spark, data_dir), now, expiry_days)
 
 
-def survey_dry_run(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def survey_dry_run(spark: SparkSession, data_dir: Location, now: datetime = AS_OF) -> DataFrame:
     """The size of a survey of each region without an expiry, with the service's and with the usual one."""
     return worklist.dry_run(last_seen(spark, data_dir), now, (0, SERVICE_EXPIRY_DAYS, EXPIRY_DAYS))
 
 
-def batch_worklist(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def batch_worklist(spark: SparkSession, data_dir: Location, now: datetime = AS_OF) -> DataFrame:
     """The standing service's queue: each region's due cells in order of urgency, cut into near-equal batches."""
     due = survey_worklist(spark, data_dir, now, SERVICE_EXPIRY_DAYS)
     return worklist.in_batches(due.drop("reason"), SERVICE_BATCH_SIZE)
 
 
-def probe_targets(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def probe_targets(spark: SparkSession, data_dir: Location, now: datetime = AS_OF) -> DataFrame:
     """Store the children of every due cell, for the fetcher to ask about."""
     return survey.write_probe_targets(Warehouse.fresh(spark), survey_worklist(spark, data_dir, now))
 
 
-def cell_children(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_children(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The children of every populated cell: all that a survey of the whole world would ask about."""
-    return worklist.child_cells(Inputs(spark, data_dir).read("population_grid"))
+    return worklist.child_cells(Inputs.at(spark, data_dir).read("population_grid"))
 
 
-def scan_probe_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_probe_responses(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Every landed response with its parent cell, classified as a hit, a miss or unresolved."""
     parent = cells.spell("cell").alias("h3_index")
-    responses = Inputs(spark, data_dir).responses()
+    responses = Inputs.at(spark, data_dir).responses()
     return responses.select("child_index", parent, "status", "fetched_at", "uplink_count", "outcome")
 
 
-def any_child_covered(spark: SparkSession, data_dir: str) -> DataFrame:
+def any_child_covered(spark: SparkSession, data_dir: Location) -> DataFrame:
     """One verdict per settled cell: covered if any child has an uplink, uncovered once all children have none."""
-    return uplinks.cell_verdicts(Inputs(spark, data_dir).responses())
+    return uplinks.cell_verdicts(Inputs.at(spark, data_dir).responses())
 
 
-def uplink_quality_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+def uplink_quality_by_cell(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The evidence behind each covered cell: children heard, number of uplinks, signal strength and recency."""
-    return uplinks.uplink_quality(Inputs(spark, data_dir).responses())
+    return uplinks.uplink_quality(Inputs.at(spark, data_dir).responses())
 
 
-def run_mappers_survey(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Append the verdicts on due cells to a stored copy of the mappers log, and return the appended rows."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
-    geopop, _ = side_by_side(
-        spark,
+def _prepare(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """Store a copy of the mappers log, and return the cells of each region."""
+    return side_by_side(
+        warehouse.spark,
         lambda: materialize(inputs.geopop().select("region", "h3_index")),
         lambda: Log(warehouse, MAPPERS).seed(inputs.read("mappers_updates")),
-    )
-    return survey.run_survey(warehouse, geopop, inputs.read("probe_responses"), now)
+    )[0]
+
+
+def run_mappers_survey(spark: SparkSession, data_dir: Location, now: datetime = AS_OF) -> DataFrame:
+    """Append the verdicts on due cells to a stored copy of the mappers log, and return the appended rows."""
+    inputs, warehouse = Inputs.at(spark, data_dir), Warehouse.fresh(spark)
+    return survey.run_survey(warehouse, _prepare(warehouse, inputs), inputs.read("probe_responses"), now)
+
+
+def survey_cycles(
+    spark: SparkSession,
+    data_dir: Location,
+    regions: Iterable[str] | None = None,
+    expiry_days: int = SERVICE_EXPIRY_DAYS,
+) -> DataFrame:
+    """Survey once per day of responses on a stored copy of the log: each verdict beside the one that it supersedes."""
+    inputs, warehouse = Inputs.at(spark, data_dir), Warehouse.fresh(spark)
+    geopop = _prepare(warehouse, inputs)
+    return cycles.run_cycles(warehouse, geopop, inputs.read("probe_responses"), regions, expiry_days)

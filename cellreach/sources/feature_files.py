@@ -20,9 +20,10 @@ from cellreach.config import SOURCES, Source
 from cellreach.functions.batches import ShapeBatch, offsets_of
 from cellreach.functions.wkt import GEOMETRY_TYPE
 from cellreach.operators.columns import spread, union_all
+from cellreach.scratch import materialize
 from cellreach.sources.geojson import scan_geojson
 from cellreach.sources.geopackage import id_ranges, open_in_place, read_geopackage, read_layer
-from cellreach.sources.layers import Layer
+from cellreach.sources.layers import ALL_FEATURES, Layer
 from cellreach.sources.shapefile import read_shapefile
 
 FEATURE_SCHEMA = (
@@ -52,17 +53,20 @@ def landed_files(spark: SparkSession, path: str, source: str) -> DataFrame:
     return files.select(F.col("path").alias("file_name"), F.lit(source).alias("source"), "content")
 
 
-def _features(layer: Layer, file_name: str, source: str, first_no: int = 0) -> Iterator[tuple]:
+def _features(layer: Layer, file_name: str, source: str, first_no: int) -> Iterator[tuple]:
     for feature_no, (record, shape) in enumerate(zip(layer.records, layer.shapes), first_no):
         yield file_name, source, feature_no, layer.crs, layer.field_types, record, shape, None
 
 
-def _read_file(file_name: str, source: str, content: bytes, file_format: str, encoding: str | None) -> Iterable[tuple]:
+def _read_file(
+    wanted: range, file_name: str, source: str, content: bytes, file_format: str, encoding: str | None
+) -> Iterable[tuple]:
     try:
-        layer = read_geopackage(content) if file_format == "geopackage" else read_shapefile(content, encoding)
+        is_geopackage = file_format == "geopackage"
+        layer = read_geopackage(content, wanted) if is_geopackage else read_shapefile(content, encoding, wanted)
     except _DAMAGE as damage:
         return [(file_name, source, None, None, {}, [], None, f"{type(damage).__name__}: {damage}")]
-    return _features(layer, file_name, source)
+    return _features(layer, file_name, source, wanted.start)
 
 
 def _as_batches(features: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
@@ -85,21 +89,21 @@ def _as_batches(features: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _read_binary_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _as_batches(feature for batch in batches for file in batch.to_pylist() for feature in _read_file(**file))
-
-
 def _setting(sources: Iterable[Source], name: str) -> Column:
     """The value that each row's source has for one of its settings."""
     values = (F.when(F.col("source") == source.name, getattr(source, name)) for source in sources)
     return F.coalesce(*values, F.lit(None).cast("string"))
 
 
-def scan_features(files: DataFrame, sources: Iterable[Source] | None = None) -> DataFrame:
-    """The features in the files of the given sources, or in all files.
+def scan_features(files: DataFrame, sources: Iterable[Source] | None = None, wanted: range = ALL_FEATURES) -> DataFrame:
+    """The ``wanted`` features of each file of the given sources, or of all files. No other feature is decoded.
 
     A file is read in the format and encoding of its source; where none is configured, its first bytes decide.
     """
+
+    def read_binary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_batches(row for batch in batches for file in batch.to_pylist() for row in _read_file(wanted, **file))
+
     known = list(SOURCES.values() if sources is None else sources)
     if sources is not None:
         files = files.where(F.col("source").isin([source.name for source in known]))
@@ -112,37 +116,41 @@ def scan_features(files: DataFrame, sources: Iterable[Source] | None = None) ->
     formats = {None} if sources is None else {source.file_format for source in known}
     scans = []
     if formats != {"geojson"}:
-        scans.append(described.where("file_format != 'geojson'").mapInArrow(_read_binary_files, FEATURE_SCHEMA))
+        scans.append(described.where("file_format != 'geojson'").mapInArrow(read_binary, FEATURE_SCHEMA))
     if formats & {"geojson", None}:
-        scans.append(scan_geojson(described.where("file_format = 'geojson'")))
+        scans.append(scan_geojson(described.where("file_format = 'geojson'"), wanted))
     return union_all(scans)
 
 
-def scan_large_geopackage(spark: SparkSession, path: str, source: str, features_per_task: int = 100_000) -> DataFrame:
-    """The features of one GeoPackage that is too large to be a row, read in ranges by many tasks.
+def scan_large_geopackage(
+    spark: SparkSession, path: str, source: str, wanted: range = ALL_FEATURES, features_per_task: int = 100_000
+) -> DataFrame:
+    """The ``wanted`` features of one GeoPackage that is too large to be a row, read in ranges by a task each.
 
     SQLite has to seek, so ``path`` must be on a file system that every executor has mounted. Damage fails the job.
     """
 
     def find_ranges(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open_in_place(path) as database:
-            for number, (first, last) in enumerate(id_ranges(database, features_per_task)):
-                yield pa.record_batch({"first_no": [number * features_per_task], "first": [first], "last": [last]})
+            for first_no, first_id, count in id_ranges(database, wanted, features_per_task):
+                yield pa.record_batch({"first_no": [first_no], "first_id": [first_id], "count": [count]})
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open_in_place(path) as database:
             for part in (part for batch in batches for part in batch.to_pylist()):
-                layer = read_layer(database, part["first"], part["last"])
+                layer = read_layer(database, range(part["count"]), part["first_id"])
                 yield from _as_batches(_features(layer, path, source, part["first_no"]))
 
-    ranges = spark.range(1, numPartitions=1).mapInArrow(find_ranges, "first_no bigint, first bigint, last bigint")
-    return ranges.repartition(spark.sparkContext.defaultParallelism).mapInArrow(read_ranges, FEATURE_SCHEMA)
+    ranges = materialize(spark.range(0, 1, 1, 1).mapInArrow(find_ranges, "first_no long, first_id long, count long"))
+    task = F.expr(f"int(first_no DIV {features_per_task})")
+    return ranges.repartitionById(max(ranges.count(), 1), task).mapInArrow(read_ranges, FEATURE_SCHEMA)
 
 
-def row_range(features: DataFrame, start: int, rows: int) -> DataFrame:
-    """Features ``start`` up to ``start + rows`` of each file, and the error rows; 0 rows means all features."""
-    if start < 0 or rows < 0:
-        raise ValueError("start and rows cannot be negative")
-    if rows == 0:
-        return features
-    return features.where(F.col("error").isNotNull() | F.col("feature_no").between(start, start + rows - 1))
+def attributes_as_json() -> Column:
+    """A feature's attributes as a JSON object in which each value has the type that its file gives it."""
+    return F.expr("""
+        to_json(transform_values(attributes, (name, value) -> coalesce(
+          CASE field_types[name] WHEN 'bigint' THEN try_cast(value AS bigint)::variant
+                                 WHEN 'double' THEN try_cast(value AS double)::variant
+                                 WHEN 'boolean' THEN try_cast(value AS boolean)::variant END,
+          value::variant)))""")

@@ -6,17 +6,25 @@ from pyspark.sql import functions as F
 from cellreach.functions import text
 from cellreach.functions.wkt import GEOMETRY_TYPE
 from cellreach.operators.columns import compute_once
+from cellreach.sources.layers import ALL_FEATURES
 
 # Coordinates nest differently for each type of geometry, so they are kept as text until the type is known.
+_SHAPE_FIELDS = "type: string, coordinates: string"
 COLLECTION_SCHEMA = (
     "struct<features: array<struct<properties: map<string, variant>,"
-    " geometry: struct<type: string, coordinates: string>>>>"
+    f" geometry: struct<{_SHAPE_FIELDS}, geometries: array<struct<{_SHAPE_FIELDS}>>>>>>"
 )
 
+# Points and lines enclose no ground, so they add no piece.
 _GEOMETRY = f"""
-    from_json(CASE feature.geometry.type WHEN 'Polygon' THEN concat('[', feature.geometry.coordinates, ']')
-                                         WHEN 'MultiPolygon' THEN feature.geometry.coordinates END,
-              '{GEOMETRY_TYPE}')"""
+    flatten(transform(
+      IF(feature.geometry.type = 'GeometryCollection', feature.geometry.geometries,
+         array(struct(feature.geometry.type, feature.geometry.coordinates))),
+      part -> from_json(
+        CASE WHEN part.type = 'Polygon' THEN concat('[', part.coordinates, ']')
+             WHEN part.type = 'MultiPolygon' THEN part.coordinates
+             WHEN part.type RLIKE '^(Multi)?(Point|LineString)$' AND part.coordinates IS NOT NULL THEN '[]' END,
+        '{GEOMETRY_TYPE}')))"""
 _IS_BROKEN = """
     feature.has_geometry AND coalesce(
       exists(flatten(flatten(feature.geometry)), vertex -> get(vertex, 0) IS NULL OR get(vertex, 1) IS NULL), true)"""
@@ -30,16 +38,17 @@ _SPARK_TYPE = """
       WHEN 'DECIMAL' THEN 'double' WHEN 'DOUBLE' THEN 'double' ELSE 'string' END"""
 
 
-def scan_geojson(files: DataFrame) -> DataFrame:
+def scan_geojson(files: DataFrame, wanted: range = ALL_FEATURES) -> DataFrame:
     """Feature rows, as described in :mod:`cellreach.sources.feature_files`, for ``(file_name, source, content)``."""
     content = F.btrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit("\N{BYTE ORDER MARK}"))
     collections = files.select("file_name", "source", text.parse_whole_json(content, COLLECTION_SCHEMA).alias("file"))
+    in_range = f"filter(file.features, (feature, place) -> place >= {wanted.start} AND place < {wanted.stop})"
     features = F.expr(f"""
-        transform(file.features, feature -> struct(
+        transform({in_range}, feature -> struct(
           feature.properties AS properties, feature.geometry IS NOT NULL AS has_geometry, {_GEOMETRY} AS geometry))""")
     error = F.expr(f"""
         CASE WHEN features IS NULL THEN 'not a whole GeoJSON feature collection'
-             WHEN exists(features, feature -> {_IS_BROKEN}) THEN 'a geometry is no polygon' END""")
+             WHEN exists(features, feature -> {_IS_BROKEN}) THEN 'a geometry is damaged' END""")
     return (
         compute_once(compute_once(collections, features=features), error=error)
         .selectExpr(
@@ -48,7 +57,7 @@ def scan_geojson(files: DataFrame) -> DataFrame:
         .selectExpr(
             "file_name",
             "source",
-            "IF(error IS NULL, bigint(place), NULL) AS feature_no",
+            f"IF(error IS NULL, place + {wanted.start}L, NULL) AS feature_no",
             "IF(error IS NULL, 'EPSG:4326', NULL) AS crs",
             f"transform_values(feature.properties, (name, value) -> {_SPARK_TYPE}) AS field_types",
             "transform_values(feature.properties, (name, value) -> try_cast(value AS string)) AS attributes",

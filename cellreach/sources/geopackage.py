@@ -10,9 +10,9 @@ from pathlib import Path
 import numpy as np
 
 from cellreach.functions.batches import Pieces
-from cellreach.sources.layers import Layer
+from cellreach.sources.layers import ALL_FEATURES, Layer
 
-_POLYGON, _MULTIPOLYGON = 3, 6
+_POLYGON, _MULTIPOLYGON, _COLLECTION = 3, 6, 7
 # Doubles in a shape's envelope, by the kind of envelope that its header declares.
 _ENVELOPE_DOUBLES = (0, 4, 6, 6, 8)
 _SPARK_TYPES = {"INT": "bigint", "REAL": "double", "DOUBLE": "double", "FLOAT": "double", "BOOLEAN": "boolean"}
@@ -24,7 +24,7 @@ def _read_wkb(blob: bytes, at: int, pieces: Pieces) -> int:
     code, count = struct.unpack_from(f"{order}II", blob, at + 1)
     at += 9
     extras, kind = divmod(code, 1000)
-    if kind == _MULTIPOLYGON:
+    if kind in (_MULTIPOLYGON, _COLLECTION):
         for _ in range(count):
             at = _read_wkb(blob, at, pieces)
         return at
@@ -69,8 +69,8 @@ def _feature_table(database: sqlite3.Connection) -> tuple[str, str, str | None]:
     return declared[0]
 
 
-def read_layer(database: sqlite3.Connection, first_id: int = -(2**63), last_id: int = 2**63 - 1) -> Layer:
-    """The features of an open GeoPackage whose ids are in the given range, by ascending id."""
+def read_layer(database: sqlite3.Connection, wanted: range, first_id: int = -(2**63)) -> Layer:
+    """The ``wanted`` features of an open GeoPackage, numbered by ascending id from ``first_id`` on."""
     database.text_factory = lambda data: data.decode(errors="replace")
     table, shape_column, crs = _feature_table(database)
     field_types = {
@@ -80,15 +80,16 @@ def read_layer(database: sqlite3.Connection, first_id: int = -(2**63), last_id:
     }
     columns = ", ".join(map(_quoted, [shape_column, *field_types]))
     rows = database.execute(
-        f"SELECT {columns} FROM {_quoted(table)} WHERE rowid BETWEEN ? AND ? ORDER BY rowid", [first_id, last_id]
+        f"SELECT {columns} FROM {_quoted(table)} WHERE rowid >= ? ORDER BY rowid LIMIT ? OFFSET ?",
+        [first_id, len(wanted), wanted.start],
     ).fetchall()
     return Layer(
         crs, field_types, [list(map(_as_text, row[1:])) for row in rows], [_read_shape(row[0]) for row in rows]
     )
 
 
-def read_geopackage(content: bytes) -> Layer:
-    """The one feature table of a GeoPackage, opened in memory."""
+def read_geopackage(content: bytes, wanted: range = ALL_FEATURES) -> Layer:
+    """The ``wanted`` features of the one feature table of a GeoPackage, opened in memory."""
     if not content.startswith(b"SQLite format 3\0"):
         raise ValueError("not a SQLite file")
     page_size = int.from_bytes(content[16:18], "big")
@@ -97,7 +98,7 @@ def read_geopackage(content: bytes) -> Layer:
     with closing(sqlite3.connect(":memory:")) as database:
         # Bytes 18 and 19 may ask for a write-ahead log, which a database in memory cannot have.
         database.deserialize(content[:18] + b"\1\1" + content[20:])
-        return read_layer(database)
+        return read_layer(database, wanted)
 
 
 def open_in_place(path: str) -> closing[sqlite3.Connection]:
@@ -105,11 +106,15 @@ def open_in_place(path: str) -> closing[sqlite3.Connection]:
     return closing(sqlite3.connect(f"{Path(path).absolute().as_uri()}?mode=ro&immutable=1", uri=True))
 
 
-def id_ranges(database: sqlite3.Connection, size: int) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of ids that hold ``size`` features each, but for the last, however the ids are spaced."""
-    table = _quoted(_feature_table(database)[0])
-    next_range = f"SELECT min(id), max(id) FROM (SELECT rowid AS id FROM {table} WHERE rowid > ? ORDER BY 1 LIMIT ?)"
-    last = -math.inf
-    while (found := database.execute(next_range, [last, size]).fetchone())[0] is not None:
-        yield found
-        last = found[1]
+def id_ranges(database: sqlite3.Connection, wanted: range, size: int) -> Iterator[tuple[int, int, int]]:
+    """The wanted features in parts of ``size``, however the ids are spaced: first number, first id and count."""
+    ids = f"SELECT rowid AS id FROM {_quoted(_feature_table(database)[0])} WHERE rowid > ? ORDER BY 1 LIMIT ? OFFSET ?"
+    summary = f"SELECT min(id), max(id), count(*) FROM ({ids})"
+    last_id, skipped = -math.inf, wanted.start
+    for first_no in wanted[::size]:
+        bounds = [last_id, min(size, wanted.stop - first_no), skipped]
+        first_id, last_id, count = database.execute(summary, bounds).fetchone()
+        if not count:
+            return
+        yield first_no, first_id, count
+        skipped = 0

@@ -1,9 +1,18 @@
-"""What the readers of binary feature files return."""
+"""What the readers of feature files are asked for, and what those of binary files return."""
 
 from dataclasses import dataclass
 
 from cellreach.functions.batches import Pieces
 
+ALL_FEATURES = range(2**62)
+
+
+def feature_range(start: int, rows: int) -> range:
+    """The numbers of ``rows`` features from ``start`` on; 0 rows means all features."""
+    if start < 0 or rows < 0:
+        raise ValueError("start and rows cannot be negative")
+    return range(start, start + rows) if rows else ALL_FEATURES
+
 
 @dataclass(frozen=True)
 class Layer:

@@ -2,23 +2,30 @@
 
 import dataclasses
 import io
+import itertools
 import math
 import re
 import struct
 import zipfile
+from collections.abc import Iterator
 
 import numpy as np
 
 from cellreach.functions.batches import Pieces
 from cellreach.functions.projections import PROJECTED, LambertConic
-from cellreach.sources.layers import Layer
+from cellreach.sources.layers import ALL_FEATURES, Layer
 
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
 _NULL_SHAPE = 0
 _POLYGON_SHAPES = (5, 15, 25)
 # Patterns in the description of a coordinate system, which names no EPSG code as a rule.
-_GEOGRAPHIC_NAMES = {r"GDA_?2020": "EPSG:7844", r"WGS[ _]?(19)?84": "EPSG:4326"}
+_GEOGRAPHIC_NAMES = {
+    r"GDA_?2020": "EPSG:7844",
+    r"NAD_?83|North_American_1983": "EPSG:4269",
+    r"ETRS_?(19)?89": "EPSG:4258",
+    r"WGS[ _]?(19)?84": "EPSG:4326",
+}
 _PROJECTED_NAMES = {r"Mercator_Auxiliary_Sphere|Pseudo.Mercator": "EPSG:3857"}
 
 
@@ -60,19 +67,18 @@ def _read_polygon(record: memoryview) -> Pieces | None:
     return pieces or None
 
 
-def _read_shapes(data: bytes) -> list[Pieces | None]:
+def _shape_records(data: bytes) -> Iterator[memoryview]:
     code, words = struct.unpack_from(">i20xi", data)
     if code != _FILE_CODE or len(data) < 2 * words:
         raise ValueError("the .shp file is damaged")
-    shapes, at, view = [], _HEADER_BYTES, memoryview(data)
+    at, view = _HEADER_BYTES, memoryview(data)
     while at < 2 * words:
         end = at + 8 + 2 * struct.unpack_from(">I", data, at + 4)[0]
-        shapes.append(_read_polygon(view[at + 8 : end]))
+        yield view[at + 8 : end]
         at = end
-    return shapes
 
 
-def _read_attributes(data: bytes, encoding: str) -> tuple[dict[str, str], list[list[str | None]]]:
+def _read_attributes(data: bytes, encoding: str, wanted: range) -> tuple[dict[str, str], list[list[str | None]]]:
     count, header_size, record_size = struct.unpack_from("<IHH", data, 4)
     if not record_size or len(data) < header_size + count * record_size:
         raise ValueError("the .dbf file is damaged")
@@ -87,11 +93,11 @@ def _read_attributes(data: bytes, encoding: str) -> tuple[dict[str, str], list[l
         start += width
     return field_types, [
         [data[at + first : at + last].strip(b" \0").decode(encoding, "replace") or None for first, last in spans]
-        for at in range(header_size, header_size + count * record_size, record_size)
+        for at in range(header_size, header_size + count * record_size, record_size)[wanted.start : wanted.stop]
     ]
 
 
-def read_shapefile(content: bytes, encoding: str | None = None) -> Layer:
+def read_shapefile(content: bytes, encoding: str | None = None, wanted: range = ALL_FEATURES) -> Layer:
     """The one shapefile in a zip archive. Text is in ``encoding``, else in what the archive declares, else UTF-8."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         members = {name.lower(): name for name in archive.namelist() if not name.startswith("__MACOSX/")}
@@ -102,8 +108,8 @@ def read_shapefile(content: bytes, encoding: str | None = None) -> Layer:
             archive.read(members[name]) if name in members else b""
             for name in (f"{stems[0]}.{suffix}" for suffix in ("shp", "dbf", "prj", "cpg"))
         )
-    shapes = _read_shapes(shp)
-    field_types, records = _read_attributes(dbf, encoding or cpg.decode().strip() or "UTF-8")
+    shapes = list(map(_read_polygon, itertools.islice(_shape_records(shp), wanted.start, wanted.stop)))
+    field_types, records = _read_attributes(dbf, encoding or cpg.decode().strip() or "UTF-8", wanted)
     if len(records) != len(shapes):
         raise ValueError(f"{len(shapes)} shapes but {len(records)} records")
     return Layer(identify_crs(prj.decode(errors="replace")), field_types, records, shapes)

@@ -13,6 +13,7 @@ SCHEMAS = {
         " class_code double, wkt string"
     ),
     "source_files": "file_name string, source string, content binary",
+    "population_releases": "release_id bigint, file_name string, content binary",
     "county_pages": "page_id bigint, fetched_at timestamp, html string",
     "admin_areas": (
         "area_id bigint, region string, layer string, code string, parent_code string, abbr string, name string,"

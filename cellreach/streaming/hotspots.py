@@ -1,11 +1,12 @@
-"""Streams over the pages of the hotspot list, while a crawl is still landing."""
+"""A stream over the pages of the hotspot list, while a crawl is still landing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellreach.operators.crawls import is_located
-from cellreach.sources import hotspot_pages
+from cellreach.scratch import materialize
+from cellreach.sources.hotspot_pages import parse_bodies
+from cellreach.sources.merged import MergedTable
 from cellreach.sources.warehouse import Warehouse
 from cellreach.streaming import sinks
 
@@ -13,43 +14,46 @@ HOTSPOT_CELLS = "hotspot_cells"
 STREAMED_UNREADABLE_PAGES = "streamed_unreadable_hotspot_pages"
 
 
-def count_hotspots(pages: DataFrame, warehouse: Warehouse, every_seconds: int | None = None) -> StreamingQuery:
-    """Keep the number of distinct hotspots, and of those online, in each cell of each crawl.
-
-    That a hotspot is listed and that it is online are two facts, each counted the first time that it is seen.
-    """
-    facts = (
-        hotspot_pages.hotspot_entries(hotspot_pages.parse_bodies(pages))
-        .where(is_located())
-        .selectExpr(
-            "crawl_time",
-            "location_hex AS h3_index",
-            "address",
-            "explode(IF(online, array(false, true), array(false))) AS online",
-        )
+def hotspot_cells(warehouse: Warehouse) -> MergedTable:
+    """The number of distinct hotspots, and of those online, in each cell of each crawl."""
+    return MergedTable(warehouse, HOTSPOT_CELLS, sinks.summed_by("crawl_time, h3_index", "hotspots", "online_hotspots"))
+
+
+def unreadable_pages(warehouse: Warehouse) -> MergedTable:
+    """The pages that the stream could not read, each once."""
+    return MergedTable(warehouse, STREAMED_UNREADABLE_PAGES)
+
+
+def _facts(pages: DataFrame) -> DataFrame:
+    """That a hotspot is listed in a cell, that it is ``online`` there, or that a page is ``unreadable``."""
+    entries = parse_bodies(pages).select(
+        "crawl_time",
+        F.when(F.col("hotspots").isNull(), F.struct(*pages.columns)).alias("unreadable"),
+        F.explode_outer("hotspots").alias("entry"),
     )
+    return entries.where("entry.location_hex != '' OR unreadable IS NOT NULL").selectExpr(
+        "crawl_time",
+        "unreadable",
+        "entry.location_hex AS h3_index",
+        "entry.address",
+        "explode(IF(entry.status.online = 'online', array(false, true), array(false))) AS online",
+    )
+
+
+def count_hotspots(pages: DataFrame, warehouse: Warehouse, every_seconds: int | None = None) -> StreamingQuery:
+    """Keep :func:`hotspot_cells` and :func:`unreadable_pages`. Each fact counts the first time that it is seen."""
+    counts, quarantine = hotspot_cells(warehouse), unreadable_pages(warehouse)
 
-    def count(new_facts: DataFrame) -> DataFrame:
-        return new_facts.select(
+    def store(batch: DataFrame, batch_id: int) -> bool:
+        new_facts = materialize(batch)
+        added = new_facts.where("unreadable IS NULL").selectExpr(
             "crawl_time",
             "h3_index",
-            F.expr("bigint(address IS NOT NULL AND NOT online) AS hotspots"),
-            F.expr("bigint(address IS NOT NULL AND online) AS online_hotspots"),
+            "bigint(address IS NOT NULL AND NOT online) AS hotspots",
+            "bigint(address IS NOT NULL AND online) AS online_hotspots",
         )
+        counts.merge(added, batch_id=batch_id)
+        quarantine.merge(new_facts.where("unreadable IS NOT NULL").select("unreadable.*"), batch_id=batch_id)
+        return True
 
-    return sinks.merge_into(
-        sinks.first_sightings(facts),
-        warehouse,
-        HOTSPOT_CELLS,
-        "Hotspots per crawl and cell",
-        combine=sinks.summed_by("crawl_time", "h3_index"),
-        prepare=count,
-        every_seconds=every_seconds,
-    )
-
-
-def quarantine_pages(pages: DataFrame, warehouse: Warehouse, every_seconds: int | None = None) -> StreamingQuery:
-    """Append every page that cannot be read to a folder of its own."""
-    unreadable = hotspot_pages.unreadable(hotspot_pages.parse_bodies(pages))
-    writer = unreadable.writeStream.format("parquet").option("path", warehouse.folder(STREAMED_UNREADABLE_PAGES))
-    return sinks.start(writer, warehouse, STREAMED_UNREADABLE_PAGES, every_seconds)
+    return sinks.start(sinks.first_sightings(_facts(pages)), store, warehouse, HOTSPOT_CELLS, every_seconds)

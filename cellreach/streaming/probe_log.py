@@ -1,55 +1,48 @@
 """Streams over probe results ``(h3_index, mappers_coverage, update_time)``."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellreach.functions.numbers import percent
+from cellreach.operators.columns import select_sql
 from cellreach.operators.reports import weighted_coverage
-from cellreach.operators.signals import latest_snapshot, latest_status
-from cellreach.scratch import materialize
-from cellreach.sources.logs import MAPPERS
+from cellreach.operators.signals import LATEST_STATUS, latest_snapshot, latest_status
+from cellreach.scratch import broadcast_if_small, materialize
+from cellreach.sources.logs import MAPPERS, Log
+from cellreach.sources.merged import MergedTable
 from cellreach.sources.warehouse import Warehouse
 from cellreach.streaming import sinks
 
-STREAMED_LOG = "streamed_mappers_updates"
 LATEST_STATE = "latest_mappers_state"
 LIVE_DIV1_REPORT = "live_coverage_by_div1"
 
 
-def append_to_log(results: DataFrame, warehouse: Warehouse, every_seconds: int | None = None) -> StreamingQuery:
-    """Append every result to the partition of its own day, exactly once.
+def append_to_log(
+    results: DataFrame, warehouse: Warehouse, every_seconds: int | None = None, name: str = "probe_results"
+) -> StreamingQuery:
+    """Append every result exactly once to the mappers log, the same one that batch jobs extend and views read."""
+    log = Log(warehouse, MAPPERS)
 
-    Spark's file sink lists the files of each finished batch, and readers see no others. That is why this log has a
-    folder of its own, apart from the one that batch jobs append to.
-    """
-    rows = MAPPERS.partitioned(results)
-    writer = rows.writeStream.format("parquet").partitionBy(MAPPERS.grain.column)
-    return sinks.start(writer.option("path", warehouse.folder(STREAMED_LOG)), warehouse, STREAMED_LOG, every_seconds)
+    def append(batch: DataFrame, batch_id: int) -> bool:
+        return log.append_once(batch, f"{name}_{batch_id}")
 
+    return sinks.start(results, append, warehouse, name, every_seconds)
 
-def read_log(warehouse: Warehouse) -> DataFrame:
-    """What :func:`append_to_log` has committed so far."""
-    return warehouse.spark.read.schema(MAPPERS.stored_schema).parquet(warehouse.folder(STREAMED_LOG))
 
+def latest_state(warehouse: Warehouse) -> MergedTable:
+    """Each cell's latest uplink status, as the streams below keep it."""
+    return MergedTable(warehouse, LATEST_STATE, LATEST_STATUS)
 
-def keep_latest_state(
-    results: DataFrame,
-    warehouse: Warehouse,
-    every_seconds: int | None = None,
-    afterwards: Callable[[], None] | None = None,
-) -> StreamingQuery:
-    """Keep a table of each cell's latest status. The stream's state is one row per cell."""
-    return sinks.merge_into(
-        latest_status(results),
-        warehouse,
-        LATEST_STATE,
-        "Latest uplink status of each cell",
-        combine=latest_status,
-        every_seconds=every_seconds,
-        afterwards=afterwards,
-    )
+
+def keep_latest_state(results: DataFrame, warehouse: Warehouse, every_seconds: int | None = None) -> StreamingQuery:
+    """Upsert the cells that each batch changes into :func:`latest_state`. The stream's state is one row per cell."""
+    state = latest_state(warehouse)
+
+    def upsert(changes: DataFrame, batch_id: int) -> bool:
+        return state.merge(changes, batch_id=batch_id)
+
+    return sinks.start(latest_status(results), upsert, warehouse, LATEST_STATE, every_seconds)
 
 
 def keep_div1_report(
@@ -61,14 +54,29 @@ def keep_div1_report(
 ) -> StreamingQuery:
     """Keep the latest state, and after each batch the coverage of every first-level area.
 
-    The cells and the newest hotspot snapshot are fixed when the stream starts.
+    The cells and the newest hotspot snapshot are fixed when the stream starts, and its first batch sums the whole
+    state. Each later one only takes the old status of its own cells out of the sums and puts the new one in.
     """
-    hotspots = latest_snapshot(explorer_log).where("explorer_coverage").drop("update_time").distinct()
-    cells = materialize(geopop.drop("div2_code").join(hotspots, "h3_index", "left"))
-
-    def update_report() -> None:
-        sums = weighted_coverage(cells.join(warehouse.read(LATEST_STATE), "h3_index"), ["region", "div1_code"])
-        rows = sums.withColumn("percent", percent("covered", "total"))
+    hotspots = latest_snapshot(explorer_log).where("explorer_coverage").select("h3_index", "explorer_coverage")
+    cells = materialize(geopop.drop("div2_code").join(hotspots.distinct(), "h3_index", "left"))
+    state, is_first = latest_state(warehouse), True
+
+    def sums(statuses: DataFrame, sign: int = 1) -> DataFrame:
+        return weighted_coverage(cells.join(statuses, "h3_index"), ["region", "div1_code"], sign * F.col("population"))
+
+    def update(batch: DataFrame, batch_id: int) -> bool:
+        nonlocal is_first
+        changes = broadcast_if_small(batch)
+        replaced = None if is_first else broadcast_if_small(state.read(only=changes.select("h3_index")))
+        state.merge(changes, batch_id=batch_id)
+        if is_first:
+            totals = sums(state.read())
+        else:
+            terms = warehouse.read(LIVE_DIV1_REPORT).drop("percent").union(sums(replaced, -1)).union(sums(changes))
+            totals = select_sql(sinks.summed_by("region, div1_code", "covered", "total"), rows=terms)
+        rows = totals.withColumn("percent", percent("covered", "total"))
         warehouse.replace(LIVE_DIV1_REPORT, rows, "People covered per first-level area, as of the last batch")
+        is_first = False
+        return True
 
-    return keep_latest_state(results, warehouse, every_seconds, afterwards=update_report)
+    return sinks.start(latest_status(results), update, warehouse, LATEST_STATE, every_seconds)

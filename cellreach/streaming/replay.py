@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellreach.functions import times
 from cellreach.scratch import working_folder
+from cellreach.sources.filesystem import FileSystem
 
 
 def replay(rows: DataFrame, time_column: str, instalments: int, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Land all rows in consecutive spans of time, and after each one start the stream anew and let it catch up."""
+    """Deal the days out among the instalments. Land each in turn, start the stream anew and let it catch up."""
     spark = rows.sparkSession
-    time = F.col(time_column)
-    first, last = (bound or 0 for bound in rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first())
-    span = (last - first) // instalments + 1
-    with working_folder(spark, "landing") as landing:
+    day = F.coalesce(times.slot_number(time_column, times.SECONDS_PER_DAY), F.lit(0))
+    with working_folder(spark, "replay") as folder:
+        files = FileSystem(spark, folder)
+        rows.withColumn("part", F.pmod(day, F.lit(instalments))).write.partitionBy("part").parquet(f"{folder}/waiting")
+        files.create_text(f"{folder}/landed/_OPEN", "")
         for number in range(instalments):
-            since, until = (F.timestamp_micros(F.lit(first + span * step)) for step in (number, number + 1))
-            is_due = (time >= since) & (time < until)
-            rows.where(is_due if number else is_due | time.isNull()).write.mode("append").parquet(landing)
-            start(spark.readStream.schema(rows.schema).parquet(landing)).awaitTermination()
+            if files.exists(f"{folder}/waiting/part={number}"):
+                files.move(f"{folder}/waiting/part={number}", f"{folder}/landed/{number}")
+            landed = spark.readStream.schema(rows.schema).parquet(f"{folder}/landed", recursiveFileLookup=True)
+            start(landed).awaitTermination()

@@ -8,6 +8,7 @@ from cellreach.functions.times import SECONDS_PER_HOUR
 from cellreach.operators.uplinks import cell_verdicts, hourly_health
 from cellreach.scratch import materialize
 from cellreach.sources.logs import MAPPERS, Log
+from cellreach.sources.merged import MergedTable
 from cellreach.sources.probe_responses import classify_responses
 from cellreach.sources.warehouse import Warehouse
 from cellreach.streaming import sinks
@@ -31,11 +32,16 @@ def settle_due_cells(
     log = Log(warehouse, MAPPERS)
     wanted = materialize(due.select("h3_index").distinct())
 
-    def append(verdicts: DataFrame, _batch_id: int) -> None:
+    def append(verdicts: DataFrame, _batch_id: int) -> bool:
         log.append_missing(wanted.join(materialize(verdicts), "h3_index"))
+        return True
 
-    writer = cell_verdicts(classify_responses(responses)).writeStream.outputMode("update").foreachBatch(append)
-    return sinks.start(writer, warehouse, survey_name, every_seconds)
+    return sinks.start(cell_verdicts(classify_responses(responses)), append, warehouse, survey_name, every_seconds)
+
+
+def _health_table(warehouse: Warehouse) -> MergedTable:
+    counts = "responses", "hits", "misses", "throttled", "failed"
+    return MergedTable(warehouse, PROBE_HEALTH, sinks.summed_by("hour_start", *counts))
 
 
 def watch_health(responses: DataFrame, warehouse: Warehouse, every_seconds: int | None = None) -> StreamingQuery:
@@ -43,17 +49,14 @@ def watch_health(responses: DataFrame, warehouse: Warehouse, every_seconds: int
     distinct = classify_responses(responses).select(
         "child_index", "status", "fetched_at", "outcome", F.unhex(F.sha2("body", 256)).alias("body_digest")
     )
-    return sinks.merge_into(
-        sinks.first_sightings(distinct),
-        warehouse,
-        PROBE_HEALTH,
-        "Responses of the uplink service per hour",
-        combine=sinks.summed_by("hour_start"),
-        prepare=hourly_health,
-        every_seconds=every_seconds,
-    )
+    table = _health_table(warehouse)
+
+    def add(batch: DataFrame, batch_id: int) -> bool:
+        return table.merge(hourly_health(batch), batch_id=batch_id)
+
+    return sinks.start(sinks.first_sightings(distinct), add, warehouse, PROBE_HEALTH, every_seconds)
 
 
 def read_health(warehouse: Warehouse) -> DataFrame:
     """The counts that :func:`watch_health` keeps, with the request rate."""
-    return warehouse.read(PROBE_HEALTH).withColumn("requests_per_second", F.col("responses") / SECONDS_PER_HOUR)
+    return _health_table(warehouse).read().withColumn("requests_per_second", F.col("responses") / SECONDS_PER_HOUR)

@@ -8,19 +8,35 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from cellreach.sources.warehouse import Warehouse
 
 
-def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every_seconds: int | None) -> StreamingQuery:
-    """Start a stream from its checkpoint in the warehouse."""
+def start(
+    stream: DataFrame,
+    store: Callable[[DataFrame, int], bool],
+    warehouse: Warehouse,
+    name: str,
+    every_seconds: int | None,
+) -> StreamingQuery:
+    """Resume a stream from its checkpoint in the warehouse, and hand each batch's changed rows to ``store``.
+
+    ``store`` gets the batch's number too. It returns false if it knew the batch already and so did not compute it.
+    """
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        if not store(batch, batch_id):
+            # The stream's own state is only committed if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{warehouse.folder('_checkpoints')}/{name}").trigger(**trigger).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(deliver).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{warehouse.folder('_checkpoints')}/{name}").start()
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first brings it. Needs the update output mode.
+    """Each distinct row of a stream, in the batch that first brings it.
 
     ``dropDuplicates`` shuffles every copy of a row to one task. As an aggregation, copies merge before the shuffle.
     """
@@ -33,36 +49,6 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     )
 
 
-def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """A way to combine rows that adds up all columns other than the keys."""
-    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
-
-
-def merge_into(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    table: str,
-    description: str,
-    combine: Callable[[DataFrame], DataFrame],
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    afterwards: Callable[[], None] | None = None,
-    every_seconds: int | None = None,
-) -> StreamingQuery:
-    """After each batch, replace a table with ``combine`` of its rows and the prepared batch; then run ``afterwards``.
-
-    The batch number is committed together with the rows, so a batch that is delivered again is not merged again.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if warehouse.properties(table).get("batch_id") == batch_id:
-            # The stream's own state is only committed if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            rows = prepare(batch)
-            if warehouse.exists(table):
-                rows = warehouse.read(table).unionByName(rows)
-            warehouse.replace(table, combine(rows), description, properties={"batch_id": batch_id})
-        if afterwards:
-            afterwards()
-
-    return start(stream.writeStream.outputMode("update").foreachBatch(merge), warehouse, table, every_seconds)
+def summed_by(keys: str, *counts: str) -> str:
+    """A statement that combines ``{rows}`` by adding up counts."""
+    return f"SELECT {keys}, {', '.join(f'sum({name}) AS {name}' for name in counts)} FROM {{rows}} GROUP BY {keys}"

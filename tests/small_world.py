@@ -54,9 +54,10 @@ def uplinks(*strengths: int | None, heard: str = "2024-02-20T00:00:00Z") -> str:
     TWO_REGIONS,
     ORPHAN,
     UNCOUNTED,
-    NEXT_DOOR,
     OFF_GRID,
-) = map(cell_id, range(1, 17))
+) = map(cell_id, range(7, 7 * 16, 7))
+# Those are the centre children of different parents, so this is the only cell with a neighbour.
+NEXT_DOOR = cell_id(8)
 PENTAGON = "8808000001fffff"
 
 # The corners of cell 8842f6c401fffff.

@@ -85,3 +85,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     ours, theirs = (_sorted(zip(*(result[name].to_pylist() for name in exact_first))) for result in (actual, expected))
     for our_row, their_row in zip(ours, theirs):
         assert all(map(_same, our_row, their_row)), f"{exact_first}: {our_row} != {their_row}"
+
+
+def stored_rows(location: str) -> dict[Path, int]:
+    """The number of rows in each Parquet file under a local folder."""
+    return {path: pq.read_metadata(path).num_rows for path in Path(location.removeprefix("file:")).rglob("*.parquet")}

@@ -1,11 +1,12 @@
 """The command line, on the small world."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from cellreach.cli import main
 from tests import files, plane
 from tests import small_world as world
-from tests.support import rows
+from tests.support import arrow_table, at, rows
 
 
 @pytest.fixture
@@ -53,3 +54,15 @@ def test_the_standing_survey_feeds_the_views(run, warehouse):
         run(command)
     assert warehouse.read("log_faults").isEmpty()
     assert ["10", "500", "500", "100.0", "Birch"] in run("views div1_canada_by_province")
+
+
+def test_streamed_results_and_survey_cycles_change_the_gaps(run, warehouse, tmp_path):
+    for command in ("deliver", "refresh history geopop", "gaps --baseline"):
+        run(command)
+    pq.write_table(arrow_table("mappers_updates", [(world.ISLAND, True, at("02-29"))]), tmp_path / "landed.parquet")
+    run(f"stream {tmp_path} --every 0")
+    assert sorted(row[1:] for row in run("cycles --now 2024-03-02") if row[1:])[::2] == [
+        ["add", "true", "1"], ["refresh", "true", "2"]
+    ]
+    closed = {row[0] for row in run("gaps") if row[1:2] == ["NULL"]}
+    assert closed == {world.ISLAND, world.SILENT} and [world.ISLAND] in run("query covered_hexes")

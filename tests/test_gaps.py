@@ -1,18 +1,29 @@
 """Clusters, patches, distances and sites, against plain walks over the same cells."""
 
 import itertools
+import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cellreach.functions import cells
+from cellreach.jobs import gap_tracking
 from cellreach.operators import cell_graph
+from cellreach.operators import gaps as operators
 from cellreach.plans import gaps
 from cellreach.plans.assignment_sql import BUILD_GEOPOP
+from cellreach.plans.hotspots_sql import LOAD_EXPLORER_SNAPSHOTS
+from cellreach.plans.inputs import Inputs
+from cellreach.plans.inputs_sql import COVERED, merged_signals
 from cellreach.plans.state_sql import COVERED_HEXES, MERGE_SIGNALS
+from cellreach.plans.survey_sql import RUN_MAPPERS_SURVEY
+from cellreach.sources.tables import SCHEMAS
+from cellreach.sources.warehouse import Warehouse
 from tests import plane
-from tests.support import read_table, records, rows, run_sql
+from tests.support import read_table, records, rows, run_sql, table
 
 
 class Ground:
@@ -146,3 +157,59 @@ def test_distances_are_carried_across_blocks(spark, winding_road):
     sources = [road[0], road[130]]
     found = cell_graph.distances(spark.range(1).select(F.explode(F.lit(sources)).alias("cell")), sides)
     assert rows(found) == sorted((cell, *path) for cell, path in nearest_sources(set(sources), next_to).items())
+
+
+def nearby_centres(centres: dict[str, tuple[float, float]]) -> dict:
+    """Neighbours by distance alone: they are under 1.05 km apart, and no other cells are."""
+    names, (lon, lat) = list(centres), np.radians(list(centres.values())).T
+    vectors = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    return adjacency((names[a], names[b]) for a, b in np.argwhere(vectors @ vectors.T > np.cos(1.05 / 6371)) if a < b)
+
+
+def test_neighbours_by_id_are_the_cells_that_share_a_side(spark, data_root):
+    ground = Ground(str(data_root / "sf0.1"))
+    members = spark.createDataFrame([(int(cell, 16),) for cell in ground.people], "cell long")
+    assert adjacency((f"{a:x}", f"{b:x}") for a, b in rows(cell_graph.shared_sides(members))) == ground.next_to
+
+
+def test_cells_dissolve_although_each_writes_its_corners_differently(spark, data_dir, ground, jts):
+    def shaken(cell: str) -> str:
+        generator = random.Random(cell)
+        corners = [(x + generator.random() / 1e7, y) for x, y in ground.rings[cell][1:]][:: generator.choice([1, -1])]
+        return plane.spell([[[*corners, corners[0]]]])
+
+    grid = table(spark, "population_grid", [(cell, 1, shaken(cell)) for cell in ground.covered])
+    patches = operators.dissolve_covered(grid, Inputs(spark, data_dir).signals())
+    figures = "patch_id", "cells", "hole_count", "edge_count"
+    assert rows(patches, *figures) == rows(gaps.dissolve_covered_cells(spark, data_dir), *figures)
+    for text, area in rows(patches, "geography", "area"):
+        assert jts(text).isValid() and jts(text).getArea() == pytest.approx(area, rel=1e-3)
+
+
+def test_gaps_are_tracked_through_an_update(spark, data_dir, ground, warehouse, monkeypatch, tmp_path):
+    monkeypatch.setattr(Warehouse, "fresh", lambda *_, **__: warehouse)
+    tracked = rows(gaps.track_coverage_gaps(spark, data_dir))
+
+    merged = warehouse.read("population_grid")
+    people = {cell: count or 0 for cell, count in rows(merged, "h3_index", "population")}
+    for name in SCHEMAS.keys() - {"population_grid"}:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
+    pq.write_table(merged.toArrow().select([0, 1, 2]), tmp_path / "population_grid.parquet")
+    extended = merged_signals(
+        f"(FROM explorer_updates UNION ALL BY NAME FROM ({LOAD_EXPLORER_SNAPSHOTS}))",
+        f"(FROM mappers_updates UNION ALL BY NAME FROM ({RUN_MAPPERS_SURVEY}))",
+    )
+    uncovered = run_sql(f"SELECT h3_index FROM {extended} WHERE NOT {COVERED}", str(tmp_path)).column(0).to_pylist()
+    next_to = nearby_centres({cell: (lon, lat) for cell, lon, lat in rows(merged, "h3_index", "lon", "lat")})
+    before, after = (
+        {cell: group[0] for group in components(members, next_to) for cell in group}
+        for members in (ground.gaps, people.keys() & uncovered)
+    )
+    pairs = defaultdict(list)
+    for cell in before | after:
+        pairs[before.get(cell), after.get(cell)].append((1, ground.people.get(cell, 0), people[cell]))
+    assert {row[:2]: row[2:] for row in tracked} == {pair: tuple(map(sum, zip(*own))) for pair, own in pairs.items()}
+    sides = cell_graph.shared_sides(merged.select(cells.number("h3_index").alias("cell")))
+    assert [(f"{a:x}", f"{b:x}") for a, b in rows(sides)] == sorted((a, b) for a in people for b in next_to[a] if a < b)
+    assert sum(len(next_to[cell] - ground.people.keys()) for cell in ground.people) > 100
+    assert rows(gap_tracking.changes_since_baseline(Warehouse(spark, warehouse.root, warehouse.name))) == tracked

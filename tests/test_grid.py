@@ -1,12 +1,15 @@
 """Cell ids and places."""
 
 import math
+import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from cellreach.functions import cells, wkt
 from cellreach.operators import grid
+from cellreach.operators.deliveries import index_delivery
 from cellreach.operators.measures import measure_cells
 from cellreach.operators.worklist import child_cells
 from cellreach.plans import hotspots, ingest, shapes
@@ -14,7 +17,7 @@ from cellreach.plans.inputs import Inputs
 from cellreach.plans.inputs_sql import is_valid
 from cellreach.scratch import materialize
 from tests import plane
-from tests.support import read_table, records, rows, run_sql
+from tests.support import read_table, records, rows, run_sql, table
 
 
 def descendants(spark, ancestors: list[int], resolution: int):
@@ -153,3 +156,29 @@ def test_merging_a_delivery_equals_updating_a_dictionary(spark, data_dir, indexe
 
     expected = [(cell, old.get(cell), people, outcome(cell)) for cell, people in sorted((old | new).items())]
     assert rows(ingest.merge_population_delivery(spark, data_dir)) == expected
+
+
+def test_neighbours_are_mutual_around_pentagons_and_across_the_edges_of_faces(spark):
+    ids = descendants(spark, [base << 45 for base in (*cells.PENTAGONS, 1, 39, 16)], 5)
+    members = grid.cell_centers(ids).select(cells.number("h3_index").alias("cell"))
+    around = defaultdict(list)
+    for cell, _, neighbour in rows(grid.adjacent_cells(members), "cell", "direction", "neighbour"):
+        around[cell].append(neighbour)
+    pentagons = {cells.blank_id(8) + (base << 45) for base in cells.PENTAGONS}
+    for cell, ring in around.items():
+        assert len(ring) == len(set(ring) - {cell}) == (5 if cell in pentagons else 6)
+        for neighbour, following in zip(ring, ring[1:] + ring[:1]):
+            assert neighbour not in around or {cell, following} <= set(around[neighbour])
+
+
+def test_ids_found_within_the_row_equal_the_search_for_shapes_of_any_size(spark):
+    generator, shapes_by_key = random.Random(4), {}
+    for fid in range(300):
+        x, y = generator.uniform(-170, 170), generator.uniform(-80, 80)
+        width, height = (generator.choice([0.001, 0.004, 0.008, 0.03]) for _ in "xy")
+        shapes_by_key[str(fid)] = [[plane.box(x, y, x + width, y + height)]]
+    searched = dict(rows(grid.index_hexagons(geometries(spark, shapes_by_key), ["key"])))
+    staged = [(int(key), 1.0, plane.spell(shape)) for key, shape in shapes_by_key.items()]
+    indexed = index_delivery(table(spark, "population_features", staged), "EPSG:4326")
+    assert 50 < len(searched) < 250
+    assert rows(indexed, "fid", "h3_index") == [(int(key), searched.get(key)) for key in shapes_by_key]

@@ -10,13 +10,16 @@ from collections import Counter
 from contextlib import closing
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellreach.config import SOURCES, Source
 from cellreach.jobs import assembly, ingest
 from cellreach.operators.grid import cell_centers
 from cellreach.plans import ingest as plans
 from cellreach.plans.ingest_sql import INGEST_COUNTY_TABLE
-from cellreach.sources.feature_files import landed_files, row_range, scan_features, scan_large_geopackage
+from cellreach.sources import geopackage, shapefile
+from cellreach.sources.feature_files import landed_files, scan_features, scan_large_geopackage
+from cellreach.sources.layers import feature_range
 from cellreach.sources.shapefile import identify_crs
 from cellreach.sources.tables import Tables
 from cellreach.sources.warehouse import Warehouse
@@ -74,7 +77,7 @@ def test_all_formats_give_the_same_table(spark, warehouse):
     content = table(spark, "source_files", [(name, "districts", data) for name, data in IN_EVERY_FORMAT.items()])
     loaded = ingest.load_files(warehouse, content).tables["districts"]
     expected = [(0, "01", "Québec", 15.0, 10), (2, "02", None, 5.0, 10), (3, "04", 'Say "hi"', 2.0, 5)]
-    assert rows(loaded, "file_name", "feature_no", "code", "n_me", "area", "stored_vertices") == [
+    assert rows(loaded, "file_name", "feature_no", "code", "näme", "area", "stored_vertices") == [
         (name, *feature) for name in IN_EVERY_FORMAT for feature in expected
     ]
 
@@ -83,7 +86,7 @@ def test_a_source_can_drop_recast_and_derive_columns(spark, warehouse):
     source = Source("districts", "", "geojson", {"CODE": "bigint"}, ("Näme",), {"weight": "code * area"})
     content = table(spark, "source_files", [("a.geojson", source.name, IN_EVERY_FORMAT["a.geojson"])])
     loaded = ingest.load_features(warehouse, scan_features(content, [source]), [source]).tables[source.name]
-    assert rows(loaded, "code", "weight") == [(1, 15.0), (2, 10.0), (4, 8.0)] and "n_me" not in loaded.columns
+    assert rows(loaded, "code", "weight") == [(1, 15.0), (2, 10.0), (4, 8.0)] and "näme" not in loaded.columns
 
 
 def test_a_damaged_file_gives_one_error_and_no_features(spark):
@@ -112,6 +115,8 @@ def test_geojson_may_have_a_byte_order_mark_and_heights(spark):
         (files.CONIC_PRJ.replace("49.0", "45.0"), None),
         (files.DEGREES_PRJ, "EPSG:7844"),
         ('GEOGCS["GCS_WGS_1984"]', "EPSG:4326"),
+        ('GEOGCS["GCS_North_American_1983"]', "EPSG:4269"),
+        ('GEOGCS["GCS_ETRS_1989"]', "EPSG:4258"),
         ('PROJCS["UTM",GEOGCS["WGS 84",AUTHORITY["EPSG","4326"]],UNIT["metre",1]]', None),
         ('PROJCS["UTM",GEOGCS["WGS 84"],AUTHORITY["EPSG","32633"]]', "EPSG:32633"),
         ("", None),
@@ -126,7 +131,54 @@ def test_a_large_geopackage_reads_the_same_in_ranges(spark, tmp_path):
     path.write_bytes(files.geopackage(FEATURES * 6, {"CODE": "TEXT"}))
     whole = scan_features(landed_files(spark, str(path), "any")).drop("file_name")
     assert rows(scan_large_geopackage(spark, str(path), "any", features_per_task=5).drop("file_name")) == rows(whole)
-    assert whole.count() == row_range(whole, 5, 0).count() == 24
+    assert whole.count() == scan_large_geopackage(spark, str(path), "any", feature_range(5, 0)).count() == 24
+    part = scan_large_geopackage(spark, str(path), "any", feature_range(3, 12), features_per_task=5)
+    assert rows(part.drop("file_name")) == rows(whole)[3:15]
+    assert sorted(rows(part.groupBy(F.spark_partition_id()).count(), "count")) == [(2,), (5,), (5,)]
+
+
+def test_a_range_decodes_only_its_own_features(monkeypatch):
+    decoded = []
+    monkeypatch.setattr(geopackage, "_read_shape", decoded.append)
+    monkeypatch.setattr(shapefile, "_read_polygon", decoded.append)
+    for read, name in ((geopackage.read_geopackage, "b.gpkg"), (shapefile.read_shapefile, "c.zip")):
+        assert read(IN_EVERY_FORMAT[name], wanted=feature_range(2, 1)).records == [["02", None]]
+    assert len(decoded) == 2
+
+
+def test_a_collection_gives_its_polygons_and_a_point_spoils_no_file(spark, warehouse):
+    point = {"type": "Point", "coordinates": [1, 2]}
+    parts = [point, {"type": "Polygon", "coordinates": WITH_LAKE[0]}, {"type": "MultiPolygon", "coordinates": ISLANDS}]
+    shapes = [point, {"type": "GeometryCollection", "geometries": parts}]
+    content = json.dumps({"features": [{"geometry": shape} for shape in shapes]}).encode()
+    load = ingest.load_files(warehouse, table(spark, "source_files", [("mixed", "districts", content)]))
+    assert rows(load.tables["districts"], "feature_no", "area") == [(1, 20.0)]
+    assert rows(load.tally) == [("districts", 0, 2)]
+
+
+def test_a_file_with_too_many_attributes_is_listed_and_the_others_load(spark, warehouse):
+    wide = files.geojson([({f"A{number}": 1 for number in range(12_000)}, ISLANDS)])
+    content = [(name, "districts", data) for name, data in {"0.geojson": wide, **IN_EVERY_FORMAT}.items()]
+    load = ingest.load_files(warehouse, table(spark, "source_files", content))
+    assert rows(load.tally) == [("districts", 1, 12)] and load.tables["districts"].columns[2:4] == ["code", "näme"]
+    assert rows(warehouse.read(ingest.UNREADABLE_FILES), "file_name") == [("0.geojson",)]
+
+
+def test_raw_features_keep_their_value_types_and_systems_and_bad_files_are_listed(spark, made_dir, caplog):
+    def first_features(scan) -> dict[str, tuple]:
+        found = rows(scan(spark, made_dir).where("feature_no = 0"), "file_name", "crs", "attributes")
+        return {name: (crs, json.loads(attributes)) for name, crs, attributes in found}
+
+    assert first_features(plans.scan_geojson)["n1.geojson"] == (
+        "EPSG:4326",
+        {"NUTS_ID": "UK", "CNTR_CODE": "UK", "NAME_LATN": "I\u0302le", "FID": "x"}
+        | {"LEVL_CODE": 0, "MOUNT_TYPE": 2.5, "URBN_TYPE": None, "id": 1},
+    )
+    assert first_features(plans.scan_geopackage) == {
+        "p.gpkg": ("EPSG:3857", {"population": 2.5}), "w.gpkg": ("EPSG:4326", {"GID_0": " aB ", "extra": 7})
+    }
+    assert first_features(plans.scan_shapefile)["cp.zip"] == ("EPSG:3347", {"PRUID": "04", "PRENAME": "Québec"})
+    assert "cc.zip" in caplog.text
 
 
 def test_population_is_rounded_and_gets_its_cell_ids(spark, made_dir):
@@ -177,13 +229,16 @@ def test_loading_again_replaces_described_tables_and_a_trial_leaves_them_alone(s
         ingest.load_public_sources(warehouse, Tables(spark, made_dir), ["nuts", "moon"])
 
 
-def test_loaded_boundaries_replace_the_published_ones_of_their_region(spark, made_dir):
-    assembled = rows(plans.assemble_admin_areas(spark, made_dir), "region", "layer", "code", "name")
-    untouched = sorted(
-        (region, layer, code, name)
-        for _, region, layer, code, *_, name, _ in small_world.ADMIN_AREAS if region == "usa"
-    )
-    assert assembled == [("canada", "div1", "04", "Québec"), ("europe", "div1", "UK", "Later"), *untouched]
+def test_a_region_is_replaced_only_if_its_second_level_areas_have_loaded(spark, made_dir, warehouse):
+    district = files.geojson([({"NUTS_ID": "UKZ9", "LEVL_CODE": 2, "CNTR_CODE": "UK", "NAME_LATN": " "}, ISLANDS)])
+    one_more = table(spark, "source_files", [("n3.geojson", "nuts", district)])
+    content = Tables(spark, made_dir).read("source_files").union(one_more)
+    ingest.load_files(warehouse, content, assembly.BOUNDARY_COLUMNS)
+    assembled = assembly.assemble_admin_areas(warehouse, table(spark, "admin_areas", small_world.ADMIN_AREAS))
+    kept = [(*area[1:4], area[6]) for area in small_world.ADMIN_AREAS if area[1] != "europe"]
+    loaded = [("europe", "div1", "UK", "Later"), ("europe", "div2", "UKZ9", "UKZ9")]
+    assert rows(assembled, "region", "layer", "code", "name") == sorted(kept + loaded)
+    assert rows(warehouse.read(assembly.REGIONS_NOT_LOADED)) == [("canada", 4), ("usa", 6)]
 
 
 def stored_vertices(name: str, content: bytes) -> list[int] | None:
@@ -260,4 +315,5 @@ def test_the_sample_setup_accounts_for_everything_and_stores_valid_shapes(spark,
 
     centred = cell_centers(warehouse.read("population").selectExpr("h3_index", "lon AS x", "lat AS y"))
     assert centred.where("hypot(lon - x, lat - y) < 1e-6").count() == account["population"][3]
-    assert assembly.assemble_grid(warehouse).count() == centred.select("h3_index").distinct().count()
+    accepted = warehouse.read("population").where("population >= 0")
+    assert assembly.assemble_grid(warehouse).count() == accepted.select("h3_index").distinct().count()

@@ -1,4 +1,4 @@
-"""Every ready-made query against its DuckDB statement, on sample, hand-made and empty tables."""
+"""Every ready-made query against its DuckDB statement, on sample, dirty, hand-made and empty tables."""
 
 import importlib
 import importlib.util
@@ -22,8 +22,11 @@ WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
 @pytest.fixture(scope="module")
-def folders(data_dir, small_dir, tmp_path_factory):
-    return {"sample": data_dir, "small": small_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"), {})}
+def folders(data_root, data_dir, small_dir, tmp_path_factory):
+    """``odd`` has more nulls and repeated rows. Where it is not provided, the smallest sample stands in."""
+    odd = next(str(data_root / name) for name in ("odd", "sf0.001") if (data_root / name).exists())
+    empty = write_tables(tmp_path_factory.mktemp("empty"), {})
+    return {"sample": data_dir, "odd": odd, "small": small_dir, "empty": empty}
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +42,7 @@ def results(request, spark, folders):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "small", "empty"])
+@pytest.mark.parametrize("tables", ["sample", "odd", "small", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(results, folders, name, tables):
     expected = run_sql(statement_for(name), folders[tables])

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cellreach.jobs import refresh
 from cellreach.operators.signals import latest_status
 from cellreach.operators.worklist import due_cells
 from cellreach.plans import streams_sql
@@ -16,7 +17,7 @@ from cellreach.sources.tables import Tables
 from cellreach.sources.warehouse import Warehouse
 from cellreach.streaming import hotspots, probe_log, responses
 from tests import small_world as world
-from tests.support import arrow_table, assert_same_rows, at, rows, run_sql
+from tests.support import arrow_table, assert_same_rows, at, rows, run_sql, stored_rows, table
 
 
 @pytest.fixture
@@ -42,7 +43,7 @@ def deliver(spark, warehouse, tmp_path):
 def test_appending_loses_and_doubles_nothing(deliver, warehouse, small_dir):
     log = world.MAPPERS_LOG
     deliver("mappers_updates", probe_log.append_to_log, [log[:7], log[7:], []])
-    assert_same_rows(probe_log.read_log(warehouse).toArrow(), run_sql(streams_sql.STREAM_APPEND_LOG, small_dir))
+    assert_same_rows(Log(warehouse, MAPPERS).read().toArrow(), run_sql(streams_sql.STREAM_APPEND_LOG, small_dir))
 
 
 def test_state_and_report_do_not_depend_on_arrival_order(spark, deliver, warehouse, small_dir):
@@ -55,24 +56,73 @@ def test_state_and_report_do_not_depend_on_arrival_order(spark, deliver, warehou
         lambda *to: probe_log.keep_div1_report(*to, cells, explorer_log),
         [log[2:12], log[:2] + log[12:]],
     )
-    for name, statement in (
-        (probe_log.LATEST_STATE, streams_sql.STREAM_LATEST_STATE),
-        (probe_log.LIVE_DIV1_REPORT, streams_sql.STREAM_COVERAGE_BY_DIV1),
+    for stored, statement in (
+        (probe_log.latest_state(warehouse).read(), streams_sql.STREAM_LATEST_STATE),
+        (spark.table(warehouse.qualified(probe_log.LATEST_STATE)), streams_sql.STREAM_LATEST_STATE),
+        (warehouse.read(probe_log.LIVE_DIV1_REPORT), streams_sql.STREAM_COVERAGE_BY_DIV1),
     ):
-        assert_same_rows(warehouse.read(name).toArrow(), run_sql(statement, small_dir))
+        assert_same_rows(stored.toArrow(), run_sql(statement, small_dir))
 
 
 def test_pages_that_land_again_count_once(deliver, warehouse, small_dir):
     deliver("hotspot_pages", hotspots.count_hotspots, [world.HOTSPOT_PAGES[:8], world.HOTSPOT_PAGES])
     assert_same_rows(
-        warehouse.read(hotspots.HOTSPOT_CELLS).toArrow(), run_sql(streams_sql.STREAM_HOTSPOT_CELLS, small_dir)
+        hotspots.hotspot_cells(warehouse).read().toArrow(), run_sql(streams_sql.STREAM_HOTSPOT_CELLS, small_dir)
     )
 
 
-def test_unreadable_pages_are_quarantined(spark, deliver, warehouse):
-    deliver("hotspot_pages", hotspots.quarantine_pages)
-    quarantined = spark.read.parquet(warehouse.folder(hotspots.STREAMED_UNREADABLE_PAGES))
-    assert rows(quarantined, "page_id") == [(2,), (4,), (5,), (6,)]
+def test_an_unreadable_page_is_quarantined_once(deliver, warehouse):
+    deliver("hotspot_pages", hotspots.count_hotspots, [world.HOTSPOT_PAGES[:5] * 2, world.HOTSPOT_PAGES])
+    assert rows(hotspots.unreadable_pages(warehouse).read()) == [world.HOTSPOT_PAGES[place] for place in (2, 4, 5, 6)]
+
+
+def test_streamed_rows_show_in_views_that_were_published_before(spark, deliver, warehouse, small_dir):
+    refresh.refresh(warehouse, Inputs(spark, small_dir), AS_OF, ["history", "geopop", "views"])
+
+    def island_and_covered_people() -> list[tuple]:
+        latest = spark.table(warehouse.qualified("most_recent_mappers")).where(f"h3_index = '{world.ISLAND}'")
+        stats = spark.table(warehouse.qualified("region_stats")).where("region = 'usa'")
+        return rows(latest, "mappers_coverage") + rows(stats, "pop_cover")
+
+    assert island_and_covered_people() == [(False,), (408,)]
+    on_known_day, on_new_day = (world.ISLAND, True, at("02-28")), (world.LOST_BOTH, True, at("04-01"))
+    deliver("mappers_updates", probe_log.append_to_log, [[on_new_day], [on_known_day]])
+    assert island_and_covered_people() == [(True,), (623,)]
+
+
+def test_a_running_report_follows_each_batch(spark, warehouse, small_dir, tmp_path):
+    inputs, log = Inputs(spark, small_dir), world.MAPPERS_LOG
+    (tmp_path / "mappers_updates.parquet").mkdir()
+    for number, part in enumerate([[log[1], log[3], log[11]], log[:9], log[9:]]):
+        pq.write_table(arrow_table("mappers_updates", part), tmp_path / f"mappers_updates.parquet/{number}.parquet")
+    results = Tables(spark, str(tmp_path)).stream("mappers_updates", files_per_batch=1)
+    probe_log.keep_div1_report(results, warehouse, inputs.geopop(), inputs.read("explorer_updates")).awaitTermination()
+    expected = run_sql(streams_sql.STREAM_COVERAGE_BY_DIV1, small_dir)
+    assert_same_rows(warehouse.read(probe_log.LIVE_DIV1_REPORT).toArrow(), expected)
+
+
+@pytest.mark.parametrize("job", ["latest_state", "div1_report", "hotspot_cells"])
+def test_a_batch_of_one_row_writes_next_to_nothing(spark, deliver, warehouse, job):
+    cells, written = [world.cell_id(number) for number in range(2_000)], []
+    geopop = spark.createDataFrame(zip(cells), "h3_index string").selectExpr(
+        "*", "'usa' AS region", "'AL' AS div1_code", "1L AS population"
+    )
+    probes = [(cell, True, at("02-01")) for cell in cells]
+    pages = [(number, at("03-01"), None, world.page([world.hotspot(cell, cell)])) for number, cell in enumerate(cells)]
+    name, records, start = {
+        "latest_state": ("mappers_updates", probes, probe_log.keep_latest_state),
+        "hotspot_cells": ("hotspot_pages", pages, hotspots.count_hotspots),
+        "div1_report": (
+            "mappers_updates",
+            probes,
+            lambda *to: probe_log.keep_div1_report(*to, geopop, table(spark, "explorer_updates", [])),
+        ),
+    }[job]
+    folder = f"{warehouse.root}/{warehouse.name}"
+    deliver(name, lambda *to: written.append(stored_rows(folder)) or start(*to), [records[1:], records[:1]])
+    assert sum(written[-1].values()) >= 1_999
+    added = {path: count for path, count in stored_rows(folder).items() if path not in written[-1]}
+    assert sum(count for path, count in added.items() if probe_log.LIVE_DIV1_REPORT not in path.parts) == 1
 
 
 def test_responses_that_land_again_count_once(deliver, warehouse, small_dir):
