@@ -1,10 +1,14 @@
 """Walking through Arrow batches inside a task in steps of bounded size."""
 
+import itertools
+import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+_STRETCH = re.compile(rb"(?s).{1,262144}\S*")
+
 
 def utf8_values(texts: pa.Array) -> Iterator[bytes]:
     """The bytes of each text, one at a time; null is empty."""
@@ -16,6 +20,11 @@ def string_values(texts: pa.Array) -> Iterator[str]:
     return (text.decode(errors="replace") for text in utf8_values(texts))
 
 
+def words_of(text: bytes) -> Iterator[bytes]:
+    """The words between ASCII white space. A long text is split a stretch at a time."""
+    return itertools.chain.from_iterable(stretch[0].split() for stretch in _STRETCH.finditer(text))
+
+
 def code_points(text: str) -> np.ndarray:
     """A text as an array of code points."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -140,7 +140,8 @@ def drop_repeated_lines(
     spark = docs.sparkSession
     folder = f"{scratch.shared_folder(spark)}/{scratch.unique_name('line_index')}"
     texts = _positioned(docs, id_col, text_col)
-    cuts = texts.approxQuantile("position", [number / batches for number in range(batches)], 0.01)[1:]
+    (starts,) = texts.agg(F.percentile_approx("position", [number / batches for number in range(batches)], 100)).first()
+    cuts = (starts or [])[1:]
     batch = sum(((F.col("position") > cut).cast("int") for cut in cuts), F.lit(0))
 
     hashed = _hashed_lines(spread(texts, "position"), min_chars).withColumn("batch", batch)

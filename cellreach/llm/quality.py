@@ -6,7 +6,9 @@ method of Garg et al., "Mixture Proportion Estimation and PU Learning" (2021).
 """
 
 import functools
+import itertools
 import math
+import operator
 from collections import Counter
 from dataclasses import dataclass
 
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellreach.llm.batches import utf8_values
+from cellreach.llm.batches import utf8_values, words_of
 from cellreach.llm.training import Objective, bounded_sample, minimize, sigmoid
 from cellreach.operators.columns import spread
 
@@ -24,6 +26,7 @@ _BYTE_KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?", b"!", b"#
 _KIND_MATRIX = np.array([[byte in kind for byte in range(256)] for kind in _BYTE_KINDS], np.float64)
 _STATISTICS = len(_BYTE_KINDS) + 6
 _WORDS_PER_WINDOW = 256
+_BYTES_AT_ONCE = 1 << 20
 # A statistic counts by how far it lies beyond so many deviations, either way, of the trusted texts' mean.
 _KNOTS = (1.0, 3.0)
 _LEAST_DEVIATION = 0.005
@@ -33,19 +36,20 @@ _RANKING_PENALTY = 0.01
 
 def _statistics(text: bytes) -> np.ndarray:
     """Measures of a whole text's form that hold in any language: its kinds of bytes, its words and its repetition."""
-    words = text.split()
-    size, count = len(text) + 50, len(words) + 10
-    distinct = distinct_triples = commonest = 0
-    for start in range(0, len(words), _WORDS_PER_WINDOW):
-        window = words[start : start + _WORDS_PER_WINDOW]
+    words = repeated = repeated_triples = commonest = doubled = 0
+    for window in itertools.batched(words_of(text), _WORDS_PER_WINDOW):
         frequencies = Counter(window)
-        distinct += len(frequencies)
+        words += len(window)
+        repeated += len(window) - len(frequencies)
+        repeated_triples += len(window[2:]) - len(set(zip(window, window[1:], window[2:])))
         commonest += max(frequencies.values())
-        distinct_triples += len(set(zip(window, window[1:], window[2:]))) + min(2, len(window))
-    shares = _KIND_MATRIX @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / size
-    doubled = sum(map(bytes.__eq__, words, words[1:]))
-    repeats = [len(words) - distinct, len(words) - distinct_triples, commonest, doubled]
-    return np.array([*shares, *np.divide(repeats, count), math.log(size / count), math.log1p(len(words))])
+        doubled += sum(map(operator.eq, window, window[1:]))
+    parts = np.array_split(np.frombuffer(text, np.uint8), 1 + len(text) // _BYTES_AT_ONCE)
+    kinds = _KIND_MATRIX @ sum(np.bincount(part, minlength=256) for part in parts)
+    # The added bytes and words keep the shares of a very short text from being extreme.
+    size, count = len(text) + 50, words + 10
+    repeats = np.array([repeated, repeated_triples, commonest, doubled])
+    return np.concatenate([kinds / size, repeats / count, [math.log(size / count), math.log1p(words)]])
 
 
 def _statistics_matrix(texts: pa.Array) -> np.ndarray:

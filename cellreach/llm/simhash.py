@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellreach.functions.batches import expand_ranges
-from cellreach.llm.batches import bounded_slices, run_bounds, utf8_values, whole_groups
+from cellreach.llm.batches import bounded_slices, run_bounds, utf8_values, whole_groups, words_of
 from cellreach.llm.components import merge_trees, with_component_minimum
 from cellreach.llm.documents import ids_and_texts, kept_rows
 from cellreach.operators.columns import spread, union_all
@@ -30,8 +30,10 @@ _CANDIDATES_PER_POINT = 24
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = (itertools.islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
+    words = words_of(text.lower())
+    opening = list(itertools.islice(words, shingle_words))
+    copies = itertools.tee(itertools.chain(opening, words), len(opening))
+    shifted = (itertools.islice(copy, skip, None) for skip, copy in enumerate(copies))
     hashes = map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), itertools.repeat(_SEED))
     votes, shingles = np.zeros(64, np.int64), 0
     while digests := b"".join(itertools.islice(hashes, _SHINGLES_AT_ONCE)):

@@ -56,9 +56,12 @@ def _document_frequencies(labelled: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         clean, toxic = counts = np.zeros((2, 1 << _SLOT_BITS), np.int32)
-        for batch in batches:
-            for label, text in zip(batch["label"].to_pylist(), string_values(batch["text"])):
-                counts[label, np.concatenate([found.astype(np.int32) for found in _slots(text)])] += 1
+        last_text = np.zeros(1 << _SLOT_BITS, np.int32)
+        rows = (row for batch in batches for row in zip(batch["label"].to_pylist(), string_values(batch["text"])))
+        for number, (label, text) in enumerate(rows, 1):
+            for found in _slots(text):
+                counts[label][found[last_text[found] != number]] += 1
+                last_text[found] = number
         seen = np.flatnonzero(clean | toxic).astype(np.int32)
         yield pa.record_batch({"slot": seen, "clean": clean[seen], "toxic": toxic[seen]})
 
