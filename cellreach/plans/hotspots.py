@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellreach.jobs import snapshots
 from cellreach.operators import crawls, grid
 from cellreach.plans.inputs import Inputs, Location
+from cellreach.scratch import materialize
 from cellreach.sources.hotspot_pages import hotspot_entries
 from cellreach.sources.logs import EXPLORER, Log
 from cellreach.sources.warehouse import Warehouse
@@ -12,19 +13,19 @@ from cellreach.sources.warehouse import Warehouse
 
 def scan_hotspot_pages(spark: SparkSession, data_dir: Location) -> DataFrame:
     """One typed row per hotspot entry of the landed pages. Unreadable pages are quarantined."""
-    parsed = snapshots.read_pages(Inputs.at(spark, data_dir).read("hotspot_pages"))
+    parsed = materialize(Inputs.at(spark, data_dir).pages())
     snapshots.quarantine_pages(Warehouse.fresh(spark), parsed)
     return hotspot_entries(parsed)
 
 
 def hotspot_counts(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The pages, hotspots and covered cells of each crawl."""
-    return crawls.crawl_counts(Inputs.at(spark, data_dir).pages())
+    return crawls.crawl_counts(Inputs.at(spark, data_dir).pages("location_hex"))
 
 
 def hotspot_cells(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The snapshot that each crawl would give, complete or not: its distinct cells, stamped with its time."""
-    return crawls.hotspot_cells(Inputs.at(spark, data_dir).pages())
+    return crawls.hotspot_cells(Inputs.at(spark, data_dir).pages("location_hex"))
 
 
 def load_explorer_snapshots(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -36,7 +37,7 @@ def load_explorer_snapshots(spark: SparkSession, data_dir: Location) -> DataFram
 
 def crawl_page_chains(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each readable page's place in its chain of cursors, and where chains break."""
-    return crawls.page_chains(Inputs.at(spark, data_dir).pages())
+    return crawls.page_chains(Inputs.at(spark, data_dir).pages("location_hex"))
 
 
 def superfluous_hotspots(spark: SparkSession, data_dir: Location) -> DataFrame:

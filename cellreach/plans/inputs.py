@@ -54,18 +54,18 @@ class Inputs(Tables):
         """When each cell of each region was last probed."""
         return worklist.probe_status(self.geopop(), self.read("mappers_updates"))
 
-    def pages(self) -> DataFrame:
-        """The distinct hotspot pages, parsed."""
-        return hotspot_pages.parse_pages(self.read("hotspot_pages"))
+    def pages(self, *fields: str) -> DataFrame:
+        """The distinct hotspot pages, with the given fields of their hotspots or all."""
+        return hotspot_pages.parse_pages(self.read("hotspot_pages"), *fields)
 
     def newest_hotspots(self) -> DataFrame:
         """The hotspot entries of the latest crawl."""
         pages = hotspot_pages.newest_crawl(self.read("hotspot_pages"))
         return hotspot_pages.hotspot_entries(hotspot_pages.parse_pages(pages))
 
-    def responses(self) -> DataFrame:
-        """The uplink responses, classified."""
-        return probe_responses.classify_responses(self.read("probe_responses"))
+    def responses(self, detailed: bool = False) -> DataFrame:
+        """The uplink responses, classified; if ``detailed``, with the fields of each uplink."""
+        return probe_responses.classify_responses(self.read("probe_responses"), detailed)
 
     def spread_stream(self, name: str, *key: str) -> DataFrame:
         """A table of JSON bodies as a stream, dealt out by ``key`` if it has too few row groups for the cores."""

@@ -116,9 +116,8 @@ def signal_agreement(spark: SparkSession, data_dir: Location) -> DataFrame:
 def strict_coverage(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each region's covered people by the landed data, with and without offline hotspots and weak or old uplinks."""
     inputs = Inputs.at(spark, data_dir)
-    return reports.strict_report(
-        inputs.geopop(), inputs.newest_hotspots(), inputs.responses(), STRICT_MIN_RSSI, STRICT_MAX_AGE_DAYS
-    )
+    hotspots, responses = inputs.newest_hotspots(), inputs.responses(detailed=True)
+    return reports.strict_report(inputs.geopop(), hotspots, responses, STRICT_MIN_RSSI, STRICT_MAX_AGE_DAYS)
 
 
 def publish_views(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -4,26 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellreach.functions import text, times
-from cellreach.operators.columns import compute_once
+from cellreach.operators.columns import compute_once, spread
 
-HOTSPOT_SCHEMA = (
-    "struct<address: string, lat: double, lng: double, location_hex: string, status: struct<online: string>,"
-    " timestamp_added: string>"
-)
+HOTSPOT_FIELDS = {
+    "address": "string",
+    "lat": "double",
+    "lng": "double",
+    "location_hex": "string",
+    "status": "struct<online: string>",
+    "timestamp_added": "string",
+}
 
 
-def parse_bodies(pages: DataFrame) -> DataFrame:
-    """Add each page's ``hotspots`` and its ``next_cursor``, which is null on the last page of a chain.
+def parse_bodies(pages: DataFrame, *fields: str) -> DataFrame:
+    """Add each page's ``hotspots``, with the given fields or all, and its ``next_cursor``, null at the end of a chain.
 
     ``hotspots`` is null if the page is unreadable: its whole body must be a JSON object with a data array.
     """
-    parsed = compute_once(pages, listing=text.parse_json_listing(F.col("body"), "data", HOTSPOT_SCHEMA, "cursor"))
+    schema = "struct<" + ", ".join(f"{name}: {HOTSPOT_FIELDS[name]}" for name in fields or HOTSPOT_FIELDS) + ">"
+    parsed = compute_once(pages, listing=text.parse_json_listing(F.col("body"), "data", schema, "cursor"))
     return parsed.selectExpr(*pages.columns, "listing.data AS hotspots", "nullif(listing.cursor, '') AS next_cursor")
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """:func:`parse_bodies` with one row for a page that was landed several times."""
-    return parse_bodies(pages.dropDuplicates(["page_id"]))
+def parse_pages(pages: DataFrame, *fields: str) -> DataFrame:
+    """:func:`parse_bodies` with one row for a page that was landed several times.
+
+    Only unreadable pages keep their body, so the shuffle that finds the repeats carries just the parsed fields.
+    """
+    parsed = parse_bodies(spread(pages, "page_id"), *fields)
+    return parsed.withColumn("body", F.when(F.isnull("hotspots"), F.col("body"))).dropDuplicates(["page_id"])
 
 
 def newest_crawl(pages: DataFrame) -> DataFrame:

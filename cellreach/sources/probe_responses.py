@@ -7,6 +7,8 @@ from cellreach.functions import cells, text
 from cellreach.operators.columns import compute_once, spread
 
 UPLINK_SCHEMA = "struct<rssi: int, snr: double, timestamp: string>"
+# No uplink has this field, so the parser skips over all that they do have.
+_COUNTED = "struct<unread: string>"
 
 STATUS_OK = 200
 STATUS_THROTTLED = 429
@@ -16,24 +18,25 @@ STATUS_NO_DATA = 500
 _NO_UPLINKS = '{"uplinks":[]}'
 
 
-def parse_uplinks(body: Column) -> Column:
+def parse_uplinks(body: Column, schema: str = UPLINK_SCHEMA) -> Column:
     """The uplinks in a body; null unless the whole body is a JSON object with an uplinks array."""
-    parsed = text.parse_json_listing(body, "uplinks", UPLINK_SCHEMA)["uplinks"]
+    parsed = text.parse_json_listing(body, "uplinks", schema)["uplinks"]
     # Most answers are this very text, which is not worth starting a parser for.
-    return F.when(body == _NO_UPLINKS, F.array().cast(f"array<{UPLINK_SCHEMA}>")).otherwise(parsed)
+    return F.when(body == _NO_UPLINKS, F.array().cast(f"array<{schema}>")).otherwise(parsed)
 
 
-def classify_responses(responses: DataFrame) -> DataFrame:
+def classify_responses(responses: DataFrame, detailed: bool = False) -> DataFrame:
     """Add ``uplinks``, ``uplink_count`` and ``outcome``, and the ids ``child`` and ``cell`` as numbers.
 
     The outcome is ``hit`` with any uplink, however weak or old; ``miss`` with an empty list or status 500;
     otherwise ``unresolved``. ``cell`` is the parent of the child asked for, null if that id is not valid.
+    The uplinks are only counted, and have their fields just if ``detailed``.
     """
     status, child, count = F.col("status"), F.col("child"), F.array_size("uplinks")
     parsed = compute_once(
         spread(responses, "child_index", "fetched_at"),
         child=cells.number("child_index"),
-        uplinks=F.when(status == STATUS_OK, parse_uplinks(F.col("body"))),
+        uplinks=F.when(status == STATUS_OK, parse_uplinks(F.col("body"), UPLINK_SCHEMA if detailed else _COUNTED)),
     )
     outcome = F.when(count > 0, "hit").when((count == 0) | (status == STATUS_NO_DATA), "miss").otherwise("unresolved")
     cell = F.when(cells.is_valid(child, cells.PROBE_RESOLUTION), cells.ancestor(child, cells.RESOLUTION))

@@ -26,7 +26,7 @@ def unreadable_pages(warehouse: Warehouse) -> MergedTable:
 
 def _facts(pages: DataFrame) -> DataFrame:
     """That a hotspot is listed in a cell, that it is ``online`` there, or that a page is ``unreadable``."""
-    entries = parse_bodies(pages).select(
+    entries = parse_bodies(pages, "address", "location_hex", "status").select(
         "crawl_time",
         F.when(F.col("hotspots").isNull(), F.struct(*pages.columns)).alias("unreadable"),
         F.explode_outer("hotspots").alias("entry"),
