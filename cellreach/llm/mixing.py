@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellreach.llm.documents import uniform
+from cellreach.llm.groups import look_up, with_group_total
 from cellreach.scratch import materialize
 
 _log = logging.getLogger(__name__)
@@ -25,8 +26,8 @@ TOPIC_CUES = {
     "technical": ("password", "_KEY", "import ", "://"),
     "contact": ("@",),
 }
-# The strata are raked in one task and broadcast, which this bound makes safe.
-MAX_STRATA = 500_000
+# Up to this many strata are raked without a shuffle and broadcast. More take salted shuffles, to the same result.
+FEW_STRATA = 500_000
 _SWEEPS_PER_JOB = 6
 _MAX_WEIGHT = 1e9
 
@@ -63,60 +64,75 @@ def cued_topic(text: Column | str, cues: Mapping[str, Sequence[str]] = TOPIC_CUE
     return F.coalesce(*hits, F.lit("general"))
 
 
-def _with_goal(strata: DataFrame, axis: int, target: Target, budget: float) -> DataFrame:
-    """Add the tokens that the whole margin of each stratum should contribute."""
-    margins = strata.groupBy(F.col("stratum")[axis].alias("value")).agg(F.sum("tokens").alias("tokens"))
-    shares = (F.when(F.col("value") == value, float(share)) for value, share in target.shares.items())
+def _margin(axis: int) -> Column:
+    """A stratum's value for one target, wrapped so that null is a key like any other."""
+    return F.slice("stratum", axis + 1, 1).alias("margin")
+
+
+def _probability() -> Column:
+    return F.least("weight", F.lit(1.0))
+
+
+def _attach(rows: DataFrame, table: DataFrame, key: str, spread_by: str, are_few: bool) -> DataFrame:
+    return rows.join(F.broadcast(table), key, "left") if are_few else look_up(rows, table, key, spread_by)
+
+
+def _goals(strata: DataFrame, axis: int, target: Target, budget: float) -> DataFrame:
+    """The tokens that each margin of a target should contribute."""
+    margins = strata.groupBy(_margin(axis)).agg(F.sum("tokens").alias("tokens"))
+    shares = (F.when(F.col("margin")[0] == value, float(share)) for value, share in target.shares.items())
     listed = F.coalesce(*shares, F.lit(None).cast("double"))
     tempered = F.when(listed.isNull(), F.pow("tokens", target.exponent))
     listed_total, tempered_total = margins.agg(F.sum(listed), F.sum(tempered)).first()
     rest = max(0.0, 1.0 - sum(target.shares.values())) if tempered_total else 0.0
     share = F.coalesce(listed, rest * tempered / (tempered_total or 1.0)) / ((listed_total or 0.0) + rest or 1.0)
-    goals = margins.select("value", (budget * share).alias(f"goal_{axis}"))
-    return strata.join(F.broadcast(goals), F.col("stratum")[axis].eqNullSafe(F.col("value"))).drop("value")
-
-
-def _probability() -> Column:
-    return F.least("weight", F.lit(1.0))
+    return margins.select("margin", (budget * share).alias(f"goal_{axis}"))
 
 
-def _scaled_to_goal(strata: DataFrame, axis: int) -> DataFrame:
-    expected = F.sum(F.col("tokens") * _probability()).over(Window.partitionBy(F.col("stratum")[axis]))
+def _scaled_to_goal(strata: DataFrame, axis: int, are_few: bool) -> DataFrame:
+    """Scale the weights of each margin of one target by its goal over the tokens now expected of it."""
+    drawn = F.col("tokens") * _probability()
+    if are_few:
+        summed, expected = strata, F.sum(drawn).over(Window.partitionBy(F.col("stratum")[axis]))
+    else:
+        keyed, expected = materialize(strata.select("*", _margin(axis))), F.col("expected")
+        summed = with_group_total(keyed, "expected", F.sum, drawn, key="margin", spread_by="stratum")
     factor = F.coalesce(F.try_divide(f"goal_{axis}", expected), F.lit(0.0))
-    return strata.withColumn("weight", F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT)))
+    weight = F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT)).alias("weight")
+    return summed.select(*(name for name in strata.columns if name != "weight"), weight)
 
 
 def rake(
-    strata: DataFrame, targets: Sequence[Target], fraction: float, tolerance: float = 1e-4, max_sweeps: int = 240
+    strata: DataFrame, targets: Sequence[Target], fraction: float, tolerance: float = 1e-4, max_sweeps: int = 3_000
 ) -> DataFrame:
     """The ``probability`` of each ``stratum``, an array with a value per target, from its positive ``tokens``.
 
-    Raking ends when no probability moves by more than ``tolerance``. A value with too few tokens for its share is
-    taken whole. Where targets contradict each other, the first is met. Either case is logged as a warning.
+    Raking ends when no probability moves by more than ``tolerance``, and fails if ``max_sweeps`` do not get there. A
+    value with too few tokens for its share is taken whole. Where targets contradict each other, the first is met.
+    Either case is logged as a warning.
     """
-    strata = materialize(strata)
-    count, tokens = strata.agg(F.count("*"), F.sum("tokens")).first()
-    if count > MAX_STRATA:
-        raise ValueError(f"the targets make {count} strata; group their values to get at most {MAX_STRATA}")
-    strata = strata.withColumn("weight", F.lit(float(fraction)))
+    tallied = materialize(strata)
+    count, tokens = tallied.agg(F.count("*"), F.sum("tokens")).first()
+    are_few, strata = count <= FEW_STRATA, tallied.withColumn("weight", F.lit(float(fraction)))
     for axis, target in enumerate(targets):
-        strata = _with_goal(strata, axis, target, fraction * (tokens or 0))
+        goals = _goals(tallied, axis, target, fraction * (tokens or 0))
+        strata = _attach(strata.select("*", _margin(axis)), goals, "margin", "stratum", are_few).drop("margin")
 
     for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
-        strata = strata.coalesce(1).withColumn("before", _probability())
+        strata = (strata.coalesce(1) if are_few else strata).withColumn("before", _probability())
         for axis in list(reversed(range(len(targets)))) * _SWEEPS_PER_JOB:
-            strata = _scaled_to_goal(strata, axis)
+            strata = _scaled_to_goal(strata, axis, are_few)
         strata = materialize(strata)
         if strata.where(F.abs(_probability() - F.col("before")) > tolerance).isEmpty():
-            break
-    _warn_of_missed_goals(strata.coalesce(1), targets)
-    return strata.select("stratum", F.round(_probability(), 9).alias("probability"))
+            _warn_of_missed_goals(strata, targets)
+            return strata.select("stratum", F.round(_probability(), 9).alias("probability"))
+    raise RuntimeError(f"raking has not settled after {max_sweeps} sweeps")
 
 
 def _warn_of_missed_goals(strata: DataFrame, targets: Sequence[Target]) -> None:
     for axis, target in enumerate(targets):
         met = F.try_divide(F.sum(F.col("tokens") * _probability()), F.max(f"goal_{axis}"))
-        if missed := strata.groupBy(F.col("stratum")[axis]).agg(met.alias("met")).where("abs(met - 1) > 0.01").count():
+        if missed := strata.groupBy(_margin(axis)).agg(met.alias("met")).where("abs(met - 1) > 0.01").count():
             _log.warning("%d values of %s miss their target by over 1%%", missed, target.by)
 
 
@@ -133,7 +149,8 @@ def _drawn(
         F.greatest(tokens.cast("long"), F.lit(0)).alias("n_tokens"),
     )
     strata = rows.groupBy("stratum").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
-    rated = rows.join(F.broadcast(rake(strata, targets, fraction)), "stratum", "left").fillna({"probability": 0.0})
+    raked = rake(strata, targets, fraction)
+    rated = _attach(rows, raked, "stratum", "doc_id", raked.count() <= FEW_STRATA).fillna({"probability": 0.0})
     return rated.withColumn("kept", uniform(seed, "doc_id") < F.col("probability"))
 
 
@@ -155,5 +172,5 @@ def mixing_plan(
 def mix(
     docs: DataFrame, targets: Sequence[Target], tokens: Column, fraction: float, seed: int = 0, id_col: str = "doc_id"
 ) -> DataFrame:
-    """The unchanged rows that ``mixing_plan`` keeps. No text is shuffled."""
+    """The unchanged rows that ``mixing_plan`` keeps. With few strata, no text is shuffled."""
     return _drawn(docs, targets, tokens, fraction, seed, id_col).where("kept").select("row.*")

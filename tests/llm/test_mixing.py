@@ -1,5 +1,7 @@
 """Raking against NumPy, and the shares of what is drawn."""
 
+import functools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +21,9 @@ def probabilities(raked) -> dict[tuple, float]:
     return {tuple(row.stratum): row.probability for row in raked.collect()}
 
 
-def test_raking_equals_scaling_the_rows_and_columns_of_a_matrix(spark):
+@pytest.mark.parametrize("few_strata", [mixing.FEW_STRATA, 0])
+def test_raking_equals_scaling_the_rows_and_columns_of_a_matrix(spark, monkeypatch, few_strata):
+    monkeypatch.setattr(mixing, "FEW_STRATA", few_strata)
     tokens = np.array([[900.0, 100, 300], [200, 700, 300]])
     expected = tokens.copy()
     for _ in range(200):
@@ -64,6 +68,14 @@ def test_the_sample_has_all_three_margins_with_a_dominant_and_a_null_source(spar
     assert rows(again, "doc_id") == sorted(zip(drawn.doc_id))
 
 
+def test_the_draw_is_the_same_without_broadcasts(spark, monkeypatch):
+    docs = spark.range(500).selectExpr("id AS doc_id", "nullif(id % 7 DIV 3, 2) AS source")
+    plan = functools.partial(mixing.mixing_plan, docs, [Target("source", exponent=0)], F.lit(1), 0.3)
+    broadcast = rows(plan())
+    monkeypatch.setattr(mixing, "FEW_STRATA", 0)
+    assert rows(plan()) == broadcast
+
+
 def test_odd_rows_and_an_empty_table(spark):
     def plan(records):
         targets = [Target(mixing.cued_topic("text")), Target(F.col("doc_id") < 2)]
