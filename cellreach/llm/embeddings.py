@@ -1,112 +1,41 @@
-"""Near duplicates among embeddings by cross-polytope hashing with multiprobe buckets.
+"""Near duplicates among embeddings: vectors that meet in a cross-polytope bucket, verified in double precision.
 
-A vector is rotated at random by three rounds of sign flips and fast Hadamard transforms, and hashed to the nearest
-signed axis (Andoni et al., "Practical and Optimal LSH for Angular Distance", 2015). A table's bucket joins several such
-hashes. A vector also probes the buckets of the axes that it missed most narrowly. Vectors that meet in a bucket are
-candidates, and their cosine is computed in double precision.
+Identical vectors are one ``node``. Nodes within half the threshold's angle of a common pivot are a ``clique``: by the
+triangle inequality they all link, so a large group of near copies is verified with one cosine per member. Only pairs
+from different cliques are compared, block against block, and only their counts and a spanning forest are kept.
 """
 
 import itertools
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellreach.functions.batches import expand_ranges, offsets_of
 from cellreach.llm.batches import run_bounds, whole_groups
 from cellreach.llm.components import merge_trees, with_component_minimum
+from cellreach.llm.cross_polytope import AXES, CrossPolytopeHash, unit_rows
 from cellreach.llm.groups import look_up, with_group_total
-from cellreach.scratch import materialize
+from cellreach.operators.columns import compute_once
+from cellreach.scratch import broadcast_if_small, materialize
 
-# Only so many rotated coordinates are hashed, which makes the chance of a collision the same in any dimension.
-_AXES = 64
-_BUCKETS_PER_VECTOR = 100
-_TRIAL_PAIRS = 4_000
 _VALUES_AT_ONCE = 1 << 17
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def hadamard(columns: np.ndarray) -> np.ndarray:
-    """The fast Walsh-Hadamard transform, unscaled, along the first axis, whose length is a power of two."""
-    result = columns.copy()
-    for level in range(len(columns).bit_length() - 1):
-        halves = result.reshape(1 << level, 2, -1)
-        halves[:, 0], halves[:, 1] = halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]
-    return result
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors, dtype=np.float64).max(axis=1, keepdims=True)
-    return scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
-
-
-def _probe(rotated: np.ndarray, probes: int) -> np.ndarray:
-    """From ``(vector, hash, axis)`` coordinates: each vector's own bucket, then those of its narrowest misses."""
-    axes = np.argsort(-np.abs(rotated), axis=2)[:, :, :probes]
-    nearest = np.take_along_axis(rotated, axes, axis=2)
-    vertices = (2 * axes + (nearest < 0)).astype(np.uint64)
-    misses = (np.abs(nearest[:, :, :1]) - np.abs(nearest)) ** 2
-    buckets, costs = np.zeros((len(rotated), 1), np.uint64), np.zeros((len(rotated), 1))
-    for number in range(rotated.shape[1]):
-        buckets = ((buckets[:, :, None] + vertices[:, None, number]) * _MIX).reshape(len(rotated), -1)
-        costs = (costs[:, :, None] + misses[:, None, number]).reshape(len(rotated), -1)
-        best = np.argsort(costs, axis=1, kind="stable")[:, :probes]
-        buckets, costs = np.take_along_axis(buckets, best, axis=1), np.take_along_axis(costs, best, axis=1)
-    return buckets
-
-
-@dataclass(frozen=True)
-class CrossPolytopeHash:
-    """``tables`` tables, each with buckets of ``hashes`` hashes, of which a vector enters ``probes``."""
-
-    tables: int
-    hashes: int
-    probes: int
-    seed: int = 0
-
-    @classmethod
-    def sized_for(cls, vectors: int, threshold: float, recall: float, probes: int = 3) -> "CrossPolytopeHash":
-        """Enough hashes to keep unrelated vectors apart, and enough tables to reach ``recall`` at the threshold.
-
-        The chance that one table finds a pair is measured on random pairs whose cosine is the threshold.
-        """
-        hashes = math.ceil(math.log(max(vectors, 1) * _BUCKETS_PER_VECTOR, 2 * _AXES))
-        first, noise = np.random.default_rng(0).standard_normal((2, _TRIAL_PAIRS, hashes, _AXES))
-        second = threshold * first + math.sqrt(1 - threshold**2) * noise
-        met = (_probe(first, probes)[:, :, None] == _probe(second, probes)[:, None, :]).any(axis=(1, 2))
-        missed = (np.count_nonzero(~met) + 1) / (_TRIAL_PAIRS + 2)
-        return cls(math.ceil(math.log(1 - recall) / math.log(missed)), hashes, probes)
-
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """A row of ``tables * probes`` buckets per vector. Vectors of different lengths have different buckets."""
-        count, length = vectors.shape
-        width = max(_AXES, 1 << (length - 1).bit_length())
-        random = np.random.default_rng([self.seed, length])
-        names = random.integers(2**64, size=self.tables, dtype=np.uint64)
-        padded = np.zeros((width, 1, count), np.float32)
-        padded[:length, 0] = _unit(vectors).T
-        tables = []
-        for name in names:
-            rotated = padded
-            for signs in random.choice(np.float32([-1, 1]), (3, width, self.hashes, 1)):
-                rotated = hadamard(rotated * signs)
-            tables.append(_probe(np.ascontiguousarray(rotated[:_AXES].T), self.probes) ^ name)
-        return np.hstack(tables).view(np.int64)
+# Buckets above this size are few, and each is too large for one task of a join.
+_HUGE_BUCKET = 100_000
 
 
 def _shared_buckets(vectors: DataFrame, family: CrossPolytopeHash) -> DataFrame:
-    """Each ``node`` that is not alone everywhere, with the ``buckets`` that it shares and their ``sizes``."""
+    """Each ``node`` with each ``bucket`` that it is not alone in, and that bucket's ``size``."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch["vector"].value_lengths()
             for length in lengths.unique().to_pylist():
-                alike, step = batch.filter(pc.equal(lengths, length)), max(1, _VALUES_AT_ONCE // max(length, _AXES))
+                alike, step = batch.filter(pc.equal(lengths, length)), max(1, _VALUES_AT_ONCE // max(length, AXES))
                 for start in range(0, len(alike), step):
                     part = alike.slice(start, step)
                     buckets = family.buckets(part["vector"].flatten().to_numpy().reshape(-1, length))
@@ -114,23 +43,68 @@ def _shared_buckets(vectors: DataFrame, family: CrossPolytopeHash) -> DataFrame:
                     yield pa.record_batch({"node": nodes, "bucket": buckets.ravel()})
 
     entries = materialize(vectors.mapInArrow(place, "node long, bucket long"))
-    shared = with_group_total(entries, "size", F.sum, F.lit(1), key="bucket", spread_by="node").where("size > 1")
-    listed = shared.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("bucket", "size"))).alias("shared"))
-    return listed.selectExpr("node", "shared.bucket AS buckets", "shared.size AS sizes")
-
-
-def _tiles(candidates: DataFrame, block_rows: int) -> DataFrame:
-    """Cut each bucket into blocks, and send each vector to the tiles, or pairs of blocks, that its block is in."""
-    entries = candidates.select("*", F.posexplode("buckets").alias("place", "bucket"))
-    blocks = F.ceil(F.col("sizes")[F.col("place")] / block_rows)
-    paired = entries.select(
-        *("node", "copies", "vector", "bucket"),
-        F.slice("buckets", 1, F.col("place")).alias("earlier"),
-        F.pmod(F.xxhash64("node"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    shared = materialize(sizes.where("size > 1"))
+    huge = broadcast_if_small(shared.where(F.col("size") > _HUGE_BUCKET))
+    usual = entries.join(huge, "bucket", "left_anti").join(shared, "bucket")
+    return materialize(usual.unionByName(entries.join(huge, "bucket")))
+
+
+def _dot(left: str, right: str) -> Column:
+    return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (sum, term) -> sum + term)")
+
+
+def _normalised(vectors: DataFrame, name: str) -> DataFrame:
+    """Scale a vector column to length 1, leaving out the rows whose squares are not safely within a double's range."""
+    measured = compute_once(vectors, norm=F.sqrt(_dot(name, name))).where("norm BETWEEN 1e-50 AND 1e50")
+    return measured.withColumn(name, F.transform(name, lambda value: F.try_divide(value, "norm"))).drop("norm")
+
+
+def _cliques(crowded: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The ``clique``, a negative number, of each node in a crowded bucket that is close enough to a pivot.
+
+    A pivot is the mean direction of the nodes that have the same largest bucket. Each bucket offers its nodes the best
+    pivot that any of them has, so a group of near copies agrees on one although no bucket holds all of it.
+    """
+    largest = materialize(crowded.groupBy("node").agg(F.max(F.struct("size", "bucket")).alias("pivot")))
+    units = materialize(_normalised(vectors.join(largest, "node"), "vector"))
+    sums = units.selectExpr("pivot", "posexplode(vector)").groupBy("pivot", "pos").agg(F.sum("col").alias("value"))
+    centres = sums.groupBy("pivot").agg(F.expr("array_sort(collect_list(struct(pos, value))).value AS centre"))
+
+    best = crowded.join(largest, "node").groupBy("bucket").agg(F.max("pivot").alias("pivot"))
+    offers = look_up(crowded, best, "bucket", spread_by="node").select("node", "pivot").union(largest).distinct()
+    paired = look_up(materialize(offers), _normalised(centres, "centre"), "pivot", spread_by="node")
+    is_close = _dot("vector", "centre") > math.sqrt((1 + threshold) / 2) + 1e-9
+    clique = F.max("pivot")["bucket"].bitwiseOR(-(2**63)).alias("clique")
+    return materialize(paired.join(units.drop("pivot"), "node").where(is_close).groupBy("node", "copies").agg(clique))
+
+
+def _with_blocks(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Add each entry's ``block`` within its bucket, and the number of blocks, from 0, that it must ``meet``.
+
+    A crowded bucket's largest clique is its core. The core's blocks come last, and need not meet each other.
+    """
+    members = placed.where(F.col("size") > block_rows).dropna(subset="clique").groupBy("bucket", "clique").count()
+    cores = members.groupBy("bucket").agg(F.max(F.struct("count", "clique")).alias("core"))
+    in_core, core_size = F.col("clique") == F.col("core.clique"), F.coalesce("core.count", F.lit(0))
+    core, rim = F.ceil(core_size / block_rows), F.ceil((F.col("size") - core_size) / block_rows)
+    block = F.when(in_core, rim + F.pmod(F.xxhash64("node"), core)).otherwise(F.pmod(F.xxhash64("node"), rim))
+    with_cores = look_up(placed, cores, "bucket", spread_by="node")
+    return with_cores.withColumns({"block": block, "meet": F.when(in_core, rim).otherwise(rim + core)})
+
+
+def _tiles(blocked: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Send each vector to the tiles, or pairs of blocks, that it is in, with the ``earlier`` buckets that it shares."""
+    entry = F.struct("bucket", "block", "meet")
+    listed = blocked.where("meet > 0").groupBy("node", "clique").agg(F.array_sort(F.collect_list(entry)).alias("own"))
+    entries = listed.join(vectors, "node").selectExpr("*", "posexplode(own) AS (place, entry)")
+    paired = entries.selectExpr(
+        *("node", "copies", "vector", "size(vector) AS length", "entry.bucket", "entry.block"),
+        "coalesce(clique, node) AS clique",
+        "slice(own.bucket, 1, place) AS earlier",
+        "explode(sequence(0, entry.meet - 1)) AS other",
     )
-    tile = F.shiftleft(F.least("block", "other"), 32) + F.greatest("block", "other")
-    return paired.withColumns({"tile": tile, "length": F.size("vector")})
+    return paired.withColumn("tile", F.shiftleft(F.least("block", "other"), 32) + F.greatest("block", "other"))
 
 
 def _share_a_value(values: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -150,7 +124,7 @@ def _verify(tiles: pa.Table, threshold: float) -> pa.RecordBatch:
 
     A pair that meets in several buckets counts in the first of them. Pairs themselves never leave the task.
     """
-    column = {name: tiles[name].to_numpy() for name in ("node", "copies", "bucket", "tile", "length", "block", "other")}
+    column = {name: tiles[name].to_numpy() for name in tiles.column_names if name not in ("vector", "earlier")}
     values, value_offsets = pc.list_flatten(tiles["vector"]).to_numpy(), offsets_of(column["length"])
     earlier = pc.list_flatten(tiles["earlier"]).to_numpy()
     earlier_offsets = offsets_of(pc.list_value_length(tiles["earlier"]).to_numpy())
@@ -158,9 +132,10 @@ def _verify(tiles: pa.Table, threshold: float) -> pa.RecordBatch:
     links, roots = np.zeros(len(tiles), np.int64), column["node"].copy()
 
     for start, stop in itertools.pairwise(run_bounds(column["bucket"], column["tile"], column["length"])):
-        units = _unit(values[value_offsets[start] : value_offsets[stop]].reshape(stop - start, -1))
+        units = unit_rows(values[value_offsets[start] : value_offsets[stop]].reshape(stop - start, -1))
         left, right = np.flatnonzero(in_lower[start:stop]), np.flatnonzero(in_upper[start:stop])
         linked = (units[left] @ units[right].T >= threshold) & (left[:, None] < right)
+        linked &= column["clique"][start + left, None] != column["clique"][start + right]
         if linked.any():
             linked &= ~_share_a_value(earlier, earlier_offsets, start + left, start + right)
             links[start + left] += linked @ column["copies"][start + right]
@@ -172,14 +147,19 @@ def _verify(tiles: pa.Table, threshold: float) -> pa.RecordBatch:
 
 
 def _links(vectors: DataFrame, family: CrossPolytopeHash, threshold: float, block_rows: int) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it is connected to, and a part of its ``links`` to other nodes' rows."""
     keys = ["bucket", "tile", "length"]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_verify(tiles, threshold) for tiles in whole_groups(batches, keys))
 
-    tiles = _tiles(vectors.join(_shared_buckets(vectors, family), "node"), block_rows)
+    placed = _shared_buckets(vectors, family)
+    cliques = _cliques(placed.where(F.col("size") > block_rows), vectors, threshold)
+    sized = with_group_total(cliques, "total", F.sum, F.col("copies"), key="clique", spread_by="node")
+    tiles = _tiles(_with_blocks(materialize(placed.join(cliques, "node", "left")), block_rows), vectors)
     ordered = tiles.repartition(*keys).sortWithinPartitions(*keys, "block", "node")
-    return ordered.mapInArrow(verify, "node long, root long, links long")
+    across = ordered.mapInArrow(verify, "node long, root long, links long")
+    return across.union(sized.selectExpr("node", "clique", "total - copies"))
 
 
 def near_duplicates(
@@ -208,16 +188,17 @@ def near_duplicates(
         vector = vector.cast("array<double>")
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = F.when(finite & F.exists(vector, lambda value: value != 0), vector)
-    numbered = F.monotonically_increasing_id().alias("row")
-    rows = materialize(embeddings.select(F.col(id_col).cast("long").alias("vec_id"), usable.alias("vector"), numbered))
+    rows = embeddings.select(F.col(id_col).cast("long").alias("vec_id"), usable.alias("vector"))
+    digest = F.when(F.isnotnull("vector"), F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
+    rows = materialize(rows.withColumns({"row": F.monotonically_increasing_id(), "digest": digest}))
 
-    groups = rows.where("vector IS NOT NULL").groupBy("vector")
+    groups = rows.where("vector IS NOT NULL").groupBy("digest", "vector")
     distinct = materialize(groups.agg(F.min("row").alias("node"), F.count("*").alias("copies")))
     family = CrossPolytopeHash.sized_for(distinct.count(), threshold, recall)
-    links = materialize(_links(distinct, family, threshold, block_rows))
+    links = materialize(_links(distinct.drop("digest"), family, threshold, block_rows))
 
     counted = distinct.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    members = look_up(rows, counted, "vector", spread_by="row").selectExpr(
+    members = look_up(rows, counted, "digest", spread_by="row").selectExpr(
         "vec_id", "coalesce(node, row) AS node", "coalesce(links, 0) + coalesce(copies, 1) - 1 AS n_links"
     )
     labelled = with_component_minimum(materialize(members), links, "vec_id", "component_id")

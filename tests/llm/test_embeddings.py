@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from cellreach.llm import embeddings, queries
+from cellreach.llm import cross_polytope, embeddings, queries
 from tests.llm.corpus import least_reachable, with_clashes
 from tests.support import read_table, rows
 
@@ -33,21 +33,22 @@ def brute_force(vectors: np.ndarray) -> list[tuple]:
 
 def test_the_fast_transform_is_the_hadamard_matrix():
     index = np.arange(16)
-    assert (embeddings.hadamard(np.eye(16)) == (-1.0) ** np.bitwise_count(index[:, None] & index)).all()
+    assert (cross_polytope.hadamard(np.eye(16)) == (-1.0) ** np.bitwise_count(index[:, None] & index)).all()
 
 
 @pytest.mark.parametrize(("length", "corpus_size"), [(3, 10**3), (64, 10**5), (300, 10**5), (64, 10**10)])
 def test_pairs_at_the_threshold_meet_at_any_corpus_size_and_strangers_do_not(length, corpus_size):
     generator = np.random.default_rng(1)
     vectors = generator.standard_normal((400, length))
-    family = embeddings.CrossPolytopeHash.sized_for(corpus_size, 0.95, 0.995)
+    family = cross_polytope.CrossPolytopeHash.sized_for(corpus_size, 0.95, 0.995)
     own, near = family.buckets(vectors), family.buckets(turned(vectors, 0.95, generator))
     assert np.mean([bool(set(a) & set(b)) for a, b in zip(own, near)]) > 0.98
     assert length == 3 or len(np.unique(own)) > 0.99 * own.size
 
 
 @pytest.mark.parametrize("block_rows", [16, 256])
-def test_links_are_counted_once_also_in_a_bucket_with_a_third_of_the_rows(spark, block_rows):
+def test_links_are_counted_once_also_in_a_bucket_with_a_third_of_the_rows(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(embeddings, "_HUGE_BUCKET", 4 * block_rows)
     generator = np.random.default_rng(2)
     scattered = generator.standard_normal((120, 64))
     chain = turned(scattered[:30], 0.97, generator)
@@ -58,6 +59,16 @@ def test_links_are_counted_once_also_in_a_bucket_with_a_third_of_the_rows(spark,
     assert rows(found) == brute_force(vectors)
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    generator, sent, tiles = np.random.default_rng(3), [], embeddings._tiles
+    monkeypatch.setattr(embeddings, "_tiles", lambda *frames: sent.append(tiles(*frames)) or sent[-1])
+    centre = generator.standard_normal((1, 64))
+    crowd, rim = turned(centre.repeat(2_000, 0), 0.998, generator), turned(centre.repeat(3, 0), 0.97, generator)
+    vectors = np.vstack([rim, crowd, crowd[:5], generator.standard_normal((50, 64))])
+    found = embeddings.near_duplicates(frame(spark, enumerate(vectors.tolist())), block_rows=16)
+    assert rows(found) == brute_force(vectors) and sent[0].count() < 40 * len(vectors)
+
+
 def test_the_sample_vectors(spark, data_dir):
     stored = sorted((row["vec_id"], row["embedding"]) for row in read_table(data_dir, "embeddings"))
     expected = brute_force(np.array([vector for _, vector in stored]))
