@@ -53,7 +53,7 @@ def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        FileSystem(spark, folder).remove_folder(folder)
+        FileSystem(spark, folder).remove(folder)
 
 
 @contextmanager

@@ -52,6 +52,6 @@ class FileSystem:
         """The bytes of all files under a folder."""
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
-    def remove_folder(self, folder: str) -> None:
-        """Remove a folder with all that is in it."""
-        self._fs.delete(self._path(folder), True)
+    def remove(self, path: str) -> None:
+        """Remove a file, or a folder with all that is in it."""
+        self._fs.delete(self._path(path), True)

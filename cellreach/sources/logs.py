@@ -115,7 +115,7 @@ class Log:
             for name in self._files.names(f"{pending}/{partition}"):
                 self._files.move(f"{pending}/{partition}/{name}", f"{self._folder}/{partition}/{name}")
         if is_new:
-            self._files.remove_folder(f"{self._folder}/_pending/{attempt}")
+            self._files.remove(f"{self._folder}/_pending/{attempt}")
         self._show_new_rows()
         return is_new
 

@@ -17,6 +17,7 @@ class Manifest:
     def __init__(self, spark: SparkSession, folder: str):
         self._files = FileSystem(spark, folder)
         self._folder = f"{folder}/manifests"
+        self._own: list[str] = []
 
     def read(self) -> dict | None:
         """The last committed state, if any."""
@@ -24,8 +25,12 @@ class Manifest:
         return json.loads(self._files.read_text(f"{self._folder}/{names[-1]}")) if names else None
 
     def commit(self, state: dict) -> None:
-        """Make ``state`` the one that counts."""
-        self._files.create_text(f"{self._folder}/{len(self._names()):09d}.json", json.dumps(state))
+        """Make ``state`` the one that counts. Of the files that this run wrote, the last two stay."""
+        number = max((int(name.removesuffix(".json")) for name in self._names()), default=0) + 1
+        self._own.append(f"{self._folder}/{number:09d}.json")
+        self._files.create_text(self._own[-1], json.dumps(state))
+        if len(self._own) > 2:
+            self._files.remove(self._own.pop(0))
 
     def _names(self) -> list[str]:
         return [name for name in self._files.names(self._folder) if name.endswith(".json")]

@@ -60,7 +60,7 @@ class MergedTable:
 
         # Folders compacted just now stay until the next change: a reader may still be busy with them.
         for old in self._own_parts - set(names):
-            self._warehouse.files.remove_folder(f"{self._folder}/{old}")
+            self._warehouse.files.remove(f"{self._folder}/{old}")
         self._own_parts = self._own_parts & set(names) | {part}
         return True
 

@@ -108,7 +108,7 @@ class Warehouse:
         own = self._own_versions[table]
         own.append(version)
         while len(own) > 2:
-            self.files.remove_folder(own.pop(0))
+            self.files.remove(own.pop(0))
         return self.spark.read.schema(rows.schema).parquet(version).select(*rows.columns)
 
     def attach(self, table: str) -> str:
