@@ -39,15 +39,15 @@ def deal_out(frame: DataFrame, *key: str) -> DataFrame:
 def spread(frame: DataFrame, *key: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Prepare a table for work that is costly per byte, such as parsing shapes.
 
-    A Parquet row group is read by one task. A table with too few of them to keep the cores busy is dealt out by a
-    key with many values; a larger one is left where it is. So is a stream, unless it is ``sized_like`` a table.
+    A Parquet row group is read by one task. A table that is too small and has too few files to keep the cores busy is
+    dealt out by a key with many values. Any other is left where it is, as is a stream unless ``sized_like`` a table.
     """
     sized = frame if sized_like is None else sized_like
     if sized.isStreaming:
         return frame
     size = input_bytes(sized)
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if size >= cores * _ROW_GROUP_BYTES:
+    if size >= cores * _ROW_GROUP_BYTES or len(sized.inputFiles()) >= cores:
         return frame
     return frame.repartition(min(cores, math.ceil((size + 1) / _WORTHWHILE_TASK_BYTES)), *key)
 
