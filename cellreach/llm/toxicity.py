@@ -1,7 +1,7 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
-The scaling follows Wang and Manning, "Baselines and Bigrams" (2012). Features say only whether an n-gram occurs, so
-one insult weighs as much in a long text as in a short one.
+The scaling follows Wang and Manning, "Baselines and Bigrams" (2012). An n-gram counts up to three times and is not
+divided by the text's length, so one insult weighs as much in a long text as in a short one.
 """
 
 import re
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellreach.functions.batches import offsets_of
 from cellreach.llm.batches import code_points, string_values
 from cellreach.llm.training import bounded_sample, minimize, sigmoid
 from cellreach.operators.columns import spread
@@ -24,6 +25,7 @@ _CHARS_AT_ONCE = 1 << 18
 _STEP, _MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 # The G statistic that independence of an n-gram and the label exceeds once in a thousand.
 _MIN_EVIDENCE = 10.83
+_VALUES = np.log2(np.float32([1, 2, 3, 4]))
 _SEPARATORS = np.array([re.match(r"\w", chr(code)) is None for code in range(256)] + [False])
 
 
@@ -40,15 +42,24 @@ def _slots(text: str) -> Iterator[np.ndarray]:
                 yield (hashes * _MIX >> 64 - _SLOT_BITS).view(np.int64)
 
 
-def _present(slots: np.ndarray, texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, which of the given slots it has an n-gram in."""
+def _occurrences(slots: np.ndarray, texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text, how many n-grams it has in each of the given slots: 0, 1, 2, or 3 for any more."""
     feature_of = np.zeros(1 << _SLOT_BITS, np.min_scalar_type(len(slots)))
     feature_of[slots] = np.arange(1, len(slots) + 1)
     for text in string_values(texts):
-        present = np.zeros(len(slots) + 1, bool)
-        for found in _slots(text):
-            present[feature_of[found]] = True
-        yield present[1:]
+        counts = np.zeros(len(slots) + 1, np.int64)
+        for features in map(feature_of.take, _slots(text)):
+            np.add.at(counts, features[features > 0], 1)
+        yield np.minimum(counts[1:], 3).astype(np.uint8)
+
+
+def _pack(occurrences: np.ndarray) -> bytes:
+    return np.packbits([occurrences >> 1, occurrences & 1]).tobytes()
+
+
+def _unpack(packed: bytes, features: int) -> np.ndarray:
+    high, low = np.unpackbits(np.frombuffer(packed, np.uint8), count=2 * features).reshape(2, features)
+    return 2 * high + low
 
 
 def _document_frequencies(labelled: DataFrame) -> DataFrame:
@@ -82,20 +93,21 @@ def _telling_slots(frequencies: DataFrame, totals: dict[str, int], max_features:
 
 
 def _fit_logistic(examples: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """The weight of each feature's presence, and the bias."""
-    labels = examples["label"].to_numpy()
-    present = [np.flatnonzero(np.unpackbits(np.frombuffer(bits.as_py(), np.uint8))) for bits in examples["bits"]]
-    # Every row ends with one more feature, always present, whose weight is the bias.
-    features = np.concatenate([np.append(row, len(ratios)).astype(np.int32) for row in present])
-    sizes = np.array([len(row) + 1 for row in present])
-    starts = np.cumsum(sizes) - sizes
+    """The weight of each feature's value, and the bias."""
+    labels, columns, counts = examples["label"].to_numpy(), [], []
+    for packed in examples["packed"]:
+        # Every row ends with one more feature, which occurs once and whose weight is the bias.
+        row = np.append(_unpack(packed.as_py(), len(ratios)), np.uint8(1))
+        columns.append(np.flatnonzero(row).astype(np.int32))
+        counts.append(row[columns[-1]])
+    features, values, bounds = np.concatenate(columns), _VALUES[np.concatenate(counts)], offsets_of([*map(len, counts)])
     scales, penalties = np.append(ratios, 1), np.append(np.full(len(ratios), penalty), penalty / 100)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = np.add.reduceat((weights * scales)[features], starts)
-        errors = np.bincount(features, np.repeat(sigmoid(logits) - labels, sizes), len(scales))
-        value = (np.logaddexp(0, logits) - labels * logits).sum() + penalties @ weights**2 / 2
-        return value, errors * scales + penalties * weights
+        logits = np.add.reduceat((weights * scales)[features] * values, bounds[:-1])
+        errors = np.bincount(features, np.repeat(sigmoid(logits) - labels, np.diff(bounds)) * values, len(scales))
+        total = (np.logaddexp(0, logits) - labels * logits).sum() + penalties @ weights**2 / 2
+        return total, errors * scales + penalties * weights
 
     weights = minimize(loss, np.zeros(len(scales)), tolerance=1e-6) * scales
     return weights[:-1], float(weights[-1])
@@ -103,7 +115,7 @@ def _fit_logistic(examples: pa.Table, ratios: np.ndarray, penalty: float) -> tup
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash ``slots`` of the n-grams that count, the ``weights`` of their presence, and the ``bias``."""
+    """The hash ``slots`` of the n-grams that count, their ``weights``, and the ``bias``."""
 
     slots: np.ndarray
     weights: np.ndarray
@@ -114,7 +126,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            logits = np.array([self.weights[present].sum() for present in _present(self.slots, texts)])
+            logits = np.array([self.weights @ _VALUES[counts] for counts in _occurrences(self.slots, texts)])
             return pa.array(sigmoid(logits + self.bias), pa.float64())
 
         return toxicity(text)
@@ -152,10 +164,10 @@ def fit_model(
     slots = chosen["slot"].to_numpy()
 
     @F.arrow_udf("binary")
-    def feature_bits(values: pa.Array) -> pa.Array:
-        return pa.array([np.packbits(present).tobytes() for present in _present(slots, values)], pa.binary())
+    def packed_features(values: pa.Array) -> pa.Array:
+        return pa.array(map(_pack, _occurrences(slots, values)), pa.binary())
 
     sample = texts.join(F.broadcast(bounded_sample(labelled.drop("text").distinct(), max_rows)), "doc_id")
-    examples = sample.select("doc_id", "label", feature_bits("text").alias("bits"))
-    examples = examples.groupBy("doc_id", "label").agg(F.max("bits").alias("bits")).toArrow().sort_by("doc_id")
+    examples = sample.select("doc_id", "label", packed_features("text").alias("packed"))
+    examples = examples.groupBy("doc_id", "label").agg(F.max("packed").alias("packed")).toArrow().sort_by("doc_id")
     return ToxicityModel(slots, *_fit_logistic(examples, chosen["ratio"].to_numpy(), penalty))
