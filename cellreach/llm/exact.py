@@ -232,14 +232,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``text_hash``.
 
     Texts are equal if they differ only in ASCII white space; ``text_sha256`` digests a text without it. Of equal
-    texts, the one with the most code points, then the least id, is kept. The index is built under the shared folder.
+    texts, the one with the most code points, then the least id, is kept. The index lasts only for this call.
 
     A null text is empty, and a null id ranks after all others. Repeated rows each count in ``group_size``, and just
     one of them is ``kept``. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    index = TextIndex(spark, f"{scratch.shared_folder(spark)}/{scratch.unique_name('text_index')}")
-    return index.insert(docs, "all", id_col, text_col)
+    with scratch.working_folder(docs.sparkSession, "text_index") as folder:
+        return scratch.materialize(TextIndex(docs.sparkSession, folder).insert(docs, "all", id_col, text_col))
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -43,9 +43,12 @@ def _hashed_lines(texts: DataFrame, min_chars: int) -> DataFrame:
     return lines.where(F.length(stripped) >= min_chars).withColumn("hash", line_hash).drop("line")
 
 
-def _without(texts: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Rebuild each text without the lines that ``repeats`` lists."""
-    per_text = repeats.groupBy("position", "text_hash").agg(F.collect_set("line_no").alias("dropped"))
+def _per_text(repeats: DataFrame) -> DataFrame:
+    return repeats.groupBy("position", "text_hash").agg(F.collect_set("line_no").alias("dropped"))
+
+
+def _without(texts: DataFrame, per_text: DataFrame) -> DataFrame:
+    """Rebuild each text without its ``dropped`` lines."""
     joined = texts.join(per_text.hint("shuffle_hash"), ["position", "text_hash"], "left")
     split = compute_once(joined, lines=_lines(), dropped=F.coalesce("dropped", F.array().cast("array<int>")))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
@@ -82,7 +85,7 @@ class LineIndex:
         A ``batch`` name that is already in the index changes nothing and gets the same answer again.
         """
         texts = _positioned(docs, id_col, text_col)
-        return _without(texts, self.admit(_hashed_lines(texts, self._min_chars), batch))
+        return _without(texts, _per_text(self.admit(_hashed_lines(texts, self._min_chars), batch)))
 
     def admit(self, lines: DataFrame, batch: str) -> DataFrame:
         """Add lines with a ``hash`` and a ``position``, and return those that an earlier batch or position holds."""
@@ -131,22 +134,19 @@ def drop_repeated_lines(
 
     Lines are compared without ASCII white space at their ends and with A to Z as lower case. One of at least
     ``min_chars`` code points stays, as often as it occurs, only in the document with the least id that holds it.
-    The corpus enters a new index under the shared folder in ``batches`` ranges of ids; their number does not change
-    the result.
+    The corpus enters an index that lasts only for this call in ``batches`` ranges of ids; their number does not
+    change the result.
 
     A null or empty text is one empty line, and a text that loses all lines is empty. Rows with the same id count as
     one document, and those with a null id as the last. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    folder = f"{scratch.shared_folder(spark)}/{scratch.unique_name('line_index')}"
     texts = _positioned(docs, id_col, text_col)
     (starts,) = texts.agg(F.percentile_approx("position", [number / batches for number in range(batches)], 100)).first()
     cuts = (starts or [])[1:]
     batch = sum(((F.col("position") > cut).cast("int") for cut in cuts), F.lit(0))
-
     hashed = _hashed_lines(spread(texts, "position"), min_chars).withColumn("batch", batch)
-    hashed.write.partitionBy("batch").parquet(f"{folder}/lines")
-    lines = spark.read.schema(hashed.schema).parquet(f"{folder}/lines")
-    index = LineIndex(spark, folder, min_chars)
-    repeats = [index.admit(lines.where(F.col("batch") == number), str(number)) for number in range(len(cuts) + 1)]
-    return _without(texts, union_all(repeats))
+
+    with scratch.staged(hashed, "batch") as lines, scratch.working_folder(docs.sparkSession, "line_index") as folder:
+        index = LineIndex(docs.sparkSession, folder, min_chars)
+        repeats = [index.admit(lines.where(F.col("batch") == number), str(number)) for number in range(len(cuts) + 1)]
+        return _without(texts, scratch.materialize(_per_text(union_all(repeats))))
