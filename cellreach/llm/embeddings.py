@@ -178,7 +178,7 @@ def near_duplicates(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither do
     vectors of different lengths. Repeated rows link with each other. A null id ranks after all others. An empty table
-    gives no rows.
+    gives no rows, and other columns are ignored.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")

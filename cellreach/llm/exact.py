@@ -235,7 +235,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts, the one with the most code points, then the least id, is kept. The index lasts only for this call.
 
     A null text is empty, and a null id ranks after all others. Repeated rows each count in ``group_size``, and just
-    one of them is ``kept``. An empty table gives no rows.
+    one of them is ``kept``. An empty table gives no rows. Long texts count whole, and other columns are ignored.
     """
     with scratch.working_folder(docs.sparkSession, "text_index") as folder:
         return scratch.materialize(TextIndex(docs.sparkSession, folder).insert(docs, "all", id_col, text_col))

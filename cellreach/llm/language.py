@@ -100,6 +100,7 @@ class LanguageProfiles:
 
         An n-gram that a profile lacks is ``size`` places off. Of equally near languages the first by name is taken.
         A null text, a text without a letter, and any text if no language was learned, is ``und`` with score 0.
+        Long texts count whole, and no other column plays a part.
         """
 
         @F.arrow_udf("lang_pred string, score double")
@@ -129,7 +130,8 @@ class LanguageProfiles:
 def fit_profiles(docs: DataFrame, size: int = 400, text_col: str = "text", lang_col: str = "lang") -> LanguageProfiles:
     """Profiles of ``size`` n-grams from all whole texts that have a language.
 
-    Equally frequent n-grams rank by length, then by code point. A repeated row counts each time.
+    Equally frequent n-grams rank by length, then by code point. A repeated row counts each time, a null text not
+    at all, and an empty table gives no profiles.
     """
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
     ranked = top_rows(_counts_by_language(spread(labelled)), ["lang"], [F.desc("count"), "gram"], size, "gram")

@@ -138,7 +138,8 @@ def drop_repeated_lines(
     change the result.
 
     A null or empty text is one empty line, and a text that loses all lines is empty. Rows with the same id count as
-    one document, and those with a null id as the last. An empty table gives no rows.
+    one document, and those with a null id as the last. An empty table gives no rows. Long texts count whole, and other
+    columns are ignored.
     """
     texts = _positioned(docs, id_col, text_col)
     (starts,) = texts.agg(F.percentile_approx("position", [number / batches for number in range(batches)], 100)).first()

@@ -163,7 +163,8 @@ def mixing_plan(
     for targets that cannot be met. The draw follows from the id and the ``seed``, so a rerun keeps the same documents.
 
     Null or negative token counts are 0, and a stratum without tokens is not drawn from. Rows with the same id, null
-    included, share one draw. An empty table gives no rows.
+    included, share one draw. A document of any length is kept whole or not at all. An empty table gives no rows, and
+    other columns may have any name.
     """
     drawn = _drawn(docs, targets, tokens, fraction, seed, id_col)
     return drawn.select("doc_id", "stratum", "n_tokens", "probability", "kept")

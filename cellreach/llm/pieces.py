@@ -62,7 +62,8 @@ class PieceModel:
 
         With ``verify``, the ids are decoded again and ``round_trip`` says whether that gave the text. The model's
         normaliser can make it false: it reads U+2581 as a space. A null text has null ids and an empty text none.
-        Ids are only passed on, so they may be null or repeat. An empty table gives no rows.
+        Ids are only passed on, so they may be null or repeat. An empty table gives no rows, and other columns are
+        ignored.
         """
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

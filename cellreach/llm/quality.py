@@ -140,7 +140,10 @@ class QualityModel:
     prior: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is of the trusted kind. A null text scores as an empty one does."""
+        """The probability that a text is of the trusted kind. Long texts count whole, and no other column plays a part.
+
+        A null text scores as an empty one does.
+        """
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:

@@ -180,7 +180,7 @@ def near_duplicates(
     wide segments crowd around their mean, so they separate a large corpus badly.
 
     Null and empty texts have fingerprint 0 and link like any other. A null id ranks after all others, repeated rows
-    get the same answer, and an empty table gives no rows.
+    get the same answer, and an empty table gives no rows. Long texts count whole, and other columns are ignored.
     """
     grids = SegmentGrids(segment_bits, max_distance)
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")

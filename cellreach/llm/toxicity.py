@@ -122,7 +122,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. A null or empty text has no features and gets the bias alone."""
+        """The probability that a text is toxic. Long texts count whole, and no other column plays a part.
+
+        A null or empty text has no features and gets the bias alone.
+        """
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -148,6 +151,7 @@ def fit_model(
 ) -> ToxicityModel:
     """Learn from the documents whose id has the label 0 or 1; an id with both counts as toxic.
 
+    Null ids and other labels are ignored, and a repeated document counts each time in the ratios.
     The ratios, and the choice of at most ``max_features`` n-grams, rest on all labelled documents. The regression
     is fitted on a sample of at most ``max_rows`` of them, with an L2 ``penalty``. Unless both classes occur, every
     text gets the same score: 0.01, or 0.99 if all labels are toxic.

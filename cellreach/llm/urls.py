@@ -153,7 +153,8 @@ def judge_urls(
     ``max_bad_rate`` with the given posterior ``confidence``, and allowed otherwise.
 
     A null or malformed URL has an empty host and path and is rated like an unknown host. Ids are only passed on, so
-    they may be null or repeat. An empty table gives no rows.
+    they may be null or repeat. Of equally long rules the blocking one wins. An empty table gives no rows. Long URLs
+    count whole, and other columns are ignored.
     """
     parts = [part.alias(name) for name, part in split_url(F.col(url_col)).items()]
     urls = materialize(pages.select(F.col(id_col).alias("page_id"), *parts))
