@@ -1,4 +1,8 @@
-"""From raw documents to token ids: drop toxic, copied and nearly copied documents, mix the rest and encode it."""
+"""From raw documents to token ids: drop toxic, copied and nearly copied documents, mix the rest and encode it.
+
+Every stage reads whole texts and gives no rows for no rows. All but the last return rows of their input unchanged,
+with whatever further columns it has. Of repeated rows, deduplication keeps one, and the other stages treat all alike.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +16,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row, the longest, of the texts that differ only in white space. Null texts count as empty."""
+    """Of texts that differ only in white space, the longest and then the one with the least id. Null is empty."""
     return exact.drop_exact_duplicates(docs)
 
 
@@ -41,10 +45,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored under the shared folder and read by the next stage.
-
-    All stages but the last return their input's columns, whatever those are, and no rows for no rows.
-    """
+    """Apply the stages to ``documents``. Each result is stored under the shared folder and read by the next stage."""
     folder = f"{scratch.shared_folder(spark)}/{scratch.unique_name('corpus')}"
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
