@@ -86,6 +86,8 @@ def _with_lon_lat(points: DataFrame) -> DataFrame:
 def _with_id(lattice_points: DataFrame) -> DataFrame:
     """Add the id ``_cell`` of each lattice point: peel off pairs of digits, and turn them to the base cell's axes."""
     tables = grid_tables()
+    # Spark compiles what lies between two generators into one method, and the JVM does not optimise a very long one.
+    fixed = compute_once(lattice_points, _a=F.col("_a"), _b=F.col("_b"))
     steps, a, b = [], "_a", "_b"
     for i in reversed(_PAIRS):
         steps += [
@@ -100,7 +102,7 @@ def _with_id(lattice_points: DataFrame) -> DataFrame:
         f"(bigint({_lookup(tables.turned_pairs, f'(_base_and_turns & 7) * 64 + _pair{i}')}) << {_pair_shift(i)})"
         for i in _PAIRS
     ]
-    return compute_once(lattice_points.selectExpr("*", *steps), _cell=F.expr(" | ".join(parts)))
+    return compute_once(fixed.selectExpr("*", *steps), _cell=F.expr(" | ".join(parts)))
 
 
 def _on_face(numbered: DataFrame) -> DataFrame:

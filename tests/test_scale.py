@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellreach.functions import wkt
 from cellreach.jobs import refresh, views
-from cellreach.operators import crawls, history, ranking, worklist
+from cellreach.operators import crawls, grid, history, ranking, worklist
 from cellreach.operators.spatial_join import join_within
 from cellreach.plans.catalogue import all_queries
 from cellreach.plans.inputs import AS_OF, Inputs
@@ -99,6 +99,13 @@ def test_core_plans_have_only_equi_joins_and_no_python(spark, small_dir, name):
     assert not re.search(r"Filter .*(from_json|split\()", plan), "a filter repeats a costly expression"
 
 
+def test_grid_arithmetic_compiles_to_methods_that_the_jvm_optimises(spark):
+    ids = spark.range(1).selectExpr("id AS cell", "string(id) AS h3_index", "double(id) AS x", "double(id) AS y")
+    for frame in (grid.adjacent_cells(ids), grid.cell_centers(ids), grid.index_points(ids.drop("h3_index"), "x", "y")):
+        code = spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "codegen")
+        assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(-?\d+)", code))) < 8_000
+
+
 def test_a_much_probed_cell_is_reduced_before_the_shuffle(spark, small_dir):
     below_shuffle = {
         name: plan_of(all_queries()[name](spark, small_dir)).split("Exchange hashpartitioning")[1]
