@@ -18,8 +18,9 @@ def ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def kept_rows(docs: DataFrame, decisions: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One unchanged row of ``docs`` for each ``doc_id`` and ``text_hash`` that ``decisions`` marks as ``kept``."""
     text_hash = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
-    key = F.struct(F.col(id_col).cast("long").alias("doc_id"), text_hash.alias("text_hash"))
-    winners = decisions.where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
+    # Struct keys that differ in nullability would be cast for the join, which would shuffle the texts a second time.
+    key = F.concat_ws(":", F.col(id_col).cast("long"), text_hash)
+    winners = decisions.where("kept").select(F.concat_ws(":", "doc_id", "text_hash").alias("key"))
     return (
         docs.select(key.alias("key"), F.struct("*").alias("row"))
         .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
