@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellreach.functions import geometry, wkt
+from cellreach.functions import antimeridian, geometry, wkt
 from cellreach.functions.numbers import round_to_long
 from cellreach.operators.columns import compute_once, spread
 from cellreach.operators.grid import with_cell_ids, with_oversize_ids
@@ -16,12 +16,20 @@ GRID_DECIMALS = 7
 
 
 def _in_degrees(delivery: DataFrame, crs: str) -> DataFrame:
-    return reproject(compute_once(delivery, geometry=wkt.try_parse("wkt")).withColumn("crs", F.lit(crs)))
+    """Add each row's ``geometry`` in degrees, cut in two where it ``crosses`` the antimeridian."""
+    converted = reproject(compute_once(delivery, geometry=wkt.try_parse("wkt")).withColumn("crs", F.lit(crs)))
+    marked = converted.withColumn("crosses", antimeridian.crosses("geometry"))
+    closed = geometry.close_rings("filter(transform(cut, piece -> slice(piece, 1, 1)), piece -> size(piece[0]) > 2)")
+    return marked.withColumn("cut", F.when(F.col("crosses"), antimeridian.cut("geometry"))).withColumn(
+        "geometry", F.coalesce(closed, "geometry")
+    )
 
 
 def index_delivery(delivery: DataFrame, crs: str = DELIVERY_CRS) -> DataFrame:
     """Every row with its population rounded and with the ``h3_index`` of its hexagon, null if it has none."""
-    boxed = _in_degrees(spread(delivery, "fid"), crs).select("*", *geometry.bounds("geometry"))
+    whole = F.when(F.col("crosses"), antimeridian.unwrap("geometry")).otherwise(F.col("geometry"))
+    shapes = _in_degrees(spread(delivery, "fid"), crs).withColumn("geometry", whole)
+    boxed = shapes.select(*delivery.columns, "geometry", *geometry.bounds("geometry"))
     middles = boxed.selectExpr("*", "(min_x + max_x) / 2 AS lon", "(min_y + max_y) / 2 AS lat")
     indexed = materialize(with_cell_ids(middles).select(*delivery.columns, "h3_index", "oversize"))
     if (oversize := indexed.where("oversize")).count():

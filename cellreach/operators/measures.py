@@ -9,14 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellreach.functions import geometry, wkt
+from cellreach.functions import antimeridian, geometry, wkt
 from cellreach.operators.columns import compute_once, spread
 
 _TRIANGLES = range(1, 5)
 
 
-def _measure(rows: DataFrame, is_hexagon: str, corner: Callable[[int, int], str], shape: Column) -> DataFrame:
-    """Add ``_mass``. ``corner(i, axis)`` is SQL for a coordinate of a hexagon, which is fanned into four triangles."""
+def _measure(rows: DataFrame, is_hexagon: str, corner: Callable[[int, int], str], *shape: Column) -> DataFrame:
+    """Add ``_mass``. ``corner(i, axis)`` is SQL for a coordinate of a hexagon, which is fanned into four triangles.
+
+    For any other row, the expressions in ``shape`` give its geometry ``_other``, each from the one before.
+    """
     steps = []
     for axis, name in enumerate("xy"):
         steps.append(f"{corner(0, axis)} AS _{name}0")
@@ -30,7 +33,9 @@ def _measure(rows: DataFrame, is_hexagon: str, corner: Callable[[int, int], str]
 
     is_other = F.col("_doubled").isNull()
     hexagon = F.expr(f"struct(abs(_doubled) / 2 AS area, {centre('x')} AS lon, {centre('y')} AS lat)")
-    fanned = rows.selectExpr("*", *steps).withColumn("_other", F.when(is_other, shape))
+    fanned = rows.selectExpr("*", *steps)
+    for step in shape:
+        fanned = fanned.withColumn("_other", F.when(is_other, step))
     return compute_once(fanned, _mass=F.when(is_other, geometry.mass("_other")).otherwise(hexagon))
 
 
@@ -57,4 +62,8 @@ def measure_cells(grid: DataFrame) -> DataFrame:
         return f"try_cast(substring_index(trim({pair}), ' ', {-1 if axis else 1}) AS double)"
 
     listed = spread(grid, "h3_index").selectExpr("*", "split(geography, ',', 8) AS _pairs")
-    return _measure(listed, "size(_pairs) = 7", corner, wkt.parse("geography")).select(*grid.columns, "_mass.*")
+    # A cell has several pieces only where it was cut at the antimeridian.
+    whole = F.when(F.size("_other") > 1, antimeridian.unwrap("_other")).otherwise(F.col("_other"))
+    return _measure(listed, "size(_pairs) = 7", corner, wkt.parse("geography"), whole).select(
+        *grid.columns, "_mass.area", F.expr("IF(_mass.lon > 180, _mass.lon - 360, _mass.lon) AS lon"), "_mass.lat"
+    )

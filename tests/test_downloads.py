@@ -5,7 +5,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from cellreach.jobs import assembly, downloads, ingest
+from cellreach.jobs import assembly, downloads, ingest, population
 from cellreach.operators import grid
 from cellreach.plans import reports
 from cellreach.plans.assignment_sql import ENRICH_BOUNDARIES
@@ -17,7 +17,7 @@ from cellreach.sources.tables import SCHEMAS
 from cellreach.sources.warehouse import Warehouse
 from tests import files, plane
 from tests import small_world as world
-from tests.support import assert_same_rows, records, rows, run_sql, write_tables
+from tests.support import assert_same_rows, records, rows, run_sql, table, write_tables
 
 CENSUS = f"""{SHARED}
     SELECT region, sums.div1_code, div2_code, div2_name, div1_name, cells, population, total, covered,
@@ -70,6 +70,17 @@ def test_a_ring_across_the_antimeridian_is_cut_and_measured_whole(spark, tmp_pat
         assert plane.locate((row["lon"], row["lat"]), plane.parse(row["geography"])) == "inside"
 
 
+def test_a_delivery_across_the_antimeridian_is_stored_as_a_release_would_be(spark, tmp_path, warehouse):
+    boxes = [[[plane.box(179.997, lat, -179.994, lat + 0.008)]] for lat in range(-60, 61, 10)]
+    release = population_file(3857, *((1.0, box) for box in boxes))
+    assembled = assemble_population_grid(spark, write_tables(tmp_path, {"population_releases": [(1, "far", release)]}))
+    delivery = [(fid, 1.0, plane.spell(plane.projected(box, "EPSG:3857"))) for fid, box in enumerate(boxes)]
+    population.store_grid(warehouse, table(spark, "population_grid", []))
+    population.merge_delivery(warehouse, table(spark, "population_features", delivery))
+    expected = [pytest.approx(row, abs=1e-6) for row in rows(assembled, "h3_index", "lon", "lat")]
+    assert len(expected) > 5 and rows(warehouse.read(population.GRID), "h3_index", "lon", "lat") == expected
+
+
 def test_the_sample_releases_give_valid_cells_all_over_the_globe(spark, data_dir, jts):
     assembled = assemble_population_grid(spark, data_dir)
     found = records(grid.cell_centers(assembled.withColumnsRenamed({"lon": "x", "lat": "y"})))
