@@ -57,8 +57,8 @@ def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 @contextmanager
-def staged(frame: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+def staged(frame: DataFrame, *partition_by: str, compression: str | None = None) -> Iterator[DataFrame]:
     """``frame`` as Parquet for the length of a block, for readers that each need only some columns or partitions."""
     with working_folder(frame.sparkSession, "staged") as folder:
-        frame.write.partitionBy(*partition_by).parquet(folder)
+        frame.write.partitionBy(*partition_by).parquet(folder, compression=compression)
         yield frame.sparkSession.read.schema(frame.schema).parquet(folder).select(*frame.columns)
