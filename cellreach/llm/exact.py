@@ -167,7 +167,7 @@ class TextIndex:
         batches = (self._manifest.read() or {}).get("batches", {})
         if batch not in batches:
             batches[batch] = scratch.unique_name("batch")
-            with scratch.staged(self._keyed(docs, id_col, text_col)) as rows:
+            with scratch.staged(self._keyed(docs, id_col, text_col), compression="zstd") as rows:
                 buckets = self._merge(rows.where("row = leader").select(*_ENTRY), f"{batches[batch]}/buckets")
                 self._decide(rows, batches[batch])
             self._manifest.commit({"buckets": buckets, "batches": batches})
