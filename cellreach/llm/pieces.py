@@ -10,14 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceNormalizer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from cellreach.functions.batches import nest
 from cellreach.llm.batches import bounded_slices
-from cellreach.llm.transducer import Lexicon, MergeAcceptor, PathFinder
+from cellreach.llm.transducer import SPACE_MARK, Lexicon, MergeAcceptor, Normaliser, PathFinder
 from cellreach.operators.columns import spread
 
-_SPACE_MARK = "▁"
 _FALLBACK_PENALTY = 10.0
 _BYTES_AT_ONCE = 2 << 20
 _IDS_AT_ONCE = 1 << 20
@@ -35,7 +35,6 @@ def _require_supported(model: ModelProto, ids: dict[str, int]) -> None:
     needs = {
         "byte-pair or unigram pieces": trainer.model_type in (TrainerSpec.BPE, TrainerSpec.UNIGRAM),
         "byte fallback": trainer.byte_fallback,
-        "the identity character map": not normaliser.precompiled_charsmap,
         "spaces marked before words": normaliser.escape_whitespaces and not trainer.treat_whitespace_as_suffix,
         "no user-defined or unused pieces": not {kinds.USER_DEFINED, kinds.UNUSED} & {p.type for p in model.pieces},
         "a piece for each character of its pieces": set("".join(ids)) <= ids.keys(),
@@ -48,7 +47,7 @@ def _require_supported(model: ModelProto, ids: dict[str, int]) -> None:
 class PieceModel:
     """A compiled SentencePiece model. It is a few megabytes, whatever the corpus, and travels with the tasks."""
 
-    rewrites: list[tuple[str, str]]
+    normaliser: Normaliser
     lexicon: Lexicon
     acceptor: MergeAcceptor | None
     surfaces: pa.Array
@@ -61,7 +60,7 @@ class PieceModel:
         """One row per input row: ``doc_id`` and the ``token_ids`` of its whole text, without start or end marks.
 
         With ``verify``, the ids are decoded again and ``round_trip`` says whether that gave the text. The model's
-        normaliser can make it false: it reads U+2581 as a space. A null text has null ids and an empty text none.
+        normaliser can make it false, as with U+2581 for a space. A null text has null ids and an empty text none.
         Ids are only passed on, so they may be null or repeat. An empty table gives no rows, and other columns are
         ignored.
         """
@@ -99,10 +98,7 @@ class PieceModel:
 
         Most spans are words that recur, and each distinct one is searched once.
         """
-        normalised = texts.fill_null("")
-        for pattern, replacement in self.rewrites:
-            normalised = pc.replace_substring_regex(normalised, pattern, replacement)
-        data, offsets = _flat(normalised)
+        data, offsets = _flat(self.normaliser.apply(texts.fill_null("")))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self.lexicon.joins[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
@@ -127,14 +123,14 @@ class PieceModel:
 def compile_model(serialized: bytes) -> PieceModel:
     """Compile a byte-pair or unigram model with byte fallback; a ``ValueError`` says why another is refused."""
     model, kinds = ModelProto.FromString(serialized), ModelProto.SentencePiece
-    trainer, normaliser = model.trainer_spec, model.normalizer_spec
+    trainer, spec = model.trainer_spec, model.normalizer_spec
     ids, byte_ids = (
         {entry.piece: number for number, entry in enumerate(model.pieces) if entry.type == kind}
         for kind in (kinds.NORMAL, kinds.BYTE)
     )
     _require_supported(model, ids)
     scores, fallback = [entry.score for entry in model.pieces], [byte_ids[f"<0x{n:02X}>"] for n in range(256)]
-    spelled = {piece.replace(_SPACE_MARK, " ").encode(): number for piece, number in ids.items()}
+    spelled = {piece.replace(SPACE_MARK, " ").encode(): number for piece, number in ids.items()}
 
     surfaces = [b""] * len(scores)
     surfaces[trainer.unk_id] = trainer.unk_surface.encode()
@@ -147,10 +143,11 @@ def compile_model(serialized: bytes) -> PieceModel:
         spelled = {piece: number for piece, number in spelled.items() if acceptor.reachable[number]}
     weights[fallback] = weights.max() + _FALLBACK_PENALTY
 
-    rewrites = [(f"^ +|[ {_SPACE_MARK}]+$", ""), (" +", " ")] if normaliser.remove_extra_whitespaces else []
-    rewrites += [(_SPACE_MARK, " ")] + [("(?s)^.", r" \0")] * normaliser.add_dummy_prefix
-    lexicon, prefix = Lexicon.compile(spelled, fallback, weights), b" " * normaliser.add_dummy_prefix
-    return PieceModel(rewrites, lexicon, acceptor, pa.array(surfaces, pa.binary()), trainer.unk_id, prefix)
+    character_map = SentencePieceNormalizer(model_proto=serialized).decompile() if spec.precompiled_charsmap else ()
+    prefix = " " * spec.add_dummy_prefix
+    normaliser = Normaliser.compile(dict(character_map), spec.remove_extra_whitespaces, prefix)
+    lexicon = Lexicon.compile(spelled, fallback, weights)
+    return PieceModel(normaliser, lexicon, acceptor, pa.array(surfaces, pa.binary()), trainer.unk_id, prefix.encode())
 
 
 def load_model(file_name: str, folder: str | None = None) -> PieceModel:

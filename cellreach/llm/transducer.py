@@ -2,7 +2,7 @@
 
 The machine is the composition of three parts:
 
-- the normaliser, a cascade of unweighted rewrite rules;
+- the normaliser, an unweighted cascade of the model's character map and its rules for spaces;
 - the lexicon, a trie of the pieces that returns to its root on emitting one, with a dearer fallback arc per byte;
 - for byte-pair models, an acceptor whose state is the last piece. It charges infinity for a next piece that the
   model's merges would not have left beside it (Berglund et al., "Constructing a BPE Tokenization DFA", 2024).
@@ -11,14 +11,20 @@ A unigram piece weighs its negated score. Byte-pair scores are merge ranks and n
 nothing and the acceptor leaves one cheapest path. Either way the shortest path spells the model's own encoding.
 """
 
+import functools
 import itertools
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from cellreach.functions.batches import offsets_of
 
+SPACE_MARK = "▁"
+
 _NEVER = np.float32(np.inf)
 _MEMO_BITS = 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -57,6 +63,46 @@ class _SortedMap:
         return self.values[np.where(self.keys[found] == keys, found, -1)]
 
 
+@dataclass(frozen=True)
+class Normaliser:
+    """A character map that takes the longest match, the ``stretches`` where it can, and then regular ``rewrites``."""
+
+    character_map: dict[str, str]
+    stretches: re.Pattern | None
+    rewrites: list[tuple[str, str]]
+
+    @classmethod
+    def compile(cls, character_map: dict[str, str], squeezes_spaces: bool, prefix: str) -> "Normaliser":
+        """Spaces stay spaces, and the lexicon spells its pieces with them instead of the mark."""
+        rewrites = [(f"^ +|[ {SPACE_MARK}]+$", ""), (" +", " ")] if squeezes_spaces else []
+        rewrites += [(SPACE_MARK, " "), ("(?s)^.", prefix + r"\0")]
+        if not character_map:
+            return cls({}, None, rewrites)
+        alone = re.escape("".join(source for source in character_map if len(source) == 1))
+        following = re.escape("".join(sorted(set("".join(source[1:] for source in character_map)))))
+        return cls(character_map, re.compile(rf"(?s).[\0{following}]+|[\0{alone}]"), rewrites)
+
+    def apply(self, texts: pa.Array) -> pa.Array:
+        """The one output that the normaliser has for each text."""
+        if self.stretches:
+            longest = max(map(len, self.character_map))
+            replace = functools.cache(functools.partial(self._mapped, longest))
+            mapped = (self.stretches.sub(lambda stretch: replace(stretch[0]), text) for text in texts.to_pylist())
+            texts = pa.array(mapped, pa.string())
+        for pattern, replacement in self.rewrites:
+            texts = pc.replace_substring_regex(texts, pattern, replacement)
+        return texts
+
+    def _mapped(self, longest: int, stretch: str) -> str:
+        parts, at = [], 0
+        while at < len(stretch):
+            sources = (stretch[at : at + length] for length in range(longest, 0, -1))
+            source = next((source for source in sources if source in self.character_map), stretch[at])
+            parts.append(self.character_map.get(source, source))
+            at += len(source)
+        return "".join(parts)
+
+
 @dataclass(frozen=True)
 class MergeAcceptor:
     """For each piece and step of its own merging: the next merge's rank, and the parts then at its two ends."""

@@ -5,8 +5,8 @@ import random
 from pathlib import Path
 
 import pytest
-from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
 from cellreach.llm import pieces, queries
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -51,9 +51,22 @@ def test_shortest_paths_are_the_byte_pair_encoding_and_decode_to_the_text(spark,
     assert rows(model.decode(encoded)) == list(enumerate(jumbles))
 
 
-@pytest.mark.parametrize("settings", [{"remove_extra_whitespaces": True}, {"add_dummy_prefix": False}])
+def compatibility_map() -> bytes:
+    serialized = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
+    return NormalizerSpec.FromString(serialized).precompiled_charsmap
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {"remove_extra_whitespaces": True},
+        {"add_dummy_prefix": False},
+        {"remove_extra_whitespaces": True, "precompiled_charsmap": compatibility_map()},
+    ],
+)
 def test_other_normalisers(spark, jumbles, settings):
-    other, texts = variant(**settings), ["", " ", "  a  b ", "a▁", *jumbles[::10]]
+    other = variant(**settings)
+    texts = ["", " ", "  a  b ", "a▁", "ﬁ ①e\u0301\u0323 ｶﾞ\x01\u1100\u1161", *jumbles[::10]]
     assert encode(spark, pieces.compile_model(other.SerializeToString()), texts) == library(other).encode(texts)
 
 
