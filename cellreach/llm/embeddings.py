@@ -111,10 +111,13 @@ def _share_a_value(values: np.ndarray, offsets: np.ndarray, left: np.ndarray, ri
     """For each list in ``left`` and each in ``right``, whether they have a value in common."""
     sides = [expand_ranges(offsets[rows], offsets[rows + 1] - offsets[rows]) for rows in (left, right)]
     common = np.intersect1d(*(values[positions] for positions, _ in sides))
+    if not len(common):
+        return np.zeros((len(left), len(right)), bool)
     holds = [np.zeros((len(rows), len(common)), np.float32) for rows in (left, right)]
     for matrix, (positions, owners) in zip(holds, sides):
-        found = np.isin(values[positions], common)
-        matrix[owners[found], np.searchsorted(common, values[positions][found])] = 1
+        columns = np.searchsorted(common[:-1], values[positions])
+        found = common[columns] == values[positions]
+        matrix[owners[found], columns[found]] = 1
     return holds[0] @ holds[1].T > 0
 
 
