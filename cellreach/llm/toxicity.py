@@ -22,6 +22,7 @@ from cellreach.scratch import broadcast_if_small
 _SHORTEST, _LONGEST = 3, 6
 _SLOT_BITS = 22
 _CHARS_AT_ONCE = 1 << 18
+_ROWS_AT_ONCE = 500
 _STEP, _MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 # The G statistic that independence of an n-gram and the label exceeds once in a thousand.
 _MIN_EVIDENCE = 10.83
@@ -92,22 +93,28 @@ def _telling_slots(frequencies: DataFrame, totals: dict[str, int], max_features:
     return telling.orderBy(F.desc("evidence"), "slot").limit(max_features).toArrow()
 
 
+def _sparse_block(examples: pa.RecordBatch, features: int) -> tuple[np.ndarray, ...]:
+    """The labels, where each row starts, and the column and count of each feature that occurs."""
+    # Every row ends with one more feature, which occurs once and whose weight is the bias.
+    dense = np.array([np.append(_unpack(packed.as_py(), features), np.uint8(1)) for packed in examples["packed"]])
+    columns = np.nonzero(dense)[1].astype(np.min_scalar_type(features))
+    return examples["label"].to_numpy(), offsets_of(np.count_nonzero(dense, axis=1)), columns, dense[dense > 0]
+
+
 def _fit_logistic(examples: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """The weight of each feature's value, and the bias."""
-    labels, columns, counts = examples["label"].to_numpy(), [], []
-    for packed in examples["packed"]:
-        # Every row ends with one more feature, which occurs once and whose weight is the bias.
-        row = np.append(_unpack(packed.as_py(), len(ratios)), np.uint8(1))
-        columns.append(np.flatnonzero(row).astype(np.int32))
-        counts.append(row[columns[-1]])
-    features, values, bounds = np.concatenate(columns), _VALUES[np.concatenate(counts)], offsets_of([*map(len, counts)])
+    blocks = [_sparse_block(batch, len(ratios)) for batch in examples.to_batches(_ROWS_AT_ONCE) if len(batch)]
     scales, penalties = np.append(ratios, 1), np.append(np.full(len(ratios), penalty), penalty / 100)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = np.add.reduceat((weights * scales)[features] * values, bounds[:-1])
-        errors = np.bincount(features, np.repeat(sigmoid(logits) - labels, np.diff(bounds)) * values, len(scales))
-        total = (np.logaddexp(0, logits) - labels * logits).sum() + penalties @ weights**2 / 2
-        return total, errors * scales + penalties * weights
+        total, gradient = penalties @ weights**2 / 2, penalties * weights
+        for labels, bounds, columns, counts in blocks:
+            values = _VALUES[counts]
+            logits = np.add.reduceat((weights * scales)[columns] * values, bounds[:-1])
+            errors = np.repeat(sigmoid(logits) - labels, np.diff(bounds)) * values
+            total += (np.logaddexp(0, logits) - labels * logits).sum()
+            gradient += np.bincount(columns, errors, len(scales)) * scales
+        return total, gradient
 
     weights = minimize(loss, np.zeros(len(scales)), tolerance=1e-6) * scales
     return weights[:-1], float(weights[-1])
