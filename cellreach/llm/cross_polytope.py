@@ -15,15 +15,17 @@ AXES = 64
 _BUCKETS_PER_VECTOR = 100
 _TRIAL_PAIRS = 4_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+# The Hadamard matrix of order 8, which does three levels of the transform in one pass over the data.
+_BUTTERFLY = np.float32(-1) ** np.bitwise_count(np.arange(8)[:, None] & np.arange(8))
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The fast Walsh-Hadamard transform, unscaled, along the first axis, whose length is a power of two."""
-    result = columns.copy()
-    for level in range(len(columns).bit_length() - 1):
-        halves = result.reshape(1 << level, 2, -1)
-        halves[:, 0], halves[:, 1] = halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]
-    return result
+    result, blocks = columns, 1
+    while (radix := min(len(_BUTTERFLY), len(columns) // blocks)) > 1:
+        result = _BUTTERFLY[:radix, :radix] @ result.reshape(blocks, radix, -1)
+        blocks *= radix
+    return result.reshape(columns.shape)
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -32,9 +34,18 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
 
 
+def _nearest_axes(rotated: np.ndarray, count: int) -> np.ndarray:
+    """For each vector and hash, the ``count`` axes with the largest coordinates, the largest first."""
+    sizes, axes = np.abs(rotated), []
+    for _ in range(count):
+        axes.append(sizes.argmax(axis=2, keepdims=True))
+        np.put_along_axis(sizes, axes[-1], -1, axis=2)
+    return np.concatenate(axes, axis=2)
+
+
 def _probe(rotated: np.ndarray, probes: int) -> np.ndarray:
     """From ``(vector, hash, axis)`` coordinates: each vector's own bucket, then those of its narrowest misses."""
-    axes = np.argsort(-np.abs(rotated), axis=2)[:, :, :probes]
+    axes = _nearest_axes(rotated, min(probes, AXES))
     nearest = np.take_along_axis(rotated, axes, axis=2)
     vertices = (2 * axes + (nearest < 0)).astype(np.uint64)
     misses = (np.abs(nearest[:, :, :1]) - np.abs(nearest)) ** 2
