@@ -28,8 +28,28 @@ _VALUES_AT_ONCE = 1 << 17
 _HUGE_BUCKET = 100_000
 
 
+def _entries(nodes: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """Each node with each of its buckets. A bucket's first entry ``stands_for`` all of them, and the others for 0."""
+    order = np.argsort(buckets, axis=None)
+    ordered, stands_for = buckets.ravel()[order], np.zeros(len(order), np.int32)
+    bounds = run_bounds(ordered)
+    stands_for[bounds[:-1]] = np.diff(bounds)
+    return pa.record_batch({"node": nodes[order // buckets.shape[1]], "bucket": ordered, "stands_for": stands_for})
+
+
+def _drop_lone_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entries in whole_groups(batches, ["bucket"]):
+        sizes = np.diff(run_bounds(entries["bucket"].to_numpy()))
+        has_company = np.repeat(sizes > 1, sizes) | (entries["stands_for"].to_numpy() != 1)
+        yield from entries.select(["node", "bucket"]).filter(has_company).to_batches()
+
+
 def _shared_buckets(vectors: DataFrame, family: CrossPolytopeHash) -> DataFrame:
-    """Each ``node`` with each ``bucket`` that it is not alone in, and that bucket's ``size``."""
+    """Each ``node`` with each ``bucket`` that it is not alone in, and that bucket's ``size``.
+
+    Most entries are alone, so they are dropped in their first shuffle, before anything is stored. A batch sends one
+    entry per bucket to that bucket's task. Its others are known to have company, and are spread by their nodes.
+    """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -39,10 +59,11 @@ def _shared_buckets(vectors: DataFrame, family: CrossPolytopeHash) -> DataFrame:
                 for start in range(0, len(alike), step):
                     part = alike.slice(start, step)
                     buckets = family.buckets(part["vector"].flatten().to_numpy().reshape(-1, length))
-                    nodes = np.repeat(part["node"].to_numpy(), buckets.shape[1])
-                    yield pa.record_batch({"node": nodes, "bucket": buckets.ravel()})
+                    yield _entries(part["node"].to_numpy(), buckets)
 
-    entries = materialize(vectors.mapInArrow(place, "node long, bucket long"))
+    placed = vectors.mapInArrow(place, "node long, bucket long, stands_for int")
+    ordered = placed.repartition(F.expr("if(stands_for > 0, bucket, node)")).sortWithinPartitions("bucket")
+    entries = materialize(ordered.mapInArrow(_drop_lone_entries, "node long, bucket long"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
     shared = materialize(sizes.where("size > 1"))
     huge = broadcast_if_small(shared.where(F.col("size") > _HUGE_BUCKET))
@@ -164,6 +185,16 @@ def _links(vectors: DataFrame, family: CrossPolytopeHash, threshold: float, bloc
     return across.union(sized.selectExpr("node", "clique", "total - copies"))
 
 
+def _digested(embeddings: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """``vec_id``, ``vector`` and its 128-bit ``digest``, which is null for a vector that can link with nothing."""
+    rows = embeddings.select(F.col(id_col).cast("long"), vector_col).toDF("vec_id", "vector")
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
+    finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
+    usable = finite & F.exists("vector", lambda value: value != 0)
+    return compute_once(rows, digest=F.when(usable, F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))))
+
+
 def near_duplicates(
     embeddings: DataFrame,
     threshold: float = 0.95,
@@ -185,23 +216,17 @@ def near_duplicates(
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
-    vector = F.col(vector_col)
-    if embeddings.select(vector).dtypes[0][1] != "array<float>":
-        vector = vector.cast("array<double>")
-    finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    usable = F.when(finite & F.exists(vector, lambda value: value != 0), vector)
-    rows = embeddings.select(F.col(id_col).cast("long").alias("vec_id"), usable.alias("vector"))
-    digest = F.when(F.isnotnull("vector"), F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
-    rows = materialize(rows.withColumns({"row": F.monotonically_increasing_id(), "digest": digest}))
-
-    groups = rows.where("vector IS NOT NULL").groupBy("digest", "vector")
-    distinct = materialize(groups.agg(F.min("row").alias("node"), F.count("*").alias("copies")))
+    rows = _digested(embeddings, id_col, vector_col)
+    groups = rows.where("digest IS NOT NULL").groupBy("digest", "vector").agg(F.count("*").alias("copies"))
+    distinct = materialize(groups.withColumn("node", F.monotonically_increasing_id()))
     family = CrossPolytopeHash.sized_for(distinct.count(), threshold, recall)
     links = materialize(_links(distinct.drop("digest"), family, threshold, block_rows))
 
     counted = distinct.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    members = look_up(rows, counted, "digest", spread_by="row").selectExpr(
-        "vec_id", "coalesce(node, row) AS node", "coalesce(links, 0) + coalesce(copies, 1) - 1 AS n_links"
+    ids = materialize(rows.select("vec_id", "digest", F.monotonically_increasing_id().alias("row")))
+    members = look_up(ids.where("digest IS NOT NULL"), counted, "digest", spread_by="row").selectExpr(
+        "vec_id", "node", "coalesce(links, 0) + copies - 1 AS n_links"
     )
-    labelled = with_component_minimum(materialize(members), links, "vec_id", "component_id")
-    return labelled.selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept")
+    labelled = with_component_minimum(materialize(members), links, "vec_id", "component_id").drop("node")
+    unusable = ids.where("digest IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+    return unusable.unionByName(labelled).withColumn("kept", F.expr("vec_id <=> component_id"))

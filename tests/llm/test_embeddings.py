@@ -1,6 +1,7 @@
 """Near duplicates among vectors against comparing all pairs."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -31,9 +32,10 @@ def brute_force(vectors: np.ndarray) -> list[tuple]:
     return [(n, count - 1, first[n], first[n] == n) for n, count in enumerate(linked.sum(axis=1))]
 
 
-def test_the_fast_transform_is_the_hadamard_matrix():
-    index = np.arange(16)
-    assert (cross_polytope.hadamard(np.eye(16)) == (-1.0) ** np.bitwise_count(index[:, None] & index)).all()
+@pytest.mark.parametrize("order", [1, 2, 16, 64, 256])
+def test_the_fast_transform_is_the_hadamard_matrix(order):
+    index = np.arange(order)
+    assert (cross_polytope.hadamard(np.eye(order)) == (-1.0) ** np.bitwise_count(index[:, None] & index)).all()
 
 
 @pytest.mark.parametrize(("length", "corpus_size"), [(3, 10**3), (64, 10**5), (300, 10**5), (64, 10**10)])
@@ -46,6 +48,18 @@ def test_pairs_at_the_threshold_meet_at_any_corpus_size_and_strangers_do_not(len
     assert length == 3 or len(np.unique(own)) > 0.99 * own.size
 
 
+def test_exactly_the_lone_entries_are_dropped_whether_partners_share_a_batch_or_not(spark):
+    generator, family = np.random.default_rng(4), cross_polytope.CrossPolytopeHash(tables=4, hashes=3, probes=3)
+    scattered = generator.standard_normal((200, 64))
+    crowd = turned(scattered[-1:].repeat(150, 0), 0.999, generator)
+    vectors = generator.permutation(np.vstack([scattered, turned(scattered[:100], 0.98, generator), crowd]))
+    buckets = family.buckets(vectors).tolist()
+    sizes = Counter(bucket for own in buckets for bucket in own)
+    expected = [(n, bucket, sizes[bucket]) for n, own in enumerate(buckets) for bucket in own if sizes[bucket] > 1]
+    nodes = spark.createDataFrame(enumerate(vectors.tolist()), "node long, vector array<double>")
+    assert rows(embeddings._shared_buckets(nodes, family), "node", "bucket", "size") == sorted(expected)
+
+
 @pytest.mark.parametrize("block_rows", [16, 256])
 def test_links_are_counted_once_also_in_a_bucket_with_a_third_of_the_rows(spark, monkeypatch, block_rows):
     monkeypatch.setattr(embeddings, "_HUGE_BUCKET", 4 * block_rows)
