@@ -21,12 +21,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cellreach.functions.batches import offsets_of
+from cellreach.functions.batches import expand_ranges, offsets_of
 
 SPACE_MARK = "▁"
 
 _NEVER = np.float32(np.inf)
 _MEMO_BITS = 20
+# Inputs that advance together pay for each byte of the longest, so one beyond this length is searched on its own.
+_LONGEST_IN_STEP = 1 << 15
+_WINDOW_BYTES = 1 << 12
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 ArcFunction = Callable[[np.ndarray], np.ndarray]
@@ -188,16 +191,23 @@ class PathFinder:
 
     def shortest_paths(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pieces on the shortest path through each non-empty input, and where those of each input start."""
-        last = self._search(data, offsets)
-        on_path, ends, starts = np.zeros(len(last), bool), offsets[1:], offsets[:-1]
+        is_long = np.diff(offsets) > _LONGEST_IN_STEP
+        ends, starts = offsets[1:][~is_long], offsets[:-1][~is_long]
+        last = self._search_in_step(data, offsets, starts)
+        on_path = np.zeros(len(last), bool)
         while len(ends):
             on_path[ends] = True
             ends = ends - self._lexicon.lengths[last[ends]]
             ends, starts = ends[ends > starts], starts[ends > starts]
+        for start, end in zip(offsets[:-1][is_long].tolist(), offsets[1:][is_long].tolist()):
+            last[start + 1 : end + 1] = self._search_alone(data[start:end])[1:]
+            while end > start:
+                on_path[end] = True
+                end -= self._lexicon.lengths.item(last.item(end))
         return last[on_path].astype(np.int32), offsets_of(on_path[1:])[offsets]
 
-    def _search(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The last piece of the shortest path to each position. All inputs advance together, a byte at a time.
+    def _search_in_step(self, data: np.ndarray, offsets: np.ndarray, front: np.ndarray) -> np.ndarray:
+        """The last piece of the shortest path to each position. The inputs at ``front`` advance a byte at a time.
 
         A prefix has one encoding, so that piece is also the only state in which the acceptor can be there.
         """
@@ -205,8 +215,7 @@ class PathFinder:
         distance, last = np.full(len(data) + 1, np.inf), np.zeros(len(data) + 1, np.int64)
         inside = np.ones(len(data) + 1, bool)
         inside[offsets] = False
-        front = at = offsets[:-1]
-        states = np.zeros(len(at), np.int64)
+        at, states = front, np.zeros(len(front), np.int64)
         while len(front):
             states, at, front = self._follow(states << 8 | data[at]), at + 1, front + 1
             (final,) = (lexicon.emits[states] >= 0).nonzero()
@@ -221,3 +230,33 @@ class PathFinder:
             front, (alive,) = front[inside[front]], ((states > 0) & inside[at]).nonzero()
             at, states = np.concatenate([front, at[alive]]), np.concatenate([np.zeros_like(front), states[alive]])
         return last
+
+    def _search_alone(self, data: np.ndarray) -> np.ndarray:
+        """The same for one long input, whose arcs are composed a window at a time and then relaxed in order."""
+        lexicon, reach = self._lexicon, int(self._lexicon.lengths.max())
+        distance, last = memoryview(np.full(len(data) + 1, np.inf)), memoryview(np.zeros(len(data) + 1, np.int64))
+        distance[0] = 0.0
+        for done in range(0, len(data), _WINDOW_BYTES):
+            ends, pieces = self._arcs(data[: done + _WINDOW_BYTES], max(0, done - 2 * reach))
+            starts = ends - lexicon.lengths[pieces]
+            first, beyond = np.searchsorted(ends, [starts, starts + 1])
+            left, right = expand_ranges(first, beyond - first)
+            pairs = pc.unique(pieces[left] << 32 | pieces[right]).to_numpy()
+            pair_weight = dict(zip(pairs.tolist(), self._pair_weights(pairs).tolist())).get
+            arcs = (column[ends > done].tolist() for column in (starts, ends, pieces, lexicon.weights[pieces]))
+            for start, end, piece, weight in zip(*arcs):
+                if (cost := distance[start] + pair_weight(last[start] << 32 | piece, 0) + weight) < distance[end]:
+                    distance[end], last[end] = cost, piece
+        return np.asarray(last)
+
+    def _arcs(self, data: np.ndarray, start: int) -> np.ndarray:
+        """The end and the id of every piece that ``data`` spells from ``start`` on, by end and then longest first."""
+        at = np.arange(start, len(data))
+        states, found = np.zeros_like(at), []
+        while len(at):
+            states, at = self._follow(states << 8 | data[at]), at + 1
+            pieces, alive = self._lexicon.emits[states], (states > 0) & (at < len(data))
+            found.append(np.stack([at, pieces])[:, pieces >= 0])
+            states, at = states[alive], at[alive]
+        arcs = np.hstack(found[::-1])
+        return arcs[:, np.argsort(arcs[0], kind="stable")]

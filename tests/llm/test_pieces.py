@@ -51,6 +51,14 @@ def test_shortest_paths_are_the_byte_pair_encoding_and_decode_to_the_text(spark,
     assert rows(model.decode(encoded)) == list(enumerate(jumbles))
 
 
+def test_long_runs_that_offer_no_cut(spark, model):
+    generator = random.Random(2)
+    runs = ["".join(generator.choices(letters, k=50_001)) for letters in ("ACGT", "etaoins")]
+    runs += ["a" * 70_001, " " * 40_003, "-" * 33_000, "на" * 20_000]
+    texts = [*runs, f"before {runs[0]} between {runs[2]} after", "short"]
+    assert encode(spark, model, texts) == library(variant()).encode(texts)
+
+
 def compatibility_map() -> bytes:
     serialized = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
     return NormalizerSpec.FromString(serialized).precompiled_charsmap
@@ -75,7 +83,7 @@ def test_paths_of_a_unigram_model_have_the_best_score(spark, jumbles):
     unigram.trainer_spec.model_type = TrainerSpec.UNIGRAM
     for entry in unigram.pieces:
         entry.score = -generator.randint(16, 160) / 16
-    processor, texts = library(unigram), jumbles[::5]
+    processor, texts = library(unigram), [*jumbles[::5], "".join(generator.choices("ACGT", k=40_000))]
     found = encode(spark, pieces.compile_model(unigram.SerializeToString()), texts)
     assert processor.decode(found) == texts
     assert [sum(map(processor.get_score, ids)) for ids in found] == [
