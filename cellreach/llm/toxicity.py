@@ -4,6 +4,8 @@ The scaling follows Wang and Manning, "Baselines and Bigrams" (2012). An n-gram
 divided by the text's length, so one insult weighs as much in a long text as in a short one.
 """
 
+import functools
+import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,15 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellreach.functions.batches import offsets_of
-from cellreach.llm.batches import code_points, string_values
-from cellreach.llm.training import bounded_sample, minimize, sigmoid
+from cellreach.llm.batches import bounded_slices, code_points, string_values
+from cellreach.llm.training import Block, Total, bounded_sample, fit_on_blocks, minimize, sigmoid
 from cellreach.operators.columns import spread
-from cellreach.scratch import broadcast_if_small
+from cellreach.scratch import broadcast_if_small, materialize
 
 _SHORTEST, _LONGEST = 3, 6
 _SLOT_BITS = 22
 _CHARS_AT_ONCE = 1 << 18
-_ROWS_AT_ONCE = 500
+_ENTRIES_AT_ONCE = 1 << 18
+_ENTRY_BYTES = 5
 _STEP, _MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 # The G statistic that independence of an n-gram and the label exceeds once in a thousand.
 _MIN_EVIDENCE = 10.83
@@ -43,24 +46,28 @@ def _slots(text: str) -> Iterator[np.ndarray]:
                 yield (hashes * _MIX >> 64 - _SLOT_BITS).view(np.int64)
 
 
-def _occurrences(slots: np.ndarray, texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, how many n-grams it has in each of the given slots: 0, 1, 2, or 3 for any more."""
-    feature_of = np.zeros(1 << _SLOT_BITS, np.min_scalar_type(len(slots)))
-    feature_of[slots] = np.arange(1, len(slots) + 1)
+def _occurrences(slots: np.ndarray, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the positions in ``slots`` where it has n-grams, and how many: 1, 2, or 3 for any more."""
+    feature_of = np.full(1 << _SLOT_BITS, -1, np.int32)
+    feature_of[slots] = np.arange(len(slots))
+    counted = feature_of >= 0
     for text in string_values(texts):
-        counts = np.zeros(len(slots) + 1, np.int64)
-        for features in map(feature_of.take, _slots(text)):
-            np.add.at(counts, features[features > 0], 1)
-        yield np.minimum(counts[1:], 3).astype(np.uint8)
+        columns = counts = np.empty(0, np.int32)
+        for stretch in itertools.batched(_slots(text), _LONGEST - _SHORTEST + 1):
+            found = np.concatenate(stretch)
+            features = np.concatenate([columns.repeat(counts), feature_of[found[counted.take(found)]]])
+            columns, counts = np.unique(features, return_counts=True)
+            counts = np.minimum(counts, 3)
+        yield columns, counts
 
 
-def _pack(occurrences: np.ndarray) -> bytes:
-    return np.packbits([occurrences >> 1, occurrences & 1]).tobytes()
-
-
-def _unpack(packed: bytes, features: int) -> np.ndarray:
-    high, low = np.unpackbits(np.frombuffer(packed, np.uint8), count=2 * features).reshape(2, features)
-    return 2 * high + low
+def _distinct_texts(labelled: DataFrame) -> DataFrame:
+    """One row for each text, with its least id and greatest label. Only texts that share a hash are shuffled."""
+    hashed = labelled.withColumn("text_hash", F.xxhash64("text"))
+    shared = broadcast_if_small(hashed.groupBy("text_hash").count().where("count > 1").select("text_hash"))
+    copies = hashed.join(shared, "text_hash", "left_semi").groupBy("text_hash", "text")
+    merged = materialize(copies.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")))
+    return hashed.join(shared, "text_hash", "left_anti").unionByName(merged)
 
 
 def _document_frequencies(labelled: DataFrame) -> DataFrame:
@@ -81,40 +88,41 @@ def _document_frequencies(labelled: DataFrame) -> DataFrame:
     return partial.groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def _telling_slots(frequencies: DataFrame, totals: dict[str, int], max_features: int) -> pa.Table:
-    """The slots that a G-test ties most clearly to the label, each with its smoothed log-count ``ratio``."""
+def _telling_slots(frequencies: DataFrame, totals: dict[str, int]) -> pa.Table:
+    """All slots that a G-test ties to the label, each with its smoothed log-count ``ratio``."""
     share = (F.col("clean") + F.col("toxic")) / sum(totals.values())
     cells = [(F.col(name), total * share) for name, total in totals.items()]
     cells += [(total - F.col(name), total * (1 - share)) for name, total in totals.items()]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
     clean, toxic = (F.log((F.col(name) + 1) / (totals[name] + 2)) for name in ("clean", "toxic"))
     tested = frequencies.select("slot", (toxic - clean).alias("ratio"), evidence.alias("evidence"))
-    telling = tested.where(F.col("evidence") >= _MIN_EVIDENCE)
-    return telling.orderBy(F.desc("evidence"), "slot").limit(max_features).toArrow()
+    return tested.where(F.col("evidence") >= _MIN_EVIDENCE).drop("evidence").toArrow().sort_by("slot")
+
 
+def _sparse_blocks(examples: pa.RecordBatch) -> Iterator[Block]:
+    """For some rows at a time: the labels, where each row starts, and the column and count of each of its features."""
+    lengths = examples["entries"].value_lengths().to_numpy()
+    for part in bounded_slices(lengths, _ENTRIES_AT_ONCE):
+        labels, entries = examples["label"][part].to_numpy(), examples["entries"][part].flatten().to_numpy()
+        yield labels, offsets_of(lengths[part]), entries >> 2, (entries & 3).astype(np.uint8)
 
-def _sparse_block(examples: pa.RecordBatch, features: int) -> tuple[np.ndarray, ...]:
-    """The labels, where each row starts, and the column and count of each feature that occurs."""
-    # Every row ends with one more feature, which occurs once and whose weight is the bias.
-    dense = np.array([np.append(_unpack(packed.as_py(), features), np.uint8(1)) for packed in examples["packed"]])
-    columns = np.nonzero(dense)[1].astype(np.min_scalar_type(features))
-    return examples["label"].to_numpy(), offsets_of(np.count_nonzero(dense, axis=1)), columns, dense[dense > 0]
 
+def _block_loss(weights: np.ndarray, block: Block) -> np.ndarray:
+    """The gradient of a block's logistic loss, followed by that loss."""
+    labels, bounds, columns, counts = block
+    values = _VALUES.take(counts)
+    logits = np.add.reduceat(weights.take(columns) * values, bounds[:-1])
+    errors = np.repeat(sigmoid(logits) - labels, np.diff(bounds)) * values
+    return np.append(np.bincount(columns, errors, len(weights)), (np.logaddexp(0, logits) - labels * logits).sum())
 
-def _fit_logistic(examples: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+
+def _fit_logistic(ratios: np.ndarray, penalty: float, total: Total) -> tuple[np.ndarray, float]:
     """The weight of each feature's value, and the bias."""
-    blocks = [_sparse_block(batch, len(ratios)) for batch in examples.to_batches(_ROWS_AT_ONCE) if len(batch)]
     scales, penalties = np.append(ratios, 1), np.append(np.full(len(ratios), penalty), penalty / 100)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        total, gradient = penalties @ weights**2 / 2, penalties * weights
-        for labels, bounds, columns, counts in blocks:
-            values = _VALUES[counts]
-            logits = np.add.reduceat((weights * scales)[columns] * values, bounds[:-1])
-            errors = np.repeat(sigmoid(logits) - labels, np.diff(bounds)) * values
-            total += (np.logaddexp(0, logits) - labels * logits).sum()
-            gradient += np.bincount(columns, errors, len(scales)) * scales
-        return total, gradient
+        sums = total(functools.partial(_block_loss, weights * scales))
+        return sums[-1] + penalties @ weights**2 / 2, sums[:-1] * scales + penalties * weights
 
     weights = minimize(loss, np.zeros(len(scales)), tolerance=1e-6) * scales
     return weights[:-1], float(weights[-1])
@@ -136,7 +144,8 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            logits = np.array([self.weights @ _VALUES[counts] for counts in _occurrences(self.slots, texts)])
+            found = _occurrences(self.slots, texts)
+            logits = np.array([self.weights[columns] @ _VALUES[counts] for columns, counts in found])
             return pa.array(sigmoid(logits + self.bias), pa.float64())
 
         return toxicity(text)
@@ -149,36 +158,41 @@ class ToxicityModel:
 def fit_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_features: int = 4_096,
     max_rows: int = 20_000,
     penalty: float = 3.0,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from the documents whose id has the label 0 or 1; an id with both counts as toxic.
+    """Learn from the documents whose id has the label 0 or 1; an id or a text with both counts as toxic.
 
-    Null ids and other labels are ignored, and a repeated document counts each time in the ratios.
-    The ratios, and the choice of at most ``max_features`` n-grams, rest on all labelled documents. The regression
-    is fitted on a sample of at most ``max_rows`` of them, with an L2 ``penalty``. Unless both classes occur, every
-    text gets the same score: 0.01, or 0.99 if all labels are toxic.
+    Null ids and other labels are ignored. Each distinct text counts once, however many copies it has; null is empty.
+    Every n-gram that is tied to the label gets a weight. That test and the ratios rest on all labelled texts. The
+    regression is fitted on a sample of at most ``max_rows`` of them, with an L2 ``penalty``. Unless both classes
+    occur, every text gets the same score: 0.01, or 0.99 if all labels are toxic.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     marks = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
     marks = marks.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    labelled = spread(texts, "doc_id").join(broadcast_if_small(marks), "doc_id")
-    totals = dict(labelled.groupBy("label").count().collect())
+    labelled = _distinct_texts(spread(texts, "doc_id").join(broadcast_if_small(marks), "doc_id"))
+    keys = materialize(labelled.drop("text"))
+    totals = dict(keys.groupBy("label").count().collect())
     if len(totals) < 2:
         return ToxicityModel(np.empty(0, np.int32), np.empty(0), float(np.log(99) * (1 if 1 in totals else -1)))
 
-    chosen = _telling_slots(_document_frequencies(labelled), {"clean": totals[0], "toxic": totals[1]}, max_features)
+    chosen = _telling_slots(_document_frequencies(labelled), {"clean": totals[0], "toxic": totals[1]})
     slots = chosen["slot"].to_numpy()
 
-    @F.arrow_udf("binary")
-    def packed_features(values: pa.Array) -> pa.Array:
-        return pa.array(map(_pack, _occurrences(slots, values)), pa.binary())
-
-    sample = texts.join(F.broadcast(bounded_sample(labelled.drop("text").distinct(), max_rows)), "doc_id")
-    examples = sample.select("doc_id", "label", packed_features("text").alias("packed"))
-    examples = examples.groupBy("doc_id", "label").agg(F.max("packed").alias("packed")).toArrow().sort_by("doc_id")
-    return ToxicityModel(slots, *_fit_logistic(examples, chosen["ratio"].to_numpy(), penalty))
+    @F.arrow_udf("array<int>")
+    def entries(values: pa.Array) -> pa.Array:
+        # Every row ends with one more feature, which occurs once and whose weight is the bias.
+        bias = len(slots) << 2 | 1
+        rows = (np.append(columns << 2 | counts, bias) for columns, counts in _occurrences(slots, values))
+        return pa.array([row.astype(np.int32) for row in rows], pa.list_(pa.int32()))
+
+    drawn = bounded_sample(keys.select("doc_id", "text_hash"), max_rows)
+    sample = labelled.join(F.broadcast(drawn), drawn.columns, "left_semi")
+    examples = materialize(sample.select("doc_id", "label", entries("text").alias("entries")))
+    size = _ENTRY_BYTES * examples.agg(F.sum(F.array_size("entries"))).first()[0]
+    fit = functools.partial(_fit_logistic, chosen["ratio"].to_numpy(), penalty)
+    return ToxicityModel(slots, *fit_on_blocks(examples, size, _sparse_blocks, fit))

@@ -1,9 +1,13 @@
-"""What the classifiers share: held-out folds, bounded training samples and a minimiser for their small models."""
+"""What the classifiers share: held-out folds, bounded training samples, sums over training rows and a minimiser."""
 
+import math
+import pickle
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +15,11 @@ from cellreach.llm.documents import uniform
 from cellreach.scratch import materialize
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+Block = tuple[np.ndarray, ...]
+# Sums a function of one block over all blocks.
+Total = Callable[[Callable[[Block], np.ndarray]], np.ndarray]
+
+_TASK_BYTES = 32 * 1024 * 1024
 
 
 def in_fold(id_col: str, fold: int, folds: int) -> Column:
@@ -26,6 +35,33 @@ def bounded_sample(rows: DataFrame, max_rows: int, seed: int = 0) -> DataFrame:
     return materialize(thinned.orderBy(draw, *rows.columns).limit(max_rows))
 
 
+def fit_on_blocks[Model](
+    rows: DataFrame, size: int, as_blocks: Callable[[pa.RecordBatch], Iterable[Block]], fit: Callable[[Total], Model]
+) -> Model:
+    """What ``fit`` makes of sums over all materialized ``rows``, which stay on the executors as ``size`` bytes.
+
+    Each sum is a Spark job. Where the rows make just one task, that task runs the whole fit, which saves those jobs.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"block": [pickle.dumps(block)]}) for batch in batches for block in as_blocks(batch))
+
+    def fit_alone(part: Iterable[Block]) -> list[Model]:
+        held = list(part)
+        return [fit(lambda term: sum(map(term, held)))]
+
+    tasks = max(1, math.ceil(size / _TASK_BYTES))
+    packed = rows.coalesce(tasks).sortWithinPartitions(*rows.columns).mapInArrow(pack, "block binary")
+    blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
+    if tasks == 1:
+        return blocks.mapPartitions(fit_alone).collect()[0]
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fit(lambda term: blocks.map(term).treeReduce(np.add))
+    finally:
+        blocks.unpersist()
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 * (1 + np.tanh(values / 2))

@@ -1,12 +1,13 @@
 """The toxicity and quality classifiers. The insults and the junk here are made up for the tests."""
 
+import string
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellreach.llm import quality, queries, toxicity
+from cellreach.llm import quality, queries, toxicity, training
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import read_table, records, rows
 
@@ -59,6 +60,37 @@ def test_dropping_toxic_rows_leaves_the_others_as_they_are(spark, insult_model):
     assert scores(spark, insult_model, []) == []
 
 
+def fit_toxicity(spark, examples):
+    """A model of ``(doc_id, text, toxic)`` examples."""
+    docs, marks = zip(*(((doc_id, text), (doc_id, toxic)) for doc_id, text, toxic in examples))
+    return toxicity.fit_model(documents(spark, docs), labels(spark, list(marks)))
+
+
+INSULTS = [(n, prose(n) + " you nincompoop" * (n % 5 == 0), int(n % 5 == 0)) for n in range(200)]
+MANY_NGRAMS = prose(0, 1_500, " ".join(string.ascii_lowercase))
+
+
+def test_a_text_with_a_third_of_the_labelled_rows_counts_once(spark):
+    once = fit_toxicity(spark, [*INSULTS, (1_000, MANY_NGRAMS, 1)])
+    skewed = fit_toxicity(spark, INSULTS + [(1_000 + n // 2, MANY_NGRAMS, 1) for n in range(100)])
+    assert np.array_equal(skewed.slots, once.slots) and skewed.weights == pytest.approx(once.weights)
+    insulting, clean = scores(spark, skewed, [f"{prose(500)} you nincompoop", prose(500)])
+    assert insulting > 0.9 and clean < 0.3
+
+
+def test_every_telling_ngram_gets_a_weight(spark):
+    model = fit_toxicity(spark, INSULTS + [(1_000 + n, f"{MANY_NGRAMS} {n}", 1) for n in range(100)])
+    insulting, clean = scores(spark, model, [f"{prose(500)} you nincompoop", prose(500)])
+    assert insulting > 0.9 and clean < 0.3 and np.count_nonzero(model.weights) > 10_000
+
+
+def test_toxicity_gradients_summed_over_tasks_give_the_same_model(spark, monkeypatch):
+    alone = fit_toxicity(spark, INSULTS)
+    monkeypatch.setattr(training, "_TASK_BYTES", 5_000)
+    summed = fit_toxicity(spark, INSULTS)
+    assert [*summed.weights, summed.bias] == pytest.approx([*alone.weights, alone.bias], abs=1e-4)
+
+
 @pytest.mark.parametrize(("marks", "expected"), [([], 0.01), ([(0, 1)], 0.99), ([(0, 1), (1, 0)], 0.5)])
 def test_without_evidence_all_texts_score_alike(spark, marks, expected):
     model = toxicity.fit_model(documents(spark, [(0, "a"), (1, "b")][: len(marks)]), labels(spark, marks))
