@@ -10,6 +10,7 @@ import itertools
 import math
 import operator
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellreach.llm.batches import utf8_values, words_of
-from cellreach.llm.training import Objective, bounded_sample, minimize, sigmoid
+from cellreach.llm.training import Block, Objective, Total, bounded_sample, fit_on_blocks, minimize, sigmoid
 from cellreach.operators.columns import spread
+from cellreach.scratch import materialize
 
 # Bytes by kind: capitals, digits, sentence marks, exclamations, and other ASCII symbols.
 _BYTE_KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?", b"!", b"#$%&*+/<=>@[\\]^_`{|}~")
@@ -69,65 +71,114 @@ def _mean_loss(design: np.ndarray, weights: np.ndarray, label: int) -> tuple[flo
     return np.logaddexp(0, margins).mean(), -label * (sigmoid(margins) @ design) / len(design)
 
 
+def _rejection_loss(weights: np.ndarray, block: Block) -> np.ndarray:
+    """The gradient of the summed loss of taking a block's rows for negatives, followed by that loss."""
+    design, _ = block
+    loss, gradient = _mean_loss(design, weights, -1)
+    return len(design) * np.append(gradient, loss)
+
+
 def non_negative_risk(
-    weights: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray, prior: float
+    weights: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray | Objective, prior: float
 ) -> tuple[float, np.ndarray]:
-    """The risk and its gradient. The negatives' loss is that of all rows less the positives' part, or else 0."""
-    hit, hit_gradient = _mean_loss(positives, weights, 1)
-    (mixed, mixed_gradient), (own, own_gradient) = (_mean_loss(rows, weights, -1) for rows in (unlabelled, positives))
+    """The risk and its gradient. The negatives' loss is that of all rows less the positives' part, or else 0.
+
+    ``unlabelled`` is the rows themselves, or a function of the weights that gives their mean loss as negatives.
+    """
+    (hit, hit_gradient), (own, own_gradient) = (_mean_loss(positives, weights, label) for label in (1, -1))
+    mixed, mixed_gradient = unlabelled(weights) if callable(unlabelled) else _mean_loss(unlabelled, weights, -1)
     if mixed < prior * own:
         return prior * hit, prior * hit_gradient
     return prior * (hit - own) + mixed, prior * (hit_gradient - own_gradient) + mixed_gradient
 
 
-def _fit(risk: Objective, features: int, penalty: float) -> np.ndarray:
-    penalties = np.append(np.full(features - 1, penalty), penalty / 100)
+def _fit(risk: Objective, features: int, penalty: float, models: int = 1) -> np.ndarray:
+    penalties = np.tile(np.append(np.full(features - 1, penalty), penalty / 100), models)
 
     def penalised(weights: np.ndarray) -> tuple[float, np.ndarray]:
         value, gradient = risk(weights)
         return value + penalties @ weights**2 / 2, gradient + penalties * weights
 
-    return minimize(penalised, np.zeros(features))
+    return minimize(penalised, np.zeros(len(penalties)))
+
+
+def _training_rows(block: Block) -> np.ndarray:
+    """For each fold, how many of a block's rows lie outside it."""
+    _, folds = block
+    return len(folds) - np.bincount(folds, minlength=_FOLDS)
 
 
-def _separation_risk(weights: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray) -> tuple[float, np.ndarray]:
-    hit, rejected = _mean_loss(positives, weights, 1), _mean_loss(unlabelled, weights, -1)
-    return hit[0] + rejected[0], hit[1] + rejected[1]
+def _fold_losses(weights: np.ndarray, label: int, training_rows: np.ndarray, block: Block) -> np.ndarray:
+    """A block's part in the mean losses of one model per fold on the other folds: the gradient, then their sum."""
+    design, folds = block
+    shares = (folds[:, None] != np.arange(_FOLDS)) / np.maximum(training_rows, 1)
+    margins = -label * (design @ weights.reshape(_FOLDS, -1).T)
+    return np.append(-label * (shares * sigmoid(margins)).T @ design, (shares * np.logaddexp(0, margins)).sum())
 
 
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives among the unlabelled rows, from 0.01 to 0.99; a half if there are too few rows to tell.
+def _ranks(weights: np.ndarray, block: Block) -> np.ndarray:
+    design, folds = block
+    return (design * weights.reshape(_FOLDS, -1)[folds]).sum(axis=1)
+
+
+def _rows_reaching(weights: np.ndarray, thresholds: np.ndarray, block: Block) -> np.ndarray:
+    ranks = np.sort(_ranks(weights, block))
+    return len(ranks) - np.searchsorted(ranks, thresholds)
+
+
+def estimate_prior(positives: np.ndarray, total: Total, rows: int) -> float:
+    """The share of positives among the unlabelled ``rows``, from 0.01 to 0.99; a half if there are too few to tell.
 
     Rows are ranked, out of fold, by how much they resemble the positives. The top of the ranking holds positives only,
     so the share of unlabelled rows up there, over the share of the positives, is the prior.
     """
-    samples = positives, unlabelled
-    if min(map(len, samples)) < _FOLDS:
+    sizes = len(positives), rows
+    if min(sizes) < _FOLDS:
         return 0.5
-    ranks = [np.zeros(len(rows)) for rows in samples]
-    for fold in range(_FOLDS):
-        own, mixed = (np.delete(rows, np.s_[fold::_FOLDS], axis=0) for rows in samples)
-        risk = functools.partial(_separation_risk, positives=own, unlabelled=mixed)
-        weights = _fit(risk, positives.shape[1], _RANKING_PENALTY)
-        for rank, rows in zip(ranks, samples):
-            rank[fold::_FOLDS] = rows[fold::_FOLDS] @ weights
-    own_top, mixed_top = (1 - np.searchsorted(np.sort(rank), ranks[0]) / len(rank) for rank in ranks)
-    sampling_error = sum(math.sqrt(math.log(40) / (2 * len(rows))) for rows in samples)
+    own = positives, np.arange(len(positives)) % _FOLDS
+    own_rows, mixed_rows = _training_rows(own), total(_training_rows)
+
+    def separation_risk(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = _fold_losses(weights, 1, own_rows, own) + total(functools.partial(_fold_losses, weights, -1, mixed_rows))
+        return sums[-1], sums[:-1]
+
+    # The folds' models are independent. Fitted as one, they share each pass over the corpus.
+    weights = _fit(separation_risk, positives.shape[1], _RANKING_PENALTY, models=_FOLDS)
+    reaching = functools.partial(_rows_reaching, weights, np.sort(_ranks(weights, own)))
+    own_top, mixed_top = reaching(own) / len(positives), total(reaching) / rows
+    sampling_error = sum(math.sqrt(math.log(40) / (2 * size)) for size in sizes)
     best = np.argmin((mixed_top + sampling_error) / own_top)
     return float(np.clip(mixed_top[best] / own_top[best], 0.01, 0.99))
 
 
-def _sampled_statistics(texts: DataFrame, ids: DataFrame, max_rows: int) -> np.ndarray:
-    """The statistics, computed by the executors, of one text for each of at most ``max_rows`` ids."""
+def _fit_weights(
+    positives: np.ndarray, total: Total, rows: int, prior: float | None, penalty: float
+) -> tuple[np.ndarray, float]:
+    """The weights of least risk against all unlabelled ``rows``, and the prior that they rest on."""
+
+    def unlabelled(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        means = total(functools.partial(_rejection_loss, weights)) / rows
+        return means[-1], means[:-1]
+
+    prior = estimate_prior(positives, total, rows) if prior is None else prior
+    risk = functools.partial(non_negative_risk, positives=positives, unlabelled=unlabelled, prior=prior)
+    return _fit(risk, positives.shape[1], penalty), prior
+
+
+def _measured(texts: DataFrame) -> DataFrame:
+    """The ``statistics`` of one text for each id, and the id's ``fold``."""
 
     @F.arrow_udf("array<double>")
     def statistics(values: pa.Array) -> pa.Array:
         return pa.array(list(_statistics_matrix(values)), pa.list_(pa.float64()))
 
-    sample = texts.join(F.broadcast(bounded_sample(ids.distinct(), max_rows)), "doc_id")
-    measured = sample.select("doc_id", statistics("text").alias("statistics"))
-    rows = measured.groupBy("doc_id").agg(F.max("statistics").alias("statistics")).toArrow().sort_by("doc_id")
-    return np.array(rows["statistics"].to_pylist()).reshape(-1, _STATISTICS)
+    measured = texts.select("doc_id", statistics("text").alias("statistics"))
+    rows = measured.groupBy("doc_id").agg(F.max("statistics").alias("statistics"))
+    return materialize(rows.withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(_FOLDS))))
+
+
+def _as_matrix(statistics: pa.ListArray) -> np.ndarray:
+    return statistics.flatten().to_numpy().reshape(-1, _STATISTICS)
 
 
 @dataclass(frozen=True)
@@ -163,19 +214,25 @@ def fit_model(
 ) -> QualityModel:
     """Learn from the documents whose ids ``trusted`` lists, against all documents as unlabelled.
 
-    The fit uses a sample of at most ``max_rows`` of each, in which a repeated id counts once and a null id not at
-    all. The ``prior`` is estimated unless given. Without a trusted document, every text scores 0.5.
+    Every document counts as unlabelled, and a sample of at most ``max_rows`` trusted ones as positive. A repeated id
+    counts once and a null id not at all. The ``prior`` is estimated unless given. Without a trusted document, every
+    text scores 0.5.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    ids = texts.select("doc_id").dropna()
-    trusted_ids = ids.join(trusted.select(F.col(id_col).alias("doc_id")), "doc_id", "left_semi")
-    own, mixed = (_sampled_statistics(spread(texts, "doc_id"), among, max_rows) for among in (trusted_ids, ids))
-    if not len(own):
-        undecided = np.zeros(2 * len(_KNOTS) * _STATISTICS + 1)
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).dropna(subset="doc_id")
+    measured = _measured(spread(texts, "doc_id"))
+    trusted_ids = measured.select("doc_id").join(trusted.select(F.col(id_col).alias("doc_id")), "doc_id", "left_semi")
+    sample = measured.join(F.broadcast(bounded_sample(trusted_ids, max_rows)), "doc_id").toArrow().sort_by("doc_id")
+    undecided = np.zeros(2 * len(_KNOTS) * _STATISTICS + 1)
+    if not len(sample):
         return QualityModel(np.zeros(_STATISTICS), np.ones(_STATISTICS), undecided, 0.5)
 
+    own, rows = _as_matrix(sample["statistics"].combine_chunks()), measured.count()
     mean, deviation = own.mean(axis=0), own.std(axis=0) + _LEAST_DEVIATION
-    positives, unlabelled = _design(own, mean, deviation), _design(mixed, mean, deviation)
-    prior = estimate_prior(positives, unlabelled) if prior is None else prior
-    risk = functools.partial(non_negative_risk, positives=positives, unlabelled=unlabelled, prior=prior)
-    return QualityModel(mean, deviation, _fit(risk, positives.shape[1], penalty), prior)
+
+    def as_blocks(batch: pa.RecordBatch) -> Iterator[Block]:
+        yield _design(_as_matrix(batch["statistics"]), mean, deviation), batch["fold"].to_numpy()
+
+    def fit(total: Total) -> tuple[np.ndarray, float]:
+        return _fit_weights(_design(own, mean, deviation), total, rows, prior, penalty)
+
+    return QualityModel(mean, deviation, *fit_on_blocks(measured, rows * undecided.nbytes, as_blocks, fit))

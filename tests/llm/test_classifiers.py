@@ -113,6 +113,23 @@ def test_junk_is_found_without_one_example_of_it(spark, good_share):
     assert all(0 <= score <= 1 for score in found) and found[200] == found[201]
 
 
+def test_rare_junk_is_learned_from_all_unlabelled_rows(spark, monkeypatch):
+    def text(number: int, good: bool) -> str:
+        return prose(number) if good else prose(number).upper().replace(" ", "$1! ")
+
+    sampled = {doc_id for (doc_id,) in rows(training.bounded_sample(spark.range(1_000).toDF("doc_id"), 100))}
+    junk = sorted(set(range(500, 1_000)) - sampled)[:50]
+    docs, trusted = documents(spark, [(n, text(n, n not in junk)) for n in range(1_000)]), spark.range(500)
+    model = quality.fit_model(docs, trusted.toDF("doc_id"), max_rows=100)
+    good, bad = scores(spark, model, [text(2_000, True), text(2_000, False)])
+    assert good > 0.7 and bad < 0.3
+
+    monkeypatch.setattr(training, "_TASK_BYTES", 100_000)
+    monkeypatch.setattr(quality, "materialize", lambda frame: training.materialize(frame.repartition(3)))
+    summed = quality.fit_model(docs, trusted.toDF("doc_id"), max_rows=100)
+    assert [*summed.weights, summed.prior] == pytest.approx([*model.weights, model.prior], abs=1e-3)
+
+
 def test_the_risk_of_the_negatives_never_falls_below_zero():
     positives, unlabelled = np.array([[1.0]]), np.array([[-1.0]])
     risk, _ = quality.non_negative_risk(np.array([50.0]), positives, unlabelled, prior=0.5)
