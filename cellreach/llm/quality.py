@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,10 @@ from cellreach.scratch import materialize
 # Bytes by kind: capitals, digits, sentence marks, exclamations, and other ASCII symbols.
 _BYTE_KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?", b"!", b"#$%&*+/<=>@[\\]^_`{|}~")
 _KIND_MATRIX = np.array([[byte in kind for byte in range(256)] for kind in _BYTE_KINDS], np.float64)
-_STATISTICS = len(_BYTE_KINDS) + 6
+_STATISTICS = len(_BYTE_KINDS) + 7
 _WORDS_PER_WINDOW = 256
+_WORDS_PER_PHRASE = 5
+_STEP = np.uint64(0x100000001B3)
 _BYTES_AT_ONCE = 1 << 20
 # A statistic counts by how far it lies beyond so many deviations, either way, of the trusted texts' mean.
 _KNOTS = (1.0, 3.0)
@@ -36,8 +39,20 @@ _FOLDS = 4
 _RANKING_PENALTY = 0.01
 
 
+def _repeated_phrases(text: bytes) -> int:
+    """How many of a text's word 5-grams have occurred in it before, at any distance."""
+    phrases = words = np.fromiter(map(xxhash.xxh3_64_intdigest, words_of(text)), np.uint64)
+    for offset in range(1, _WORDS_PER_PHRASE):
+        phrases = phrases[:-1] * _STEP + words[offset:]
+    phrases.sort()
+    return np.count_nonzero(phrases[1:] == phrases[:-1])
+
+
 def _statistics(text: bytes) -> np.ndarray:
-    """Measures of a whole text's form that hold in any language: its kinds of bytes, its words and its repetition."""
+    """Measures of a whole text's form that hold in any language: its kinds of bytes, its words and its repetition.
+
+    Words and triples recur in any long text, so their repeats are counted within windows. Those of phrases are not.
+    """
     words = repeated = repeated_triples = commonest = doubled = 0
     for window in itertools.batched(words_of(text), _WORDS_PER_WINDOW):
         frequencies = Counter(window)
@@ -50,7 +65,7 @@ def _statistics(text: bytes) -> np.ndarray:
     kinds = _KIND_MATRIX @ sum(np.bincount(part, minlength=256) for part in parts)
     # The added bytes and words keep the shares of a very short text from being extreme.
     size, count = len(text) + 50, words + 10
-    repeats = np.array([repeated, repeated_triples, commonest, doubled])
+    repeats = np.array([repeated, repeated_triples, commonest, doubled, _repeated_phrases(text)])
     return np.concatenate([kinds / size, repeats / count, [math.log(size / count), math.log1p(words)]])
 
 

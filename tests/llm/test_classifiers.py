@@ -130,6 +130,17 @@ def test_rare_junk_is_learned_from_all_unlabelled_rows(spark, monkeypatch):
     assert [*summed.weights, summed.prior] == pytest.approx([*model.weights, model.prior], abs=1e-3)
 
 
+def test_a_long_passage_repeated_many_times_is_junk(spark):
+    def text(number: int) -> str:
+        return " ".join(prose(10 * number + part * (number % 4 > 0), 300) for part in range(8))
+
+    docs = documents(spark, [(n, text(n)) for n in range(400)])
+    model = quality.fit_model(docs, spark.range(300).toDF("doc_id").where("doc_id % 4 > 0"))
+    found = scores(spark, model, [text(n) for n in range(1_000, 1_040)])
+    assert [score >= 0.7 for score in found] == [n % 4 > 0 for n in range(40)]
+    assert quality._repeated_phrases(text(0).encode()) == 7 * 300 - 4
+
+
 def test_the_risk_of_the_negatives_never_falls_below_zero():
     positives, unlabelled = np.array([[1.0]]), np.array([[-1.0]])
     risk, _ = quality.non_negative_risk(np.array([50.0]), positives, unlabelled, prior=0.5)
