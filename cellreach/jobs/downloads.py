@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from cellreach.config import SOURCES
 from cellreach.jobs import assembly, ingest, population, views
 from cellreach.jobs.running import side_by_side
+from cellreach.operators.columns import deal_out
+from cellreach.sources.feature_files import scan_features, scan_geopackages_in_parts
 from cellreach.sources.logs import EXPLORER, MAPPERS, Log
 from cellreach.sources.tables import Tables
 from cellreach.sources.warehouse import Warehouse
@@ -12,8 +14,10 @@ from cellreach.sources.warehouse import Warehouse
 
 def load_population(warehouse: Warehouse, inputs: Tables, also: Iterable[str] = ()) -> None:
     """Load the population files and all later releases, and in the same pass the sources named in ``also``."""
-    files = inputs.read("source_files").unionByName(assembly.release_files(inputs.read("population_releases")))
-    ingest.load_sources(warehouse, files, [assembly.RELEASES, *(SOURCES[name] for name in ("population", *also))])
+    sources = [assembly.RELEASES, *(SOURCES[name] for name in ("population", *also))]
+    features = deal_out(scan_features(inputs.read("source_files"), sources), *ingest.FEATURE_KEY)
+    released = scan_geopackages_in_parts(assembly.release_files(inputs.read("population_releases")))
+    ingest.load_features(warehouse, features.unionByName(released), sources)
 
 
 def build_everything(warehouse: Warehouse, inputs: Tables) -> list[str]:

@@ -6,6 +6,7 @@ its own fields. An unreadable file gives a single row with an ``error``, and non
 """
 
 import itertools
+import pickle
 import sqlite3
 import struct
 import zipfile
@@ -19,10 +20,17 @@ from pyspark.sql import functions as F
 from cellreach.config import SOURCES, Source
 from cellreach.functions.batches import ShapeBatch, offsets_of
 from cellreach.functions.wkt import GEOMETRY_TYPE
-from cellreach.operators.columns import spread, union_all
-from cellreach.scratch import materialize
+from cellreach.operators.columns import deal_out, spread, union_all
+from cellreach.scratch import broadcast_if_small, materialize
 from cellreach.sources.geojson import scan_geojson
-from cellreach.sources.geopackage import id_ranges, open_in_place, read_geopackage, read_layer
+from cellreach.sources.geopackage import (
+    decode_features,
+    id_ranges,
+    open_in_place,
+    read_geopackage,
+    read_layer,
+    undecoded_parts,
+)
 from cellreach.sources.layers import ALL_FEATURES, Layer
 from cellreach.sources.shapefile import read_shapefile
 
@@ -31,6 +39,9 @@ FEATURE_SCHEMA = (
     f" attributes map<string, string>, geometry {GEOMETRY_TYPE}, error string"
 )
 
+_PART_SCHEMA = pa.schema(
+    {"file_name": pa.string(), "source": pa.string(), "first_no": pa.int64(), "part": pa.binary(), "error": pa.string()}
+)
 _FEATURES_PER_BATCH = 2000
 # What the decoders raise on a damaged file.
 _DAMAGE = (
@@ -58,6 +69,34 @@ def _features(layer: Layer, file_name: str, source: str, first_no: int) -> Itera
         yield file_name, source, feature_no, layer.crs, layer.field_types, record, shape, None
 
 
+def _described(damage: Exception) -> str:
+    return f"{type(damage).__name__}: {damage}"
+
+
+def _failure(file_name: str, source: str, error: str, feature_no: int | None = None) -> tuple:
+    return file_name, source, feature_no, None, {}, [], None, error
+
+
+def _cut_file(size: int, file_name: str, source: str, content: bytes) -> Iterator[dict]:
+    file = {"file_name": file_name, "source": source}
+    try:
+        for number, part in enumerate(undecoded_parts(content, size)):
+            yield file | {"first_no": number * size, "part": pickle.dumps(part)}
+    except _DAMAGE as damage:
+        yield file | {"error": _described(damage)}
+
+
+def _read_part(
+    file_name: str, source: str, first_no: int | None, part: bytes | None, error: str | None
+) -> Iterable[tuple]:
+    if error is None:
+        try:
+            return _features(decode_features(*pickle.loads(part)), file_name, source, first_no)
+        except _DAMAGE as damage:
+            error = _described(damage)
+    return [_failure(file_name, source, error, first_no)]
+
+
 def _read_file(
     wanted: range, file_name: str, source: str, content: bytes, file_format: str, encoding: str | None
 ) -> Iterable[tuple]:
@@ -65,7 +104,7 @@ def _read_file(
         is_geopackage = file_format == "geopackage"
         layer = read_geopackage(content, wanted) if is_geopackage else read_shapefile(content, encoding, wanted)
     except _DAMAGE as damage:
-        return [(file_name, source, None, None, {}, [], None, f"{type(damage).__name__}: {damage}")]
+        return [_failure(file_name, source, _described(damage))]
     return _features(layer, file_name, source, wanted.start)
 
 
@@ -122,6 +161,30 @@ def scan_features(files: DataFrame, sources: Iterable[Source] | None = None, wan
     return union_all(scans)
 
 
+def scan_geopackages_in_parts(files: DataFrame, features_per_part: int = 500) -> DataFrame:
+    """All features of GeoPackages with unique names. One task streams a file's stored rows out, and all decode them.
+
+    Damage in any part makes the whole file unreadable, so the features are materialized before they are returned.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for part in _cut_file(features_per_part, **file):
+                yield pa.RecordBatch.from_pylist([part], _PART_SCHEMA)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_batches(row for batch in batches for part in batch.to_pylist() for row in _read_part(**part))
+
+    whole = spread(files.select("file_name", "source", "content"), "file_name")
+    parts = whole.mapInArrow(cut, "file_name string, source string, first_no bigint, part binary, error string")
+    decoded = materialize(deal_out(parts, "file_name", "first_no").mapInArrow(decode, FEATURE_SCHEMA))
+    first = F.min_by(F.struct(*decoded.columns), F.struct("feature_no")).alias("first")
+    failed = decoded.where("error IS NOT NULL").groupBy("file_name").agg(first).select("first.*")
+    names = broadcast_if_small(failed.select(F.col("file_name").alias("failed_name")))
+    sound = decoded.join(names, F.expr("file_name <=> failed_name"), "left_anti")
+    return sound.unionByName(failed.withColumn("feature_no", F.lit(None).cast("bigint")))
+
+
 def scan_large_geopackage(
     spark: SparkSession, path: str, source: str, wanted: range = ALL_FEATURES, features_per_task: int = 100_000
 ) -> DataFrame:

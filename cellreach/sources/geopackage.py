@@ -4,7 +4,7 @@ import math
 import sqlite3
 import struct
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +13,7 @@ from cellreach.functions.batches import Pieces
 from cellreach.sources.layers import ALL_FEATURES, Layer
 
 _POLYGON, _MULTIPOLYGON, _COLLECTION = 3, 6, 7
+_LEAST_ID = -(2**63)
 # Doubles in a shape's envelope, by the kind of envelope that its header declares.
 _ENVELOPE_DOUBLES = (0, 4, 6, 6, 8)
 _SPARK_TYPES = {"INT": "bigint", "REAL": "double", "DOUBLE": "double", "FLOAT": "double", "BOOLEAN": "boolean"}
@@ -69,8 +70,9 @@ def _feature_table(database: sqlite3.Connection) -> tuple[str, str, str | None]:
     return declared[0]
 
 
-def read_layer(database: sqlite3.Connection, wanted: range, first_id: int = -(2**63)) -> Layer:
-    """The ``wanted`` features of an open GeoPackage, numbered by ascending id from ``first_id`` on."""
+def _select_features(
+    database: sqlite3.Connection, wanted: range, first_id: int
+) -> tuple[str | None, dict[str, str], sqlite3.Cursor]:
     database.text_factory = lambda data: data.decode(errors="replace")
     table, shape_column, crs = _feature_table(database)
     field_types = {
@@ -82,14 +84,25 @@ def read_layer(database: sqlite3.Connection, wanted: range, first_id: int = -(2*
     rows = database.execute(
         f"SELECT {columns} FROM {_quoted(table)} WHERE rowid >= ? ORDER BY rowid LIMIT ? OFFSET ?",
         [first_id, len(wanted), wanted.start],
-    ).fetchall()
+    )
+    return crs, field_types, rows
+
+
+def decode_features(crs: str | None, field_types: dict[str, str], rows: list[tuple]) -> Layer:
+    """The features of stored rows, each of which is a binary shape followed by its attributes."""
     return Layer(
         crs, field_types, [list(map(_as_text, row[1:])) for row in rows], [_read_shape(row[0]) for row in rows]
     )
 
 
-def read_geopackage(content: bytes, wanted: range = ALL_FEATURES) -> Layer:
-    """The ``wanted`` features of the one feature table of a GeoPackage, opened in memory."""
+def read_layer(database: sqlite3.Connection, wanted: range, first_id: int = _LEAST_ID) -> Layer:
+    """The ``wanted`` features of an open GeoPackage, numbered by ascending id from ``first_id`` on."""
+    crs, field_types, rows = _select_features(database, wanted, first_id)
+    return decode_features(crs, field_types, rows.fetchall())
+
+
+@contextmanager
+def _open_in_memory(content: bytes) -> Iterator[sqlite3.Connection]:
     if not content.startswith(b"SQLite format 3\0"):
         raise ValueError("not a SQLite file")
     page_size = int.from_bytes(content[16:18], "big")
@@ -98,9 +111,23 @@ def read_geopackage(content: bytes, wanted: range = ALL_FEATURES) -> Layer:
     with closing(sqlite3.connect(":memory:")) as database:
         # Bytes 18 and 19 may ask for a write-ahead log, which a database in memory cannot have.
         database.deserialize(content[:18] + b"\1\1" + content[20:])
+        yield database
+
+
+def read_geopackage(content: bytes, wanted: range = ALL_FEATURES) -> Layer:
+    """The ``wanted`` features of the one feature table of a GeoPackage, opened in memory."""
+    with _open_in_memory(content) as database:
         return read_layer(database, wanted)
 
 
+def undecoded_parts(content: bytes, size: int) -> Iterator[tuple[str | None, dict[str, str], list[tuple]]]:
+    """All features of a GeoPackage, ``size`` at a time, as the arguments of :func:`decode_features`."""
+    with _open_in_memory(content) as database:
+        crs, field_types, rows = _select_features(database, ALL_FEATURES, _LEAST_ID)
+        while part := rows.fetchmany(size):
+            yield crs, field_types, part
+
+
 def open_in_place(path: str) -> closing[sqlite3.Connection]:
     """A GeoPackage on a mounted file system, read-only and without locks."""
     return closing(sqlite3.connect(f"{Path(path).absolute().as_uri()}?mode=ro&immutable=1", uri=True))

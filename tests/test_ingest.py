@@ -18,7 +18,12 @@ from cellreach.operators.grid import cell_centers
 from cellreach.plans import ingest as plans
 from cellreach.plans.ingest_sql import INGEST_COUNTY_TABLE
 from cellreach.sources import geopackage, shapefile
-from cellreach.sources.feature_files import landed_files, scan_features, scan_large_geopackage
+from cellreach.sources.feature_files import (
+    landed_files,
+    scan_features,
+    scan_geopackages_in_parts,
+    scan_large_geopackage,
+)
 from cellreach.sources.layers import feature_range
 from cellreach.sources.shapefile import identify_crs
 from cellreach.sources.tables import Tables
@@ -137,6 +142,18 @@ def test_a_large_geopackage_reads_the_same_in_ranges(spark, tmp_path):
     assert sorted(rows(part.groupBy(F.spark_partition_id()).count(), "count")) == [(2,), (5,), (5,)]
 
 
+def test_one_geopackage_is_decoded_by_many_tasks_and_fails_as_a_whole(spark):
+    sound = files.geopackage(FEATURES * 25, {"CODE": "TEXT"})
+    # Made up for the test: a file with one broken shape among sound ones, and a file that is cut short.
+    contents = {"sound": sound, "broken": b"XX\0\3".join(sound.rsplit(b"GP\0\3", 1)), "short": sound[:-1]}
+    landed = table(spark, "source_files", [(name, "any", content) for name, content in contents.items()])
+    scanned = scan_geopackages_in_parts(landed, features_per_part=3)
+    assert rows(scanned) == rows(scan_features(landed))
+    assert rows(scanned.groupBy("file_name").count()) == [("broken", 1), ("short", 1), ("sound", 100)]
+    tasks = set(rows(scanned.where("file_name = 'sound'").select(F.spark_partition_id())))
+    assert len(tasks) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_a_range_decodes_only_its_own_features(monkeypatch):
     decoded = []
     monkeypatch.setattr(geopackage, "_read_shape", decoded.append)
