@@ -13,7 +13,7 @@ from cellreach.jobs import refresh, views
 from cellreach.operators import crawls, grid, history, ranking, worklist
 from cellreach.operators.spatial_join import join_within
 from cellreach.plans.catalogue import all_queries
-from cellreach.plans.inputs import AS_OF, Inputs
+from cellreach.plans.inputs import AS_OF, Inputs, Workspace
 from cellreach.plans.reports import coverage_by_div2
 from cellreach.plans.reports_sql import COVERAGE_BY_DIV2
 from cellreach.sources.hotspot_pages import parse_pages
@@ -124,6 +124,16 @@ def test_the_newest_snapshot_is_read_from_one_partition(spark, small_dir, wareho
     )
 
 
+def test_no_view_or_report_broadcasts_a_row_per_cell(spark, small_dir, warehouse):
+    inputs = Inputs(spark, small_dir)
+    refresh.refresh(warehouse, inputs, AS_OF, ["history", "geopop"])
+    names = views.publish_views(warehouse, inputs.read("admin_areas"), inputs.read("countries"))
+    stored = Workspace(spark, small_dir, warehouse)
+    frames = {name: spark.table(warehouse.qualified(name)) for name in names}
+    frames |= {"area_cells": stored.area_cells(), "region_cells": stored.region_cells()}
+    assert [name for name, frame in frames.items() if "BroadcastHashJoin [h3_index" in plan_of(frame)] == []
+
+
 def test_a_crowded_tile_is_split_over_several_tasks(as_on_a_cluster):
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         as_on_a_cluster.conf.set(f"spark.sql.adaptive.{setting}", "20k")
