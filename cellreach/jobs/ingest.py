@@ -22,6 +22,7 @@ from cellreach.operators.grid import with_cell_ids, with_oversize_ids
 from cellreach.operators.measures import measure_shapes
 from cellreach.operators.ranking import top_rows
 from cellreach.scratch import materialize, staged
+from cellreach.session import small_arrow_batches
 from cellreach.sources import county_pages
 from cellreach.sources.feature_files import scan_features
 from cellreach.sources.layers import ALL_FEATURES, feature_range
@@ -162,7 +163,7 @@ def load_features(warehouse: Warehouse, features: DataFrame, sources: Sequence[S
     }
     cleaning = clean_features(features, [source.name for source in sources if source.cell_grid])
     counting = cleaning.observe(seen, *(counts.alias(figure) for figure, counts in per_source.items()))
-    with staged(counting, "source") as cleaned:
+    with small_arrow_batches(features.sparkSession), staged(counting, "source") as cleaned:
         read, oversize = seen.get["read"], seen.get["oversize"]
         if (fields := _discover_fields(cleaned, len(names))) is None:
             cleaned = _refuse_wide_files(cleaned)

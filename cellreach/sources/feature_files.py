@@ -24,10 +24,10 @@ from cellreach.operators.columns import deal_out, spread, union_all
 from cellreach.scratch import broadcast_if_small, materialize
 from cellreach.sources.geojson import scan_geojson
 from cellreach.sources.geopackage import (
+    checked_parts,
     decode_features,
     id_ranges,
     open_in_place,
-    read_geopackage,
     read_layer,
     undecoded_parts,
 )
@@ -64,6 +64,13 @@ def landed_files(spark: SparkSession, path: str, source: str) -> DataFrame:
     return files.select(F.col("path").alias("file_name"), F.lit(source).alias("source"), "content")
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one by one, so that only one file at a time is copied out of its batch."""
+    for batch in batches:
+        for place in range(batch.num_rows):
+            yield from batch.slice(place, 1).to_pylist()
+
+
 def _features(layer: Layer, file_name: str, source: str, first_no: int) -> Iterator[tuple]:
     for feature_no, (record, shape) in enumerate(zip(layer.records, layer.shapes), first_no):
         yield file_name, source, feature_no, layer.crs, layer.field_types, record, shape, None
@@ -101,11 +108,14 @@ def _read_file(
     wanted: range, file_name: str, source: str, content: bytes, file_format: str, encoding: str | None
 ) -> Iterable[tuple]:
     try:
-        is_geopackage = file_format == "geopackage"
-        layer = read_geopackage(content, wanted) if is_geopackage else read_shapefile(content, encoding, wanted)
+        if file_format == "geopackage":
+            parts = checked_parts(content, _FEATURES_PER_BATCH, wanted)
+        else:
+            parts = [read_shapefile(content, encoding, wanted)]
     except _DAMAGE as damage:
         return [_failure(file_name, source, _described(damage))]
-    return _features(layer, file_name, source, wanted.start)
+    numbered = zip(parts, itertools.count(wanted.start, _FEATURES_PER_BATCH))
+    return (row for layer, first_no in numbered for row in _features(layer, file_name, source, first_no))
 
 
 def _as_batches(features: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +151,7 @@ def scan_features(files: DataFrame, sources: Iterable[Source] | None = None, wan
     """
 
     def read_binary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_batches(row for batch in batches for file in batch.to_pylist() for row in _read_file(wanted, **file))
+        return _as_batches(row for file in _rows(batches) for row in _read_file(wanted, **file))
 
     known = list(SOURCES.values() if sources is None else sources)
     if sources is not None:
@@ -168,12 +178,12 @@ def scan_geopackages_in_parts(files: DataFrame, features_per_part: int = 500) ->
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
+        for file in _rows(batches):
             for part in _cut_file(features_per_part, **file):
                 yield pa.RecordBatch.from_pylist([part], _PART_SCHEMA)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_batches(row for batch in batches for part in batch.to_pylist() for row in _read_part(**part))
+        return _as_batches(row for part in _rows(batches) for row in _read_part(**part))
 
     whole = spread(files.select("file_name", "source", "content"), "file_name")
     parts = whole.mapInArrow(cut, "file_name string, source string, first_no bigint, part binary, error string")

@@ -1,9 +1,10 @@
 """The polygon features of a GeoPackage, which is a SQLite file with well-known binary shapes."""
 
+import itertools
 import math
 import sqlite3
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from pathlib import Path
 
@@ -120,14 +121,33 @@ def read_geopackage(content: bytes, wanted: range = ALL_FEATURES) -> Layer:
         return read_layer(database, wanted)
 
 
-def undecoded_parts(content: bytes, size: int) -> Iterator[tuple[str | None, dict[str, str], list[tuple]]]:
-    """All features of a GeoPackage, ``size`` at a time, as the arguments of :func:`decode_features`."""
+def undecoded_parts(
+    content: bytes, size: int, wanted: range = ALL_FEATURES
+) -> Iterator[tuple[str | None, dict[str, str], list[tuple]]]:
+    """The ``wanted`` features of a GeoPackage, ``size`` at a time, as the arguments of :func:`decode_features`."""
     with _open_in_memory(content) as database:
-        crs, field_types, rows = _select_features(database, ALL_FEATURES, _LEAST_ID)
+        crs, field_types, rows = _select_features(database, wanted, _LEAST_ID)
         while part := rows.fetchmany(size):
             yield crs, field_types, part
 
 
+def checked_parts(content: bytes, size: int, wanted: range = ALL_FEATURES) -> Iterable[Layer]:
+    """The ``wanted`` features of a GeoPackage, ``size`` at a time. Damage is raised before any part is given.
+
+    Parts after the first are decoded twice, once as a check, so that they are never all in memory.
+    """
+
+    def rest() -> Iterator[Layer]:
+        return itertools.starmap(decode_features, undecoded_parts(content, size, wanted[size:]))
+
+    first = read_geopackage(content, wanted[:size])
+    if len(first.records) < size:
+        return [first]
+    for _ in rest():
+        pass
+    return itertools.chain([first], rest())
+
+
 def open_in_place(path: str) -> closing[sqlite3.Connection]:
     """A GeoPackage on a mounted file system, read-only and without locks."""
     return closing(sqlite3.connect(f"{Path(path).absolute().as_uri()}?mode=ro&immutable=1", uri=True))
